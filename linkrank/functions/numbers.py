@@ -47,3 +47,9 @@ def binary_exponent(value: Column) -> Column:
 def scrambled(value: Column | str, seed: int) -> Column:
     """A random-looking long that is the same on every retry. Distinct longs never collide."""
     return F.xxhash64(F.lit(seed), value)
+
+
+def uniform_draw(*keys: Column | str) -> Column:
+    """A random-looking number strictly between 0 and 1 that is the same on every retry."""
+    outcomes = 2**20
+    return (F.pmod(F.xxhash64(*keys), F.lit(outcomes)) + 0.5) / outcomes

@@ -53,18 +53,16 @@ def scatter_shares(adjacency: DataFrame, sentinel: PageId | None = None) -> Data
     return sources.select("src", F.explode("links").alias("dst"), "share")
 
 
-def edge_shares(edges: DataFrame, ranks: DataFrame, keep_unranked: bool = False) -> DataFrame:
-    """Give each link its source's rank divided by the source's number of links.
+def rank_per_link(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(id, share)``: each ranked source's rank divided by its number of links."""
+    sources = edges.groupBy(F.col("src").alias("id")).count().join(ranks, "id")
+    return sources.select("id", (F.col("rank") / F.col("count")).alias("share"))
 
-    Links of a source without a rank are left out, or carry 0 with ``keep_unranked``.
-    """
-    per_link = (
-        edges.groupBy("src")
-        .count()
-        .join(ranks.withColumnRenamed("id", "src"), "src", "left" if keep_unranked else "inner")
-        .select("src", ratio("rank", "count").alias("share"))
-    )
-    return lookup(edges.select("src", "dst"), per_link.hint("shuffle_hash"), "src")
+
+def edge_shares(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Give each link its share of its source's rank. Links of unranked sources are left out."""
+    per_link = rank_per_link(edges, ranks).withColumnRenamed("id", "src")
+    return lookup(edges.select("src", "dst"), per_link, "src")
 
 
 def split_dangling(shares: DataFrame, sentinel: PageId | None) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,7 @@ from linkrank.functions.numbers import is_finite
 from linkrank.model import ITERATIONS
 from linkrank.operators.graph import (
     PageId,
+    is_page,
     page_ids,
     page_links,
     page_sites,
@@ -132,7 +133,7 @@ def rank_without(
     Both graphs are ranked in one run: in the second, removed links weigh 0 and no jump lands on a
     removed page, whose ``rank_after`` is null.
     """
-    gone = removed.select("id", F.lit(True).alias("gone")).distinct()
+    gone = removed.where(is_page("id", sentinel)).select("id", F.lit(True).alias("gone")).distinct()
     links = lookup_ends(usable_links(edges, sentinel).select("src", "dst"), gone, "left")
     stays = F.col("src_gone").isNull() & F.col("dst_gone").isNull()
     pages = page_ids(edges, vertices, sentinel).join(gone, "id", "left")
@@ -180,6 +181,46 @@ def site_graph_rank(
     return run.ranks.withColumnRenamed("id", "site")
 
 
+def within_site_rank(
+    edges: DataFrame,
+    vertices: DataFrame,
+    iterations: int = ITERATIONS,
+    sentinel: PageId | None = None,
+) -> DataFrame:
+    """``(id, site, rank)`` with every site ranked as a graph of its own, so that each sums to 1.
+
+    All sites share one run and are partitioned by page, however unequal their sizes. Each site has
+    a junction that collects its dangling rank and hands it back to the site's own pages.
+    """
+    members = page_sites(vertices, sentinel)
+    sites = store(members.groupBy("site").agg(F.min("id").alias("home"), F.count("*").alias("size")))
+    pages = store(lookup(members, sites.rows, "site")).rows
+
+    def junction(page: str, of_site: bool) -> Column:
+        return F.struct(F.col(page).alias("page"), F.lit(of_site).alias("of_site"))
+
+    links = usable_links(edges, sentinel).select("src", "dst")
+    ends = lookup_ends(links, pages.select("id", "home"), "left")
+    lost = ~is_page("dst", sentinel) & F.col("src_home").isNotNull()
+    target = F.when(lost, junction("src_home", True)).otherwise(junction("dst", False))
+    internal = ends.where(lost | (F.col("src_home") == F.col("dst_home")))
+    internal = store(internal.select("src", target.alias("dst"))).rows
+    linkless = pages.join(internal.select(F.col("src").alias("id")).distinct(), "id", "left_anti")
+    inward = internal.union(linkless.select("id", junction("home", True)))
+    outward = pages.select(junction("id", False), "id", F.lit(1.0)).union(
+        pages.select(junction("home", True), "id", 1 / F.col("size"))
+    )
+    run = run_walks(
+        inward.withColumn("weight", F.lit(1)),
+        iterations,
+        [Walk(weight="weight", jump="jump")],
+        attributes=pages.select("id", (1 / F.col("size")).alias("jump")),
+        relay=outward.toDF("src", "dst", "weight"),
+    )
+    rank = F.col("rank") * sites.count
+    return run.ranks.join(pages, "id").select("id", "site", rank.alias("rank"))
+
+
 def rank_through_groups(
     senders: DataFrame,
     receivers: DataFrame,

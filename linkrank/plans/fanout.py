@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.plans.settings import fixed_partitioning
+from linkrank.plans.settings import fixed_partitioning, shuffling_into
 from linkrank.plans.skew import hot_keys
 
 
@@ -49,15 +49,13 @@ def fanout(
     """Partition links by source, except those of hot sources, which are spread over all tasks.
 
     The values of the hot sources, ``MAX_HOT_KEYS`` rows at most, reach their links by broadcast.
-    ``at_most`` is a known bound on the links of any one source.
+    ``at_most`` is a known bound on the links of any one source. Inside the block, shuffles use the
+    same partition count, so that values grouped by target can be sent on from where they are.
     """
     hot = hot_keys(links, keys, at_most)
-    if hot is None:
-        with cached(links, partitions, *keys) as by_source:
-            yield Fanout(list(keys), by_source)
-    else:
-        with (
-            cached(links.where(~hot), partitions, *keys) as by_source,
-            cached(links.where(hot), partitions) as spread,
-        ):
-            yield Fanout(list(keys), by_source, hot, spread)
+    with ExitStack() as stack:
+        hold = stack.enter_context
+        hold(shuffling_into(links.sparkSession, partitions))
+        by_source = hold(cached(links if hot is None else links.where(~hot), partitions, *keys))
+        spread = None if hot is None else hold(cached(links.where(hot), partitions))
+        yield Fanout(list(keys), by_source, hot, spread)

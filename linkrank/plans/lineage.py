@@ -24,11 +24,11 @@ class Saved:
     rows: DataFrame
     count: int
     measures: dict[str, Any]
-    _folder: str
+    folder: str
 
     def release(self) -> None:
         """Remove the files that were written for these rows, once nothing will read them again."""
-        Location(self.rows.sparkSession, self._folder).remove()
+        Location(self.rows.sparkSession, self.folder).remove()
 
 
 def shared_folder(spark: SparkSession) -> str:

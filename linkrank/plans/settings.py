@@ -30,14 +30,22 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {name: spark.conf.get(name) for name in values}
+    earlier = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffling_into(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Make the shuffles of a block line up with data that already has this many partitions."""
+    return overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 def fixed_partitioning(spark: SparkSession) -> AbstractContextManager[None]:

@@ -53,6 +53,11 @@ class OutputFolder:
     spark: SparkSession
     path: str
 
+    @property
+    def quarantine(self) -> OutputFolder:
+        """Where the job that writes this folder keeps the input that it could not use."""
+        return OutputFolder(self.spark, f"{self.path}/quarantine")
+
     def _names(self) -> list[str]:
         return Location(self.spark, self.path).names("v" + "[0-9]" * _DIGITS + "*")
 
