@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.jobs.adjacency_files import rank_adjacency_files
 from linkrank.model import DAMPING, ITERATIONS, SENTINEL, check_iterations
@@ -37,11 +38,12 @@ def rank_chains(
 
 def summarise_chain_run(
     spark: SparkSession, k: int, iterations: int, output: str, partitions: int | None = None
-) -> DataFrame:
-    """Rank and publish the chain graph, then sum the written ranks up in one row."""
+) -> Version:
+    """Rank and publish the chain graph, then sum the written ranks up in a one-row table."""
     written = rank_chains(spark, k, iterations, output, partitions=partitions)
     summary = run_summary(read_rank_tuples(spark, written.path), iterations, k, SENTINEL)
-    return OutputFolder(spark, f"{output}/summary").publish(summary).table()
+    values = {name: F.first(name) for name in summary.columns}
+    return OutputFolder(spark, f"{output}/summary").publish(summary, **values)
 
 
 def export_chains(spark: SparkSession, output: str, k: int) -> Version:

@@ -17,97 +17,128 @@ from pyspark.sql import functions as F
 from linkrank.functions.numbers import scrambled
 from linkrank.operators.graph import PageId, both_directions, page_ids, page_links, union_all
 from linkrank.plans.fanout import fanout
-from linkrank.plans.lineage import Saved, store
-from linkrank.plans.settings import partitions_for
+from linkrank.plans.lineage import Saved, checkpoint, store
+from linkrank.plans.settings import partitions_for, shuffling_into
 from linkrank.plans.skew import lookup, lookup_ends
 
 _STEPS_BEFORE_MERGING = 16
+_BEST_PRIORITY = -(2**63)
+_WORTH_TRIMMING_AGAIN = 0.05
 
 
 def spread_labels(
-    links: Saved, priority: Column, max_steps: int | None = None
+    links: Saved, favourite: PageId | None, seed: int = 0, max_steps: int | None = None
 ) -> tuple[DataFrame, bool]:
     """``(id, upstream, downstream)``: the best page that reaches each page, and that it reaches.
 
-    ``priority`` scores the column ``label``; the lowest score is best. At each step a page hears
+    The ``favourite`` is best, and the other pages are ordered at random. At each step a page hears
     from its neighbours and from the page that its label names, which lets labels overtake on long
     paths. Also returns whether the labels settled. If they did not within ``max_steps``, they still
     name pages that reach and are reached, only not the best ones.
     """
     keys = ["forward", "id"]
-    best = F.min_by("label", priority).alias("label")
-    arcs = both_directions(links.rows)
-    # The first step: every page offers its id to itself, in both directions, and to its neighbours.
-    forward = F.col("forward")
-    offers = F.stack(F.lit(3), forward, "dst", "src", forward, "src", "src", ~forward, "src", "src")
-    first = arcs.select(offers.alias(*keys, "label")).groupBy(*keys).agg(best)
+    forward, label = F.col("forward"), F.col("label")
+    priority = F.when(label == F.lit(favourite), _BEST_PRIORITY).otherwise(scrambled(label, seed))
+    best = F.min_by(label, priority)
+    choice = [best.alias("label"), (best != F.max("earlier")).alias("moved")]
     moving = F.count_if("moved")
-    state = store(first.withColumn("moved", F.col("label") != F.col("id")), moving=moving)
 
+    arcs = both_directions(links.rows)
     partitions = partitions_for(arcs.sparkSession, 2 * links.count)
     with fanout(arcs, partitions, links.count, ["forward", "src"]) as neighbours:
+        # To begin with, a page offers its id to its neighbours and, in both directions, to itself.
+        offers = [forward, "dst", "src", forward, "src", "src", ~forward, "src", "src"]
+        offered = arcs.select(F.stack(F.lit(3), *offers).alias(*keys, "label"))
+        offered = offered.withColumn("earlier", F.col("id"))
+        state = checkpoint(offered.groupBy(*keys).agg(*choice), moving=moving)
         for _ in itertools.islice(itertools.count(), max_steps):
             if not state.measures["moving"]:
                 break
             labels = state.rows.drop("moved")
             news = state.rows.where("moved").drop("moved")
-            heard = neighbours.send(news).select("forward", F.col("dst").alias("id"), "label")
-            followers = labels.withColumnRenamed("label", "leader")
-            leaders = news.withColumnRenamed("id", "leader")
-            followed = lookup(followers, leaders, ["forward", "leader"], at_most=state.count // 2)
-            offered = union_all([labels.withColumn("earlier", F.col("label")), heard, followed])
-            chosen = offered.groupBy(*keys).agg(best, F.max("earlier").alias("earlier"))
-            moved = (F.col("label") != F.col("earlier")).alias("moved")
-            earlier, state = state, store(chosen.select(*keys, "label", moved), moving=moving)
+            heard = neighbours.send(news).select("forward", "dst", "label").toDF(*keys, "label")
+            followed = lookup(
+                labels.withColumnRenamed("label", "leader"),
+                news.withColumnRenamed("id", "leader").hint("shuffle_hash"),
+                ["forward", "leader"],
+                at_most=state.count // 2,
+            )
+            offered = union_all([labels.withColumn("earlier", label), heard, followed])
+            earlier, state = state, checkpoint(offered.groupBy(*keys).agg(*choice), moving=moving)
             earlier.release()
 
     ends = state.rows.groupBy("id").agg(
-        F.max(F.when(forward, F.col("label"))).alias("upstream"),
-        F.max(F.when(~forward, F.col("label"))).alias("downstream"),
+        F.max(F.when(forward, label)).alias("upstream"),
+        F.max(F.when(~forward, label)).alias("downstream"),
     )
     return ends, not state.measures["moving"]
 
 
-def _merge_neighbours(links: Saved, level: int) -> DataFrame:
+def _links_between(links: Saved, groups: Saved, keep: Column | None = None) -> Saved:
+    """Replace the links between pages by the distinct links between their groups."""
+    ends = lookup_ends(links.rows, groups.rows.hint("shuffle_hash"), at_most=links.count)
+    kept = (ends if keep is None else ends.where(keep)).select("src_group", "dst_group")
+    between = checkpoint(kept.toDF("src", "dst").where("src != dst").distinct())
+    links.release()
+    return between
+
+
+def _merge_neighbours(links: Saved, level: int) -> tuple[Saved, Saved]:
     """Group each page under the best among itself and its neighbours."""
     first = scrambled("src", level) < scrambled("dst", level)
     better = F.when(first, F.col("src")).otherwise(F.col("dst"))
     offers = links.rows.select(F.explode(F.array("src", "dst")).alias("id"), better.alias("group"))
     best = F.min_by("group", scrambled("group", level))
-    return offers.groupBy("id").agg(best.alias("group"), F.lit(0).alias("zone"))
+    groups = checkpoint(offers.groupBy("id").agg(best.alias("group")))
+    return groups, _links_between(links, groups)
+
+
+def _thoroughfares(links: Saved) -> DataFrame:
+    """``(id, traffic)`` of the pages with links in and out, ``traffic`` being the fewer of them."""
+    forward = F.col("forward")
+    traffic = F.least(F.count_if(forward), F.count_if(~forward)).alias("traffic")
+    pages = both_directions(links.rows).groupBy(F.col("src").alias("id")).agg(traffic)
+    return pages.where(F.col("traffic") > 0)
+
+
+def _trim(links: Saved) -> Saved:
+    """Drop the links of pages without a way in or a way out, for as long as that pays."""
+    while links.count:
+        inner = lookup_ends(links.rows, _thoroughfares(links), "left_semi", links.count)
+        earlier, links = links, checkpoint(inner.select("src", "dst"))
+        earlier.release()
+        if earlier.count - links.count < _WORTH_TRIMMING_AGAIN * earlier.count:
+            break
+    return links
 
 
-def _merge_cycles(links: Saved, level: int) -> DataFrame:
+def _merge_cycles(links: Saved, level: int) -> tuple[Saved, Saved]:
     """Group each page under a page that it both reaches and is reached by.
 
-    Pages of one component agree in both settled labels, so links between zones lie on no cycle.
+    The busiest page is favoured, since it most likely lies in the largest component.
     """
-    max_steps = _STEPS_BEFORE_MERGING * (level + 1)
-    labels, settled = spread_labels(links, scrambled("label", level), max_steps)
-    upstream, downstream = F.col("upstream"), F.col("downstream")
-    group = F.when(upstream == downstream, upstream).otherwise(F.col("id"))
-    zone = F.xxhash64(upstream, downstream) if settled else F.lit(0)
-    return labels.select("id", group.alias("group"), zone.alias("zone"))
+    busiest = _thoroughfares(links).agg(F.max_by("id", "traffic")).first()[0]
+    labels, settled = spread_labels(links, busiest, level, _STEPS_BEFORE_MERGING * (level + 1))
+    upstream = F.col("upstream")
+    group = F.when(upstream == F.col("downstream"), upstream).otherwise(F.col("id"))
+    groups = store(labels.withColumn("group", group))
+    # The pages of a component agree in both settled labels, so other links lie on no cycle.
+    alike = F.expr("src_upstream = dst_upstream AND src_downstream = dst_downstream")
+    return groups, _trim(_links_between(links, groups, alike if settled else None))
 
 
-def _contract(links: DataFrame, merge: Callable[[Saved, int], DataFrame]) -> list[Saved]:
-    """Merge pages level by level until no link is left, and return the merges of each level.
+def _contract(links: DataFrame, merge: Callable[[Saved, int], tuple[Saved, Saved]]) -> list[Saved]:
+    """Merge pages level by level until no link is left, and return the groups of each level.
 
-    ``merge`` gives each page of a level its ``group`` and ``zone``. Only links between different
-    groups of the same zone go on to the next level.
+    ``merge`` turns the links of a level into ``(id, group)`` rows and the links of the next level.
     """
+    spark = links.sparkSession
     remaining = store(links.where(F.col("src") != F.col("dst")))
     levels: list[Saved] = []
     while remaining.count:
-        levels.append(store(merge(remaining, len(levels))))
-        between = (
-            lookup_ends(remaining.rows, levels[-1].rows, at_most=remaining.count)
-            .where(F.col("src_zone") == F.col("dst_zone"))
-            .select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
-            .where(F.col("src") != F.col("dst"))
-        )
-        earlier, remaining = remaining, store(between.distinct())
-        earlier.release()
+        with shuffling_into(spark, partitions_for(spark, remaining.count)):
+            groups, remaining = merge(remaining, len(levels))
+        levels.append(groups)
     return levels
 
 

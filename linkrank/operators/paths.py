@@ -20,7 +20,7 @@ from linkrank.operators.graph import (
 )
 from linkrank.plans.fanout import fanout
 from linkrank.plans.lineage import Saved, checkpoint, store
-from linkrank.plans.settings import partitions_for
+from linkrank.plans.settings import partitions_for, shuffling_into
 from linkrank.plans.skew import lookup, lookup_ends
 
 
@@ -36,24 +36,26 @@ def find_roots(parents: DataFrame) -> DataFrame:
 
     Pages whose parents lead into a ring have no root and no row. Each step doubles the reach.
     """
-    columns = ["id", "root", "depth", "done"]
-    finished = F.count_if("done")
-    start = parents.where(F.col("parent").isNotNull())
-    start = start.select("id", "parent", F.lit(1).cast("long"), F.lit(False)).toDF(*columns)
-    state = store(start, finished=finished)
-    while state.measures["finished"] < state.count:
-        ahead = state.rows.toDF("root", "next_root", "next_depth", "next_done")
-        moved = lookup(state.rows.where(~F.col("done")), ahead, "root", "left", state.count).select(
-            "id",
-            F.coalesce("next_root", "root"),
-            F.col("depth") + F.zeroifnull("next_depth"),
-            F.coalesce("next_done", F.lit(True)),
-        )
-        earlier, state = state, store(state.rows.where("done").union(moved), finished=finished)
-        earlier.release()
-        if state.measures == earlier.measures:
-            break
-    return state.rows.where("done").drop("done")
+    spark = parents.sparkSession
+    done = F.col("done")
+    finished = F.count_if(done)
+    leap = [
+        F.coalesce("next_root", "root"),
+        F.col("depth") + F.zeroifnull("next_depth"),
+        F.coalesce("next_done", F.lit(True)),
+    ]
+    start = parents.dropna(subset="parent").select("id", "parent", F.lit(1).cast("long"), F.lit(False))
+    state = store(start.toDF("id", "root", "depth", "done"), finished=finished)
+    with shuffling_into(spark, partitions_for(spark, state.count)):
+        while state.measures["finished"] < state.count:
+            ahead = state.rows.toDF("root", "next_root", "next_depth", "next_done")
+            moved = lookup(state.rows.where(~done), ahead, "root", "left", state.count)
+            rows = state.rows.where(done).union(moved.select("id", *leap))
+            earlier, state = state, checkpoint(rows, finished=finished)
+            earlier.release()
+            if state.measures == earlier.measures:
+                break
+    return store(state.rows.where(done).drop("done")).rows
 
 
 def find_chains(edges: DataFrame, sentinel: PageId | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.numbers import scrambled
 from linkrank.operators.components import spread_labels, strong_components, weak_components
 from linkrank.operators.graph import (
     PageId,
@@ -19,8 +18,6 @@ from linkrank.operators.steps import rank_sum
 from linkrank.plans.lineage import store
 from linkrank.plans.skew import lookup, lookup_ends
 
-_BEST_PRIORITY = -(2**63)
-
 
 def _between_components(links: DataFrame, components: DataFrame) -> DataFrame:
     """The links with each end replaced by its component, or by null if it has none."""
@@ -68,8 +65,7 @@ def bow_tie_regions(
     between = _between_components(page_links(edges, sentinel), components.rows)
     condensed = store(between.where(F.col("src") != F.col("dst")).distinct())
 
-    core_first = F.when(F.col("label") == core, _BEST_PRIORITY).otherwise(scrambled("label", 0))
-    reach, _ = spread_labels(condensed, core_first)
+    reach, _ = spread_labels(condensed, favourite=components.measures["core"])
     pieces = weak_components(condensed.rows).select("id", F.col("component_id").alias("piece"))
     pieces = store(pieces, main=F.max(F.when(F.col("id") == core, F.col("piece"))))
     places = reach.join(pieces.rows, "id").withColumnRenamed("id", "component_id")

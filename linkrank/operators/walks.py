@@ -295,4 +295,6 @@ def run_walks(
             previous = saved
             if until is not None and all(map(until, progress)):
                 break
-        return Ranking(walker.ranks, measured.count, trace, snapshots)
+    if trace:
+        measured.release()
+    return Ranking(walker.ranks, measured.count, trace, snapshots)

@@ -16,6 +16,8 @@ from linkrank.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_LARGEST_ESTIMATE = 10**400
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -60,13 +62,16 @@ def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
 def checkpoint(rows: DataFrame, **measures: Column) -> Saved:
     """Checkpoint the rows reliably and keep their partitioning for the next join.
 
-    A checkpoint inherits the size estimate of its plan. A loop that joins its state with itself
-    would square that estimate at every step, and should use :func:`store` instead.
+    A checkpoint inherits the size estimate of its plan, and a loop that joins its state with itself
+    squares that estimate at every step. Before so long a number can slow the planner down, the rows
+    go through :func:`store` instead, which resets it.
     """
     shared_folder(rows.sparkSession)
-    rows, observation = observed(rows, **measures)
+    watched, observation = observed(rows, **measures)
     with fixed_partitioning(rows.sparkSession):
-        saved = rows.checkpoint()
+        if watched._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _LARGEST_ESTIMATE:
+            return store(rows, **measures)
+        saved = watched.checkpoint()
     folder = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
     values = observation.get
     return Saved(saved, values.pop("count"), values, folder)

@@ -142,10 +142,10 @@ def _running_by_range(
     """Cut the sorted rows into ranges, and start each range from the totals of those before it."""
     # Range boundaries come from a sample; storing the rows pins them for both readers below.
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    ranged = store(ranged).rows
+    saved = store(ranged, ranges=F.zeroifnull(F.max("_range")) + 1)
     piece = ["_range", *group]
     carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-    totals = ranged.groupBy(*piece).agg(
+    totals = saved.rows.groupBy(*piece).agg(
         *[measure.aggregate(measure.value).alias(name) for name, measure in carried.items()]
     )
     # One row per range and one more per hot group, whatever the size of the data.
@@ -161,7 +161,8 @@ def _running_by_range(
         )
         for name, measure in measures.items()
     }
-    return ranged.join(F.broadcast(offsets), piece).withColumns(results).drop("_range", *carried)
+    pieces = saved.rows.repartitionById(saved.measures["ranges"], "_range")
+    return pieces.join(F.broadcast(offsets), piece).withColumns(results).drop("_range", *carried)
 
 
 def with_running(

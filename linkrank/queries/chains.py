@@ -53,7 +53,7 @@ SELECT id, rank FROM ranked UNION ALL SELECT 0, 0"""
 def chain_rank_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the chain graph, write the ranks as text and report the run in one row."""
     k = _chain_count(spark, data_dir)
-    return jobs.summarise_chain_run(spark, k, ITERATIONS, new_folder(spark, "chain-ranks"))
+    return jobs.summarise_chain_run(spark, k, ITERATIONS, new_folder(spark, "chain-ranks")).table()
 
 
 CHAIN_RANK_SUMMARY_JOB_SQL = f"""WITH {sql.CHAINS}, {sql.ranking()}
