@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank import model, queries
 from linkrank.jobs import adjacency_files, chains, edge_lists, refresh
+from linkrank.plans.lineage import scratch_scope
 from linkrank.queries.crawl import Crawl
 from linkrank.session import get_session
 from linkrank.sources.adjacency_text import ID_SPELLINGS
@@ -94,6 +95,7 @@ def _stream(
     STREAMS[stream](Feed(spark, source, output, **pace), Crawl(spark, data_dir))
 
 
+@scratch_scope()
 def _query(spark: SparkSession, query: str, data_dir: str, output: str) -> Version:
     """Run a named analysis of a crawl and publish its result as a table."""
     return OutputFolder(spark, output).publish(named_queries()[query](spark, data_dir))

@@ -29,17 +29,18 @@ from linkrank.operators.adjacency import (
 )
 from linkrank.operators.graph import PageId, usable_records
 from linkrank.plans.fanout import cached
-from linkrank.plans.lineage import Saved, store
+from linkrank.plans.lineage import Saved, scratch_scope, store
 from linkrank.plans.settings import fixed_partitioning, partitions_for, shuffling_into
 from linkrank.plans.skew import lookup
 from linkrank.sources.adjacency_text import (
     adjacency_line,
+    order_by_page,
     parse_adjacency,
     sentinel_for,
     write_adjacency,
 )
 from linkrank.sources.lines import read_lines
-from linkrank.sources.tables import SCHEMAS
+from linkrank.sources.tables import SCHEMAS, small_table
 from linkrank.sources.versions import OutputFolder, Version
 
 _PLACE = ["file_name", "line_id", "position"]
@@ -108,7 +109,7 @@ def finish_run(
     spark: SparkSession, intermediate: str, output: str, iterations: int = ITERATIONS
 ) -> Version:
     """Complete a started or stopped run from its saved files, and publish adjacency text."""
-    records = advance_run(spark, intermediate, iterations).table()
+    records = order_by_page(advance_run(spark, intermediate, iterations).table())
     return OutputFolder(spark, output).publish(
         records, write_adjacency, facts={"iterations": iterations}, total_rank=steps.rank_sum()
     )
@@ -125,6 +126,7 @@ def malformed_records(records: DataFrame) -> DataFrame:
     return records.where(~F.col("valid")).select(*_PLACE, "record", F.lit("malformed").alias("reason"))
 
 
+@scratch_scope()
 def rank_adjacency_files(
     spark: SparkSession,
     source: str,
@@ -153,21 +155,19 @@ def rank_adjacency_files(
     conflicts = conflicts.select(*_PLACE, adjacency_line(), F.lit("conflicting"))
     OutputFolder(spark, output).quarantine.publish(malformed_records(parsed.rows).union(conflicts))
     start_run(pages.rows.where(~F.col("conflicting")), intermediate, alpha, sentinel, num_pages)
-    parsed.release()
-    pages.release()
     return finish_run(spark, intermediate, output, iterations)
 
 
+@scratch_scope()
 def load_adjacency(lines: DataFrame, output: str) -> Version:
     """Publish the valid records of adjacency text as a typed table, and quarantine the others."""
     folder = OutputFolder(lines.sparkSession, output)
     parsed = _parse_once(lines)
     folder.quarantine.publish(malformed_records(parsed.rows))
-    version = folder.publish(parsed.rows.where("valid").select(*_PLACE, "id", "links", "rank"))
-    parsed.release()
-    return version
+    return folder.publish(parsed.rows.where("valid").select(*_PLACE, "id", "links", "rank"))
 
 
+@scratch_scope()
 def upsert_adjacency(lines: DataFrame, table: str, initial: DataFrame | None = None) -> Version:
     """Merge adjacency text into a stored table; a page's last record replaces its stored one.
 
@@ -181,9 +181,7 @@ def upsert_adjacency(lines: DataFrame, table: str, initial: DataFrame | None = N
     elif initial is not None:
         stored = usable_records(initial, SENTINEL)
     else:
-        stored = spark.createDataFrame([], SCHEMAS["adjacency"])
+        stored = small_table(spark, SCHEMAS["adjacency"])
     parsed = _parse_once(lines)
     folder.quarantine.publish(malformed_records(parsed.rows))
-    version = folder.publish(upsert_records(stored, latest_records(parsed.rows.where("valid"))))
-    parsed.release()
-    return version
+    return folder.publish(upsert_records(stored, latest_records(parsed.rows.where("valid"))))

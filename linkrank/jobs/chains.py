@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +9,14 @@ from linkrank.jobs.adjacency_files import rank_adjacency_files
 from linkrank.model import DAMPING, ITERATIONS, SENTINEL, check_iterations
 from linkrank.operators.pagerank import pagerank, run_summary
 from linkrank.operators.steps import rank_sum, with_sentinel
+from linkrank.plans.lineage import scratch_scope
 from linkrank.sources.adjacency_text import write_adjacency
 from linkrank.sources.chains import chain_adjacency, chain_edges
 from linkrank.sources.rank_text import read_rank_tuples, write_rank_tuples
 from linkrank.sources.versions import OutputFolder, Version
 
 
+@scratch_scope()
 def rank_chains(
     spark: SparkSession,
     k: int,
@@ -49,7 +49,7 @@ def summarise_chain_run(
 def export_chains(spark: SparkSession, output: str, k: int) -> Version:
     """Publish the chain graph as adjacency text, in the subfolder chains_k_<k> of the output."""
     folder = OutputFolder(spark, f"{output}/chains_k_{k}")
-    return folder.publish(chain_adjacency(spark, k), partial(write_adjacency, ordered=False))
+    return folder.publish(chain_adjacency(spark, k), write_adjacency)
 
 
 def rank_chain_files(

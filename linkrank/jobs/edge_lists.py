@@ -10,13 +10,14 @@ from linkrank.operators.adjacency import dense_ids, edges_to_adjacency, inlink_i
 from linkrank.operators.graph import PageId, is_link, page_ids, union_all
 from linkrank.operators.pagerank import pagerank, rank_graph
 from linkrank.operators.steps import rank_sum
-from linkrank.plans.lineage import store
+from linkrank.plans.lineage import scratch_scope, store
 from linkrank.sources.adjacency_text import write_adjacency
 from linkrank.sources.csv_graph import EDGE_SCHEMA, NODE_SCHEMA, read_id_csv
 from linkrank.sources.rank_text import write_rank_tuples
 from linkrank.sources.versions import OutputFolder, Version
 
 
+@scratch_scope()
 def rank_edge_list(
     edges: DataFrame,
     output: str,
@@ -35,6 +36,7 @@ def rank_edge_list(
     return folder.publish(run.ranks, write_rank_tuples, facts=facts, total_rank=rank_sum())
 
 
+@scratch_scope()
 def rank_csv_graph(
     spark: SparkSession,
     node_files: str,
@@ -57,12 +59,14 @@ def rank_csv_graph(
     return folder.publish(ranks, total_rank=rank_sum())
 
 
+@scratch_scope()
 def export_adjacency(edges: DataFrame, output: str, vertices: DataFrame | None = None) -> Version:
     """Publish an edge list as adjacency text with uniform ranks, ready to be ranked as files."""
     records = edges_to_adjacency(edges, vertices, SENTINEL)
     return OutputFolder(edges.sparkSession, output).publish(records, write_adjacency)
 
 
+@scratch_scope()
 def renumber_pages(
     edges: DataFrame, output: str, vertices: DataFrame | None = None
 ) -> tuple[Version, Version]:
@@ -74,6 +78,7 @@ def renumber_pages(
     return mapping, OutputFolder(spark, f"{output}/edges").publish(links)
 
 
+@scratch_scope()
 def index_inlinks(edges: DataFrame, output: str) -> Version:
     """Publish the table that tells which pages link to each page."""
     return OutputFolder(edges.sparkSession, output).publish(inlink_index(edges, SENTINEL))

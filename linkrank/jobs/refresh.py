@@ -16,7 +16,8 @@ from linkrank.operators.pagerank import pagerank
 from linkrank.operators.reports import rank_updates
 from linkrank.operators.steps import rank_sum
 from linkrank.operators.variants import WALKS_PER_RUN
-from linkrank.plans.lineage import store
+from linkrank.plans.lineage import scratch_scope, store
+from linkrank.sources.tables import small_table
 from linkrank.sources.versions import OutputFolder, Version
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,7 @@ def merge_edge_changes(edges: DataFrame, change_log: DataFrame, table: str) -> V
     return folder.publish(changes.merge_states(stored, fresh), live_links=F.count_if("live"))
 
 
+@scratch_scope()
 def rerank_after_changes(
     edges: DataFrame,
     vertices: DataFrame,
@@ -68,12 +70,14 @@ def upsert_ranks(ranks: DataFrame, table: str, initial: DataFrame | None = None)
     return actions
 
 
+@scratch_scope()
 def record_link_history(edges: DataFrame, change_log: DataFrame, output: str) -> Version:
     """Publish the intervals in which each link existed."""
     history = changes.link_lifetimes(edges, changes.valid_changes(change_log))
     return OutputFolder(edges.sparkSession, output).publish(history)
 
 
+@scratch_scope()
 def backfill_weekly_ranks(
     edges: DataFrame,
     vertices: DataFrame,
@@ -97,9 +101,8 @@ def backfill_weekly_ranks(
         ranked = changes.ranks_by_week(edges, vertices, valid.rows, batch, iterations)
         for week, ranks in ranked.items():
             folders[week].publish(ranks, total_rank=rank_sum())
-    valid.release()
     series = [
         folders[week].current().table().select(F.lit(week).alias("week_start"), "id", "rank")
         for week in weeks
     ]
-    return union_all(series or [spark.createDataFrame([], "week_start date, id long, rank double")])
+    return union_all(series or [small_table(spark, "week_start date, id long, rank double")])

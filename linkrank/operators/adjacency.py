@@ -15,8 +15,7 @@ from linkrank.operators.graph import (
     usable_links,
 )
 from linkrank.operators.steps import uniform_ranks
-from linkrank.plans.lineage import store
-from linkrank.plans.skew import Running, hot_keys, lookup_ends, with_running
+from linkrank.plans.skew import Running, hot_keys, lookup_ends, with_running, with_tiebreak
 
 BLOCK_SIZE = 1000
 
@@ -40,7 +39,8 @@ def _sorted_targets() -> Column:
 
 def link_blocks(links: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``(id, block_no, links)``: each source's targets, ascending, cut into bounded blocks."""
-    numbered = with_running(links.select("src", "dst"), ["src"], ["dst"], earlier=Running.count())
+    rows = with_tiebreak(links.select("src", "dst"))
+    numbered = with_running(rows, ["src"], ["dst", "tiebreak"], earlier=Running.count())
     block_no = (F.floor(F.col("earlier") / block_size) + 1).cast("int")
     blocks = numbered.groupBy(F.col("src").alias("id"), block_no.alias("block_no"))
     return blocks.agg(_sorted_targets())
@@ -75,7 +75,7 @@ def inlink_index(
     edges: DataFrame, sentinel: PageId | None = None, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """``(id, block_no, sources)``: the distinct pages that link to each page, in blocks."""
-    inverted = store(reversed_links(page_links(edges, sentinel)).distinct()).rows
+    inverted = reversed_links(page_links(edges, sentinel)).distinct()
     return link_blocks(inverted, block_size).withColumnRenamed("links", "sources")
 
 

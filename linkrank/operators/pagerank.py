@@ -16,6 +16,7 @@ from linkrank.operators.adjacency import adjacency_to_edges
 from linkrank.operators.graph import PageId, is_page, union_all
 from linkrank.operators.steps import rank_sum
 from linkrank.operators.walks import Progress, Ranking, Walk, run_walks
+from linkrank.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -151,9 +152,10 @@ def rank_history(
 def mass_trace(edges: DataFrame, iterations: int, **options: Any) -> DataFrame:
     """Per ``iteration``, the ``dangling_mass`` going in and the ``total_rank`` coming out."""
     trace = rank_graph(edges, iterations, **options).trace
-    return edges.sparkSession.createDataFrame(
-        [(step.iteration, step.dangling_mass, step.total_rank) for step in trace],
+    return small_table(
+        edges.sparkSession,
         "iteration int, dangling_mass double, total_rank double",
+        [(step.iteration, step.dangling_mass, step.total_rank) for step in trace],
     )
 
 

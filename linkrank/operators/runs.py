@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +68,26 @@ def _with_band(rows: DataFrame, name: str, value: Column, cuts: Column) -> DataF
     return rows.withColumn(name, 2 * below + F.get(cuts, below).eqNullSafe(value).cast("int"))
 
 
+def _pair_balance(cells: DataFrame, runs: list[str]) -> DataFrame:
+    """Per grid, its ``common_pages`` and the pairs ordered alike minus those ordered oppositely.
+
+    As in a merge sort, two bands of the first run are compared at the highest bit in which they
+    differ. No window holds more rows than there are bands.
+    """
+    by_bit = cells.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_GRID_BITS))))
+    is_high, count = F.bit_get("band_a", "bit"), F.col("count")
+    prefix = F.expr("shiftright(band_a, bit + 1)").alias("prefix")
+    halves = by_bit.groupBy(*runs, "bit", prefix, "band_b").agg(
+        F.sum(count * (1 - is_high)).alias("low"), F.sum(count * is_high).alias("high")
+    )
+    siblings = Window.partitionBy(*runs, "bit", "prefix")
+    up_to = F.sum("low").over(siblings.orderBy("band_b"))
+    below, above = up_to - F.col("low"), F.sum("low").over(siblings) - up_to
+    scored = halves.withColumn("balance", F.col("high").cast("double") * (below - above))
+    pages = F.sum(F.when(F.col("bit") == 0, F.col("low") + F.col("high")))
+    return scored.groupBy(*runs).agg(pages.alias("common_pages"), F.sum("balance").alias("balance"))
+
+
 def order_agreement(ranks: DataFrame) -> DataFrame:
     """Kendall's tau-a over the common pages of every two runs, to within 0.005.
 
@@ -82,24 +100,14 @@ def order_agreement(ranks: DataFrame) -> DataFrame:
     second = ranks.select("id", F.col("run_no").alias("run_b"), F.col("rank").alias("b"))
     common = store(first.join(second, "id").where(F.col("run_a") < F.col("run_b")).drop("id"))
     bands = 2**_GRID_BITS
-    quantiles = F.lit(np.arange(1, bands) / bands)
+    quantiles = F.expr(f"array({', '.join(f'{cut / bands}D' for cut in range(1, bands))})")
     cuts = common.rows.groupBy(*runs).agg(
         *[F.percentile_approx(side, quantiles, 20 * bands).alias(f"cuts_{side}") for side in "ab"]
     )
     banded = lookup(common.rows, store(cuts).rows, runs, at_most=common.count)
     for side in "ab":
         banded = _with_band(banded, f"band_{side}", F.col(side), F.col(f"cuts_{side}"))
-
-    def agreement(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        grid = np.zeros((2 * bands, 2 * bands))
-        grid[cells["band_a"], cells["band_b"]] = cells["count"]
-        lower_in_a = grid.cumsum(axis=0) - grid
-        up_to_b = lower_in_a.cumsum(axis=1)
-        alike, opposite = up_to_b - lower_in_a, up_to_b[:, -1:] - up_to_b
-        pages = int(cells["count"].sum())
-        pairs = max(pages * (pages - 1) / 2, 1)
-        return pd.DataFrame([(*key, pages, (grid * (alike - opposite)).sum() / pairs)])
-
-    grids = banded.groupBy(*runs, "band_a", "band_b").count().groupBy(*runs)
-    schema = "run_a int, run_b int, common_pages bigint, agreement double"
-    return grids.applyInPandas(agreement, schema).where(F.col("common_pages") >= 2)
+    cells = banded.groupBy(*runs, "band_a", "band_b").count()
+    pages = F.col("common_pages")
+    agreement = (2 * F.col("balance") / pages / (pages - 1)).alias("agreement")
+    return _pair_balance(cells, runs).where(pages >= 2).select(*runs, pages, agreement)

@@ -11,7 +11,7 @@ from linkrank.operators.graph import PageId, is_page, page_links, union_all, usa
 from linkrank.plans.fanout import cached
 from linkrank.plans.lineage import Saved, checkpoint, store
 from linkrank.plans.settings import partitions_for, shuffling_into
-from linkrank.plans.skew import Running, lookup, with_running
+from linkrank.plans.skew import Running, lookup, with_running, with_tiebreak
 
 _PAIRING_BLOCK = 1000
 _SLACK = 1e-9
@@ -124,7 +124,8 @@ def _numbered_links(edges: DataFrame, sentinel: PageId | None) -> tuple[Saved, D
         links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree")),
         links=F.zeroifnull(F.sum("degree")),
     )
-    numbered = with_running(links, ["src"], ["dst"], slot=Running.count())
+    rows = with_tiebreak(links)
+    numbered = with_running(rows, ["src"], ["dst", "tiebreak"], slot=Running.count())
     numbered = store(numbered.where(is_page("dst", sentinel)).withColumnRenamed("dst", "id"))
     return degrees, lookup(numbered.rows, degrees.rows, "id", "left", numbered.count)
 

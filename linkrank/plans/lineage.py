@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -33,6 +36,34 @@ class Saved:
         Location(self.rows.sparkSession, self.folder).remove()
 
 
+_scope: ContextVar[list[Saved] | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release everything that is saved within a block, or a decorated function, when it ends.
+
+    Operators return lazy frames that still read what they saved, so it is for the code that writes
+    their result somewhere lasting to open a scope around them.
+    """
+    made: list[Saved] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for saved in made:
+            saved.release()
+
+
+def _saved(rows: DataFrame, observation: Observation, folder: str) -> Saved:
+    measures = observation.get
+    saved = Saved(rows, measures.pop("count"), measures, folder)
+    if (made := _scope.get()) is not None:
+        made.append(saved)
+    return saved
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -53,7 +84,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
-    """Have the next action on the rows also compute ``count`` and the given aggregates."""
+    """Have the next action on the rows also compute ``count`` and the given aggregates.
+
+    No shuffle should follow: only in a job's last stage does Spark count a retried task just once.
+    """
     observation = Observation()
     named = [measure.alias(name) for name, measure in {"count": F.count("*"), **measures}.items()]
     return rows.observe(observation, *named), observation
@@ -72,9 +106,7 @@ def checkpoint(rows: DataFrame, **measures: Column) -> Saved:
         if watched._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _LARGEST_ESTIMATE:
             return store(rows, **measures)
         saved = watched.checkpoint()
-    folder = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    values = observation.get
-    return Saved(saved, values.pop("count"), values, folder)
+    return _saved(saved, observation, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
 def store(rows: DataFrame, **measures: Column) -> Saved:
@@ -83,6 +115,4 @@ def store(rows: DataFrame, **measures: Column) -> Saved:
     folder = new_folder(spark, "scratch")
     rows, observation = observed(rows, **measures)
     rows.write.parquet(folder)
-    values = observation.get
-    saved = spark.read.schema(rows.schema).parquet(folder)
-    return Saved(saved, values.pop("count"), values, folder)
+    return _saved(spark.read.schema(rows.schema).parquet(folder), observation, folder)

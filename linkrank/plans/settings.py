@@ -13,6 +13,8 @@ PARTITION_ROWS = "spark.linkrank.partitionRows"
 
 _DEFAULTS = {HOT_KEY_ROWS: 250_000, PARTITION_ROWS: 2_000_000}
 _FEWEST_ROWS_WORTH_A_TASK = 100_000
+# Beyond this, keeping track of shuffle blocks costs more than larger partitions do.
+_MOST_PARTITIONS = 100_000
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -21,10 +23,13 @@ def setting(spark: SparkSession, name: str) -> int:
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
-    """Enough partitions to keep the cores busy, and more once a partition would outgrow memory."""
+    """Enough partitions to keep the cores busy, or whole waves of them for larger data."""
     cores = spark.sparkContext.defaultParallelism
     busy = min(cores, math.ceil(rows / _FEWEST_ROWS_WORTH_A_TASK))
-    return max(2, busy, math.ceil(rows / setting(spark, PARTITION_ROWS)))
+    needed = math.ceil(rows / setting(spark, PARTITION_ROWS))
+    if needed <= cores:
+        return max(2, busy, needed)
+    return min(math.ceil(needed / cores) * cores, _MOST_PARTITIONS)
 
 
 @contextmanager

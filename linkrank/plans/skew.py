@@ -165,13 +165,19 @@ def _running_by_range(
     return pieces.join(F.broadcast(offsets), piece).withColumns(results).drop("_range", *carried)
 
 
+def with_tiebreak(rows: DataFrame) -> DataFrame:
+    """Add a column ``tiebreak`` that tells equal rows apart, stored so that retries agree on it."""
+    return store(rows.withColumn("tiebreak", F.monotonically_increasing_id())).rows
+
+
 def with_running(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Running
 ) -> DataFrame:
     """Add aggregates over each row's predecessors in its group, without one task per group.
 
     Hot groups, or all rows when ``group`` is empty, are spread over many tasks by ranges of
-    ``order``. The group columns must not be null.
+    ``order``. The group columns must not be null. Rows that tie in ``order`` stay together, so rows
+    that may repeat without bound should go through :func:`with_tiebreak` first.
     """
     if not group:
         return _running_by_range(rows, group, order, measures)

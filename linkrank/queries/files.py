@@ -58,7 +58,8 @@ FROM (
 def write_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write adjacency records as text files ordered by id, and read them back with their places."""
     folder = new_folder(spark, "adjacency-text")
-    adjacency_text.write_adjacency(Crawl(spark, data_dir).records, folder)
+    ordered = adjacency_text.order_by_page(Crawl(spark, data_dir).records)
+    adjacency_text.write_adjacency(ordered, folder)
     records = adjacency_text.parse_adjacency(with_line_numbers(read_lines(spark, folder)))
     return with_joined_links(records.select("id", "links", "rank", "file_name", "line_no"))
 

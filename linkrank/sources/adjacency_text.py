@@ -80,6 +80,6 @@ def adjacency_line() -> Column:
     return F.concat(page, F.lit(",["), comma_joined("links"), F.lit("],"), rank)
 
 
-def write_adjacency(adjacency: DataFrame, path: str, ordered: bool = True) -> None:
-    """Write one record per line to a new folder, by default each file ordered by id as text."""
-    write_lines((order_by_page(adjacency) if ordered else adjacency).select(adjacency_line()), path)
+def write_adjacency(adjacency: DataFrame, path: str) -> None:
+    """Write one record per line to a new folder. For ordered files, :func:`order_by_page` first."""
+    write_lines(adjacency.select(adjacency_line()), path)

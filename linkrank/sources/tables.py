@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from linkrank.sources.versions import OutputFolder
 
@@ -38,3 +42,10 @@ def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table from a crawl's folder."""
     return read_table(spark, table_path(data_dir, name), name)
+
+
+def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
+    """A few rows as literals, which unlike ``createDataFrame`` need no Python on the executors."""
+    literals = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    typed = literals.cast(ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(typed))

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from linkrank.plans.lineage import store
+from linkrank.plans.lineage import scratch_scope, store
 from linkrank.plans.settings import overridden
 from linkrank.sources.filesystem import Location
-from linkrank.sources.tables import SCHEMAS
+from linkrank.sources.tables import SCHEMAS, small_table
 from linkrank.sources.versions import OutputFolder
 from linkrank.streaming.tables import KeyedTable
 
@@ -77,15 +77,15 @@ class Feed:
         After a failure Spark offers the last batch again under the same number, which ``handle``
         must tolerate. If no batch is due, it gets an empty one, so that its tables always exist.
         """
+        handled: list[int] = []
 
+        @scratch_scope()
         def handle_stored(batch: DataFrame, number: int) -> None:
             # Storing the batch runs its stateful operators once, however often it is read.
             saved = store(batch)
             handle(self.spark.read.schema(batch.schema).parquet(saved.folder), number)
-            saved.release()
             handled.append(number)
 
-        handled: list[int] = []
         writers = {
             "updates": updates.writeStream.outputMode("update").foreachBatch(handle_stored),
             "quarantine": rejected.writeStream.option("path", f"{self.folder}/quarantine"),
@@ -98,4 +98,4 @@ class Feed:
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(1)]
         if not handled:
-            handle(self.spark.createDataFrame([], updates.schema), _BEFORE_FIRST_BATCH)
+            handle_stored(small_table(self.spark, updates.schema.toDDL()), _BEFORE_FIRST_BATCH)

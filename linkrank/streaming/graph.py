@@ -72,7 +72,6 @@ def track_inflow(feed: Feed, edges: DataFrame, ranks: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("in_links"), or_zero(F.sum("share")).alias("inflow"))
         )
         inflow.upsert(totals, batch, replacing=affected)
-        states.release()
 
     _follow_link_states(feed, update)
     return inflow.read()
@@ -99,7 +98,6 @@ def refresh_ranks(
         run = estimate_ranks(live.rows, error, vertices=vertices, initial=earlier, sentinel=SENTINEL)
         facts = {"batch": batch, "iterations": len(run.trace)}
         output.publish(run.ranks, facts=facts, total_rank=rank_sum())
-        live.release()
 
     _follow_link_states(feed, refresh)
     return output.current().table()

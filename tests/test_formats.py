@@ -58,7 +58,8 @@ def test_a_very_long_record_is_read_whole(spark, id_type):
 
 def test_adjacency_files_are_ordered_as_text_and_read_back(spark, tmp_path):
     records = [(-3, [], 5e-324), (1, [2, 2, 0], 1 / 9), (2, [1], 1e-4), (10, [2**63 - 1], 1e300)]
-    lr.write_adjacency(adjacency_frame(spark, records), str(tmp_path / "graph"))
+    ordered = lr.order_by_page(adjacency_frame(spark, records), partitions=1)
+    lr.write_adjacency(ordered, str(tmp_path / "graph"))
     assert text_files(tmp_path / "graph") == [
         [
             "-3,[],4.9E-324",

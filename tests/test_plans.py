@@ -124,7 +124,7 @@ def test_scans_are_pruned_and_filtered(spark, crawl_dir):
 
 def test_partitions_grow_with_the_data(spark):
     assert partitions_for(spark, 0) == 2
-    assert partitions_for(spark, 10**11) == 50_000
+    assert 50_000 <= partitions_for(spark, 10**11) < 50_000 + spark.sparkContext.defaultParallelism
 
 
 def test_a_cluster_must_name_its_shared_folder():
