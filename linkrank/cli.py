@@ -22,7 +22,7 @@ from linkrank.sources.adjacency_text import ID_SPELLINGS
 from linkrank.sources.tables import read_table
 from linkrank.sources.versions import OutputFolder, Version
 from linkrank.streaming import graph, monitors
-from linkrank.streaming.feed import Feed
+from linkrank.streaming.feed import FILES_PER_BATCH, Feed
 
 STREAMS: dict[str, Callable[[Feed, Crawl], DataFrame]] = {
     "adjacency": lambda feed, _: graph.ingest_adjacency(feed),
@@ -144,7 +144,7 @@ def _arguments() -> dict[str, dict[str, Any]]:
         "edge_files": {"help": "CSV files of src,dst"},
         "data_dir": {"help": "folder with the tables of a crawl"},
         "stream": {"choices": sorted(STREAMS)},
-        "files-per-batch": {"type": int},
+        "files-per-batch": {"type": int, "default": FILES_PER_BATCH},
         "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
         "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "%(choices)s"},
     }

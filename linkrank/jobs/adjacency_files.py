@@ -115,6 +115,17 @@ def finish_run(
     )
 
 
+def publish_shares(adjacency: DataFrame, output: str) -> tuple[Version, Version]:
+    """Publish the rank that each link carries, as the tables "linked" and "dangling"."""
+    shares = steps.scatter_shares(usable_records(adjacency, SENTINEL), SENTINEL)
+    linked, dangling = steps.split_dangling(shares, SENTINEL)
+    spark, mass = adjacency.sparkSession, F.zeroifnull(F.sum("share"))
+    return (
+        OutputFolder(spark, f"{output}/linked").publish(linked, mass=mass),
+        OutputFolder(spark, f"{output}/dangling").publish(dangling, mass=mass),
+    )
+
+
 def _parse_once(lines: DataFrame, id_type: str = "long") -> Saved:
     """The parsed records, keeping the text of only the malformed ones."""
     records = parse_adjacency(lines, id_type)
@@ -123,7 +134,8 @@ def _parse_once(lines: DataFrame, id_type: str = "long") -> Saved:
 
 def malformed_records(records: DataFrame) -> DataFrame:
     """The quarantine rows for parsed records that are not valid. Works on streams too."""
-    return records.where(~F.col("valid")).select(*_PLACE, "record", F.lit("malformed").alias("reason"))
+    malformed = records.where(~F.col("valid"))
+    return malformed.select(*_PLACE, "record", F.lit("malformed").alias("reason"))
 
 
 @scratch_scope()

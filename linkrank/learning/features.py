@@ -1,4 +1,4 @@
-"""Numbers that describe a page's place in the graph. None depends on how ids or sites are spelled."""
+"""Numbers that describe a page's place in the graph, whatever the spelling of ids and sites."""
 
 from __future__ import annotations
 

@@ -26,7 +26,7 @@ def graph_audit(edges: DataFrame, vertices: DataFrame, sentinel: PageId | None =
     A dead end has no link to a page, an unlinked page has no in-link, and an isolated page is both.
     A partly dangling page links to pages and to the sentinel.
     """
-    ignored = edges.agg(F.count_if(~is_link(sentinel))).scalar()
+    ignored = edges.agg(F.count_if(~is_link(sentinel))).scalar().alias("ignored_rows")
     listed = vertices.agg(F.count_if(is_page("id", sentinel))).scalar()
     dead_end, unlinked = F.col("targets") == 0, F.col("in_links") == 0
     dangles = F.col("sentinel_links") > 0
@@ -49,7 +49,7 @@ def graph_audit(edges: DataFrame, vertices: DataFrame, sentinel: PageId | None =
         *[F.count_if(kind).alias(name) for name, kind in page_kinds.items()],
     )
     unlisted = (F.col("pages") - listed).alias("unlisted_pages")
-    return totals.select(ignored.alias("ignored_rows"), *link_counts, "pages", unlisted, *page_kinds)
+    return totals.select(ignored, *link_counts, "pages", unlisted, *page_kinds)
 
 
 def adjacency_file_audit(lines: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def find_roots(parents: DataFrame) -> DataFrame:
         F.col("depth") + F.zeroifnull("next_depth"),
         F.coalesce("next_done", F.lit(True)),
     ]
-    start = parents.dropna(subset="parent").select("id", "parent", F.lit(1).cast("long"), F.lit(False))
+    children = parents.dropna(subset="parent")
+    start = children.select("id", "parent", F.lit(1).cast("long"), F.lit(False))
     state = store(start.toDF("id", "root", "depth", "done"), finished=finished)
     with shuffling_into(spark, partitions_for(spark, state.count)):
         while state.measures["finished"] < state.count:
@@ -97,9 +98,9 @@ def _bypass_single_sources(links: DataFrame) -> tuple[DataFrame, Saved]:
 
 def _from_roots(pages: DataFrame, roots: DataFrame, results: DataFrame, steps: str) -> DataFrame:
     """Give each page the result of its root, with its depth added to the column ``steps``."""
-    rooted = pages.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    rooted = store(rooted)
-    found = lookup(rooted.rows, results.withColumnRenamed("id", "root"), "root", "left", rooted.count)
+    rooted = store(pages.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+    by_root = results.withColumnRenamed("id", "root")
+    found = lookup(rooted.rows, by_root, "root", "left", rooted.count)
     total = (F.col(steps) + F.zeroifnull("depth")).cast("int")
     return found.withColumn(steps, total).select(*results.columns)
 

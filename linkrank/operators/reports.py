@@ -43,10 +43,10 @@ def top_pages(
     """``(position, id, site, in_links, rank)`` of the best pages; near ties go to the lower id."""
     best = store(top_overall(ranks, [-rounded_order("rank"), F.col("id")], limit)).rows
     targets = usable_links(edges, sentinel).select(F.col("dst").alias("id"))
-    in_links = targets.join(best, "id", "left_semi").groupBy("id").count()
+    in_links = targets.join(best, "id", "left_semi").groupBy("id").agg(F.count("*").alias("in_links"))
     sites = vertices.join(best, "id", "left_semi")
     described = best.join(sites, "id", "left").join(in_links, "id", "left")
-    return described.select("position", "id", "site", F.zeroifnull("count").alias("in_links"), "rank")
+    return described.select("position", "id", "site", "in_links", "rank").fillna(0, "in_links")
 
 
 def top_pages_per_site(ranks: DataFrame, vertices: DataFrame, limit: int = 3) -> DataFrame:
@@ -96,7 +96,7 @@ def site_totals(ranks: DataFrame, vertices: DataFrame) -> DataFrame:
 def site_flow(
     edges: DataFrame, ranks: DataFrame, vertices: DataFrame, sentinel: PageId | None = None
 ) -> DataFrame:
-    """``(src_site, dst_site, links, flow)``: the links between two sites and the rank they carry."""
+    """``(src_site, dst_site, links, flow)``: the links between sites and the rank they carry."""
     per_link = rank_per_link(usable_links(edges, sentinel), ranks)
     pages = store(per_link.join(page_sites(vertices), "id", "full")).rows
     return (
@@ -115,7 +115,8 @@ def top_contributors(
     pairs = carried.groupBy(F.col("dst").alias("id"), "src")
     contributions = store(pairs.agg(F.sum("share").alias("contribution"))).rows
     inflow = contributions.groupBy("id").agg(F.sum("contribution").alias("inflow"))
-    best = top_per_group(contributions, ["id"], [rounded_order("contribution").desc(), "src"], limit)
+    order = [rounded_order("contribution").desc(), "src"]
+    best = top_per_group(contributions, ["id"], order, limit)
     share = (F.col("contribution") / F.col("inflow")).alias("inflow_share")
     return best.join(inflow, "id").select("id", "position", "src", "contribution", share)
 

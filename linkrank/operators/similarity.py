@@ -60,7 +60,8 @@ def _similar_sets(links: Saved, members: DataFrame, threshold: float) -> DataFra
         targets = tokens.rows.select(F.col("set_id").alias(side), "dst")
         return lookup(targets, candidates.select(side).distinct(), side, "left_semi", tokens.count)
 
-    shared = candidates.join(targets_of("set_a"), "set_a").join(targets_of("set_b"), ["set_b", "dst"])
+    probes = candidates.join(targets_of("set_a"), "set_a")
+    shared = probes.join(targets_of("set_b"), ["set_b", "dst"])
     similarity = F.count("*") / (F.col("size_a") + F.col("size_b") - F.count("*"))
     scored = shared.groupBy(*candidates.columns).agg(similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= threshold).select("set_a", "set_b", "similarity")
@@ -177,7 +178,8 @@ def related_pages(
     with shuffling_into(spark, partitions), cached(links, partitions, "src", "slot") as slots:
         while len(visits) <= steps and visits[-1].count:
             chosen = _choose_links(visits[-1].rows, len(visits), alpha, 1 / grains)
-            moved = lookup(chosen.hint("shuffle_hash"), slots, ["src", "slot"], at_most=origin_count)
+            chosen = chosen.hint("shuffle_hash")
+            moved = lookup(chosen, slots, ["src", "slot"], at_most=origin_count)
             arrived = moved.groupBy("origin", "id", "degree").agg(F.sum("mass").alias("mass"))
             visits.append(checkpoint(arrived))
 

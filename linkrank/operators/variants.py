@@ -193,7 +193,8 @@ def within_site_rank(
     a junction that collects its dangling rank and hands it back to the site's own pages.
     """
     members = page_sites(vertices, sentinel)
-    sites = store(members.groupBy("site").agg(F.min("id").alias("home"), F.count("*").alias("size")))
+    by_site = members.groupBy("site")
+    sites = store(by_site.agg(F.min("id").alias("home"), F.count("*").alias("size")))
     pages = store(lookup(members, sites.rows, "site")).rows
 
     def junction(page: str, of_site: bool) -> Column:

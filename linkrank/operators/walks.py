@@ -143,8 +143,23 @@ def _measure_pages(pages: DataFrame, walks: Sequence[Walk]) -> Saved:
     return checkpoint(pages, **{name: F.zeroifnull(value) for name, value in measures.items()})
 
 
+def _earlier(walk: Walk) -> str:
+    """The column with a walk's ranks from before the step."""
+    return f"_earlier_{walk.name}"
+
+
+def _step_measures(walk: Walk, pages: int, track_change: bool) -> dict[str, Column]:
+    rank = F.col(walk.name)
+    measures = {"total": F.sum(rank), "dangling": F.sum(rank * F.col(_dangling(walk.weight)))}
+    if track_change:
+        change = F.abs(rank - F.col(_earlier(walk)))
+        level = F.greatest(rank, F.lit(PROMINENT / max(pages, 1)))
+        measures |= {"change": F.sum(change), "relative": F.max(change / level)}
+    return {f"{name}_{walk.name}": or_zero(measure) for name, measure in measures.items()}
+
+
 class _Walker:
-    """The state of the walks between steps."""
+    """The state of the walks between steps, and the expressions that every step reuses."""
 
     def __init__(
         self,
@@ -157,13 +172,16 @@ class _Walker:
     ) -> None:
         self._walks, self._pages, self._hops = walks, pages, hops
         self._track_change = track_change
-        self._prominent_rank = PROMINENT / max(measured.count, 1)
-        self._fixed = ["id"]
+        self._fixed = [F.col("id")]
         for weight in dict.fromkeys(walk.weight for walk in walks):
-            self._fixed += [_out(weight), _dangling(weight)]
+            self._fixed += [F.col(_out(weight)), F.col(_dangling(weight))]
+        self._per_weight = [F.try_divide(w.name, _out(w.weight)).alias(w.name) for w in walks]
+        self._received = [F.sum(F.col(w.name) * _weight(w.weight)).alias(w.name) for w in walks]
+        self._followed = {walk.name: walk.alpha * or_zero(walk.name) for walk in walks}
 
         self._jump: dict[str, Column] = {}
         self._mass: dict[str, float] = {}
+        self._measures: dict[str, Column] = {}
         starts = []
         for walk in walks:
             total = measured.measures[f"jump_{walk.name}"]
@@ -171,6 +189,7 @@ class _Walker:
             scale = 1.0 if walk.start else total
             self._jump[walk.name] = _jump_weight(walk) / total
             self._mass[walk.name] = measured.measures[f"dangling_{walk.name}"] / scale
+            self._measures |= _step_measures(walk, measured.count, track_change)
             starts.append((_start_weight(walk) / scale).alias(walk.name))
         self._state = pages.select(*self._fixed, *starts)
 
@@ -180,52 +199,40 @@ class _Walker:
 
     def _inflow(self) -> DataFrame:
         """What each page receives, in the columns of the walks."""
-        values = self._state.select(
-            "id", *[F.try_divide(w.name, _out(w.weight)).alias(w.name) for w in self._walks]
-        )
-        sums = [F.sum(F.col(w.name) * _weight(w.weight)).alias(w.name) for w in self._walks]
+        values = self._state.select("id", *self._per_weight)
         for hop in self._hops:
-            values = hop.send(values).groupBy(F.col("dst").alias("id")).agg(*sums)
-        if not self._track_change:
-            return values
-        # A union rather than a join, which would square the size estimate at every step.
-        earlier = self.ranks.toDF("id", *[f"_earlier_{walk.name}" for walk in self._walks])
-        both = union_all([values, earlier])
-        return both.groupBy("id").agg(*[F.max(name).alias(name) for name in both.columns[1:]])
+            values = hop.send(values).groupBy(F.col("dst").alias("id")).agg(*self._received)
+        return values
 
     def step(self, iteration: int) -> tuple[Saved, list[Progress]]:
         """Advance all walks by one iteration."""
-        columns: list[Column | str] = list(self._fixed)
-        measures = {}
+        inflow, carried = self._inflow(), []
+        if self._track_change:
+            # A union rather than a join, which would square the size estimate at every step.
+            carried = [_earlier(walk) for walk in self._walks]
+            both = union_all([inflow, self.ranks.toDF("id", *carried)])
+            inflow = both.groupBy("id").agg(*[F.max(name).alias(name) for name in both.columns[1:]])
+        ranks = []
         for walk in self._walks:
-            name, rank = walk.name, F.col(walk.name)
-            jumping = 1 - walk.alpha + walk.alpha * self._mass[name]
-            columns.append((jumping * self._jump[name] + walk.alpha * or_zero(name)).alias(name))
-            measures[f"total_{name}"] = F.sum(rank)
-            measures[f"dangling_{name}"] = F.sum(rank * F.col(_dangling(walk.weight)))
-            if self._track_change:
-                columns.append(f"_earlier_{name}")
-                change = F.abs(rank - F.col(f"_earlier_{name}"))
-                level = F.greatest(rank, F.lit(self._prominent_rank))
-                measures[f"change_{name}"] = F.sum(change)
-                measures[f"relative_{name}"] = F.max(change / level)
-
-        received = self._pages.join(self._inflow().hint("shuffle_hash"), "id", "left")
-        saved = checkpoint(received.select(*columns), **measures)
-        values = {name: value or 0.0 for name, value in saved.measures.items()}
+            jumping = 1 - walk.alpha + walk.alpha * self._mass[walk.name]
+            rank = jumping * self._jump[walk.name] + self._followed[walk.name]
+            ranks.append(rank.alias(walk.name))
+        received = self._pages.join(inflow.hint("shuffle_hash"), "id", "left")
+        saved = checkpoint(received.select(*self._fixed, *ranks, *carried), **self._measures)
+
         progress = [
             Progress(
                 name,
                 iteration,
                 mass,
-                values[f"total_{name}"],
-                values.get(f"change_{name}"),
-                values.get(f"relative_{name}"),
+                saved.measures[f"total_{name}"],
+                saved.measures.get(f"change_{name}"),
+                saved.measures.get(f"relative_{name}"),
             )
             for name, mass in self._mass.items()
         ]
         self._state = saved.rows
-        self._mass = {name: values[f"dangling_{name}"] for name in self._mass}
+        self._mass = {name: saved.measures[f"dangling_{name}"] for name in self._mass}
         return saved, progress
 
 

@@ -29,7 +29,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -
     if at_most is not None and at_most < threshold:
         return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    # The casts make the predicate match the same keys in a frame that has them in another type.
+    types = dict(rows.dtypes)
+    digest = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
     heaviest = (
         rows.select(*keys)
         .sample(fraction, seed=0)

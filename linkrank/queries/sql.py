@@ -133,7 +133,8 @@ def ranking(steps: int = 10, start: str | None = None) -> str:
     """:func:`walks` for plain PageRank on ``links`` and ``page_ids``, uniform or from ``start``."""
     nodes = "SELECT 0, id, 0.85, 1, NULL FROM page_ids"
     if start:
-        nodes = f"SELECT 0, id, 0.85, 1, coalesce(rank, 0) FROM page_ids LEFT JOIN {start} USING (id)"
+        pages = f"page_ids LEFT JOIN {start} USING (id)"
+        nodes = f"SELECT 0, id, 0.85, 1, coalesce(rank, 0) FROM {pages}"
     return walks(nodes, "SELECT 0, src, dst, 1 FROM links", steps)
 
 

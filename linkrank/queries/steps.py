@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.jobs.adjacency_files import publish_shares
 from linkrank.model import SENTINEL
 from linkrank.operators import adjacency, steps
 from linkrank.operators.graph import page_ids
-from linkrank.plans.lineage import Saved, store
+from linkrank.plans.lineage import Saved, new_folder, store
 from linkrank.queries import sql
 from linkrank.queries.crawl import Crawl, with_joined_links
 
@@ -80,9 +81,10 @@ SCATTER_SHARES_SQL = f"WITH {_RECORD_STEP} SELECT src, dst, share FROM links"
 
 
 def split_dangling_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shares of the adjacency records, marked by whether they go to the sentinel."""
-    shares = steps.scatter_shares(Crawl(spark, data_dir).records, SENTINEL)
-    return _marked(*steps.split_dangling(shares, SENTINEL))
+    """Publish the linked and the dangling shares of the adjacency records, and show both."""
+    records, output = Crawl(spark, data_dir).table("adjacency"), new_folder(spark, "shares")
+    linked, dangling = publish_shares(records, output)
+    return _marked(linked.table(), dangling.table())
 
 
 SPLIT_DANGLING_SHARES_SQL = f"""WITH {_RECORD_STEP}
@@ -123,7 +125,8 @@ def page_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAGE_INFLOW_SQL = f"""WITH {sql.SHARES}
-SELECT id, coalesce(sum(share), 0) AS inflow FROM page_ids LEFT JOIN shares ON dst = id GROUP BY id"""
+SELECT id, coalesce(sum(share), 0) AS inflow
+FROM page_ids LEFT JOIN shares ON dst = id GROUP BY id"""
 
 
 def apply_damping(spark: SparkSession, data_dir: str) -> DataFrame:

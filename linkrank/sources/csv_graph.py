@@ -18,7 +18,7 @@ def read_id_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """The non-blank lines of CSV files, with the fields of ``schema`` and a flag ``valid``.
 
     A valid line has exactly those fields, each a plain integer with optional padding, and does not
-    begin with the sentinel. Spark's CSV reader is not used because it also accepts quotes and signs.
+    begin with the sentinel. Spark's CSV reader would also let quotes and plus signs through.
     """
     shape = r"\A" + ",".join([rf"\s*+({INTEGER})\s*+"] * len(schema)) + r"\z"
     fields = {

@@ -18,6 +18,8 @@ from linkrank.streaming.tables import KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+FILES_PER_BATCH = 1000
+
 _BEFORE_FIRST_BATCH = -1
 # State grows with the feed, so it is kept on disk rather than on the executors' heaps.
 _STATE_ON_DISK = {
@@ -35,7 +37,7 @@ class Feed:
     Attributes:
         source: A folder that Parquet files are moved into, or a single file.
         folder: The job's own folder on shared storage. Give it again to restart the job.
-        files_per_batch: Bounds the size of a batch; by default a batch takes all that is new.
+        files_per_batch: Bounds the size of a batch.
         interval: With a value such as ``"1 minute"``, the job runs until it is stopped. By default
             it works through the files that have arrived and returns.
     """
@@ -43,14 +45,13 @@ class Feed:
     spark: SparkSession
     source: str
     folder: str
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
     interval: str | None = None
 
     def rows(self, kind: str) -> DataFrame:
         """The source as a stream with the declared schema of the table ``kind``."""
         reader = self.spark.readStream.schema(SCHEMAS[kind])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if not Location(self.spark, self.source).is_file():
             return reader.parquet(self.source)
         # File streams take a folder or a pattern, so a single file is named by a pattern.

@@ -93,9 +93,9 @@ def refresh_ranks(
             return
         links.upsert(changed, batch)
         states = changes.merge_states(changes.initial_states(edges), links.read())
-        live = store(changes.live_links(states).select(*changes.PAIR))
+        live = store(changes.live_links(states).select(*changes.PAIR)).rows
         earlier = published.table() if published else None
-        run = estimate_ranks(live.rows, error, vertices=vertices, initial=earlier, sentinel=SENTINEL)
+        run = estimate_ranks(live, error, vertices=vertices, initial=earlier, sentinel=SENTINEL)
         facts = {"batch": batch, "iterations": len(run.trace)}
         output.publish(run.ranks, facts=facts, total_rank=rank_sum())
 

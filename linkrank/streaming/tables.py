@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import union_all
-from linkrank.plans.skew import lookup, top_per_group
+from linkrank.plans.skew import lookup
 from linkrank.sources.versions import OutputFolder, Version
 
 UPDATES_BETWEEN_SNAPSHOTS = 8
@@ -39,13 +39,11 @@ class KeyedTable:
         snapshot, *updates = parts
         if not updates:
             return snapshot
-        numbered = (rows.withColumn("_age", F.lit(-index)) for index, rows in enumerate(updates))
-        packed = union_all(numbered).select(
-            F.struct(*self.keys).alias("key"), F.struct(*snapshot.columns).alias("row"), "_age", "_gone"
-        )
-        newest = top_per_group(packed, ["key"], ["_age"], 1)
-        unchanged = snapshot.join(newest.select("key.*"), list(self.keys), "left_anti")
-        return newest.where(~F.col("_gone")).select("row.*").unionByName(unchanged)
+        numbered = (rows.withColumn("_order", F.lit(index)) for index, rows in enumerate(updates))
+        last = F.max_by(F.struct(*snapshot.columns, "_gone"), "_order").alias("_last")
+        newest = union_all(numbered).groupBy(*self.keys).agg(last)
+        unchanged = snapshot.join(newest, list(self.keys), "left_anti")
+        return newest.select("_last.*").where("NOT _gone").drop("_gone").unionByName(unchanged)
 
     def exists(self) -> bool:
         """Whether any batch has been written."""

@@ -80,7 +80,8 @@ class Graph:
         groups = set(self.strong_components().values())
         core = min(groups, key=lambda group: (-len(group), min(group)))
         regions = dict.fromkeys(self.pages, "apart")
-        for name, ways in (("attached", self.neighbours), ("out", self.targets), ("in", self.sources)):
+        directions = {"attached": self.neighbours, "out": self.targets, "in": self.sources}
+        for name, ways in directions.items():
             regions.update(dict.fromkeys(reach(core, ways), name))
         return regions | dict.fromkeys(core, "core")
 

@@ -89,7 +89,8 @@ ODD_ROWS = {
         (LOWEST, 0.125),
     ],
     "adjacency_lines": [
-        (_FIRST_ID + number, "odd/ñame=1 %.txt", line) for number, line in enumerate(_ADJACENCY_TEXT)
+        (_FIRST_ID + number, "odd/ñame=1 %.txt", line)
+        for number, line in enumerate(_ADJACENCY_TEXT)
     ]
     + [(-1, "", None)],
     "csv_lines": [

@@ -73,8 +73,8 @@ def test_adjacency_files_are_ordered_as_text_and_read_back(spark, tmp_path):
 
 @pytest.mark.parametrize(("as_text", "key"), [(True, str), (False, int)])
 def test_every_partition_is_ordered(spark, as_text, key):
-    ordered = lr.order_by_page(spark.range(200), 3, as_text).selectExpr("spark_partition_id()", "id")
-    rows = ordered.collect()
+    ordered = lr.order_by_page(spark.range(200), 3, as_text)
+    rows = ordered.selectExpr("spark_partition_id()", "id").collect()
     for partition in range(3):
         ids = [page for number, page in rows if number == partition]
         assert len(ids) > 1

@@ -15,7 +15,16 @@ from linkrank.sources.lines import read_lines
 from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.versions import OutputFolder
 from tests.brute_force import Graph
-from tests.support import adjacency_frame, by_key, close_to, edge_frame, frame, id_frame, rank_frame, tuples
+from tests.support import (
+    adjacency_frame,
+    by_key,
+    close_to,
+    edge_frame,
+    frame,
+    id_frame,
+    rank_frame,
+    tuples,
+)
 
 
 def march(day):

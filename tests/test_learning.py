@@ -39,7 +39,8 @@ def farmed_web(spark):
         links += [(page, hub), (hub, page)]
     sites = [(page, f"{(page - 1) // 10}.test" if page <= 500 else None) for page in range(602)]
     labels = [
-        (page, (page > 400) != (draw.random() < 0.05), draw.random() < 0.4) for page in range(1, 601)
+        (page, (page > 400) != (draw.random() < 0.05), draw.random() < 0.4)
+        for page in range(1, 601)
     ]
     return (
         edge_frame(spark, links),
@@ -98,13 +99,14 @@ def test_ranks_are_predicted_well_and_not_from_their_own_label(crawl, listed, cr
     assert again[page] == pytest.approx((1e6, found[page][1]), rel=1e-9)
 
 
-def test_suggestions_are_the_best_of_all_pages_and_find_future_links(crawl, duck, listed, crawl_sites):
-    added = f"WITH {sql.CHANGES} SELECT src, dst FROM changes WHERE op = 'add' AND dst NOT IN (0, src)"
-    known = set(duck.sql(f"{added} AND changed_at < '{learning.EVALUATION_START}'").fetchall())
-    known |= set(duck.sql("SELECT src, dst FROM edges WHERE src <> 0 AND dst NOT IN (0, src)").fetchall())
+def test_suggestions_are_the_best_of_all_and_find_future_links(crawl, duck, listed, crawl_sites):
+    cutoff, proper = learning.EVALUATION_START, "src <> 0 AND dst NOT IN (0, src)"
+    added = f"WITH {sql.CHANGES} SELECT src, dst FROM changes WHERE op = 'add' AND {proper}"
+    known = set(duck.sql(f"{added} AND changed_at < '{cutoff}'").fetchall())
+    known |= set(duck.sql(f"SELECT src, dst FROM edges WHERE {proper}").fetchall())
     future = set(duck.sql(added).fetchall()) - known
     changes = valid_changes(crawl.table("edge_changes"))
-    model = suggestions.suggest_links(crawl.edges, crawl.vertices, changes, learning.EVALUATION_START)
+    model = suggestions.suggest_links(crawl.edges, crawl.vertices, changes, cutoff)
 
     graph, habit, site_sizes = Graph(known), model.quality, Counter(crawl_sites.values())
     popularity = {page: len(graph.sources[page]) + 1 for page in listed}
@@ -114,7 +116,8 @@ def test_suggestions_are_the_best_of_all_pages_and_find_future_links(crawl, duck
         ways = {dst: [per_in_link * popularity[dst]] for dst in listed - graph.targets[src] - {src}}
         for via in graph.targets[src]:
             for dst in graph.targets[via] & ways.keys():
-                ways[dst].append(habit["onward"] / len(graph.targets[src]) / len(graph.targets[via]))
+                choices = len(graph.targets[src]) * len(graph.targets[via])
+                ways[dst].append(habit["onward"] / choices)
         for dst in graph.sources[src] & ways.keys():
             ways[dst].append(habit["back"] / len(graph.sources[src]))
         for dst in ways:
@@ -150,7 +153,7 @@ def test_communities_are_denser_than_sites(crawl, crawl_graph, crawl_sites):
 
 def test_embeddings_tell_held_out_links_from_random_pairs(crawl, crawl_graph):
     draw = random.Random(4)
-    pairs = [(a, b) for a, others in crawl_graph.neighbours.items() for b in sorted(others) if a < b]
+    pairs = sorted((a, b) for a, others in crawl_graph.neighbours.items() for b in others if a < b)
     draw.shuffle(pairs)
     hidden, shown = pairs[:500], pairs[500:] + [(page, 0) for page in crawl_graph.pages]
     model = embeddings.page_embeddings(edge_frame(crawl.spark, shown), sentinel=0)

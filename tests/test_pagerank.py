@@ -1,3 +1,5 @@
+from math import nan
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,7 +36,12 @@ def ranks_of(rows):
 
 def test_hundred_chains_after_three_iterations(spark, tmp_path):
     # The known ranks at positions 1, 2, 3 and 4 to 100 of a chain.
-    known = [1.5863427662500005e-5, 2.934206891250001e-5, 4.0793693912500005e-5, 1.0220619391249999e-4]
+    known = [
+        1.5863427662500005e-5,
+        2.934206891250001e-5,
+        4.0793693912500005e-5,
+        1.0220619391249999e-4,
+    ]
     ranks = lr.pagerank(lr.chain_edges(spark, 100), 3, sentinel=0)
     lr.write_rank_tuples(lr.with_sentinel(ranks), str(tmp_path / "ranks"))
     expected = {0: 0.0} | {page: known[min((page - 1) % 100, 3)] for page in range(1, 10_001)}
@@ -42,7 +49,13 @@ def test_hundred_chains_after_three_iterations(spark, tmp_path):
 
 
 def test_trace_of_three_chains(spark):
-    masses = [1 / 3, 0.42777777777777776, 0.5348148148148149, 0.45141512345679013, 0.4728968621399177]
+    masses = [
+        1 / 3,
+        0.42777777777777776,
+        0.5348148148148149,
+        0.45141512345679013,
+        0.4728968621399177,
+    ]
     trace = tuples(lr.mass_trace(lr.chain_edges(spark, 3), 5, sentinel=0))
     assert trace == [close_to((step, mass, 1.0)) for step, mass in enumerate(masses, start=1)]
 
@@ -135,7 +148,7 @@ def test_chain_ids_may_exceed_32_bits(spark):
 
 @pytest.mark.parametrize(
     "options",
-    [{"iterations": -1}, {"alpha": 1.5}, {"alpha": -0.1}, {"alpha": float("nan")}, {"num_pages": 0}],
+    [{"iterations": -1}, {"alpha": 1.5}, {"alpha": -0.1}, {"alpha": nan}, {"num_pages": 0}],
 )
 def test_bad_arguments_are_rejected(spark, options):
     with pytest.raises(ValueError):

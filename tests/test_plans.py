@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import linkrank as lr
+from linkrank.jobs import edge_lists
 from linkrank.operators import walks
 from linkrank.plans import lineage
 from linkrank.plans.fanout import fanout
 from linkrank.plans.settings import HOT_KEY_ROWS, overridden, partitions_for
 from linkrank.plans.skew import Running, hot_keys, lookup, top_per_group, with_running
 from linkrank.queries import steps
-from tests.support import by_key, tuples
+from tests.brute_force import Graph
+from tests.support import by_key, close_to, tuples
 
 
 def plan_of(rows):
@@ -108,6 +110,28 @@ def test_a_run_leaves_no_caches_settings_or_superseded_checkpoints(spark):
     assert ranks.count() == 25
 
 
+def test_a_job_leaves_nothing_in_the_shared_folder(spark, tmp_path):
+    shared = Path(lineage.shared_folder(spark))
+    before = set(shared.glob("*/*"))
+    edge_lists.renumber_pages(lr.chain_edges(spark, 3), str(tmp_path / "dense"))
+    edge_lists.rank_edge_list(lr.chain_edges(spark, 3), str(tmp_path / "ranks"), iterations=2)
+    assert set(shared.glob("*/*")) <= before
+
+
+def test_a_run_survives_losing_all_that_executors_hold(spark, monkeypatch):
+    def lose_caches_and_shuffles_first(rows, **measures):
+        context = spark.sparkContext._jsc
+        blocks, shuffles = context.env().blockManager(), context.env().mapOutputTracker()
+        shuffles.removeOutputsOnExecutor(blocks.executorId())
+        for cache in context.getPersistentRDDs():
+            blocks.master().removeRdd(cache, True)
+        return lineage.checkpoint(rows, **measures)
+
+    monkeypatch.setattr(walks, "checkpoint", lose_caches_and_shuffles_first)
+    edges = lr.chain_edges(spark, 4)
+    assert by_key(lr.pagerank(edges, 4, sentinel=0)) == close_to(Graph(edges.collect()).ranks(4))
+
+
 def test_a_loop_that_joins_its_state_with_itself_stays_cheap_to_plan(spark):
     state = spark.range(4, numPartitions=1)
     for _ in range(12):

@@ -44,6 +44,7 @@ def test_query_matches_its_statement(check, name):
         "site_rank_flow",
         "stream_link_bursts",
         "stream_short_lived_links",
+        "within_site_rank",
     ],
 )
 def test_hot_keys_do_not_change_the_result(check, name):

@@ -16,7 +16,15 @@ from linkrank.sources.versions import OutputFolder
 from linkrank.streaming import graph, monitors, tables
 from linkrank.streaming.feed import Feed
 from tests.brute_force import Graph
-from tests.support import arrow_table, assert_same_table, by_key, edge_frame, frame, id_frame, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    by_key,
+    edge_frame,
+    frame,
+    id_frame,
+    tuples,
+)
 
 NOON = datetime(2025, 3, 3, 12, tzinfo=UTC)
 
@@ -82,7 +90,8 @@ def test_a_batch_that_fails_after_its_write_is_not_counted_twice(feed, monkeypat
         patch.setattr(tables.KeyedTable, "upsert", write_then_fail)
         graph.ingest_adjacency(feed)
     for _ in range(2):
-        assert tuples(graph.ingest_adjacency(feed).select("id", "links", "records")) == [(1, [3], 2)]
+        table = graph.ingest_adjacency(feed)
+        assert tuples(table.select("id", "links", "records")) == [(1, [3], 2)]
     quarantine = feed.spark.read.parquet(f"{feed.folder}/quarantine")
     assert tuples(quarantine.select("file_name", "line_id", "record")) == [("a", 1, "oops")]
 
@@ -90,7 +99,8 @@ def test_a_batch_that_fails_after_its_write_is_not_counted_twice(feed, monkeypat
 def test_a_late_addition_joins_two_bursts(spark, feed):
     vertices = frame(spark, SCHEMAS["vertices"], [])
     deliver(feed, "first", [(minute, 1, 2, "add", minute) for minute in (0, 1, 61, 62)])
-    assert [row.adds for row in monitors.link_bursts(feed, vertices, min_adds=2).collect()] == [2, 2]
+    apart = monitors.link_bursts(feed, vertices, min_adds=2)
+    assert [row.adds for row in apart.collect()] == [2, 2]
     deliver(feed, "late", [(31, 1, 3, "add", 31), (1, 1, 2, "add", 1), (99, 1, 2, None, 5)])
     joined = monitors.link_bursts(feed, vertices, min_adds=2)
     assert tuples(joined.select("src", "adds", "targets")) == [(1, 5, 2)]

@@ -44,7 +44,8 @@ def test_dead_end_peeling(spark, crawl_dir, crawl_graph):
 
 
 def test_hops_from_trusted(spark, crawl_dir, crawl_graph, duck):
-    honest = {page for (page,) in duck.sql("SELECT id FROM spam_labels WHERE NOT is_spam").fetchall()}
+    labels = duck.sql("SELECT id FROM spam_labels WHERE NOT is_spam").fetchall()
+    honest = {page for (page,) in labels}
     reached = reach(honest & set(crawl_graph.pages), crawl_graph.targets)
     expected = dict.fromkeys(crawl_graph.pages, (None, None)) | reached
     assert by_key(queries.hops_from_trusted(spark, crawl_dir)) == expected
@@ -88,7 +89,8 @@ def test_a_random_graph_with_hot_keys(spark):
     draw = random.Random(5)
     links = [(draw.randrange(40), draw.randrange(40)) for _ in range(60)]
     edges, graph = edge_frame(spark, links), Graph(links)
-    assert by_key(components.strong_components(edges, sentinel=0)) == named(graph.strong_components())
+    found = by_key(components.strong_components(edges, sentinel=0))
+    assert found == named(graph.strong_components())
     assert by_key(paths.peel_dead_ends(edges, sentinel=0)) == graph.dead_end_layers()
 
 
@@ -101,7 +103,8 @@ def test_long_chains_do_not_cost_a_job_per_link(spark, count_jobs):
     assert by_key(hops) == unreached | reach([1], graph.targets)
     assert by_key(paths.peel_dead_ends(edges)) == graph.dead_end_layers()
     assert by_key(paths.find_chains(edges)) == {
-        page: (1, page, 1499) if page < 1500 else (1500, page - 1499, 1501) for page in range(1, 3001)
+        page: (1, page, 1499) if page < 1500 else (1500, page - 1499, 1501)
+        for page in range(1, 3001)
     }
     assert count_jobs() < 200
 
