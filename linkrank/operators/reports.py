@@ -43,7 +43,8 @@ def top_pages(
     """``(position, id, site, in_links, rank)`` of the best pages; near ties go to the lower id."""
     best = store(top_overall(ranks, [-rounded_order("rank"), F.col("id")], limit)).rows
     targets = usable_links(edges, sentinel).select(F.col("dst").alias("id"))
-    in_links = targets.join(best, "id", "left_semi").groupBy("id").agg(F.count("*").alias("in_links"))
+    into_best = targets.join(best, "id", "left_semi")
+    in_links = into_best.groupBy("id").agg(F.count("*").alias("in_links"))
     sites = vertices.join(best, "id", "left_semi")
     described = best.join(sites, "id", "left").join(in_links, "id", "left")
     return described.select("position", "id", "site", "in_links", "rank").fillna(0, "in_links")

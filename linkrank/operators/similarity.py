@@ -11,9 +11,8 @@ from linkrank.operators.graph import PageId, is_page, page_links, union_all, usa
 from linkrank.plans.fanout import cached
 from linkrank.plans.lineage import Saved, checkpoint, store
 from linkrank.plans.settings import partitions_for, shuffling_into
-from linkrank.plans.skew import Running, lookup, with_running, with_tiebreak
+from linkrank.plans.skew import Running, lookup, tiled_join, with_running, with_tiebreak
 
-_PAIRING_BLOCK = 1000
 _SLACK = 1e-9
 
 
@@ -41,7 +40,7 @@ def _candidate_pairs(tokens: DataFrame, threshold: float) -> DataFrame:
             "dst", f"set_{side}", f"size_{side}", f"rest_{side}"
         )
 
-    joined = heads("a", 2 * threshold / (1 + threshold)).join(heads("b", threshold), "dst")
+    joined = tiled_join(heads("a", 2 * threshold / (1 + threshold)), heads("b", threshold), "dst")
     needed = (F.col("size_a") + F.col("size_b")) * (threshold / (1 + threshold)) - _SLACK
     ordered = F.struct("size_a", "set_a") < F.struct("size_b", "set_b")
     possible = joined.where(ordered & (F.least("rest_a", "rest_b") >= needed))
@@ -56,30 +55,19 @@ def _similar_sets(links: Saved, members: DataFrame, threshold: float) -> DataFra
     ordered = with_running(store(counted).rows, ["set_id"], ["count", "dst"], index=Running.count())
     candidates = store(_candidate_pairs(store(ordered).rows, threshold)).rows
 
-    def targets_of(side: str) -> DataFrame:
-        targets = tokens.rows.select(F.col("set_id").alias(side), "dst")
-        return lookup(targets, candidates.select(side).distinct(), side, "left_semi", tokens.count)
-
-    probes = candidates.join(targets_of("set_a"), "set_a")
-    shared = probes.join(targets_of("set_b"), ["set_b", "dst"])
+    targets = tokens.rows.select("set_id", "dst")
+    probes = tiled_join(candidates, targets.toDF("set_a", "dst"), "set_a")
+    shared = probes.join(targets.toDF("set_b", "dst"), ["set_b", "dst"])
     similarity = F.count("*") / (F.col("size_a") + F.col("size_b") - F.count("*"))
     scored = shared.groupBy(*candidates.columns).agg(similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= threshold).select("set_a", "set_b", "similarity")
 
 
 def _page_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Expand pairs of sets into pairs of pages, one tile of bounded size at a time."""
-    numbered = with_running(members, ["set_id"], ["id"], index=Running.count())
-    block = F.floor(F.col("index") / _PAIRING_BLOCK).alias("block")
-    blocks = store(numbered.groupBy("set_id", block).agg(F.collect_list("id").alias("ids"))).rows
-    extents = blocks.groupBy("set_id").agg(F.sequence(F.lit(0), F.max("block")))
-    tiles = set_pairs
-    for side in "ab":
-        key, index = f"set_{side}", f"block_{side}"
-        tiles = tiles.join(extents.toDF(key, index), key).withColumn(index, F.explode(index))
-        tiles = tiles.join(blocks.toDF(key, index, f"id_{side}"), [key, index])
-    spread = tiles.repartition(tiles.sparkSession.sparkContext.defaultParallelism)
-    pairs = spread.withColumn("id_a", F.explode("id_a")).withColumn("id_b", F.explode("id_b"))
+    """Expand pairs of sets into pairs of the pages that have them."""
+    pages = members.select("set_id", "id")
+    halves = tiled_join(set_pairs, pages.toDF("set_a", "id_a"), "set_a")
+    pairs = tiled_join(halves, pages.toDF("set_b", "id_b"), "set_b")
     once = (F.col("set_a") != F.col("set_b")) | (F.col("id_a") < F.col("id_b"))
     ends = [F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")]
     return pairs.where(once).select(*ends, "similarity")

@@ -6,6 +6,7 @@ so it can change the speed of a job but never its result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.plans.lineage import store
-from linkrank.plans.settings import HOT_KEY_ROWS, setting
+from linkrank.plans.settings import HOT_KEY_ROWS, partitions_for, setting
 
 MAX_HOT_KEYS = 4096
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_MOST_STRIPS = 4096
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> Column | None:
@@ -80,6 +82,46 @@ def lookup_ends(
     return joined
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides.
+
+    The matches of a heavy key form a rectangle, which is cut into tiles that go to different tasks.
+    Both inputs are read twice, so they should be cheap to read.
+    """
+    spark = left.sparkSession
+    tile = setting(spark, HOT_KEY_ROWS)
+    grid = ["_row", "_column"]
+
+    def sizes(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").cast("double").alias(name))
+
+    def strips(name: str) -> Column:
+        return F.least(F.ceil(F.col(name) / math.sqrt(tile)), F.lit(_MOST_STRIPS))
+
+    # A key without a partner counts as having one, as its rows would pile up in a shuffle too.
+    rectangles = sizes(left, "_row").join(sizes(right, "_column"), key, "full").fillna(1, grid)
+    heavy = store(
+        rectangles.withColumn("_matches", F.col("_row") * F.col("_column"))
+        .where(F.col("_matches") > tile)
+        .withColumns({name: strips(name) for name in grid}),
+        matches=F.sum("_matches"),
+    )
+    if not heavy.count:
+        return left.join(right, key)
+
+    def light(rows: DataFrame) -> DataFrame:
+        return lookup(rows, heavy.rows, key, "left_anti")
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        strip = F.pmod(F.xxhash64(*rows.columns), own)
+        placed = lookup(rows, heavy.rows.drop("_matches"), key).withColumn(own, strip)
+        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copies.repartition(partitions_for(spark, heavy.measures["matches"]), key, *grid)
+
+    tiles = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), [key, *grid])
+    return light(left).join(light(right), key).unionByName(tiles.drop(*grid))
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

@@ -47,34 +47,58 @@ def track_link_states(feed: Feed) -> DataFrame:
     return table.read()
 
 
+def _carried(states: DataFrame, ranks: DataFrame, sign: int = 1) -> DataFrame:
+    """What each live link adds to the totals of its target or, with ``sign`` -1, takes back."""
+    live = store(changes.live_links(states).select(*changes.PAIR))
+    per_link = rank_per_link(live.rows, usable_ranks(ranks)).withColumnRenamed("id", "src")
+    share = or_zero("share")
+    return lookup(page_links(live.rows, SENTINEL), per_link, "src", "left", live.count).select(
+        F.col("dst").alias("id"),
+        F.lit(sign).alias("in_links"),
+        F.when(share != 0, sign).otherwise(0).alias("carrying"),
+        (sign * share).alias("inflow"),
+    )
+
+
+def _inflow_totals(parts: DataFrame) -> DataFrame:
+    # Counting the links that carry rank keeps an inflow exactly 0 once the last of them is gone.
+    totals = parts.groupBy("id").agg(
+        F.sum("in_links").alias("in_links"),
+        F.sum("carrying").alias("carrying"),
+        F.when(F.sum("carrying") > 0, F.sum("inflow")).otherwise(0.0).alias("inflow"),
+    )
+    return totals.where(F.col("in_links") > 0)
+
+
 def track_inflow(feed: Feed, edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """Keep each page's in-link count and inflow current between ranking runs.
 
-    A change alters what all links of its source carry, so their targets are summed afresh. Adding
-    differences instead would let floating-point error build up from batch to batch.
+    Only the first batch sums over the whole graph. A later one takes back what the sources that it
+    changes used to send and adds what they send now. Start a new job for new edges or ranks.
     """
     links, inflow = feed.table("links", changes.PAIR), feed.table("inflow", ["id"])
 
+    def adjust(changed: DataFrame, batch: int) -> None:
+        sources = changed.select("src").distinct()
+        original = changes.initial_states(lookup(edges, sources, "src", "left_semi"))
+        before = store(changes.merge_states(original, links.read_matching(sources))).rows
+        after = changes.merge_states(before, changed)
+        differences = _carried(after, ranks).union(_carried(before, ranks, sign=-1))
+        affected = differences.select("id")
+        totals = _inflow_totals(differences.unionByName(inflow.read_matching(affected)))
+        inflow.upsert(totals, batch, replacing=affected)
+
     def update(changed: DataFrame, batch: int) -> None:
+        if not inflow.exists():
+            states = changes.merge_states(changes.initial_states(edges), changed)
+            inflow.upsert(_inflow_totals(_carried(states, ranks)), batch)
+        elif not inflow.includes(batch):
+            adjust(changed, batch)
+        # The links go last, so that a replayed batch still finds their earlier state.
         links.upsert(changed, batch)
-        states = store(changes.merge_states(changes.initial_states(edges), links.read()))
-        live = changes.live_links(states.rows)
-        carrying, affected = page_links(live, SENTINEL), None
-        if inflow.exists():
-            sources = changed.select("src").distinct()
-            touched = lookup(states.rows, sources, "src", "left_semi", states.count)
-            affected = touched.select(F.col("dst").alias("id")).distinct()
-            carrying = lookup(carrying, affected.toDF("dst"), "dst", "left_semi", states.count)
-        per_link = rank_per_link(live, usable_ranks(ranks)).withColumnRenamed("id", "src")
-        totals = (
-            lookup(carrying, per_link, "src", "left", states.count)
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.count("*").alias("in_links"), or_zero(F.sum("share")).alias("inflow"))
-        )
-        inflow.upsert(totals, batch, replacing=affected)
 
     _follow_link_states(feed, update)
-    return inflow.read()
+    return inflow.read().drop("carrying")
 
 
 def refresh_ranks(

@@ -49,6 +49,11 @@ class KeyedTable:
         """Whether any batch has been written."""
         return self.folder.latest() is not None
 
+    def includes(self, batch: int) -> bool:
+        """Whether this batch has been written already."""
+        latest = self.folder.latest()
+        return latest is not None and latest.report["batch"] >= batch
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._combined([part.table() for part in self._parts() or [self.folder.current()]])
@@ -59,9 +64,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> None:
         """Insert or replace rows. Other stored rows that match ``replacing`` are deleted."""
-        parts = self._parts()
-        if parts and parts[-1].report["batch"] >= batch:
+        if self.includes(batch):
             return
+        parts = self._parts()
         if parts:
             rows = rows.withColumn("_gone", F.lit(False))
             if replacing is not None:

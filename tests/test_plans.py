@@ -12,8 +12,8 @@ from linkrank.jobs import edge_lists
 from linkrank.operators import walks
 from linkrank.plans import lineage
 from linkrank.plans.fanout import fanout
-from linkrank.plans.settings import HOT_KEY_ROWS, overridden, partitions_for
-from linkrank.plans.skew import Running, hot_keys, lookup, top_per_group, with_running
+from linkrank.plans.settings import HOT_KEY_ROWS, PARTITION_ROWS, overridden, partitions_for
+from linkrank.plans.skew import Running, hot_keys, lookup, tiled_join, top_per_group, with_running
 from linkrank.queries import steps
 from tests.brute_force import Graph
 from tests.support import by_key, close_to, tuples
@@ -33,6 +33,7 @@ def skewed(spark):
     """Links of which a third come from page 7, on a session that cannot broadcast its way out."""
     settings = {
         HOT_KEY_ROWS: "1000",
+        PARTITION_ROWS: "10000",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
@@ -56,6 +57,13 @@ def test_fanout_spreads_a_hot_source(spark, skewed):
         assert largest_partition_share(sent) < 0.2
 
 
+def test_tiled_join_spreads_a_key_that_is_frequent_on_both_sides(spark, skewed):
+    others = spark.range(100).selectExpr("if(id < 40, 7, id) AS src", "id AS other")
+    joined = tiled_join(skewed, others, "src")
+    assert tuples(joined) == tuples(skewed.join(others, "src"))
+    assert largest_partition_share(joined.where("dst + other >= 0")) < 0.2
+
+
 def test_even_keys_are_not_hot(skewed):
     assert hot_keys(skewed, ["dst"]) is None
     assert skewed.where(hot_keys(skewed, ["src"])).select("src").distinct().collect() == [(7,)]

@@ -1,6 +1,7 @@
 """Every query that has a DuckDB statement must return the same rows as it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,19 +17,37 @@ STATEMENTS = {
 }
 
 
+def assert_matches_statement(duck, name, actual):
+    expected = duck.sql(STATEMENTS[name]).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_table(actual, expected)
+
+
 @pytest.fixture
 def check(spark, crawl_dir, duck):
-    def compare(name):
-        expected = duck.sql(STATEMENTS[name]).to_arrow_table()
-        assert expected.num_rows > 0
-        assert_same_table(QUERIES[name](spark, crawl_dir).toArrow(), expected)
+    def run_and_compare(name):
+        assert_matches_statement(duck, name, QUERIES[name](spark, crawl_dir).toArrow())
+
+    return run_and_compare
+
 
-    return compare
+@pytest.fixture(scope="module")
+def running(request, spark, crawl_dir):
+    """The selected queries, started a few at a time. On so little data each mostly waits."""
+
+    def run(name):
+        return QUERIES[name](spark.newSession(), crawl_dir).toArrow()
+
+    selected = [test for test in request.session.items if "running" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(check, name):
-    check(name)
+def test_query_matches_its_statement(running, duck, name):
+    assert_matches_statement(duck, name, running[name].result())
 
 
 @pytest.mark.usefixtures("small_keys_are_hot")

@@ -1,6 +1,7 @@
 """Streams must end with the result of a batch over everything, however the rows arrived."""
 
 import random
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -23,6 +24,7 @@ from tests.support import (
     edge_frame,
     frame,
     id_frame,
+    rank_frame,
     tuples,
 )
 
@@ -76,18 +78,25 @@ def test_shuffled_batches_with_a_restart(spark, feed, crawl_dir, duck, stream, s
     assert_same_table(result.select(*expected.column_names).toArrow(), expected)
 
 
-def test_a_batch_that_fails_after_its_write_is_not_counted_twice(feed, monkeypatch):
-    # The damaged record is made up for the test.
-    lines = arrow_table(SCHEMAS["adjacency_lines"], [(1, "a", "1,[2],0.5 1,[3],0.5 oops")])
-    pq.write_table(lines, f"{feed.source}/first.parquet")
+@contextmanager
+def failing_after_one_write():
     upsert = tables.KeyedTable.upsert
 
-    def write_then_fail(*arguments):
-        upsert(*arguments)
+    def write_then_fail(*arguments, **options):
+        upsert(*arguments, **options)
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tables.KeyedTable, "upsert", write_then_fail)
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            yield
+
+
+def test_a_batch_that_fails_after_its_write_is_not_counted_twice(feed):
+    # The damaged record is made up for the test.
+    lines = arrow_table(SCHEMAS["adjacency_lines"], [(1, "a", "1,[2],0.5 1,[3],0.5 oops")])
+    pq.write_table(lines, f"{feed.source}/first.parquet")
+    with failing_after_one_write():
         graph.ingest_adjacency(feed)
     for _ in range(2):
         table = graph.ingest_adjacency(feed)
@@ -96,6 +105,17 @@ def test_a_batch_that_fails_after_its_write_is_not_counted_twice(feed, monkeypat
     assert tuples(quarantine.select("file_name", "line_id", "record")) == [("a", 1, "oops")]
 
 
+def test_inflow_survives_a_failure_between_its_two_tables(spark, feed):
+    removed = [(1, 3), (2, 3), (1, 4)]
+    edges, ranks = edge_frame(spark, [*removed, (9, 3)]), rank_frame(spark, {1: 0.2, 2: 0.7})
+    graph.track_inflow(feed, edges, ranks)
+    removals = [(number, *link, "remove", 0) for number, link in enumerate(removed)]
+    deliver(feed, "changes", [*removals, (7, 2, 5, "add", 0)])
+    with failing_after_one_write():
+        graph.track_inflow(feed, edges, ranks)
+    assert tuples(graph.track_inflow(feed, edges, ranks)) == [(3, 1, 0.0), (5, 1, 0.7)]
+
+
 def test_a_late_addition_joins_two_bursts(spark, feed):
     vertices = frame(spark, SCHEMAS["vertices"], [])
     deliver(feed, "first", [(minute, 1, 2, "add", minute) for minute in (0, 1, 61, 62)])
