@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and the infinities."""
-    return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
+    return F.coalesce(F.abs(value) < math.inf, F.lit(False))
 
 
 def finite_or_null(name: str) -> Column:
@@ -31,11 +33,13 @@ def rounded_order(value: Column | str, digits: int = 8) -> Column:
 
     Sums of doubles vary in their last bits from run to run. Sorting by this key lets values that
     differ only by such noise tie, so that a second key can order them reproducibly.
+    Values that are not positive sort below all others.
     """
     exponent = F.floor(F.log10(value))
     lowest = 10.0 ** (digits - 1)
     mantissa = F.rint(F.try_divide(value, F.pow(F.lit(10.0), exponent)) * lowest)
-    return exponent * (9 * lowest) + mantissa
+    key = F.nanvl(exponent * (9 * lowest) + mantissa, F.lit(math.inf))
+    return F.coalesce(key, F.lit(-math.inf))
 
 
 def binary_exponent(value: Column) -> Column:

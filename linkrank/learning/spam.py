@@ -12,12 +12,12 @@ from linkrank.learning.features import PAGE_FEATURES, page_features, same_site
 from linkrank.learning.models import Learned, area_under_curve, fit_logistic
 from linkrank.model import ITERATIONS, SENTINEL
 from linkrank.operators.degrees import contacts
-from linkrank.operators.graph import is_page, page_sites
+from linkrank.operators.graph import page_sites
 from linkrank.operators.walks import Walk, run_walks
 from linkrank.plans.lineage import Saved, store
 from linkrank.plans.skew import lookup, lookup_ends
 
-_COMPANY_FEATURES = ["source_spam_rate", "target_spam_rate", "site_spam_rate"]
+_SPAM_FEATURES = [*PAGE_FEATURES, "source_spam_rate", "target_spam_rate", "site_spam_rate"]
 _SCORE_DIGITS = 6
 
 
@@ -64,45 +64,56 @@ def _with_company(pages: DataFrame, pairs: Saved, vertices: DataFrame, known: Sa
     )
 
 
+def _describe(pairs: Saved, vertices: DataFrame, labels: DataFrame) -> DataFrame:
+    """All features of every page, and ``is_spam`` for the pages to learn from."""
+    prior = F.zeroifnull(F.avg(F.col("is_spam").cast("int")))
+    known = store(_decided(labels, vertices, held_out=False), prior=prior)
+    pages = page_features(pairs, vertices, SENTINEL)
+    described = _with_company(pages, pairs, vertices, known)
+    return store(described.select("id", "site", "is_spam", *_SPAM_FEATURES)).rows
+
+
 def classify_spam(edges: DataFrame, vertices: DataFrame, labels: DataFrame) -> Learned:
     """``(id, spam_score)`` for every listed page, from its place in the graph and its company.
 
     Reports ``held_out_auc``, how often a held-out spam page outscores a held-out honest one.
     """
-    pairs = store(contacts(edges, SENTINEL))
-    prior = F.zeroifnull(F.avg(F.col("is_spam").cast("int")))
-    known = store(_decided(labels, vertices, held_out=False), prior=prior)
-    listed = page_features(pairs, vertices, SENTINEL).join(vertices, "id", "left_semi")
-    pages = store(_with_company(listed, pairs, vertices, known)).rows
-    pairs.release()
-
-    examples = pages.where(F.col("is_spam").isNotNull())
-    chance = fit_logistic(examples, PAGE_FEATURES + _COMPANY_FEATURES, "is_spam")
-    scores = pages.select("id", F.round(chance, _SCORE_DIGITS).alias("spam_score"))
+    pages = _describe(store(contacts(edges, SENTINEL)), vertices, labels)
+    chance = fit_logistic(pages.where(F.col("is_spam").isNotNull()), _SPAM_FEATURES, "is_spam")
+    listed = pages.join(vertices, "id", "left_semi")
+    scores = listed.select("id", F.round(chance, _SCORE_DIGITS).alias("spam_score"))
     judged = scores.join(_decided(labels, vertices, held_out=True), "id")
     auc = area_under_curve(judged, "spam_score", "is_spam")
     return Learned.reported("spam classifier", scores, held_out_auc=auc)
 
 
 def learn_link_weights(edges: DataFrame, vertices: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(src, dst, links, weight)`` per linked pair: the learned chance that it boosts no spam.
+    """``(src, dst, links, weight)`` per linked pair, with a weight between 0 and 1.
 
-    The examples are the links into labelled pages. Each page's links share one unit of weight, so
-    that the most linked pages do not decide the model alone. Links to the sentinel weigh 1.
+    A model learns from the links into labelled pages which links lead to spam. The weight is how
+    common a link's features are among honest links compared with spam links, capped at 1, so links
+    that raise no suspicion keep all of theirs. In training, the links into a page count as one
+    together, so that the most linked pages do not decide the model alone.
     """
     pairs = store(contacts(edges, SENTINEL))
-    known = _decided(labels, vertices, held_out=False)
-    pages = store(page_features(pairs, vertices, SENTINEL).join(known, "id", "left")).rows
+    pages = _describe(pairs, vertices, labels)
     own = {"same_site": same_site(), "mutual": (F.col("received") > 0).cast("double")}
     links = lookup_ends(pairs.rows.where(F.col("sent") > 0), pages, "left", pairs.count)
     links = links.withColumns(own)
 
-    features = [*own, *(f"{end}_{name}" for end in ("src", "dst") for name in PAGE_FEATURES)]
-    examples = store(links.select("dst_is_spam", *features).dropna())
-    per_source = 1 / F.expm1("dst_log_sources")
-    suspicion = fit_logistic(examples.rows, features, "dst_is_spam", weight=per_source)
-    examples.release()
-    weight = F.when(is_page("dst", SENTINEL), 1 - suspicion).otherwise(1.0)
+    # The source's company is left out, since it includes the label of the target.
+    features = [*own, *(f"src_{name}" for name in PAGE_FEATURES)]
+    features += [f"dst_{name}" for name in _SPAM_FEATURES]
+    share, to_spam = 1 / F.expm1("dst_log_sources"), F.col("dst_is_spam")
+    examples = store(
+        links.select(to_spam, *features).dropna(),
+        spam=F.sum(F.when(to_spam, share)),
+        honest=F.sum(F.when(~to_spam, share)),
+    )
+    totals = examples.measures
+    balanced = share / F.when(to_spam, totals["spam"] or 1.0).otherwise(totals["honest"] or 1.0)
+    suspicion = fit_logistic(examples.rows, features, "dst_is_spam", weight=balanced)
+    weight = F.least(F.try_divide(F.lit(1), suspicion) - 1, F.lit(1.0))
     return links.select("src", "dst", F.col("sent").alias("links"), weight.alias("weight"))
 
 

@@ -117,6 +117,23 @@ def estimate_ranks(
     return run
 
 
+def rank_staleness(
+    edges: DataFrame, ranks: DataFrame, alpha: float = DAMPING, **options: Any
+) -> DataFrame:
+    """One row that tells, for the price of one iteration, whether stored ranks need a new run.
+
+    ``change`` is how far that iteration moves them in all. Their summed distance from the converged
+    ranks of this graph lies between ``error_at_least`` and ``error_at_most``.
+    """
+    run = rank_graph(edges, 1, initial=ranks, alpha=alpha, until=lambda _: True, **options)
+    schema, change = "pages long, change double", F.col("change")
+    return small_table(edges.sparkSession, schema, [(run.pages, run.trace[0].change)]).select(
+        "*",
+        (change / (1 + alpha)).alias("error_at_least"),
+        F.try_divide(change, F.lit(1 - alpha)).alias("error_at_most"),
+    )
+
+
 def rank_history(
     edges: DataFrame,
     iterations: int,

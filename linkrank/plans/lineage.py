@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.plans.settings import fixed_partitioning
+from linkrank.plans.settings import fixed_partitioning, is_local
 from linkrank.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -70,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     active = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or active
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="linkrank-")
     if active is None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -22,6 +23,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in a single JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Enough partitions to keep the cores busy, or whole waves of them for larger data."""
     cores = spark.sparkContext.defaultParallelism

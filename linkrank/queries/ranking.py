@@ -68,6 +68,20 @@ def rank_step(spark: SparkSession, data_dir: str) -> DataFrame:
 RANK_STEP_SQL = f"{PAGERANK_STEP_SQL} UNION ALL SELECT 0, 0"
 
 
+def rank_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bound how far the published ranks are from those of the current graph, without a full run."""
+    crawl = Crawl(spark, data_dir)
+    return ranking.rank_staleness(
+        crawl.edges, crawl.saved_ranks, vertices=crawl.vertices, sentinel=SENTINEL
+    )
+
+
+RANK_STALENESS_SQL = f"""WITH {sql.GRAPH}, {sql.SAVED}, {sql.ranking(1, "saved")}
+SELECT count(*) AS pages, sum(abs(rank - earlier)) AS change,
+       change / 1.85 AS error_at_least, change / 0.15 AS error_at_most
+FROM ranked"""
+
+
 def warm_start_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five iterations that go on from the published ranks of an older graph."""
     crawl = Crawl(spark, data_dir)

@@ -6,12 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from linkrank.plans.settings import is_local
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Loops remove their own superseded checkpoints; this clears the last ones too.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Room for the generated code of a whole step, so that the next one need not compile it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down building a plan per step.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,4 +24,7 @@ RECOMMENDED_SETTINGS = {
 def get_session(name: str = "linkrank", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session or a new one. The library works on any session; this one is faster."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
