@@ -48,6 +48,15 @@ def binary_exponent(value: Column) -> Column:
     return F.when(F.pow(F.lit(2.0), nearest) > value, nearest - 1).otherwise(nearest).cast("int")
 
 
+def step_constant(value: float, any_column: str) -> Column:
+    """A number that changes at every step of a loop, kept out of the code that Spark generates.
+
+    A plain literal is written into that code, which would then be compiled and warmed up anew at
+    each step. An array is passed in as data, if its index is not visibly constant.
+    """
+    return F.array(F.lit(float(value)))[F.hash(any_column) % 1]
+
+
 def scrambled(value: Column | str, seed: int) -> Column:
     """A random-looking long that is the same on every retry. Distinct longs never collide."""
     return F.xxhash64(F.lit(seed), value)

@@ -8,10 +8,12 @@ and the point from which a restarted run goes on.
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.numbers import step_constant
 from linkrank.model import (
     DAMPING,
     ITERATIONS,
@@ -52,18 +54,21 @@ class _RunSettings:
     sentinel: PageId | None
     num_pages: int | None
 
+    @cached_property
+    def measures(self) -> dict[str, Column]:
+        """What every saved iteration reports."""
+        return {
+            "links": F.zeroifnull(F.sum(F.size("links"))),
+            "total_rank": steps.rank_sum(),
+            "dangling_mass": steps.record_dangling_sum(self.sentinel),
+        }
+
 
 def _save_iteration(
     folder: OutputFolder, records: DataFrame, iteration: int, settings: _RunSettings
 ) -> Version:
-    return folder.publish(
-        records,
-        label=f"iteration-{iteration}",
-        facts={"iteration": iteration, "settings": asdict(settings)},
-        links=F.zeroifnull(F.sum(F.size("links"))),
-        total_rank=steps.rank_sum(),
-        dangling_mass=steps.record_dangling_sum(settings.sentinel),
-    )
+    facts = {"iteration": iteration, "settings": asdict(settings)}
+    return folder.publish(records, label=f"iteration-{iteration}", facts=facts, **settings.measures)
 
 
 def start_run(
@@ -99,7 +104,7 @@ def advance_run(spark: SparkSession, intermediate: str, iterations: int) -> Vers
         for iteration in range(done + 1, iterations + 1):
             linked, _ = steps.split_dangling(steps.scatter_shares(saved.table()), settings.sentinel)
             received = steps.fill_unlinked(steps.sum_inflow(linked), link_lists)
-            mass = saved.report["dangling_mass"]
+            mass = step_constant(saved.report["dangling_mass"], "id")
             records = steps.update_ranks(received, mass, pages, settings.alpha)
             saved = _save_iteration(folder, records, iteration, settings)
     return saved

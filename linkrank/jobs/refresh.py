@@ -92,6 +92,7 @@ def backfill_weekly_ranks(
     check_iterations(iterations)
     spark = edges.sparkSession
     valid = store(changes.valid_changes(change_log))
+    # One row per calendar week, however long the log.
     mondays = valid.rows.select(week_start("changed_at")).distinct()
     weeks = sorted(week for (week,) in mondays.collect())
     folders = {week: OutputFolder(spark, f"{output}/week_start={week}") for week in weeks}

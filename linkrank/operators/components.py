@@ -16,25 +16,37 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.numbers import scrambled
 from linkrank.operators.graph import PageId, both_directions, page_ids, page_links, union_all
+from linkrank.operators.paths import find_parents, find_roots
 from linkrank.plans.fanout import fanout
 from linkrank.plans.lineage import Saved, checkpoint, store
 from linkrank.plans.settings import partitions_for, shuffling_into
 from linkrank.plans.skew import lookup, lookup_ends
 
-_STEPS_BEFORE_MERGING = 16
+_STEPS_BETWEEN_LOOKS = 8
 _BEST_PRIORITY = -(2**63)
-_WORTH_TRIMMING_AGAIN = 0.05
+
+
+def _both_labels(state: Saved) -> DataFrame:
+    forward, label = F.col("forward"), F.col("label")
+    return state.rows.groupBy("id").agg(
+        F.max(F.when(forward, label)).alias("upstream"),
+        F.max(F.when(~forward, label)).alias("downstream"),
+    )
 
 
 def spread_labels(
-    links: Saved, favourite: PageId | None, seed: int = 0, max_steps: int | None = None
+    links: Saved,
+    favourite: PageId | None,
+    seed: int = 0,
+    enough: Callable[[DataFrame, int], bool] | None = None,
 ) -> tuple[DataFrame, bool]:
     """``(id, upstream, downstream)``: the best page that reaches each page, and that it reaches.
 
     The ``favourite`` is best, and the other pages are ordered at random. At each step a page hears
     from its neighbours and from the page that its label names, which lets labels overtake on long
-    paths. Also returns whether the labels settled. If they did not within ``max_steps``, they still
-    name pages that reach and are reached, only not the best ones.
+    paths. Every few steps, ``enough`` gets the labels and the number of this look and may end the
+    search. The labels then name pages that reach and are reached, only not the best ones. Whether
+    they settled is returned with them.
     """
     keys = ["forward", "id"]
     forward, label = F.col("forward"), F.col("label")
@@ -51,27 +63,25 @@ def spread_labels(
         offered = arcs.select(F.stack(F.lit(3), *offers).alias(*keys, "label"))
         offered = offered.withColumn("earlier", F.col("id"))
         state = checkpoint(offered.groupBy(*keys).agg(*choice), moving=moving)
-        for _ in itertools.islice(itertools.count(), max_steps):
+        for step in itertools.count(1):
             if not state.measures["moving"]:
                 break
+            look, since = divmod(step, _STEPS_BETWEEN_LOOKS)
+            if enough and not since and enough(_both_labels(state), look):
+                break
             labels = state.rows.drop("moved")
             news = state.rows.where("moved").drop("moved")
             heard = neighbours.send(news).select("forward", "dst", "label").toDF(*keys, "label")
             followed = lookup(
                 labels.withColumnRenamed("label", "leader"),
-                news.withColumnRenamed("id", "leader").hint("shuffle_hash"),
+                labels.withColumnRenamed("id", "leader").hint("shuffle_hash"),
                 ["forward", "leader"],
                 at_most=state.count // 2,
             )
             offered = union_all([labels.withColumn("earlier", label), heard, followed])
             earlier, state = state, checkpoint(offered.groupBy(*keys).agg(*choice), moving=moving)
             earlier.release()
-
-    ends = state.rows.groupBy("id").agg(
-        F.max(F.when(forward, label)).alias("upstream"),
-        F.max(F.when(~forward, label)).alias("downstream"),
-    )
-    return ends, not state.measures["moving"]
+    return _both_labels(state), not state.measures["moving"]
 
 
 def _links_between(links: Saved, groups: Saved, keep: Column | None = None) -> Saved:
@@ -102,14 +112,29 @@ def _thoroughfares(links: Saved) -> DataFrame:
 
 
 def _trim(links: Saved) -> Saved:
-    """Drop the links of pages without a way in or a way out, for as long as that pays."""
-    while links.count:
-        inner = lookup_ends(links.rows, _thoroughfares(links), "left_semi", links.count)
-        earlier, links = links, checkpoint(inner.select("src", "dst"))
-        earlier.release()
-        if earlier.count - links.count < _WORTH_TRIMMING_AGAIN * earlier.count:
-            break
-    return links
+    """Drop the pages without a way in or out, then the whole chains that nothing leads into."""
+    inner = lookup_ends(links.rows, _thoroughfares(links), "left_semi", links.count)
+    inner = checkpoint(inner.select("src", "dst"))
+    links.release()
+    if inner.count in (0, links.count):
+        return inner
+    parents = find_parents(inner.rows)
+    entered = parents.select(F.col("id").alias("root"))
+    stranded = lookup(find_roots(parents), entered, "root", "left_anti", inner.count)
+    rest = lookup_ends(inner.rows, stranded.select("id"), "left_anti", inner.count)
+    rest = checkpoint(rest.select("src", "dst"))
+    inner.release()
+    return rest
+
+
+def _worth_merging(labels: DataFrame, look: int) -> bool:
+    """Whether enough pages can be merged to make up for starting the labels over.
+
+    A quarter of the pages is needed at the first look, and four times fewer at each further one.
+    """
+    mergeable = F.count_if(F.expr("upstream = downstream AND upstream != id"))
+    found, pages = labels.agg(mergeable, F.count("*")).first()
+    return found * 4**look >= pages
 
 
 def _merge_cycles(links: Saved, level: int) -> tuple[Saved, Saved]:
@@ -118,7 +143,7 @@ def _merge_cycles(links: Saved, level: int) -> tuple[Saved, Saved]:
     The busiest page is favoured, since it most likely lies in the largest component.
     """
     busiest = _thoroughfares(links).agg(F.max_by("id", "traffic")).first()[0]
-    labels, settled = spread_labels(links, busiest, level, _STEPS_BEFORE_MERGING * (level + 1))
+    labels, settled = spread_labels(links, busiest, level, _worth_merging)
     upstream = F.col("upstream")
     group = F.when(upstream == F.col("downstream"), upstream).otherwise(F.col("id"))
     groups = store(labels.withColumn("group", group))

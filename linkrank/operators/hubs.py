@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.numbers import ratio
+from linkrank.functions.numbers import ratio, step_constant
 from linkrank.model import ITERATIONS
 from linkrank.operators.graph import PageId, page_ids, reversed_links, simple_links
 from linkrank.plans.fanout import Fanout, fanout
@@ -22,7 +22,7 @@ def _measured(scores: DataFrame) -> Saved:
 
 
 def _scaled(scores: Saved, name: str = "score") -> DataFrame:
-    total = F.lit(scores.measures["total"] or 0.0)
+    total = step_constant(scores.measures["total"] or 0.0, "id")
     return scores.rows.select("id", ratio("score", total).alias(name))
 
 

@@ -24,7 +24,7 @@ from linkrank.plans.settings import partitions_for, shuffling_into
 from linkrank.plans.skew import lookup, lookup_ends
 
 
-def _parents(links: DataFrame) -> DataFrame:
+def find_parents(links: DataFrame) -> DataFrame:
     """``(id, in_links, parent)`` of each target; ``parent`` is its only source, if it has one."""
     only_source = F.when(F.min("src") == F.max("src"), F.min("src"))
     targets = links.groupBy(F.col("dst").alias("id"))
@@ -66,8 +66,8 @@ def find_chains(edges: DataFrame, sentinel: PageId | None = None) -> DataFrame:
     rings are not chains.
     """
     links = usable_links(edges, sentinel)
-    only_targets = _parents(reversed_links(links)).select("parent", "id").toDF("id", "parent")
-    chained = _parents(links).join(only_targets, ["id", "parent"], "left_semi")
+    only_targets = find_parents(reversed_links(links)).select("parent", "id").toDF("id", "parent")
+    chained = find_parents(links).join(only_targets, ["id", "parent"], "left_semi")
     followers = find_roots(chained.where(is_page("id", sentinel)))
     chains = followers.groupBy("root").agg((F.count("*") + 1).alias("chain_length"))
     heads = chains.withColumns({"id": F.col("root"), "depth": F.lit(0)})
@@ -83,7 +83,7 @@ def _bypass_single_sources(links: DataFrame) -> tuple[DataFrame, Saved]:
     Returns their roots, and the links into the other pages as ``(src, dst, length, in_links)``,
     each now starting at the root of its source. ``in_links`` is that of the target.
     """
-    parents = store(_parents(links)).rows
+    parents = store(find_parents(links)).rows
     roots = find_roots(parents)
     forks = parents.where(F.col("parent").isNull()).select("id", "in_links")
     ends = lookup_ends(links, union_all([roots, forks]), "left")

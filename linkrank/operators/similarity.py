@@ -123,7 +123,7 @@ def _choose_links(walking: DataFrame, step: int, alpha: float, grain: float) ->
     """``(origin, src, slot, mass)``: which links carry on the mass that does not stop here."""
 
     def draw(purpose: str) -> Column:
-        return uniform_draw(F.lit(purpose), F.lit(step), "origin", "id")
+        return uniform_draw(F.lit(f"{purpose}/{step}"), "origin", "id")
 
     degree, moving, parts = F.col("degree"), alpha * F.col("mass"), F.col("parts")
     exact = moving >= grain * degree

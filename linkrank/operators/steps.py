@@ -16,8 +16,10 @@ from linkrank.operators.graph import PageId, is_page, usable_links
 from linkrank.plans.lineage import store
 from linkrank.plans.skew import lookup
 
+Mass = float | Column | DataFrame
 
-def _per_page(amount: float | DataFrame, n: int) -> Column:
+
+def _per_page(amount: Mass, n: int) -> Column:
     total = amount.select("mass").scalar() if isinstance(amount, DataFrame) else F.lit(amount)
     return F.try_divide(total, F.lit(n))
 
@@ -97,11 +99,11 @@ def apply_damping(inflow: DataFrame, n: int, alpha: float = DAMPING) -> DataFram
 
 
 def redistribute_dangling(
-    ranks: DataFrame, mass: float | DataFrame, n: int, alpha: float = DAMPING
+    ranks: DataFrame, mass: Mass, n: int, alpha: float = DAMPING
 ) -> DataFrame:
     """Raise every rank by ``alpha * mass / n``.
 
-    ``mass`` is a number or the result of :func:`dangling_mass`.
+    ``mass`` is a number, a constant column or the result of :func:`dangling_mass`.
     """
     check_damping(alpha)
     return ranks.withColumn("rank", F.col("rank") + alpha * _per_page(mass, n))
@@ -109,7 +111,7 @@ def redistribute_dangling(
 
 def update_ranks(
     inflow: DataFrame,
-    mass: float | DataFrame,
+    mass: Mass,
     n: int,
     alpha: float = DAMPING,
     sentinel: PageId | None = None,

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.numbers import or_zero, ratio
+from linkrank.functions.numbers import or_zero, ratio, step_constant
 from linkrank.model import DAMPING, check_damping, check_iterations, check_page_count
 from linkrank.operators.graph import PageId, is_page, union_all, usable_links
 from linkrank.plans.fanout import Fanout, cached, fanout
@@ -214,7 +214,7 @@ class _Walker:
             inflow = both.groupBy("id").agg(*[F.max(name).alias(name) for name in both.columns[1:]])
         ranks = []
         for walk in self._walks:
-            jumping = 1 - walk.alpha + walk.alpha * self._mass[walk.name]
+            jumping = step_constant(1 - walk.alpha + walk.alpha * self._mass[walk.name], "id")
             rank = jumping * self._jump[walk.name] + self._followed[walk.name]
             ranks.append(rank.alias(walk.name))
         received = self._pages.join(inflow.hint("shuffle_hash"), "id", "left")

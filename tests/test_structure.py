@@ -116,3 +116,9 @@ def test_long_cycles_do_not_cost_a_job_per_link(spark, count_jobs):
     found = by_key(components.strong_components(edges))
     assert found == {page: (1 if page <= 1000 else 2001, 1000) for page, _ in ring + two_way}
     assert count_jobs() < 200
+
+
+def test_a_long_path_falls_apart_without_a_job_per_link(spark, count_jobs):
+    found = by_key(components.strong_components(edge_frame(spark, path_links(1, 2000))))
+    assert found == {page: (page, 1) for page in range(1, 2001)}
+    assert count_jobs() < 200
