@@ -57,8 +57,8 @@ def link_lists(links: DataFrame) -> DataFrame:
     if hot is None:
         return links.groupBy(source).agg(_sorted_targets())
     in_order = F.sort_array(F.collect_list(F.struct("block_no", "links")))["links"]
-    long_lists = link_blocks(links.where(hot)).groupBy("id").agg(F.flatten(in_order))
-    return links.where(~hot).groupBy(source).agg(_sorted_targets()).union(long_lists)
+    long_lists = link_blocks(hot.only(links)).groupBy("id").agg(F.flatten(in_order))
+    return hot.without(links).groupBy(source).agg(_sorted_targets()).union(long_lists)
 
 
 def edges_to_adjacency(

@@ -6,11 +6,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.plans.settings import fixed_partitioning, shuffling_into
-from linkrank.plans.skew import hot_keys
+from linkrank.plans.skew import HotKeys, hot_keys
 
 
 @contextmanager
@@ -30,7 +30,7 @@ class Fanout:
 
     keys: list[str]
     links: DataFrame
-    hot: Column | None = None
+    hot: HotKeys | None = None
     hot_links: DataFrame | None = None
 
     def send(self, values: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ class Fanout:
         sent = self.links.join(values.hint("shuffle_hash"), self.keys)
         if self.hot is None:
             return sent
-        return sent.unionByName(self.hot_links.join(F.broadcast(values.where(self.hot)), self.keys))
+        return sent.unionByName(self.hot_links.join(F.broadcast(self.hot.only(values)), self.keys))
 
 
 @contextmanager
@@ -48,7 +48,7 @@ def fanout(
 ) -> Iterator[Fanout]:
     """Partition links by source, except those of hot sources, which are spread over all tasks.
 
-    The values of the hot sources, ``MAX_HOT_KEYS`` rows at most, reach their links by broadcast.
+    The values of the hot sources, one row for each hot key, reach their links by broadcast.
     ``at_most`` is a known bound on the links of any one source. Inside the block, shuffles use the
     same partition count, so that values grouped by target can be sent on from where they are.
     """
@@ -56,6 +56,6 @@ def fanout(
     with ExitStack() as stack:
         hold = stack.enter_context
         hold(shuffling_into(links.sparkSession, partitions))
-        by_source = hold(cached(links if hot is None else links.where(~hot), partitions, *keys))
-        spread = None if hot is None else hold(cached(links.where(hot), partitions))
+        by_source = hold(cached(links if hot is None else hot.without(links), partitions, *keys))
+        spread = None if hot is None else hold(cached(hot.only(links), partitions))
         yield Fanout(list(keys), by_source, hot, spread)

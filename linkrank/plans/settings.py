@@ -15,7 +15,7 @@ PARTITION_ROWS = "spark.linkrank.partitionRows"
 _DEFAULTS = {HOT_KEY_ROWS: 250_000, PARTITION_ROWS: 2_000_000}
 _FEWEST_ROWS_WORTH_A_TASK = 100_000
 # Beyond this, keeping track of shuffle blocks costs more than larger partitions do.
-_MOST_PARTITIONS = 100_000
+MOST_PARTITIONS = 100_000
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -35,7 +35,7 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     needed = math.ceil(rows / setting(spark, PARTITION_ROWS))
     if needed <= cores:
         return max(2, busy, needed)
-    return min(math.ceil(needed / cores) * cores, _MOST_PARTITIONS)
+    return min(math.ceil(needed / cores) * cores, MOST_PARTITIONS)
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """Joins and ordered aggregates that stay balanced when one key holds a large part of the rows.
 
-Hot keys are found from a sample. The sample only decides which of two exact routes a row takes,
-so it can change the speed of a job but never its result.
+Hot keys are found from a sample. The sample only decides how the rows of a key are spread, so it
+can change the speed of a job but never its result.
 """
 
 from __future__ import annotations
@@ -14,45 +14,75 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.plans.lineage import store
-from linkrank.plans.settings import HOT_KEY_ROWS, partitions_for, setting
+from linkrank.plans.settings import HOT_KEY_ROWS, MOST_PARTITIONS, partitions_for, setting
 
-MAX_HOT_KEYS = 4096
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_SALTS_PER_HOT_KEY = 8
 _MOST_STRIPS = 4096
+_DIGEST, _SALTS, _SALT = "_hot_key_digest", "_hot_key_salts", "_hot_key_salt"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> Column | None:
-    """A predicate for the heaviest values of ``keys``, or None when none is too big for a task.
-
-    It matches at most ``MAX_HOT_KEYS`` keys. ``at_most`` is a known bound on the rows of any one
-    key; a low one saves looking at the data.
+@dataclass(frozen=True)
+class HotKeys:
+    """A table of the keys that are too big for one task, with the pieces to cut each into."""
+
+    digest: Column
+    table: DataFrame
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        marked = rows.withColumn(_DIGEST, self.digest)
+        return marked.join(F.broadcast(self.table), _DIGEST, how).drop(_DIGEST)
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a hot key."""
+        return self._joined(rows, "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The other rows."""
+        return self._joined(rows, "left_anti")
+
+    def join(self, rows: DataFrame, values: DataFrame, keys: list[str], how: str) -> DataFrame:
+        """Scatter the rows of a hot key over its salts, and copy its values to every salt."""
+        salts = F.coalesce(_SALTS, F.lit(1))
+        numbers = [rows[at] for at, (_, kind) in enumerate(rows.dtypes) if kind == "bigint"]
+        # The partition tells apart even equal rows, and unlike a counter it is the same on a retry.
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), salts)
+        scattered = self._joined(rows, "left").withColumn(_SALT, salt).drop(_SALTS)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        copied = self._joined(values, "left").withColumn(_SALT, every_salt).drop(_SALTS)
+        return scattered.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> HotKeys | None:
+    """All values of ``keys`` that are too big for a task, or None when there are none.
+
+    A key with less than a millionth of the rows fills no tenth of even the smallest partitions, so
+    it is not hot. That bounds the table, which is broadcast, to a million rows whatever the data.
+    ``at_most`` is a known bound on the rows of any one key; a low one saves looking at the data.
     """
     threshold = setting(rows.sparkSession, HOT_KEY_ROWS)
     if at_most is not None and at_most < threshold:
         return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    # The casts make the predicate match the same keys in a frame that has them in another type.
+    # The casts make the digest match the same keys in a frame that has them in another type.
     types = dict(rows.dtypes)
     digest = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
-    heaviest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(digest.alias("digest"))
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return digest.isin([row.digest for row in heaviest]) if heaviest else None
+    size = F.col("size")
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(digest.alias(_DIGEST))
+    sizes = sampled.agg(F.count("*").alias("size"))
+    heavy = store(sizes.where(size >= threshold * fraction), sampled=F.sum(size))
+    if not heavy.count:
+        heavy.release()
+        return None
+    least = max(threshold * fraction, heavy.measures["sampled"] / (10 * MOST_PARTITIONS))
+    salts = F.ceil(_SALTS_PER_HOT_KEY * size / least).alias(_SALTS)
+    return HotKeys(digest, heavy.rows.where(size >= least).select(_DIGEST, salts))
 
 
-def _split_join(
-    rows: DataFrame, values: DataFrame, keys: list[str], how: str, hot: Column | None
+def _salted_join(
+    rows: DataFrame, values: DataFrame, keys: list[str], how: str, hot: HotKeys | None
 ) -> DataFrame:
-    if hot is None:
-        return rows.join(values, keys, how)
-    in_place = rows.where(hot).join(F.broadcast(values.where(hot)), keys, how)
-    return rows.where(~hot).join(values, keys, how).unionByName(in_place)
+    return rows.join(values, keys, how) if hot is None else hot.join(rows, values, keys, how)
 
 
 def lookup(
@@ -64,11 +94,11 @@ def lookup(
 ) -> DataFrame:
     """Join skewed ``rows`` with ``values``, which hold one row (or a bounded few) per key.
 
-    Rows of hot keys are not shuffled: the values of those keys, ``MAX_HOT_KEYS`` at most, are
-    broadcast to them. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    It is a single join, in which hot keys are salted. ``how`` is ``inner``, ``left``, ``left_semi``
+    or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _split_join(rows, values, keys, how, hot_keys(rows, keys, at_most))
+    return _salted_join(rows, values, keys, how, hot_keys(rows, keys, at_most))
 
 
 def lookup_ends(
@@ -78,7 +108,7 @@ def lookup_ends(
     joined = links
     for end in ("src", "dst"):
         named = pages.toDF(*[end if name == "id" else f"{end}_{name}" for name in pages.columns])
-        joined = _split_join(joined, named, [end], how, hot_keys(links, [end], at_most))
+        joined = _salted_join(joined, named, [end], how, hot_keys(links, [end], at_most))
     return joined
 
 
@@ -232,5 +262,5 @@ def with_running(
     hot = hot_keys(rows, group)
     if hot is None:
         return rows.withColumns(plain)
-    spread = _running_by_range(rows.where(hot), group, order, measures)
-    return rows.where(~hot).withColumns(plain).unionByName(spread)
+    spread = _running_by_range(hot.only(rows), group, order, measures)
+    return hot.without(rows).withColumns(plain).unionByName(spread)

@@ -66,7 +66,23 @@ def test_tiled_join_spreads_a_key_that_is_frequent_on_both_sides(spark, skewed):
 
 def test_even_keys_are_not_hot(skewed):
     assert hot_keys(skewed, ["dst"]) is None
-    assert skewed.where(hot_keys(skewed, ["src"])).select("src").distinct().collect() == [(7,)]
+    assert hot_keys(skewed, ["src"]).only(skewed).select("src").distinct().collect() == [(7,)]
+
+
+@pytest.mark.usefixtures("skewed")
+def test_thousands_of_hot_keys_are_all_split(spark):
+    links = spark.range(100_000, numPartitions=8).selectExpr("id % 5000 AS src", "id AS dst")
+    with overridden(spark, {HOT_KEY_ROWS: "10"}):
+        joined = lookup(links, spark.range(5000).toDF("src"), "src")
+    tasks = joined.select("src", "dst", F.spark_partition_id().alias("task"))
+    pieces = tasks.groupBy("src").agg(F.count("dst"), F.count_distinct("task"))
+    assert all(rows == 20 and tasks >= 3 for rows, tasks in by_key(pieces).values())
+    assert pieces.count() == 5000
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_hot_keys_add_no_scans(spark, crawl_dir):
+    assert plan_of(steps.edge_shares(spark, crawl_dir)).count("ReadSchema: struct<src") == 2
 
 
 @pytest.mark.parametrize("group", [["src"], []])
