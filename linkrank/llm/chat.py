@@ -1,9 +1,9 @@
 """Rendering logged conversations for training, without the snapshots that lead up to them.
 
 A service that logs the whole history with every request records one conversation many times, each
-record a prefix of the next. A rolling hash over the turns names every prefix, and an anti-join keeps
-the conversations that are no other's prefix. Only hashes take part in that; the texts are shuffled
-once, to be rendered. Everything here is made of Spark's built-in functions.
+record a prefix of the next. A rolling hash over the turns names every prefix, and an anti-join
+keeps the conversations that are no other's prefix. Only hashes take part in that; the texts are
+shuffled once, to be rendered. Everything here is made of Spark's built-in functions.
 """
 
 from __future__ import annotations

@@ -20,7 +20,7 @@ from linkrank.plans.skew import lookup
 
 
 def unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of each pair, in a forest whose elements all point to the least of their set."""
+    """Merge the sets of each pair, where every element points to the least of its set."""
     while len(left):
         left, right = parents[left], parents[right]
         apart = left != right
@@ -57,7 +57,8 @@ def _roots(members: DataFrame, level: int = 0) -> Saved:
         return Saved(chosen, seen.count, {}, seen.folder)
     links = seen.rows.select(F.array_min(labels).alias("one"), F.explode(labels).alias("other"))
     merge = partial(_merge_batches, level=level)
-    above = _roots(links.where("one != other").mapInArrow(merge, "node long, label long"), level + 1)
+    merged = links.where("one != other").mapInArrow(merge, "node long, label long")
+    above = _roots(merged, level + 1)
     joined = lookup(chosen, above.rows.toDF("label", "root"), "label", "left", seen.count)
     roots = store(joined.select("node", F.coalesce("root", "label").alias("label")))
     seen.release()

@@ -42,9 +42,10 @@ class Search:
     length, rounded down, of insertions, deletions and substitutions of words. An unchanged item is
     always found, and one with all those edits at random places with a probability of ``recall``.
 
-    An item of more than ``max_words`` is cut into equal passages, and a match of any passage counts;
-    a match of the whole item implies one. An item of fewer than ``min_words`` occurs by chance and
-    is no evidence of a leak. One index holds about ``block_words`` words of the benchmark.
+    An item of more than ``max_words`` is cut into equal passages, and a match of any passage
+    counts; a match of the whole item implies one. An item of fewer than ``min_words`` occurs by
+    chance and is no evidence of a leak. One index holds about ``block_words`` words of the
+    benchmark.
     """
 
     edit_share: float = 0.2
@@ -101,7 +102,7 @@ class _SizeClass:
         self.width, edits = lengths[0], search.budget(lengths[-1])
         self.walks = walks_needed(self.width, lengths[-1], edits, search.recall)
         self.reach = lengths[-1] + edits
-        # An edit spoils at most n of a passage's n-grams. Longer ones filter better, if enough stay.
+        # An edit spoils at most n n-grams. Longer ones filter better, if enough of them stay.
         for n in (3, 2, 1):
             self.n = n
             self.needed = min(length - n + 1 - n * search.budget(length) for length in lengths)
@@ -131,7 +132,8 @@ class _SizeClass:
         starts, ends = starts[enough], ends[enough]
         for at, keys in _window_signatures(symbols, starts, ends, self.width, self.walks):
             buckets = self.keys.get_indexer(keys.ravel())
-            windows, buckets = at + np.flatnonzero(buckets >= 0) // keys.shape[1], buckets[buckets >= 0]
+            hits = np.flatnonzero(buckets >= 0)
+            windows, buckets = at + hits // keys.shape[1], buckets[hits]
             sizes = self.bounds[buckets + 1] - self.bounds[buckets]
             for part in slices_of(sizes, _CELLS_AT_ONCE):
                 passages = self.passages[ranges(self.bounds[buckets[part]], sizes[part])]
@@ -159,7 +161,8 @@ class _Index:
     ) -> Iterator[np.ndarray]:
         """Columns of text, passage, edits, first word and end for the candidates within budget."""
         for length in np.unique(self.lengths[passages]).tolist():
-            budget, alike = self.search.budget(length), np.flatnonzero(self.lengths[passages] == length)
+            budget = self.search.budget(length)
+            alike = np.flatnonzero(self.lengths[passages] == length)
             for own in np.array_split(alike, math.ceil(len(alike) * length / _CELLS_AT_ONCE)):
                 text = np.searchsorted(offsets, starts[own], "right") - 1
                 first = np.maximum(starts[own] - budget, offsets[text])

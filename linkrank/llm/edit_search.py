@@ -30,7 +30,7 @@ def signatures(windows: np.ndarray, walks: range) -> np.ndarray:
     # A walk covers half a symbol per step, so these steps seldom run off the end.
     stretch = max(width // 2, 1)
     draws = [np.random.default_rng([width, walk]) for walk in walks]
-    coins = np.stack([draw.integers(2**64, size=_SAMPLES * stretch, dtype=np.uint64) for draw in draws])
+    coins = np.stack([draw.bit_generator.random_raw(_SAMPLES * stretch) for draw in draws])
     shape = (SIGNATURES_PER_WALK, _SAMPLES)
     sampled = np.stack([draw.integers(stretch, size=shape) for draw in draws])
     sampled += stretch * np.arange(_SAMPLES)

@@ -1,10 +1,10 @@
 """Scoring texts with an n-gram model of the corpus itself, smoothed by deleted interpolation.
 
 A token's probability is a mixture of the uniform distribution and the maximum-likelihood estimates
-of each order. How far an estimate can be trusted depends on how often its context was seen, so there
-is one set of mixture weights per *bucket*: the highest order with a seen context, and that context's
-count rounded down to a power of two. The weights are fitted by expectation-maximisation on a deleted
-part of the training text, with counts from the rest. The final model uses all counts.
+of each order. How far an estimate can be trusted depends on how often its context was seen, so
+there is one set of mixture weights per *bucket*: the highest order with a seen context, and that
+context's count rounded down to a power of two. The weights are fitted by expectation-maximisation
+on a deleted part of the training text, with counts from the rest. The final model uses all counts.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.arrays import lists_of, offsets_of
+from linkrank.llm.arrays import offsets_of
 from linkrank.llm.ngram_counts import Chunk, CountedCorpus, Totals, count_ngrams
 from linkrank.llm.text import whole_text
 
@@ -37,11 +37,12 @@ def _estimates(
     starts = offsets_of(chunk.lengths)[:-1]
     estimates = np.zeros((len(counts) + 1, len(chunk.codes)))
     estimates[0] = 1 / (totals.vocabulary + 1)
-    buckets, contexts = np.zeros(len(chunk.codes), np.int32), np.full(len(chunk.codes), totals.tokens)
+    buckets = np.zeros(len(chunk.codes), np.int32)
+    contexts = np.full(len(chunk.codes), totals.tokens)
     for n, count in enumerate(counts, 1):
         np.divide(count, np.maximum(contexts, 1), out=estimates[n])
         buckets = np.where(contexts > 0, n * _COUNT_LEVELS + np.frexp(contexts)[1] - 1, buckets)
-        # Every token but the end is followed by another, so an n-gram is a context as often as seen.
+        # Every word is followed by a token, so an n-gram is a context as often as it is seen.
         contexts = np.roll(count, 1)
         contexts[starts] = totals.documents
     return buckets, estimates
@@ -70,7 +71,7 @@ def _maximise(cells: pa.Table) -> pa.Table:
         expected = weights * (tokens / (likelihoods @ weights) @ likelihoods) + 0.5
         change = np.abs(expected / expected.sum() - weights).max()
         weights = expected / expected.sum()
-    return pa.table({"bucket": cells["bucket"][:1], "weights": lists_of(weights, np.array([orders]))})
+    return pa.table({"bucket": cells["bucket"][:1], "weights": [weights]})
 
 
 def fit_weights(corpus: CountedCorpus) -> np.ndarray:
@@ -82,8 +83,8 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
     tally = partial(_tally, totals=corpus.totals(without_deleted=True))
     tallies = corpus.map(tally, "bucket long, cell long, tokens long", deleted_only=True)
     cells = tallies.groupBy("bucket", "cell").agg(F.sum("tokens").alias("tokens"))
-    by_bucket = cells.groupBy("bucket").applyInArrow(_maximise, "bucket long, weights array<double>")
-    fitted = dict(by_bucket.collect())
+    by_bucket = cells.groupBy("bucket")
+    fitted = dict(by_bucket.applyInArrow(_maximise, "bucket long, weights array<double>").collect())
 
     orders = len(corpus.answers) + 1
     weights = np.zeros((orders * _COUNT_LEVELS, orders))
@@ -134,9 +135,10 @@ def score_corpus(corpus: CountedCorpus, weights: np.ndarray, added: float = 0.1)
     """``(doc_id, trained, n_tokens, n_known, base_score, score, train_tokens)`` of every row.
 
     ``score`` is the log10 probability of the whole text and its end token, all unknown words being
-    one token. ``base_score`` is the same under word counts with ``added`` added, as a yardstick.
-    A null or blank text is just the end token. Repeated rows are counted and scored each time, and
-    ids may be null. With nothing to learn from, every token is the unknown one and both scores are 0.
+    one token. ``base_score`` is the same under word counts with ``added`` added, as a yardstick. A
+    null or blank text is just the end token. Repeated rows are counted and scored each time, and
+    ids may be null. With nothing to learn from, every token is the unknown one and both scores are
+    0.
     """
     totals = corpus.totals()
     score = partial(_score, totals=totals, weights=weights, added=added)

@@ -95,7 +95,7 @@ _GNU = {
 }
 
 # The conditions of the Creative Commons licences, and the combinations in which they are offered.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _COMBINATIONS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 
 # The parts of a sentence such as "This work is licensed under the ...".
@@ -106,16 +106,17 @@ _LINKS = ["under", "under a", "under the", "under the terms of the"]
 
 def _names() -> Iterator[tuple[str, list[str]]]:
     """SPDX identifiers with the names that notices use for them."""
-    yield from ((plain, []) for plain in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"))
+    for identifier in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"):
+        yield identifier, []
     yield "Apache-2.0", ["Apache License, Version 2.0", "Apache License 2.0"]
     yield "MPL-2.0", ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"]
     yield "CC0-1.0", ["CC0", "CC0 1.0 Universal"]
     for short, (name, versions) in _GNU.items():
         for version in versions:
-            names = [f"{name}, version {version}", f"{name} v{float(version)}", f"{short}v{version}"]
-            yield f"{short}-{float(version)}", names
+            names = [f"{name}, version {version}", f"{name} v{float(version)}"]
+            yield f"{short}-{float(version)}", [*names, f"{short}v{version}"]
     for combination, version in product(_COMBINATIONS, ["3.0", "4.0"]):
-        name = f"Creative Commons {'-'.join(map(_CONDITIONS.get, combination.split('-')))} {version}"
+        name = f"Creative Commons {'-'.join(map(_TERMS.get, combination.split('-')))} {version}"
         yield f"CC-{combination}-{version}", [f"{name} License", f"{name} International License"]
 
 

@@ -78,7 +78,8 @@ def _canonical(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
         pc.match_substring_regex(lines, _COPYRIGHT_LINE),
         pc.match_substring_regex(lines, _COPYRIGHT_IN_PROSE),
     )
-    words = plain_words(pc.replace_substring_regex(pc.if_else(notices, "", lines), _LIST_NUMBER, ""))
+    lines = pc.if_else(notices, "", lines)
+    words = plain_words(pc.replace_substring_regex(lines, _LIST_NUMBER, ""))
     variants = pc.index_in(words.vocabulary, pa.array(list(EQUIVALENT_WORDS)))
     usual = pc.coalesce(pa.array(list(EQUIVALENT_WORDS.values())).take(variants), words.vocabulary)
     data, word_offsets = string_bytes(usual.take(words.codes))
@@ -128,13 +129,13 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """``(doc_id, digest, license, licenses, is_license_text)`` of every document.
 
     ``digest`` is that of the whole canonical text, and ``is_license_text`` tells whether the
-    catalogue has it. ``licenses`` lists all that were found, sorted. ``license`` is the one with the
-    longest text, the first by name among equals, or null.
+    catalogue has it. ``licenses`` lists all that were found, sorted. ``license`` is the one with
+    the longest text, the first by name among equals, or null.
 
     A null text is empty and has no licence. Rows with the same id, null included, and the same
-    canonical text give one row. ``catalogue`` is ``(license, text)``; entries without a name or with
-    under eight canonical bytes are ignored. It is broadcast, so more than ``MAX_CATALOGUE_ROWS``
-    distinct entries are refused.
+    canonical text give one row. ``catalogue`` is ``(license, text)``; entries without a name or
+    with under eight canonical bytes are ignored. It is broadcast, so more than
+    ``MAX_CATALOGUE_ROWS`` distinct entries are refused.
     """
     if catalogue is None:
         catalogue = built_in_catalogue(docs.sparkSession)

@@ -3,8 +3,8 @@
 A source that should yield ``r`` times its size gives every document ``floor(r)`` copies, and one
 more with probability ``r - floor(r)``. Independent draws would miss the target by chance. Instead,
 the *flight* moves these probabilities at random towards 0 and 1, only ever in directions that
-change neither the source's expected words nor its expected documents. Long documents are settled first, and
-the *landing* rounds the few short ones that remain.
+change neither the source's expected words nor its expected documents. Long documents are settled
+first, and the *landing* rounds the few short ones that remain.
 
 A large source flies in blocks on many tasks. Each block passes on its longest documents, which are
 the hardest to offset, and these fly again together until a single block is left to land.
@@ -59,7 +59,7 @@ def cyclic_weights(*cycle: float) -> Weights:
 
 
 def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
-    """Share the budget by weight, and share again what exceeds a source's cap until nothing does."""
+    """Share the budget by weight, and again what exceeds a source's cap until nothing does."""
     weight, cap = F.col("weight"), F.col("source_size").cast("double") * max_repeats
     per_weight = 0.0
     while True:
@@ -197,9 +197,9 @@ def plan_mix(
     """``(doc_id, source, size, source_size, target, copies, taken)`` for every row.
 
     Sizes are words, and a null text has none. The sources, null being one of them, share ``scale``
-    times all words by weight, but no ``target`` exceeds ``max_repeats`` times its source's size. The
-    mix takes ``copies`` of a row, which are ``taken`` words, and each source meets its target up to
-    the rounding of a dozen documents. A source without words gives nothing.
+    times all words by weight, but no ``target`` exceeds ``max_repeats`` times its source's size.
+    The mix takes ``copies`` of a row, which are ``taken`` words, and each source meets its target
+    up to the rounding of a dozen documents. A source without words gives nothing.
 
     Rows with the same id, source and text all count, and get the same number of copies. The result
     depends on the rows and ``seed`` alone, not on their order or partitioning. One task holds about

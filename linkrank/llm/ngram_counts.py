@@ -1,11 +1,12 @@
 """The corpus-wide count of the n-gram that ends at each token, without a row per token.
 
 The corpus is tokenised into chunks. For each order, a chunk counts its own n-grams and sends them,
-packed and sorted by hash, to the shards that own those hashes. A shard adds them up and answers each
-chunk with bare totals in the order in which it asked. However frequent an n-gram is, it is sent once
-per chunk, and no count is pruned. Words and n-grams are told apart by 64-bit hashes.
+packed and sorted by hash, to the shards that own those hashes. A shard adds them up and answers
+each chunk with bare totals in the order in which it asked. However frequent an n-gram is, it is
+sent once per chunk, and no count is pruned. Words and n-grams are told apart by 64-bit hashes.
 
-Part of the training text is marked *deleted*. Its chunks are also told the counts without that part.
+Part of the training text is marked *deleted*. Its chunks are also told the counts without that
+part.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ class Chunk(NamedTuple):
     codes: np.ndarray
 
     def keys(self) -> Iterator[np.ndarray]:
-        """For n = 1, 2, ...: the hash of the n-gram that ends at each token, padded at the start."""
+        """For n = 1, 2, ...: the hash of the padded n-gram that ends at each token."""
         keys = hashes = self.words[self.codes]
         while True:
             yield keys
@@ -182,7 +183,9 @@ def _answer(questions: pa.Table) -> pa.Table:
 ChunkReader = Callable[[Chunk, list[np.ndarray]], pa.Table]
 
 
-def _read_with_counts(rows: pa.Table, answers: pa.Table, read: ChunkReader, column: str) -> pa.Table:
+def _read_with_counts(
+    rows: pa.Table, answers: pa.Table, read: ChunkReader, column: str
+) -> pa.Table:
     chunk, counts = _read_chunk(rows, 0), []
     for n in sorted(pc.unique(answers["n"]).to_pylist()):
         parts = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")[column]
@@ -208,8 +211,8 @@ class CountedCorpus:
     def totals(self, without_deleted: bool = False) -> Totals:
         """The size of the training text."""
         prefix = "undeleted" if without_deleted else "train"
-        tokens, documents = (self.chunks.measures[f"{prefix}_{unit}"] for unit in ("tokens", "docs"))
-        return Totals(tokens, documents, self.answers[0].measures["distinct"])
+        sizes = [self.chunks.measures[f"{prefix}_{unit}"] for unit in ("tokens", "docs")]
+        return Totals(*sizes, self.answers[0].measures["distinct"])
 
     def map(self, read: ChunkReader, schema: str, deleted_only: bool = False) -> DataFrame:
         """Apply ``read`` to each chunk and, per order, the count of the n-gram at each token.

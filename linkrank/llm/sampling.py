@@ -14,8 +14,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> Saved:
     """``(doc_id, label, population, text)`` of at most ``max_rows`` of ``(doc_id, label)``.
 
     Labels get equal shares as far as their rows go, and ``population`` is the number of rows that a
-    label has in all. Rows are chosen by a hash of their id. Null ids and labels are left out, and an
-    id that repeats under one label gives a single text. Only the chosen texts are shuffled.
+    label has in all. Rows are chosen by a hash of their id. Null ids and labels are left out, and
+    an id that repeats under one label gives a single text. Only the chosen texts are shuffled.
     """
     known = labels.select("doc_id", "label").dropna()
     populations = store(known.groupBy("label").agg(F.count("*").alias("population")))

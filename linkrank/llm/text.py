@@ -1,4 +1,4 @@
-"""Running vectorised code over whole texts in batches of bounded size, and cutting texts into words.
+"""Running vectorised code over whole texts in bounded batches, and cutting texts into words.
 
 A batch keeps each distinct word once, so that costly work on words follows the size of the
 vocabulary rather than that of the text.
@@ -129,7 +129,7 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array, digits: bool = True) -> Words:
-    """Runs of letters, and of digits if wanted, regardless of case, punctuation and Unicode form."""
+    """Runs of letters and, if wanted, digits, whatever their case, punctuation and Unicode form."""
     written = spaced_words(texts)
     lines = string_bytes(pc.binary_join_element_wise(written.vocabulary, "", "\n"))[0].decode()
     lines = unicodedata.normalize("NFKC", lines).casefold()

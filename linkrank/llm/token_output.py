@@ -1,7 +1,8 @@
 """Encoding a corpus into bit-packed shard files in the order of its ids, and reading them back.
 
 Every task attempt writes files under names of its own, and a manifest that Spark commits last lists
-those of the attempts that counted. A lost executor can leave a stray file, but never a wrong corpus.
+those of the attempts that counted. A lost executor can leave a stray file, but never a wrong
+corpus.
 """
 
 from __future__ import annotations
@@ -134,7 +135,7 @@ def _write_shards(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """``(shard, file, start, n_documents, n_tokens)``; ``start`` counts the ids of earlier files."""
+    """``(shard, file, start, n_documents, n_tokens)``; ``start`` counts all earlier ids."""
     return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{_absolute(folder)}/{_MANIFEST}")
 
 
@@ -144,9 +145,9 @@ def write_token_ids(
     """Encode every whole text into files of about ``shard_bytes`` at most; return their manifest.
 
     ``folder`` must be new, and all executors must reach it through ``pyarrow.fs``. Documents are
-    written by ascending ``doc_id``, null last, each followed by the end id, which is all that a null
-    or empty text gives. Repeated rows are all written, and different texts under one id are ordered
-    by their hash. An empty table gives an empty manifest.
+    written by ascending ``doc_id``, null last, each followed by the end id, which is all that a
+    null or empty text gives. Repeated rows are all written, and different texts under one id are
+    ordered by their hash. An empty table gives an empty manifest.
     """
     spark, folder = docs.sparkSession, _absolute(folder)
     if Location(spark, folder).exists():

@@ -1,10 +1,10 @@
 """Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary text.
 
 The models spell out words character by character, so they recognise new forms of a known insult.
-Toxic texts are few and consist mostly of ordinary words, and two separate models would differ mainly
-by chance. An n-gram therefore keeps its class's own count only if the classes clearly disagree on
-it. Rare and unremarkable n-grams take the count of both classes together, and both models back off
-to the same shared continuation counts.
+Toxic texts are few and consist mostly of ordinary words, and two separate models would differ
+mainly by chance. An n-gram therefore keeps its class's own count only if the classes clearly
+disagree on it. Rare and unremarkable n-grams take the count of both classes together, and both
+models back off to the same shared continuation counts.
 
 The score grows with the *margin*: the toxic less the ordinary log-likelihood, divided by the length
 of the text. In most contexts the two models are equal and cancel, so only the others are kept.
@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.arrays import lists_of, offsets_of
+from linkrank.llm.arrays import lists_of
 from linkrank.llm.sampling import labelled_sample
 from linkrank.llm.text import gram_hashes, over_texts, plain_words
 from linkrank.plans.lineage import Saved, store
@@ -43,7 +43,7 @@ _FOLDS = 5
 
 
 def _margins(texts: pa.Array, order: int, models: Sequence[pd.Series]) -> np.ndarray:
-    """A row of margins for each text, one for each table of log probability ratios by n-gram hash."""
+    """Each text's margin under each model, which is log probability ratios by n-gram hash."""
     words = plain_words(texts)
     padded = pc.binary_join_element_wise("^" * (order - 1), words.vocabulary, "$", "")
     owners, grams = gram_hashes(padded, order)
@@ -192,7 +192,8 @@ def _estimate(grams: Saved, order: int) -> list[pd.Series]:
     smoothed = counts.rows.join(_shared_backoff(grams.rows, counts, order), "gram")
     table = smoothed.select("model", "gram", ratio).toArrow()
     counts.release()
-    return [_by_hash(table.filter(pc.field("model") == model), order) for model in range(_FOLDS + 1)]
+    models = (table.filter(pc.field("model") == model) for model in range(_FOLDS + 1))
+    return [_by_hash(model, order) for model in models]
 
 
 def _calibrate(margins: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:

@@ -27,8 +27,8 @@ def test_only_maximal_conversations_stay(spark, request, hot):
     logs = [tuple(draw.choices(choices, k=draw.randint(1, 5))) for _ in range(200)]
     rows = [(at, 3 * n + at, *turn) for at, log in enumerate(logs) for n, turn in enumerate(log)]
     draw.shuffle(rows)
-    begun = {log[:n] for log in logs for n in range(len(log))}
-    expected = {logs.index(log): (len(log), logs.count(log), chatml(log)) for log in set(logs) - begun}
+    maximal = set(logs) - {log[:n] for log in logs for n in range(len(log))}
+    expected = {logs.index(log): (len(log), logs.count(log), chatml(log)) for log in maximal}
     found = format_conversations(turn_frame(spark, rows))
     assert by_key(found.select("conv_id", "n_turns", "n_copies", "text")) == expected
 

@@ -42,7 +42,7 @@ def test_pairs_at_the_threshold_are_found_and_those_below_it_never(spark):
 
 
 def test_odd_vectors(spark):
-    useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
+    useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1], [-math.inf, 1]]
     rows = list(enumerate(useless + useless))
     rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0]), (22, [1.0, 1.0])]
     rows += [(None, [2.0, 2.0]), (23, [1.0, 1.0, 0.0]), (24, [-1.0, -1.0])]

@@ -33,7 +33,8 @@ def clustered_fingerprints(seed, count, flips):
     draw, values = random.Random(seed), [0, 2**64 - 1]
     while len(values) < count:
         changed = sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, flips)))
-        values.append(draw.choice(values) ^ changed if draw.random() < 0.9 else draw.getrandbits(64))
+        near = draw.random() < 0.9
+        values.append(draw.choice(values) ^ changed if near else draw.getrandbits(64))
     return [signed(value) for value in values]
 
 
@@ -84,7 +85,8 @@ def test_a_long_chain_of_partial_groups_becomes_one_component(spark):
     nodes = spark.range(400).selectExpr("id AS node", "1000 - id AS value")
     pairs = [(node + step, node) for node in range(399) if node != 299 for step in (0, 1)]
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-        found = with_components(store(nodes), frame(spark, "node long, label long", pairs), low="value")
+        members = frame(spark, "node long, label long", pairs)
+        found = with_components(store(nodes), members, low="value")
     expected = {node: 701 if node < 300 else 601 for node in range(400)}
     assert by_key(found.select("node", "low")) == expected
 

@@ -16,7 +16,8 @@ def text(seed, toxic, endings=("ba", "ke", "di", "fo")):
     draw = random.Random(seed)
     words = prose(seed, draw.choice([10, 80, 300])).split()
     for _ in range(toxic * (2 + len(words) // 50)):
-        words.insert(draw.randrange(len(words)), draw.choice(["grubz", "knarx"]) + draw.choice(endings))
+        at = draw.randrange(len(words))
+        words.insert(at, draw.choice(["grubz", "knarx"]) + draw.choice(endings))
     return " ".join(words)
 
 
