@@ -11,8 +11,11 @@ from linkrank.learning.models import Learned, linear, mean_and_covariance, momen
 from linkrank.model import SENTINEL
 from linkrank.operators.degrees import contacts
 from linkrank.operators.graph import positive_ranks
+from linkrank.operators.pagerank import pagerank
 from linkrank.plans.lineage import store
 
+_FEATURES = [*PAGE_FEATURES, "log_rough_rank"]
+_ROUGH_RANK_STEPS = 4
 _RIDGE = 1.0
 _LARGEST_EXPONENT = 700.0
 
@@ -20,9 +23,9 @@ _LARGEST_EXPONENT = 700.0
 def _ridge_fit(sums: np.ndarray) -> Column:
     """The least-squares prediction of the last column of the moments from the others."""
     mean, covariance = mean_and_covariance(sums)
-    penalty = _RIDGE / sums[0, 0] * np.eye(len(PAGE_FEATURES))
+    penalty = _RIDGE / sums[0, 0] * np.eye(len(_FEATURES))
     weights = np.linalg.solve(covariance[:-1, :-1] + penalty, covariance[:-1, -1])
-    return linear(PAGE_FEATURES, weights, mean[-1] - weights @ mean[:-1])
+    return linear(_FEATURES, weights, mean[-1] - weights @ mean[:-1])
 
 
 def predict_ranks(
@@ -30,21 +33,24 @@ def predict_ranks(
 ) -> Learned:
     """``(id, saved_rank, predicted_rank)`` for every listed page, by regression on log rank.
 
+    The features are a page's surroundings and the rank that a few steps over the links give it.
     Pages are dealt into folds, and each fold is predicted by a model of the others, so no page is
     predicted from its own label. One pass sums the moments of all folds. Reports the root mean
     square ``log_error`` on those unseen labels beside their standard deviation, ``log_spread``.
     """
     pairs = store(contacts(edges, SENTINEL))
     labels = positive_ranks(ranks).withColumnRenamed("rank", "saved_rank")
+    rough = pagerank(edges, _ROUGH_RANK_STEPS, vertices, sentinel=SENTINEL)
     pages = store(
         page_features(pairs, vertices, SENTINEL)
+        .join(rough.select("id", F.log("rank").alias("log_rough_rank")), "id")
         .join(vertices, "id", "left_semi")
         .join(labels, "id", "left")
         .withColumns({"label": F.log("saved_rank"), "fold": F.pmod(F.xxhash64("id"), F.lit(folds))})
     )
     pairs.release()
     labelled = pages.rows.where(F.col("label").isNotNull())
-    sums = dict(labelled.groupBy("fold").agg(moments([*PAGE_FEATURES, "label"])).collect())
+    sums = dict(labelled.groupBy("fold").agg(moments([*_FEATURES, "label"])).collect())
 
     def model_without(fold: int) -> Column:
         others = [matrix for other, matrix in sums.items() if other != fold]

@@ -53,13 +53,13 @@ def _similar_sets(links: Saved, members: DataFrame, threshold: float) -> DataFra
     tokens = store(lookup(links.rows, sets, "src", at_most=links.count).drop("src"))
     counted = lookup(tokens.rows, tokens.rows.groupBy("dst").count(), "dst", at_most=tokens.count)
     ordered = with_running(store(counted).rows, ["set_id"], ["count", "dst"], index=Running.count())
-    candidates = store(_candidate_pairs(store(ordered).rows, threshold)).rows
+    candidates = store(_candidate_pairs(store(ordered).rows, threshold))
 
-    targets = tokens.rows.select("set_id", "dst")
-    probes = tiled_join(candidates, targets.toDF("set_a", "dst"), "set_a")
-    shared = probes.join(targets.toDF("set_b", "dst"), ["set_b", "dst"])
+    targets, on = tokens.rows.select("set_id", "dst"), ["set_b", "dst"]
+    probes = tiled_join(candidates.rows, targets.toDF("set_a", "dst"), "set_a")
+    shared = lookup(probes, targets.toDF(*on), on, at_most=candidates.count)
     similarity = F.count("*") / (F.col("size_a") + F.col("size_b") - F.count("*"))
-    scored = shared.groupBy(*candidates.columns).agg(similarity.alias("similarity"))
+    scored = shared.groupBy(*candidates.rows.columns).agg(similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= threshold).select("set_a", "set_b", "similarity")
 
 
@@ -144,7 +144,7 @@ def related_pages(
     min_score: float = 0.05,
     alpha: float = DAMPING,
     grains: int = 400,
-    steps: int = 20,
+    tail: float = 0.01,
     sentinel: PageId | None = None,
 ) -> DataFrame:
     """``(origin, id, score)``: an estimate of each origin's personalised rank of other pages.
@@ -153,9 +153,12 @@ def related_pages(
     Thinner mass moves in whole grains along randomly chosen links, which is right on average. An
     origin thus occupies about ``grains`` rows at most, whatever the degrees along the way. A walk
     that dangles would start over, so the scores are the visits as a fraction of all visits.
-    Visits after ``steps`` moves, the fraction ``alpha ** (steps + 1)`` at most, are left out.
+    The walks go on until at most the fraction ``tail`` of the visits is still to come. Those are
+    credited to the pages where the walks then stand, which changes no score by more than ``tail``.
     """
     check_damping(alpha)
+    if alpha == 1 or not 0 < tail < 1:
+        raise ValueError("walks only end if alpha is below 1 and tail lies between 0 and 1")
     spark = edges.sparkSession
     degrees, links = _numbered_links(edges, sentinel)
     starts = origins.select("id").distinct().join(degrees.rows, "id")
@@ -164,14 +167,16 @@ def related_pages(
     origin_count = visits[0].count
     partitions = partitions_for(spark, degrees.measures["links"] + grains * origin_count)
     with shuffling_into(spark, partitions), cached(links, partitions, "src", "slot") as slots:
-        while len(visits) <= steps and visits[-1].count:
+        while alpha ** len(visits) > tail and visits[-1].count:
             chosen = _choose_links(visits[-1].rows, len(visits), alpha, 1 / grains)
             chosen = chosen.hint("shuffle_hash")
             moved = lookup(chosen, slots, ["src", "slot"], at_most=origin_count)
             arrived = moved.groupBy("origin", "id", "degree").agg(F.sum("mass").alias("mass"))
             visits.append(checkpoint(arrived))
 
-    visited = union_all(saved.rows for saved in visits)
+    unfinished = visits[-1].rows.where(F.col("degree") > 0)
+    to_come = unfinished.withColumn("mass", F.col("mass") * (alpha / (1 - alpha)))
+    visited = union_all([*(saved.rows for saved in visits), to_come])
     totals = visited.groupBy("origin").agg(F.sum("mass").alias("total"))
     others = visited.where(F.col("id") != F.col("origin"))
     pages = others.groupBy("origin", "id").agg(F.sum("mass").alias("mass"))

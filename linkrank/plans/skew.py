@@ -245,13 +245,18 @@ def with_tiebreak(rows: DataFrame) -> DataFrame:
 
 
 def with_running(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Running
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    at_most: int | None = None,
+    **measures: Running,
 ) -> DataFrame:
     """Add aggregates over each row's predecessors in its group, without one task per group.
 
     Hot groups, or all rows when ``group`` is empty, are spread over many tasks by ranges of
     ``order``. The group columns must not be null. Rows that tie in ``order`` stay together, so rows
-    that may repeat without bound should go through :func:`with_tiebreak` first.
+    that may repeat without bound should go through :func:`with_tiebreak` first. ``at_most`` is a
+    known bound on the rows of a group.
     """
     if not group:
         return _running_by_range(rows, group, order, measures)
@@ -259,7 +264,7 @@ def with_running(
         name: measure.combine(_over_earlier(group, order, measure, measure.value), F.lit(None))
         for name, measure in measures.items()
     }
-    hot = hot_keys(rows, group)
+    hot = hot_keys(rows, group, at_most)
     if hot is None:
         return rows.withColumns(plain)
     spread = _running_by_range(hot.only(rows), group, order, measures)

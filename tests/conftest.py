@@ -30,10 +30,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def crawl_dir(tmp_path_factory):
+def samples():
+    """The folder that holds the sample crawls."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def crawl_dir(samples, tmp_path_factory):
     """The smallest sample crawl, with odd rows added to every table."""
     folder = tmp_path_factory.mktemp("crawl")
-    write_crawl_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_crawl_with_odd_rows(samples / "sf0.001", folder)
     return str(folder)
 
 

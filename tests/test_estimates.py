@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import runs, similarity, sketches
 from linkrank.queries import files, reports, structure
-from tests.brute_force import kendall_tau, reach
+from tests.brute_force import Graph, kendall_tau, reach
 from tests.support import by_key, edge_frame, frame, tuples
 
 
@@ -109,6 +109,14 @@ def test_related_pages(spark, crawl_dir, crawl_graph, duck):
     assert fmean(pair in found for pair in strong) >= 0.95
 
 
+def test_related_pages_keep_the_mass_that_ends_in_a_trap(spark):
+    links = [*((page, page + 1) for page in range(1, 16)), (16, 16)]
+    true = Graph(links).personal_ranks()[1]
+    found = similarity.related_pages(edge_frame(spark, links), spark.range(1, 2))
+    expected = {page: score for page, score in true.items() if score >= 0.05 and page != 1}
+    assert {row.id: row.score for row in found.collect()} == pytest.approx(expected, abs=0.001)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_no_similar_pair_is_missed(spark, threshold):
     draw = random.Random(2)

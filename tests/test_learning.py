@@ -7,13 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.learning import communities, embeddings, regression, spam, suggestions
-from linkrank.operators.changes import valid_changes
+from linkrank.learning import embeddings, models, regression, spam
 from linkrank.queries import learning, sql
 from linkrank.queries.crawl import Crawl
 from tests.brute_force import Graph, outscoring_share
 from tests.odd_rows import ODD_ROWS
-from tests.support import by_key, edge_frame, frame, tuples
+from tests.support import by_key, edge_frame, frame, rank_frame, tuples
 
 
 @pytest.fixture
@@ -21,6 +20,17 @@ def crawl(spark, crawl_dir):
     return Crawl(spark, crawl_dir)
 
 
+@pytest.fixture
+def learned(spark, crawl_dir, caplog):
+    """Runs a query on the crawl, and gives its rows with the quality that it logged."""
+
+    def run(query):
+        with caplog.at_level("INFO", models.log.name):
+            return models.Learned(query(spark, crawl_dir), caplog.records[-1].args[1])
+
+    return run
+
+
 @pytest.fixture(scope="module")
 def listed(duck):
     return {page for (page,) in duck.sql("SELECT id FROM vertices WHERE id <> 0").fetchall()}
@@ -70,6 +80,28 @@ def test_every_listed_page_gets_a_spam_score(spark, crawl_dir, listed):
     assert all(0 <= score <= 1 for score in scores.values())
 
 
+def test_spam_scores_separate_the_held_out_pages_of_a_crawl(spark, samples):
+    crawl = Crawl(spark, str(samples / "sf0.01"))
+    judged = crawl.table("spam_labels").where("held_out")
+    rows = learning.spam_classifier(spark, crawl.data_dir).join(judged, "id").collect()
+    spammy = [row.spam_score for row in rows if row.is_spam]
+    honest = [row.spam_score for row in rows if row.is_spam is False]
+    assert min(len(spammy), len(honest)) >= 50
+    assert outscoring_share(spammy, honest) >= 0.75
+
+
+def test_a_fit_that_does_not_converge_fails(spark):
+    examples = spark.range(50).selectExpr("sin(id) AS x", "id % 7 AS y", "x + y > 3 AS z")
+    with pytest.raises(RuntimeError, match="not converged"):
+        models.fit_logistic(examples, ["x", "y"], "z", max_iterations=1)
+
+
+def test_learned_weights_rank_every_page_of_a_crawl(spark, crawl_dir, crawl_graph):
+    ranks = by_key(learning.learned_link_weights(spark, crawl_dir))
+    assert {page: row[1] for page, row in ranks.items()} == pytest.approx(crawl_graph.ranks(10))
+    assert sum(row[0] for row in ranks.values()) == pytest.approx(1.0)
+
+
 def test_learned_weights_take_rank_from_held_out_spam(farmed_web):
     edges, vertices, labels = farmed_web
     model = spam.rank_with_learned_weights(edges, vertices, labels, iterations=5)
@@ -84,14 +116,30 @@ def test_learned_weights_take_rank_from_held_out_spam(farmed_web):
     assert model.quality["honest_rank_kept"] > 1
 
 
+def error_over_spread(pairs):
+    error = math.sqrt(fmean(math.log(predicted / saved) ** 2 for saved, predicted in pairs))
+    return error / pstdev(math.log(saved) for saved, _ in pairs)
+
+
+def test_all_labels_of_a_crawl_are_predicted_well(spark, samples):
+    found = by_key(learning.rank_regression(spark, str(samples / "sf0.001")).dropna())
+    assert len(found) >= 500
+    assert error_over_spread(found.values()) <= 0.7
+
+
+def test_ranks_that_come_from_the_graph_are_predicted_closely(crawl, crawl_graph):
+    converged = rank_frame(crawl.spark, crawl_graph.ranks(100))
+    found = by_key(regression.predict_ranks(crawl.edges, crawl.vertices, converged).rows)
+    assert error_over_spread(found.values()) <= 0.25
+
+
 def test_ranks_are_predicted_well_and_not_from_their_own_label(crawl, listed, crawl_ranks):
     found = by_key(learning.rank_regression(crawl.spark, crawl.data_dir))
     labels = {page: rank for page, rank in crawl_ranks.items() if rank > 0 and page in listed}
     assert {page: row[0] for page, row in found.items()} == dict.fromkeys(listed) | labels
     # The odd ranks are learned from like any other, but have nothing to do with the graph.
     real = labels.keys() - dict(ODD_ROWS["saved_ranks"]).keys()
-    error = math.sqrt(fmean(math.log(found[page][1] / labels[page]) ** 2 for page in real))
-    assert error <= 0.7 * pstdev(math.log(labels[page]) for page in real)
+    assert error_over_spread([found[page] for page in real]) <= 0.7
 
     page = max(labels)
     altered = crawl.saved_ranks.withColumn("rank", F.expr(f"if(id = {page}, 1e6, rank)"))
@@ -99,14 +147,14 @@ def test_ranks_are_predicted_well_and_not_from_their_own_label(crawl, listed, cr
     assert again[page] == pytest.approx((1e6, found[page][1]), rel=1e-9)
 
 
-def test_suggestions_are_the_best_of_all_and_find_future_links(crawl, duck, listed, crawl_sites):
+def test_suggestions_are_the_best_of_all_and_find_future_links(learned, duck, listed, crawl_sites):
     cutoff, proper = learning.EVALUATION_START, "src <> 0 AND dst NOT IN (0, src)"
     added = f"WITH {sql.CHANGES} SELECT src, dst FROM changes WHERE op = 'add' AND {proper}"
     known = set(duck.sql(f"{added} AND changed_at < '{cutoff}'").fetchall())
     known |= set(duck.sql(f"SELECT src, dst FROM edges WHERE {proper}").fetchall())
     future = set(duck.sql(added).fetchall()) - known
-    changes = valid_changes(crawl.table("edge_changes"))
-    model = suggestions.suggest_links(crawl.edges, crawl.vertices, changes, cutoff)
+    model = learned(learning.link_prediction)
+    assert model.quality["steps_to_converge"] > 5
 
     graph, habit, site_sizes = Graph(known), model.quality, Counter(crawl_sites.values())
     popularity = {page: len(graph.sources[page]) + 1 for page in listed}
@@ -139,8 +187,9 @@ def test_suggestions_are_the_best_of_all_and_find_future_links(crawl, duck, list
     assert model.quality["future_links_found"] == pytest.approx(recall)
 
 
-def test_communities_are_denser_than_sites(crawl, crawl_graph, crawl_sites):
-    model = communities.link_communities(crawl.edges, crawl.vertices, sentinel=0)
+def test_communities_are_denser_than_sites(learned, crawl_graph, crawl_sites):
+    model = learned(learning.link_communities)
+    assert model.quality["last_gain"] < 0.005
     found = by_key(model.rows)
     assert sorted(found) == crawl_graph.pages
     assert all(name <= page and found[name] == name for page, name in found.items())
@@ -163,3 +212,19 @@ def test_embeddings_tell_held_out_links_from_random_pairs(crawl, crawl_graph):
     linked = [vectors[a] @ vectors[b] for a, b in hidden]
     unrelated = [vectors[a] @ vectors[draw.choice(crawl_graph.pages)] for a, _ in hidden]
     assert outscoring_share(linked, unrelated) > 0.75
+
+
+def test_every_page_of_a_crawl_is_embedded_near_its_neighbours(learned, crawl_graph):
+    model = learned(learning.page_embeddings)
+    assert sorted(by_key(model.rows)) == crawl_graph.pages
+    assert model.quality["linked_cosine"] > 0.5
+
+
+@pytest.mark.parametrize("pages", [50, 256, 257])
+def test_embeddings_of_small_graphs_do_not_collapse(spark, pages):
+    draw = random.Random(pages)
+    links = [(page, (page + draw.randrange(1, pages)) % pages) for page in [*range(pages)] * 3]
+    found = by_key(embeddings.page_embeddings(edge_frame(spark, links)).rows)
+    vectors = np.array([found[page] for page in range(pages)])
+    assert abs((vectors @ vectors.T).mean()) < 0.1
+    assert fmean(vectors[src] @ vectors[dst] for src, dst in links) > 0.35
