@@ -35,14 +35,16 @@ def rank_graph(
     """Rank a graph, and return the ranks together with what each iteration measured.
 
     The pages are the ends of the links and the ``vertices``, which default to the ids in
-    ``initial``. They start at 1/N or, given ``initial``, at their rank there and else at 0.
+    ``initial``. They start at 1/N or, given ``initial``, at their rank there and else at 0. A page
+    that is repeated in ``initial``, or whose rank is NaN or infinite, raises a ``ValueError``.
     The ``options`` go to :func:`~linkrank.operators.walks.run_walks`; the usual ones are
     ``sentinel``, ``num_pages`` and ``partitions``.
     """
     walk, start = Walk(alpha=alpha), None
     if initial is not None:
         walk = Walk(alpha=alpha, start="start")
-        start = initial.select("id", F.col("rank").alias("start"))
+        single = F.when(F.count("*") == 1, F.max("rank")).otherwise(float("nan"))
+        start = initial.groupBy("id").agg(single.alias("start"))
         vertices = initial if vertices is None else vertices
     return run_walks(edges, iterations, [walk], vertices=vertices, attributes=start, **options)
 

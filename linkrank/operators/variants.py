@@ -25,6 +25,8 @@ from linkrank.plans.lineage import store
 from linkrank.plans.skew import lookup, lookup_ends
 
 WALKS_PER_RUN = 16
+# Sums of weights up to this far from 1, and ranks divided by them, fit a double with ease.
+_SAFE_WEIGHT = 1e100
 
 
 def as_rows(ranks: DataFrame, label: str, walks: dict[str, Column]) -> DataFrame:
@@ -59,10 +61,15 @@ def weighted_rank(
     """Ranks when pages split theirs in proportion to the ``weight`` of their links.
 
     A missing weight is 1. A negative or non-finite one is 0, and a page whose links all weigh 0
-    is a dead end.
+    is a dead end. Only proportions matter, however large or small the weights are.
     """
     given = F.coalesce("weight", F.lit(1.0))
     weighed = edges.withColumn("weight", F.when(is_finite(given) & (given > 0), given).otherwise(0))
+    largest = weighed.groupBy("src").agg(F.max("weight").alias("scale")).where("scale > 0")
+    extreme = store(largest.where(~F.col("scale").between(1 / _SAFE_WEIGHT, _SAFE_WEIGHT)))
+    if extreme.count:
+        scaled = F.col("weight") / F.coalesce("scale", F.lit(1.0))
+        weighed = lookup(weighed, extreme.rows, "src", "left").withColumn("weight", scaled)
     walks = [Walk(weight="weight")]
     return run_walks(weighed, iterations, walks, vertices=vertices, sentinel=sentinel).ranks
 

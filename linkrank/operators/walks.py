@@ -12,18 +12,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.numbers import or_zero, ratio, step_constant
+from linkrank.functions.numbers import is_finite, or_zero, ratio, step_constant
 from linkrank.model import DAMPING, check_damping, check_iterations, check_page_count
 from linkrank.operators.graph import PageId, is_page, union_all, usable_links
 from linkrank.plans.fanout import Fanout, cached, fanout
 from linkrank.plans.lineage import Saved, checkpoint
-from linkrank.plans.settings import partitions_for
+from linkrank.plans.settings import partitions_for, shuffling_into
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +140,13 @@ def _measure_pages(pages: DataFrame, walks: Sequence[Walk]) -> Saved:
         measures[f"jump_{walk.name}"] = F.sum(_jump_weight(walk))
         dangling = _start_weight(walk) * F.col(_dangling(walk.weight))
         measures[f"dangling_{walk.name}"] = F.sum(dangling)
-    return checkpoint(pages, **{name: F.zeroifnull(value) for name, value in measures.items()})
+    measures = {name: F.zeroifnull(value) for name, value in measures.items()}
+    if starts := [or_zero(walk.start) for walk in walks if walk.start]:
+        measures["unusable"] = F.min(F.when(~F.forall(F.array(*starts), is_finite), F.col("id")))
+    measured = checkpoint(pages, **measures)
+    if (page := measured.measures.get("unusable")) is not None:
+        raise ValueError(f"page {page} must start from a single, finite rank")
+    return measured
 
 
 def _earlier(walk: Walk) -> str:
@@ -275,7 +281,8 @@ def run_walks(
     pages = _page_table(links, listed, weights, sentinel)
     if attributes is not None:
         pages = pages.join(attributes, "id", "left")
-    measured = _measure_pages(pages, walks)
+    with shuffling_into(spark, partitions) if partitions else nullcontext():
+        measured = _measure_pages(pages, walks)
     partitions = partitions or partitions_for(spark, measured.count + measured.measures["links"])
 
     with ExitStack() as stack:

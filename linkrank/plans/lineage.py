@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +29,12 @@ class Saved:
     rows: DataFrame
     count: int
     measures: dict[str, Any]
-    folder: str
+    folder: str | None
 
     def release(self) -> None:
         """Remove the files that were written for these rows, once nothing will read them again."""
-        Location(self.rows.sparkSession, self.folder).remove()
+        if self.folder is not None:
+            Location(self.rows.sparkSession, self.folder).remove()
 
 
 _scope: ContextVar[list[Saved] | None] = ContextVar("scratch_scope", default=None)
@@ -55,7 +57,7 @@ def scratch_scope() -> Iterator[None]:
             saved.release()
 
 
-def _saved(rows: DataFrame, observation: Observation, folder: str) -> Saved:
+def _saved(rows: DataFrame, observation: Observation, folder: str | None) -> Saved:
     measures = observation.get
     saved = Saved(rows, measures.pop("count"), measures, folder)
     if (made := _scope.get()) is not None:
@@ -92,6 +94,22 @@ def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
     return rows.observe(observation, *named), observation
 
 
+def _estimate_is_modest(rows: DataFrame) -> bool:
+    """Whether the plan's size estimate is short. No, if this Spark does not tell."""
+    try:
+        return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _LARGEST_ESTIMATE
+    except (AttributeError, Py4JError):
+        return False
+
+
+def _checkpoint_folder(rows: DataFrame) -> str | None:
+    """Where a checkpoint lies. If this Spark does not tell, its own cleaner has to remove it."""
+    try:
+        return rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    except (AttributeError, Py4JError):
+        return None
+
+
 def checkpoint(rows: DataFrame, **measures: Column) -> Saved:
     """Checkpoint the rows reliably and keep their partitioning for the next join.
 
@@ -102,10 +120,10 @@ def checkpoint(rows: DataFrame, **measures: Column) -> Saved:
     shared_folder(rows.sparkSession)
     watched, observation = observed(rows, **measures)
     with fixed_partitioning(rows.sparkSession):
-        if watched._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _LARGEST_ESTIMATE:
+        if not _estimate_is_modest(watched):
             return store(rows, **measures)
         saved = watched.checkpoint()
-    return _saved(saved, observation, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return _saved(saved, observation, _checkpoint_folder(saved))
 
 
 def store(rows: DataFrame, **measures: Column) -> Saved:

@@ -1,10 +1,11 @@
-from math import nan
+from math import inf, nan
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import linkrank as lr
+from linkrank.operators.variants import weighted_rank
 from linkrank.queries import ranking
 from tests.brute_force import Graph
 from tests.support import (
@@ -188,3 +189,16 @@ def test_estimate_waits_for_a_link_farm_to_settle(spark):
     run = lr.estimate_ranks(edge_frame(spark, links), error=0.1, prominent_error=0.2)
     true = (1 + 0.85 * 300) / (1 + 0.85) / run.pages
     assert run.ranks.where("id = 1").first().rank == pytest.approx(true, rel=0.2)
+
+
+@pytest.mark.parametrize("rows", [[(1, 0.5), (1, 0.5)], [(1, nan)], [(1, -inf)]])
+def test_a_repeated_or_non_finite_start_is_refused(spark, rows):
+    initial = frame(spark, "id long, rank double", [*rows, (2, None)])
+    with pytest.raises(ValueError, match="page 1 must start from a single, finite rank"):
+        lr.pagerank_step(edge_frame(spark, [(1, 2)]), initial)
+
+
+def test_extreme_weights_rank_like_weights_of_one(spark):
+    links = [(1, 2, 1e308), (1, 3, 1e308), (2, 1, 5e-324), (2, 3, 5e-324), (3, 1, 1.0)]
+    ranks = weighted_rank(frame(spark, "src long, dst long, weight double", links), iterations=3)
+    assert by_key(ranks) == close_to(Graph([link[:2] for link in links]).ranks(3))

@@ -120,6 +120,19 @@ def test_each_iteration_shuffles_once_and_its_plan_does_not_grow(spark, monkeypa
     assert not any(word in plan for plan in plans for word in ("Python", "Broadcast", "Sort"))
 
 
+def test_the_given_partitions_size_every_shuffle_of_a_run(spark, monkeypatch):
+    sizes = set()
+
+    def recording(rows, **measures):
+        saved = lineage.checkpoint(rows, **measures)
+        sizes.add(saved.rows.rdd.getNumPartitions())
+        return saved
+
+    monkeypatch.setattr(walks, "checkpoint", recording)
+    lr.pagerank(lr.chain_edges(spark, 5), 2, sentinel=0, partitions=3)
+    assert sizes == {3}
+
+
 def test_a_run_leaves_no_caches_settings_or_superseded_checkpoints(spark):
     def traces():
         folder = Path(lineage.shared_folder(spark))
