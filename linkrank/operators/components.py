@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.numbers import scrambled
 from linkrank.operators.graph import PageId, both_directions, page_ids, page_links, union_all
-from linkrank.operators.paths import find_parents, find_roots
+from linkrank.operators.trees import find_parents, find_roots
 from linkrank.plans.fanout import fanout
 from linkrank.plans.lineage import Saved, checkpoint, store
 from linkrank.plans.settings import partitions_for, shuffling_into
@@ -84,8 +84,8 @@ def spread_labels(
     return _both_labels(state), not state.measures["moving"]
 
 
-def _links_between(links: Saved, groups: Saved, keep: Column | None = None) -> Saved:
-    """Replace the links between pages by the distinct links between their groups."""
+def links_between(links: Saved, groups: Saved, keep: Column | None = None) -> Saved:
+    """Replace the links between pages, which are released, by those between their groups."""
     ends = lookup_ends(links.rows, groups.rows.hint("shuffle_hash"), at_most=links.count)
     kept = (ends if keep is None else ends.where(keep)).select("src_group", "dst_group")
     between = checkpoint(kept.toDF("src", "dst").where("src != dst").distinct())
@@ -93,14 +93,17 @@ def _links_between(links: Saved, groups: Saved, keep: Column | None = None) -> S
     return between
 
 
-def _merge_neighbours(links: Saved, level: int) -> tuple[Saved, Saved]:
-    """Group each page under the best among itself and its neighbours."""
+def best_neighbours(links: DataFrame, level: int) -> DataFrame:
+    """``(id, group)``: the best among each page and its neighbours in this level's order."""
     first = scrambled("src", level) < scrambled("dst", level)
     better = F.when(first, F.col("src")).otherwise(F.col("dst"))
-    offers = links.rows.select(F.explode(F.array("src", "dst")).alias("id"), better.alias("group"))
-    best = F.min_by("group", scrambled("group", level))
-    groups = checkpoint(offers.groupBy("id").agg(best.alias("group")))
-    return groups, _links_between(links, groups)
+    offers = links.select(F.explode(F.array("src", "dst")).alias("id"), better.alias("group"))
+    return offers.groupBy("id").agg(F.min_by("group", scrambled("group", level)).alias("group"))
+
+
+def _merge_neighbours(links: Saved, level: int) -> tuple[Saved, Saved]:
+    groups = checkpoint(best_neighbours(links.rows, level))
+    return groups, links_between(links, groups)
 
 
 def _thoroughfares(links: Saved) -> DataFrame:
@@ -149,7 +152,7 @@ def _merge_cycles(links: Saved, level: int) -> tuple[Saved, Saved]:
     groups = store(labels.withColumn("group", group))
     # The pages of a component agree in both settled labels, so other links lie on no cycle.
     alike = F.expr("src_upstream = dst_upstream AND src_downstream = dst_downstream")
-    return groups, _trim(_links_between(links, groups, alike if settled else None))
+    return groups, _trim(links_between(links, groups, alike if settled else None))
 
 
 def _contract(links: DataFrame, merge: Callable[[Saved, int], tuple[Saved, Saved]]) -> list[Saved]:

@@ -1,14 +1,18 @@
 """Questions about paths of any length: chains, distances and dead ends.
 
-Going one link per Spark job would make a chain of a thousand pages cost a thousand jobs. Stretches
-without a fork are therefore crossed by pointer doubling, and only forks take a step each.
+Going one link per Spark job would make an archive of a thousand pages cost a thousand jobs.
+Searches therefore advance link by link only while each step reaches many pages. What is left then
+is long and thin, and is worked through in connected blocks.
 """
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.blocks import Inbox, Known, Targets, settle_in_blocks
 from linkrank.operators.graph import (
     PageId,
     is_page,
@@ -18,45 +22,14 @@ from linkrank.operators.graph import (
     union_all,
     usable_links,
 )
-from linkrank.plans.fanout import fanout
+from linkrank.operators.trees import find_parents, find_roots
+from linkrank.plans.fanout import Fanout, fanout
 from linkrank.plans.lineage import Saved, checkpoint, store
-from linkrank.plans.settings import partitions_for, shuffling_into
+from linkrank.plans.settings import partitions_for
 from linkrank.plans.skew import lookup, lookup_ends
 
-
-def find_parents(links: DataFrame) -> DataFrame:
-    """``(id, in_links, parent)`` of each target; ``parent`` is its only source, if it has one."""
-    only_source = F.when(F.min("src") == F.max("src"), F.min("src"))
-    targets = links.groupBy(F.col("dst").alias("id"))
-    return targets.agg(F.count("*").alias("in_links"), only_source.alias("parent"))
-
-
-def find_roots(parents: DataFrame) -> DataFrame:
-    """``(id, root, depth)``: where following ``parent`` ends, and after how many moves.
-
-    Pages whose parents lead into a ring have no root and no row. Each step doubles the reach.
-    """
-    spark = parents.sparkSession
-    done = F.col("done")
-    finished = F.count_if(done)
-    leap = [
-        F.coalesce("next_root", "root"),
-        F.col("depth") + F.zeroifnull("next_depth"),
-        F.coalesce("next_done", F.lit(True)),
-    ]
-    children = parents.dropna(subset="parent")
-    start = children.select("id", "parent", F.lit(1).cast("long"), F.lit(False))
-    state = store(start.toDF("id", "root", "depth", "done"), finished=finished)
-    with shuffling_into(spark, partitions_for(spark, state.count)):
-        while state.measures["finished"] < state.count:
-            ahead = state.rows.toDF("root", "next_root", "next_depth", "next_done")
-            moved = lookup(state.rows.where(~done), ahead, "root", "left", state.count)
-            rows = state.rows.where(done).union(moved.select("id", *leap))
-            earlier, state = state, checkpoint(rows, finished=finished)
-            earlier.release()
-            if state.measures == earlier.measures:
-                break
-    return store(state.rows.where(done).drop("done")).rows
+# A step is worth its job while it adds this fraction to the pages reached.
+_WORTHWHILE_GROWTH = 1 / 12
 
 
 def find_chains(edges: DataFrame, sentinel: PageId | None = None) -> DataFrame:
@@ -77,32 +50,34 @@ def find_chains(edges: DataFrame, sentinel: PageId | None = None) -> DataFrame:
     )
 
 
-def _bypass_single_sources(links: DataFrame) -> tuple[DataFrame, Saved]:
-    """Take the pages that have only one source out of the graph.
+def _search(links: Saved, starts: DataFrame) -> list[Saved]:
+    """``(id, hops, nearest)`` of the pages at each distance, while there are many of them."""
+    partitions = partitions_for(starts.sparkSession, links.count)
+    route = [(F.min("hops") + 1).alias("hops"), F.min("nearest").alias("nearest")]
+    with fanout(links.rows, partitions, links.count) as onward:
+        first = starts.select("id").distinct().select("id", F.lit(0).cast("long"), "id")
+        rings = [checkpoint(first.toDF("id", "hops", "nearest"))]
+        while rings[-1].count > _WORTHWHILE_GROWTH * sum(ring.count for ring in rings):
+            offers = onward.send(rings[-1].rows).groupBy(F.col("dst").alias("id")).agg(*route)
+            reached = union_all(ring.rows.select("id") for ring in rings).hint("shuffle_hash")
+            rings.append(checkpoint(offers.join(reached, "id", "left_anti")))
+    return rings
 
-    Returns their roots, and the links into the other pages as ``(src, dst, length, in_links)``,
-    each now starting at the root of its source. ``in_links`` is that of the target.
-    """
-    parents = store(find_parents(links)).rows
-    roots = find_roots(parents)
-    forks = parents.where(F.col("parent").isNull()).select("id", "in_links")
-    ends = lookup_ends(links, union_all([roots, forks]), "left")
-    shortcuts = ends.where(F.col("dst_in_links").isNotNull()).select(
-        F.coalesce("src_root", "src").alias("src"),
-        "dst",
-        (F.zeroifnull("src_depth") + 1).cast("int").alias("length"),
-        F.col("dst_in_links").alias("in_links"),
-    )
-    return roots, store(shortcuts)
+
+def _shorten_routes(known: Known, inbox: Inbox, targets: Targets) -> None:
+    queue = [(hops, nearest, page) for page, hops, nearest in inbox]
+    heapq.heapify(queue)
+    while queue:
+        hops, nearest, page = heapq.heappop(queue)
+        if page not in known or (hops, nearest) < known[page]:
+            known[page] = hops, nearest
+            for target in targets[page]:
+                heapq.heappush(queue, (hops + 1, nearest, target))
 
 
-def _from_roots(pages: DataFrame, roots: DataFrame, results: DataFrame, steps: str) -> DataFrame:
-    """Give each page the result of its root, with its depth added to the column ``steps``."""
-    rooted = store(pages.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
-    by_root = results.withColumnRenamed("id", "root")
-    found = lookup(rooted.rows, by_root, "root", "left", rooted.count)
-    total = (F.col(steps) + F.zeroifnull("depth")).cast("int")
-    return found.withColumn(steps, total).select(*results.columns)
+def _best_offers(sent: DataFrame, *keys: str) -> DataFrame:
+    route = F.struct((F.col("hops") + 1).alias("hops"), "nearest")
+    return sent.groupBy(*keys).agg(F.min(route).alias("route")).select(*keys, "route.*")
 
 
 def hops_from(
@@ -115,30 +90,33 @@ def hops_from(
 
     Both are null for a page that no origin reaches.
     """
-    starts = origins.select("id").distinct()
-    links = lookup(page_links(edges, sentinel), starts.toDF("dst"), "dst", "left_anti")
-    roots, shortcuts = _bypass_single_sources(store(links).rows)
-
-    route = F.struct("hops", "nearest")
-    improved = F.count_if("improved")
-    start = {"hops": F.lit(0), "nearest": F.col("id"), "improved": F.lit(True)}
-    partitions = partitions_for(edges.sparkSession, shortcuts.count)
-    with fanout(shortcuts.rows.drop("in_links"), partitions, shortcuts.count) as onward:
-        state = checkpoint(starts.withColumns(start), improved=improved)
-        while state.measures["improved"]:
-            offers = onward.send(state.rows.where("improved")).select(
-                F.col("dst").alias("id"), (F.col("hops") + F.col("length")).alias("hops"), "nearest"
-            )
-            best = (
-                union_all([state.rows.withColumn("known", route), offers])
-                .groupBy("id")
-                .agg(F.min(route).alias("best"), F.min("known").alias("known"))
-                .select("id", "best.*", (~F.equal_null("best", "known")).alias("improved"))
-            )
-            earlier, state = state, checkpoint(best, improved=improved)
-            earlier.release()
+
+    def tell(state: DataFrame, crossing: Fanout) -> DataFrame:
+        return _best_offers(crossing.send(state.where("changed")), "bundle", "dst")
+
+    links = store(page_links(edges, sentinel))
+    rings = _search(links, origins.select(F.col("id").cast(edges.schema["src"].dataType)))
+    reached = union_all(ring.rows for ring in rings)
+    if rings[-1].count:
+        ends = lookup_ends(links.rows, reached, "left", links.count).where(F.isnull("dst_hops"))
+        ahead = store(ends.selectExpr("src", "dst", "src_hops AS hops", "src_nearest AS nearest"))
+        offers = _best_offers(ahead.rows.dropna().withColumnRenamed("dst", "id"), "id")
+        rest = ahead.rows.where(F.isnull("hops")).select("src", "dst").distinct()
+        reached = reached.union(settle_in_blocks(rest, offers, _shorten_routes, tell))
+        ahead.release()
+    links.release()
     pages = page_ids(edges, vertices, sentinel)
-    return _from_roots(pages, roots, state.rows.drop("improved"), "hops")
+    return pages.join(reached, "id", "left").withColumn("hops", F.col("hops").cast("int"))
+
+
+def _remove_pages(known: Known, inbox: Inbox, sources: Targets) -> None:
+    """Keep each page's ``(layer, links left)``; a message raises the one and adds to the other."""
+    while inbox:
+        page, layer, links = inbox.pop()
+        earlier, left = known.get(page, (0, 0))
+        known[page] = max(layer, earlier), left + links
+        if left + links == 0:
+            inbox.extend((source, max(layer, earlier) + 1, -1) for source in sources[page])
 
 
 def peel_dead_ends(
@@ -147,37 +125,28 @@ def peel_dead_ends(
     """``(id, layer)`` when dead ends are removed again and again, as each removal makes new ones.
 
     Layer 1 holds the pages without a link to a page. A page goes one layer after the last of its
-    targets. ``layer`` is null for the pages that stay, which are those that reach a cycle.
+    targets. ``layer`` is null for the pages that stay, which are those that reach a cycle. Most of
+    a web soon reaches a self-link or a mutual link, and is set aside before the peeling starts.
     """
-    links = page_links(edges, sentinel)
+
+    def tell(state: DataFrame, crossing: Fanout) -> DataFrame:
+        losses = crossing.send(state.where("changed AND links = 0")).groupBy("bundle", "dst")
+        return losses.agg(F.max("layer") + 1, -F.count("*"))
+
+    backwards = store(reversed_links(page_links(edges, sentinel)))
+    pairs = backwards.rows.groupBy(F.least("src", "dst").alias("id"), F.greatest("src", "dst"))
+    both_ways = F.bool_or(F.expr("src <= dst")) & F.bool_or(F.expr("src >= dst"))
+    on_cycles = pairs.agg(both_ways.alias("cycle")).where("cycle")
+    staying = union_all(ring.rows.select("id") for ring in _search(backwards, on_cycles))
+
+    marked = staying.withColumn("stays", F.lit(True))
+    ends = lookup_ends(backwards.rows, marked, "left", backwards.count)
+    doubtful = store(ends.where(F.isnull("dst_stays")).distinct()).rows
+    backwards.release()
+    counts = doubtful.groupBy(F.col("dst").alias("id")).count()
     pages = store(page_ids(edges, vertices, sentinel)).rows
-    roots, shortcuts = _bypass_single_sources(reversed_links(links))
-    dead_ends = pages.join(links.select(F.col("src").alias("id")).distinct(), "id", "left_anti")
-
-    # The state holds the pages that have lost a link so far: how many, and how many they had.
-    removed = F.col("lost") == F.col("had")
-    fresh = F.count_if("fresh")
-    start = {"layer": F.lit(1), "lost": F.lit(0), "had": F.lit(0), "fresh": F.lit(True)}
-    partitions = partitions_for(edges.sparkSession, shortcuts.count)
-    with fanout(shortcuts.rows, partitions, shortcuts.count) as backwards:
-        state = checkpoint(dead_ends.withColumns(start), fresh=fresh)
-        while state.measures["fresh"]:
-            losses = backwards.send(state.rows.where("fresh")).select(
-                F.col("dst").alias("id"),
-                (F.col("layer") + F.col("length")).alias("layer"),
-                F.lit(1).alias("lost"),
-                F.col("in_links").alias("had"),
-                "fresh",
-            )
-            tally = (
-                losses.unionByName(state.rows.withColumn("fresh", F.lit(False)))
-                .groupBy("id")
-                .agg(
-                    F.sum("lost").alias("lost"),
-                    *[F.max(name).alias(name) for name in ("layer", "had", "fresh")],
-                )
-                .withColumn("fresh", F.col("fresh") & removed)
-            )
-            earlier, state = state, checkpoint(tally, fresh=fresh)
-            earlier.release()
-    return _from_roots(pages, roots, state.rows.where(removed).select("id", "layer"), "layer")
+    first = pages.join(staying, "id", "left_anti").join(counts, "id", "left")
+    first = first.selectExpr("id", "1L AS layer", "zeroifnull(count) AS links")
+    rest = doubtful.where(F.isnull("src_stays")).select("src", "dst")
+    removed = settle_in_blocks(rest, first, _remove_pages, tell).where("links = 0")
+    return pages.join(removed.select("id", F.col("layer").cast("int")), "id", "left")

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from linkrank.functions.text import comma_joined
 from linkrank.jobs import edge_lists
 from linkrank.model import SENTINEL
-from linkrank.operators import audits, components, degrees, paths, similarity, sketches, structure
+from linkrank.operators import (
+    audits,
+    cohesion,
+    components,
+    degrees,
+    paths,
+    similarity,
+    sketches,
+    structure,
+)
 from linkrank.operators.adjacency import link_lists
 from linkrank.plans.lineage import new_folder
 from linkrank.queries import sql
@@ -223,3 +232,31 @@ def related_pages_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate which pages matter most from the point of view of each page in the directory."""
     crawl = Crawl(spark, data_dir)
     return similarity.related_pages(crawl.edges, crawl.table("topic_pages"), sentinel=SENTINEL)
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how deep each page lies in densely linked parts of the graph."""
+    crawl = Crawl(spark, data_dir)
+    return cohesion.core_numbers(crawl.edges, crawl.vertices, SENTINEL)
+
+
+def page_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how tightly each page's neighbours link to each other, a sign of link farms."""
+    crawl = Crawl(spark, data_dir)
+    return cohesion.page_triangles(crawl.edges, crawl.vertices, SENTINEL)
+
+
+PAGE_TRIANGLES_SQL = f"""WITH {sql.GRAPH},
+sides AS (
+    SELECT DISTINCT least(src, dst) AS low, greatest(src, dst) AS high
+    FROM links WHERE dst NOT IN (0, src)),
+corners AS (
+    SELECT unnest([a.low, b.low, b.high]) AS id
+    FROM sides AS a JOIN sides AS b ON a.high = b.low
+    SEMI JOIN sides AS c ON c.low = a.low AND c.high = b.high),
+ends AS (SELECT unnest([low, high]) AS id FROM sides)
+SELECT *, coalesce(2 * triangles / nullif(neighbours * (neighbours - 1), 0), 0) AS clustering
+FROM (
+    SELECT id, (SELECT count(*) FROM ends WHERE id = p.id) AS neighbours,
+           (SELECT count(*) FROM corners WHERE id = p.id) AS triangles
+    FROM page_ids AS p)"""

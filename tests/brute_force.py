@@ -92,6 +92,16 @@ class Graph:
             remaining, layer = remaining - dead, layer + 1
         return layers
 
+    def core_numbers(self):
+        left = {page: set(others) for page, others in self.neighbours.items()}
+        cores, level = {}, 0
+        while left:
+            page = min(left, key=lambda page: len(left[page]))
+            cores[page] = level = max(level, len(left[page]))
+            for other in left.pop(page):
+                left[other].remove(page)
+        return cores
+
     def modularity(self, group_of):
         inside, volumes = 0, Counter()
         for page, neighbours in self.neighbours.items():

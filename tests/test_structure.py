@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from linkrank.operators import components, paths, structure
+from linkrank.operators import cohesion, components, paths, structure
+from linkrank.plans.settings import HOT_KEY_ROWS, overridden
 from linkrank.queries import structure as queries
 from tests.brute_force import Graph, named, reach
 from tests.support import by_key, close_to, edge_frame, id_frame, rank_frame
@@ -51,6 +52,10 @@ def test_hops_from_trusted(spark, crawl_dir, crawl_graph, duck):
     assert by_key(queries.hops_from_trusted(spark, crawl_dir)) == expected
 
 
+def test_core_numbers(spark, crawl_dir, crawl_graph):
+    assert by_key(queries.core_numbers(spark, crawl_dir)) == crawl_graph.core_numbers()
+
+
 def test_link_exchange_groups(spark, crawl_dir, crawl_graph, crawl_sites, crawl_ranks):
     exchanges = [
         (src, dst)
@@ -82,6 +87,8 @@ def test_a_graph_without_links(spark):
     assert by_key(structure.bow_tie_regions(edges, vertices, 0)) == {1: "core", 2: "apart"}
     assert by_key(structure.rank_traps(edges, rank_frame(spark, {}), 0)) == {}
     assert by_key(paths.peel_dead_ends(edges, vertices, 0)) == {1: 1, 2: 1}
+    assert by_key(cohesion.core_numbers(edges, vertices, 0)) == {1: 0, 2: 0}
+    assert by_key(cohesion.page_triangles(edges, vertices, 0)) == {1: (0, 0, 0.0), 2: (0, 0, 0.0)}
 
 
 @pytest.mark.usefixtures("small_keys_are_hot")
@@ -109,6 +116,40 @@ def test_long_chains_do_not_cost_a_job_per_link(spark, count_jobs):
     assert count_jobs() < 200
 
 
+ARCHIVES = {
+    "two-way": [link for src, dst in path_links(1, 2000) for link in ((src, dst), (dst, src))],
+    "skipping": [*path_links(1, 2000), *((page, page + 2) for page in range(1, 1999))],
+}
+
+
+@pytest.mark.parametrize("shape", ARCHIVES)
+def test_paged_archives_do_not_cost_a_job_per_page(spark, count_jobs, shape):
+    edges, graph = edge_frame(spark, ARCHIVES[shape]), Graph(ARCHIVES[shape])
+    assert by_key(paths.hops_from(edges, id_frame(spark, [1]))) == reach([1], graph.targets)
+    assert (for_hops := count_jobs()) < 200
+    assert by_key(paths.peel_dead_ends(edges)) == graph.dead_end_layers()
+    assert count_jobs() - for_hops < 200
+
+
+def test_cores_of_long_chains_and_rings_do_not_cost_a_job_per_link(spark, count_jobs):
+    edges = edge_frame(spark, [*path_links(1, 2000), *path_links(2001, 3000), (3000, 2001)])
+    expected = {page: 1 if page <= 2000 else 2 for page in range(1, 3001)}
+    assert by_key(cohesion.core_numbers(edges)) == expected
+    assert count_jobs() < 200
+
+
+def test_news_crosses_many_small_blocks(spark):
+    draw = random.Random(8)
+    links = [*path_links(1, 60), *((page, page + draw.randint(2, 3)) for page in range(1, 58, 3))]
+    links += [(20, 18), *((draw.randint(61, 75), draw.randint(50, 75)) for _ in range(45))]
+    edges, graph = edge_frame(spark, links), Graph(links)
+    with overridden(spark, {HOT_KEY_ROWS: "60"}):
+        hops = by_key(paths.hops_from(edges, id_frame(spark, [1])))
+        assert hops == dict.fromkeys(graph.pages, (None, None)) | reach([1], graph.targets)
+        assert by_key(paths.peel_dead_ends(edges)) == graph.dead_end_layers()
+        assert by_key(cohesion.core_numbers(edges)) == graph.core_numbers()
+
+
 def test_long_cycles_do_not_cost_a_job_per_link(spark, count_jobs):
     ring = [*path_links(1, 1000), (1000, 1)]
     two_way = [link for src, dst in path_links(2001, 3000) for link in ((src, dst), (dst, src))]
