@@ -41,6 +41,11 @@ class Version:
     report: dict[str, Any]
     schema: StructType
 
+    @property
+    def name(self) -> str:
+        """The name of the version's subfolder."""
+        return self.path.rpartition("/")[2]
+
     def table(self) -> DataFrame:
         """The rows of a version that was written as Parquet."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
@@ -61,15 +66,18 @@ class OutputFolder:
     def _names(self) -> list[str]:
         return Location(self.spark, self.path).names("v" + "[0-9]" * _DIGITS + "*")
 
+    def version(self, name: str) -> Version | None:
+        """The version in this subfolder, if it is complete."""
+        marker = Location(self.spark, f"{self.path}/{name}/{REPORT_FILE}")
+        if not marker.exists():
+            return None
+        report = json.loads(marker.read_text())
+        schema = StructType.fromJson(report.pop("schema"))
+        return Version(self.spark, f"{self.path}/{name}", report, schema)
+
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for name in reversed(self._names()):
-            path = f"{self.path}/{name}"
-            marker = Location(self.spark, f"{path}/{REPORT_FILE}")
-            if marker.exists():
-                report = json.loads(marker.read_text())
-                schema = StructType.fromJson(report.pop("schema"))
-                yield Version(self.spark, path, report, schema)
+        return filter(None, map(self.version, reversed(self._names())))
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -93,14 +101,17 @@ class OutputFolder:
         *,
         label: str = "",
         facts: Mapping[str, Any] | None = None,
+        after: Version | None = None,
         **measures: Column,
     ) -> Version:
         """Write the rows as the next version, by default as a Parquet table.
 
         Its report holds the ``facts``, the row ``count`` and the ``measures``, which are
-        aggregated during the write. The report is logged as well.
+        aggregated during the write. The report is logged as well. A writer that has itself just
+        written the newest version may pass it as ``after``, which saves listing all the others.
         """
-        number = max((int(name[1 : _DIGITS + 1]) for name in self._names()), default=0) + 1
+        names = [after.name] if after else self._names()
+        number = max((int(name[1 : _DIGITS + 1]) for name in names), default=0) + 1
         path = f"{self.path}/v{number:0{_DIGITS}d}" + (f"-{label}" if label else "")
         rows, observation = observed(rows, **measures)
         (write or table_writer())(rows, path)

@@ -62,9 +62,9 @@ class Feed:
         """An output of the job that each batch replaces as a whole."""
         return OutputFolder(self.spark, f"{self.folder}/{name}")
 
-    def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """An output of the job that each batch updates by key."""
-        return KeyedTable(self.output(name), keys)
+    def table(self, name: str, keys: Sequence[str], scope: Sequence[str] = ()) -> KeyedTable:
+        """An output of the job that each batch updates by key, and reads by ``scope`` or by key."""
+        return KeyedTable(self.output(name), keys, scope)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -17,6 +17,7 @@ from linkrank.plans.lineage import store
 from linkrank.plans.skew import lookup
 from linkrank.sources.adjacency_text import parse_adjacency
 from linkrank.streaming.feed import BatchHandler, Feed
+from linkrank.streaming.tables import KeyedTable
 
 
 def ingest_adjacency(feed: Feed) -> DataFrame:
@@ -42,15 +43,22 @@ def _follow_link_states(feed: Feed, handle: BatchHandler) -> None:
 
 def track_link_states(feed: Feed) -> DataFrame:
     """Keep the current state of every changed link."""
-    table = feed.table("links", changes.PAIR)
+    table = feed.table("links", changes.PAIR, ["src"])
     _follow_link_states(feed, table.upsert)
     return table.read()
 
 
+def _link_table(feed: Feed, edges: DataFrame) -> KeyedTable:
+    """The state of every link by source. Only a new job reads ``edges``, and just once."""
+    links = feed.table("links", changes.PAIR, ["src"])
+    links.start_from(changes.initial_states(edges))
+    return links
+
+
 def _carried(states: DataFrame, ranks: DataFrame, sign: int = 1) -> DataFrame:
     """What each live link adds to the totals of its target or, with ``sign`` -1, takes back."""
     live = store(changes.live_links(states).select(*changes.PAIR))
-    per_link = rank_per_link(live.rows, usable_ranks(ranks)).withColumnRenamed("id", "src")
+    per_link = rank_per_link(live.rows, ranks).withColumnRenamed("id", "src")
     share = or_zero("share")
     return lookup(page_links(live.rows, SENTINEL), per_link, "src", "left", live.count).select(
         F.col("dst").alias("id"),
@@ -76,26 +84,27 @@ def track_inflow(feed: Feed, edges: DataFrame, ranks: DataFrame) -> DataFrame:
     Only the first batch sums over the whole graph. A later one takes back what the sources that it
     changes used to send and adds what they send now. Start a new job for new edges or ranks.
     """
-    links, inflow = feed.table("links", changes.PAIR), feed.table("inflow", ["id"])
+    links, inflow = _link_table(feed, edges), feed.table("inflow", ["id"])
+    saved_ranks = feed.table("saved_ranks", ["id"])
+    saved_ranks.start_from(usable_ranks(ranks))
 
     def adjust(changed: DataFrame, batch: int) -> None:
-        sources = changed.select("src").distinct()
-        original = changes.initial_states(lookup(edges, sources, "src", "left_semi"))
-        before = store(changes.merge_states(original, links.read_matching(sources))).rows
+        before = store(links.read_matching(changed.select("src"))).rows
         after = changes.merge_states(before, changed)
-        differences = _carried(after, ranks).union(_carried(before, ranks, sign=-1))
+        held = saved_ranks.read_matching(changed.select(F.col("src").alias("id")))
+        differences = store(_carried(after, held).union(_carried(before, held, sign=-1))).rows
         affected = differences.select("id")
         totals = _inflow_totals(differences.unionByName(inflow.read_matching(affected)))
         inflow.upsert(totals, batch, replacing=affected)
 
     def update(changed: DataFrame, batch: int) -> None:
         if not inflow.exists():
-            states = changes.merge_states(changes.initial_states(edges), changed)
-            inflow.upsert(_inflow_totals(_carried(states, ranks)), batch)
+            states = changes.merge_states(links.read(), changed)
+            inflow.upsert(_inflow_totals(_carried(states, saved_ranks.read())), batch)
         elif not inflow.includes(batch):
             adjust(changed, batch)
         # The links go last, so that a replayed batch still finds their earlier state.
-        links.upsert(changed, batch)
+        links.upsert(changed.drop("changes"), batch)
 
     _follow_link_states(feed, update)
     return inflow.read().drop("carrying")
@@ -109,19 +118,18 @@ def refresh_ranks(
     Each batch starts from the ranks published last and iterates until the summed distance to the
     converged ranks is provably below ``error``. A small batch takes only a step or two.
     """
-    links, output = feed.table("links", changes.PAIR), feed.output("ranks")
+    links, output = _link_table(feed, edges), feed.output("ranks")
+    published = output.latest()
 
     def refresh(changed: DataFrame, batch: int) -> None:
-        published = output.latest()
+        nonlocal published
         if published and published.report["batch"] >= batch:
             return
-        links.upsert(changed, batch)
-        states = changes.merge_states(changes.initial_states(edges), links.read())
-        live = store(changes.live_links(states).select(*changes.PAIR)).rows
-        earlier = published.table() if published else None
+        links.upsert(changed.drop("changes"), batch)
+        live, earlier = changes.live_links(links.read()), published.table() if published else None
         run = estimate_ranks(live, error, vertices=vertices, initial=earlier, sentinel=SENTINEL)
         facts = {"batch": batch, "iterations": len(run.trace)}
-        output.publish(run.ranks, facts=facts, total_rank=rank_sum())
+        published = output.publish(run.ranks, facts=facts, total_rank=rank_sum())
 
     _follow_link_states(feed, refresh)
     return output.current().table()

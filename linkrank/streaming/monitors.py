@@ -34,7 +34,8 @@ def _maintain(
     scope: Sequence[str],
 ) -> DataFrame:
     """Keep ``result(detail(changes))`` current, given that ``result`` works scope by scope."""
-    details, results = feed.table("detail", detail_keys), feed.table("result", result_keys)
+    details = feed.table("detail", detail_keys, scope)
+    results = feed.table("result", result_keys, scope)
 
     def update(rows: DataFrame, batch: int) -> None:
         details.upsert(rows, batch)

@@ -1,78 +1,121 @@
-"""Parquet tables that a stream updates by key."""
+"""Parquet tables that a stream updates by key, at a cost that follows the batch, not the history.
+
+A table is a few *parts*, each at least twice as large as the next newer one. A batch adds a part,
+and folds into it only those of about its own size, so a row is rewritten once per doubling of the
+table. A part is cut into buckets of bounded size by the hash of the table's *scope*, the columns
+that it is searched by. A search opens only the buckets that its values fall into.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import union_all
+from linkrank.plans.lineage import scratch_scope, store
+from linkrank.plans.settings import PARTITION_ROWS, setting
 from linkrank.plans.skew import lookup
-from linkrank.sources.versions import OutputFolder, Version
+from linkrank.sources.versions import OutputFolder, Version, table_writer
 
-UPDATES_BETWEEN_SNAPSHOTS = 8
+_HASH_BITS = 20
+_BEFORE_ANY_BATCH = -2
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the updates made since.
+    """A table with one row per key, written by one job at a time.
 
-    A batch writes only the rows that it changes; every few batches they are folded into a new
-    snapshot. Each write records its batch number, so a batch that is replayed changes nothing.
+    The ``scope``, by default the key, must not change for a key. Each write records its batch
+    number, so a batch that is replayed changes nothing.
     """
 
-    folder: OutputFolder
-    keys: Sequence[str]
-
-    def _parts(self) -> list[Version]:
-        """The latest snapshot, followed by the updates made since."""
-        parts = []
-        for version in self.folder.versions():
-            parts.insert(0, version)
-            if version.report["snapshot"]:
-                break
-        return parts
+    def __init__(
+        self, folder: OutputFolder, keys: Sequence[str], scope: Sequence[str] = ()
+    ) -> None:
+        self.folder, self._scope = folder, list(scope or keys)
+        self._identity = list(dict.fromkeys([*keys, *self._scope]))
+        self._written: Version | None = None
+        latest = folder.latest()
+        self.parts = [*map(folder.version, latest.report["older_parts"]), latest] if latest else []
+
+    def _bucket(self, bits: int) -> Column:
+        digest = F.xxhash64(*[F.col(name) for name in self._scope])
+        return F.pmod(digest, F.lit(2**bits)).cast("int").alias("_bucket")
+
+    def _rows(self, part: Version, hashes: Collection[int] | None = None) -> DataFrame:
+        buckets = set(part.report["buckets"])
+        if hashes is not None:
+            buckets &= {value % 2 ** part.report["bits"] for value in hashes}
+        paths = [f"{part.path}/_bucket={bucket}" for bucket in sorted(buckets)]
+        return part.spark.read.schema(part.schema).parquet(*paths).drop("_bucket")
 
     def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
-        snapshot, *updates = parts
-        if not updates:
-            return snapshot
-        numbered = (rows.withColumn("_order", F.lit(index)) for index, rows in enumerate(updates))
-        last = F.max_by(F.struct(*snapshot.columns, "_gone"), "_order").alias("_last")
-        newest = union_all(numbered).groupBy(*self.keys).agg(last)
-        unchanged = snapshot.join(newest, list(self.keys), "left_anti")
-        return newest.select("_last.*").where("NOT _gone").drop("_gone").unionByName(unchanged)
+        """The newest row of each key. The oldest and largest part is only filtered."""
+        oldest, *newer = parts
+        if not newer:
+            return oldest
+        numbered = (rows.withColumn("_order", F.lit(index)) for index, rows in enumerate(newer))
+        last = F.max_by(F.struct(*oldest.columns), "_order").alias("_last")
+        newest = union_all(numbered).groupBy(*self._identity).agg(last).select("_last.*")
+        replaced = union_all(rows.select(*self._identity) for rows in newer)
+        return newest.unionByName(oldest.join(replaced, self._identity, "left_anti"))
+
+    def _current(self, hashes: Collection[int] | None = None) -> DataFrame:
+        parts = [self._rows(part, hashes) for part in self.parts or [self.folder.current()]]
+        return self._combined(parts).where("NOT _gone").drop("_gone")
 
     def exists(self) -> bool:
-        """Whether any batch has been written."""
-        return self.folder.latest() is not None
+        """Whether anything has been written."""
+        return bool(self.parts)
 
     def includes(self, batch: int) -> bool:
         """Whether this batch has been written already."""
-        latest = self.folder.latest()
-        return latest is not None and latest.report["batch"] >= batch
+        return self.exists() and self.parts[-1].report["batch"] >= batch
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._combined([part.table() for part in self._parts() or [self.folder.current()]])
-
-    def read_matching(self, scope: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``scope`` in all of its columns."""
-        return lookup(self.read(), scope.distinct(), scope.columns, "left_semi")
-
+        return self._current()
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose scope is that of a row of ``wanted``."""
+        schema = self.parts[0].schema
+        typed = [F.col(name).cast(schema[name].dataType) for name in self._scope]
+        hashes = F.collect_set(self._bucket(_HASH_BITS))
+        scopes = store(wanted.select(*typed).distinct(), hashes=hashes)
+        stored = sum(part.report["count"] for part in self.parts)
+        rows = self._current(scopes.measures["hashes"])
+        return lookup(rows, scopes.rows, self._scope, "left_semi", stored)
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Fill a table that does not exist yet."""
+        if not self.exists():
+            self.upsert(rows, _BEFORE_ANY_BATCH)
+
+    @scratch_scope()
     def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> None:
-        """Insert or replace rows. Other stored rows that match ``replacing`` are deleted."""
+        """Insert or replace rows. Other stored rows in the scopes of ``replacing`` are deleted."""
         if self.includes(batch):
             return
-        parts = self._parts()
-        if parts:
-            rows = rows.withColumn("_gone", F.lit(False))
-            if replacing is not None:
-                stored = self.read_matching(replacing).select(*self.keys)
-                rows = rows.join(stored, list(self.keys), "full").fillna({"_gone": True})
-        fold = len(parts) > UPDATES_BETWEEN_SNAPSHOTS
-        if fold:
-            rows = self._combined([*(part.table() for part in parts), rows])
-        self.folder.publish(rows, facts={"batch": batch, "snapshot": fold or not parts})
+        rows = rows.withColumn("_gone", F.lit(False))
+        if self.exists() and replacing is not None:
+            stored = self.read_matching(replacing).select(*self._identity)
+            rows = rows.join(stored, self._identity, "full").fillna({"_gone": True})
+        update = store(rows)
+
+        older, folded, size = list(self.parts), [update.rows], update.count
+        while older and older[-1].report["count"] <= 2 * size:
+            size += older[-1].report["count"]
+            folded.insert(0, self._rows(older.pop()))
+        rows = self._combined(folded) if older else self._combined(folded).where("NOT _gone")
+        buckets = math.ceil(size / setting(rows.sparkSession, PARTITION_ROWS))
+        bits = min(max(buckets - 1, 0).bit_length(), _HASH_BITS)
+        self._written = self.folder.publish(
+            rows.select("*", self._bucket(bits)).hint("rebalance", "_bucket"),
+            table_writer("_bucket"),
+            facts={"batch": batch, "bits": bits, "older_parts": [part.name for part in older]},
+            after=self._written,
+            buckets=F.collect_set("_bucket"),
+        )
+        self.parts = [*older, self._written]

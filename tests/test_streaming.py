@@ -3,13 +3,14 @@
 import random
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkrank.cli import STREAMS
-from linkrank.plans.settings import shuffling_into
+from linkrank.plans.settings import PARTITION_ROWS, overridden, shuffling_into
 from linkrank.queries import streams, updates
 from linkrank.queries.crawl import Crawl, with_joined_links
 from linkrank.sources.tables import SCHEMAS, table_path
@@ -147,16 +148,40 @@ def test_refreshed_ranks_of_the_crawl_are_close_to_converged(spark, crawl_dir, d
     assert distance(ranks, Graph(links, vertices).ranks(100)) <= 0.02
 
 
-def test_keyed_table_folds_updates_and_deletes_into_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "UPDATES_BETWEEN_SNAPSHOTS", 2)
-    table = tables.KeyedTable(OutputFolder(spark, str(tmp_path)), ["id"])
-    batches = [([1, 2, 3], []), ([2], [1, 2]), ([1, 4], [3]), ([5], [4]), ([4], [])]
-    expected = {}
+def test_keyed_table_folds_updates_and_deletes_without_rewriting_its_bulk(spark, tmp_path):
+    def reopened():
+        return tables.KeyedTable(OutputFolder(spark, str(tmp_path)), ["id"])
+
+    batches = [(range(40), []), ([2], [1, 2]), ([1, 4], [3]), ([55], [4]), (range(4, 30), [])]
+    expected, sizes = {}, []
     for batch, (written, scope) in enumerate(batches):
         rows = frame(spark, "id long, position int", [(page, batch) for page in written])
-        table.upsert(rows, batch, replacing=id_frame(spark, scope))
+        reopened().upsert(rows, batch, replacing=id_frame(spark, scope))
         expected = {page: value for page, value in expected.items() if page not in scope}
         expected |= dict.fromkeys(written, batch)
-        assert by_key(table.read()) == expected
-    snapshots = [version.report["snapshot"] for version in table.folder.versions()]
-    assert snapshots == [False, True, False, False, True]
+        assert by_key(reopened().read()) == expected
+        sizes.append([part.report["count"] for part in reopened().parts])
+    assert sizes == [[40], [40, 2], [40, 4], [40, 5], [40]]
+
+
+def test_a_one_row_batch_reads_only_the_buckets_that_it_touches(spark, feed):
+    links = [(page, page + 1000) for page in range(1, 400)]
+    edges, ranks = edge_frame(spark, links), rank_frame(spark, dict.fromkeys(range(1, 400), 0.5))
+    with overridden(spark, {PARTITION_ROWS: "50"}):
+        graph.track_inflow(feed, edges, ranks)
+        # Every file without a trace of the changed link is made unreadable for the next batch.
+        untouched = {
+            file: file.read_bytes()
+            for file in Path(feed.folder).glob("*/v*/_bucket=*/*.parquet")
+            if not {7, 1007} & set(pq.ParquetFile(file).read().column(0).to_pylist())
+        }
+        assert len(untouched) == 3 * 7
+        for file in untouched:
+            file.write_text("damaged")
+        deliver(feed, "one", [(1, 7, 0, "add", 0)])
+        unusable = edges.where("raise_error('the edges were read again') IS NULL")
+        inflow = graph.track_inflow(feed, unusable, ranks)
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    inflow = feed.table("inflow", ["id"]).read().select(*inflow.columns)
+    assert by_key(inflow) == {dst: (1, 0.25 if dst == 1007 else 0.5) for _, dst in links}
