@@ -9,21 +9,24 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank import model, queries
-from linkrank.jobs import adjacency_files, chains, edge_lists, refresh
+from linkrank.jobs import adjacency_files, chains, edge_lists, plain_files, refresh
 from linkrank.plans.lineage import scratch_scope
 from linkrank.queries.crawl import Crawl
 from linkrank.session import get_session
-from linkrank.sources.adjacency_text import ID_SPELLINGS
+from linkrank.sources.adjacency_text import ID_SPELLINGS, read_adjacency
 from linkrank.sources.tables import read_table
 from linkrank.sources.versions import OutputFolder, Version
 from linkrank.streaming import graph, monitors
 from linkrank.streaming.feed import FILES_PER_BATCH, Feed
 
+Report = dict[str, Any]
+
 STREAMS: dict[str, Callable[[Feed, Crawl], DataFrame]] = {
     "adjacency": lambda feed, _: graph.ingest_adjacency(feed),
     "link-states": lambda feed, _: graph.track_link_states(feed),
@@ -66,6 +69,12 @@ def _rank_edges(spark: SparkSession, edges: str, vertices: str | None, **options
     return edge_lists.rank_edge_list(read_table(spark, edges, "edges"), vertices=listed, **options)
 
 
+def _rank_phases(spark: SparkSession, source: str, parquet: bool, **options: Any) -> Report:
+    """Rank adjacency records, leaving both phases of every iteration as adjacency text."""
+    records = read_table(spark, source, "adjacency") if parquet else read_adjacency(spark, source)
+    return {"phases": [asdict(phase) for phase in plain_files.rank_in_phases(records, **options)]}
+
+
 def _merge_changes(spark: SparkSession, edges: str, changes: str, output: str) -> Version:
     """Merge a log of link changes into a stored link table."""
     log = read_table(spark, changes, "edge_changes")
@@ -101,7 +110,7 @@ def _query(spark: SparkSession, query: str, data_dir: str, output: str) -> Versi
     return OutputFolder(spark, output).publish(named_queries()[query](spark, data_dir))
 
 
-_COMMANDS: dict[str, tuple[Callable[..., Version | None], str]] = {
+_COMMANDS: dict[str, tuple[Callable[..., Version | Report | None], str]] = {
     "rank-chains": (chains.rank_chains, "k iterations output --alpha --partitions"),
     "summarise-chains": (chains.summarise_chain_run, "k iterations output --partitions"),
     "export-chains": (chains.export_chains, "output k"),
@@ -111,6 +120,8 @@ _COMMANDS: dict[str, tuple[Callable[..., Version | None], str]] = {
         "source intermediate output --iterations --alpha --id-type --num-pages",
     ),
     "resume": (adjacency_files.finish_run, "intermediate output --iterations"),
+    "rank-phases": (_rank_phases, "source intermediate output --iterations --alpha --parquet"),
+    "export": (plain_files.export_current, "published folder"),
     "rank-edges": (_rank_edges, "edges output --vertices --iterations --alpha --sentinel"),
     "rank-csv": (edge_lists.rank_csv_graph, "node_files edge_files output --iterations --alpha"),
     "merge-changes": (_merge_changes, "edges changes output"),
@@ -137,6 +148,9 @@ def _arguments() -> dict[str, dict[str, Any]]:
         "source": {"help": "input file or folder"},
         "intermediate": {"help": "folder for the records of each iteration"},
         "output": {"help": "output folder"},
+        "parquet": {"action": "store_true", "help": "the source is a Parquet table, not text"},
+        "published": {"help": "output folder of a job"},
+        "folder": {"help": "new folder for the part files"},
         "edges": {"help": "Parquet table of (src, dst)"},
         "vertices": {"help": "Parquet table of (id), for pages without links"},
         "changes": {"help": "Parquet log of link changes"},
@@ -170,5 +184,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("linkrank").setLevel(logging.INFO)
     published = options.pop("job")(get_session(), **options)
+    if isinstance(published, Version):
+        published = {"path": published.path, **published.report}
     if published is not None:
-        print(json.dumps({"path": published.path, **published.report}))
+        print(json.dumps(published))

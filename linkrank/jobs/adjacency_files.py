@@ -41,7 +41,7 @@ from linkrank.sources.adjacency_text import (
     sentinel_for,
     write_adjacency,
 )
-from linkrank.sources.lines import read_lines
+from linkrank.sources.lines import LineReader, read_lines
 from linkrank.sources.tables import SCHEMAS, small_table
 from linkrank.sources.versions import OutputFolder, Version
 
@@ -102,7 +102,8 @@ def advance_run(spark: SparkSession, intermediate: str, iterations: int) -> Vers
         cached(saved.table().drop("rank"), partitions, "id") as link_lists,
     ):
         for iteration in range(done + 1, iterations + 1):
-            linked, _ = steps.split_dangling(steps.scatter_shares(saved.table()), settings.sentinel)
+            ranked = link_lists.join(saved.table().select("id", "rank").hint("shuffle_hash"), "id")
+            linked, _ = steps.split_dangling(steps.scatter_shares(ranked), settings.sentinel)
             received = steps.fill_unlinked(steps.sum_inflow(linked), link_lists)
             mass = step_constant(saved.report["dangling_mass"], "id")
             records = steps.update_ranks(received, mass, pages, settings.alpha)
@@ -153,18 +154,19 @@ def rank_adjacency_files(
     alpha: float = DAMPING,
     id_type: str = "long",
     num_pages: int | None = None,
+    read: LineReader = read_lines,
 ) -> Version:
     """Rank a folder of adjacency text from the ranks it holds, and publish the same format.
 
     Equal records of a page count once. Malformed records, and all records of a page that disagree,
-    are quarantined.
+    are quarantined with the file name and line id that ``read`` gives them.
     """
     check_iterations(iterations)
     check_damping(alpha)
     check_page_count(num_pages)
     sentinel = sentinel_for(id_type)
 
-    parsed = _parse_once(read_lines(spark, source), id_type)
+    parsed = _parse_once(read(spark, source), id_type)
     valid = parsed.rows.where("valid")
     pages = store(reconcile_records(valid))
     disputed = pages.rows.where("conflicting").select("id")

@@ -13,6 +13,7 @@ from linkrank.operators.steps import rank_sum
 from linkrank.plans.lineage import scratch_scope, store
 from linkrank.sources.adjacency_text import write_adjacency
 from linkrank.sources.csv_graph import EDGE_SCHEMA, NODE_SCHEMA, read_id_csv
+from linkrank.sources.lines import LineReader, read_lines
 from linkrank.sources.rank_text import write_rank_tuples
 from linkrank.sources.versions import OutputFolder, Version
 
@@ -44,16 +45,20 @@ def rank_csv_graph(
     output: str,
     iterations: int = ITERATIONS,
     alpha: float = DAMPING,
+    read: LineReader = read_lines,
 ) -> Version:
-    """Rank a graph given as node and edge CSV files, and publish the ranks as a table."""
+    """Rank a graph given as node and edge CSV files, and publish the ranks as a table.
+
+    Invalid lines are quarantined with the file name and line id that ``read`` gives them.
+    """
     check_iterations(iterations)
     check_damping(alpha)
     folder = OutputFolder(spark, output)
     bad_line = F.when(~F.col("valid"), F.col("line"))
-    nodes = store(read_id_csv(spark, node_files, NODE_SCHEMA).withColumn("line", bad_line))
-    edges = store(read_id_csv(spark, edge_files, EDGE_SCHEMA).withColumn("line", bad_line))
+    nodes = store(read_id_csv(spark, node_files, NODE_SCHEMA, read).withColumn("line", bad_line))
+    edges = store(read_id_csv(spark, edge_files, EDGE_SCHEMA, read).withColumn("line", bad_line))
     rejected = union_all([nodes.rows, edges.rows]).where(~F.col("valid"))
-    folder.quarantine.publish(rejected.select("file_name", "line"))
+    folder.quarantine.publish(rejected.select("file_name", "line_id", "line"))
     links, vertices = edges.rows.where("valid"), nodes.rows.where("valid")
     ranks = pagerank(links, iterations, vertices, alpha=alpha, sentinel=SENTINEL)
     return folder.publish(ranks, total_rank=rank_sum())

@@ -9,6 +9,7 @@ from linkrank.functions.text import is_blank
 from linkrank.operators.graph import usable_ranks
 from linkrank.operators.runs import latest_ranks
 from linkrank.operators.steps import rank_sum, with_sentinel
+from linkrank.plans.lineage import scratch_scope, store
 from linkrank.sources.rank_text import parse_rank_tuples, write_rank_tuples
 from linkrank.sources.versions import OutputFolder, Version, table_writer
 
@@ -20,13 +21,28 @@ def export_ranks(ranks: DataFrame, output: str) -> Version:
     return folder.publish(rows, write_rank_tuples, total_rank=rank_sum())
 
 
+def _parsed_runs(lines: DataFrame, folder: OutputFolder) -> DataFrame:
+    parsed = parse_rank_tuples(lines)
+    damaged = parsed.where(~F.col("valid") & ~is_blank(F.col("line")))
+    folder.quarantine.publish(damaged.select(*lines.columns))
+    return latest_ranks(parsed).drop("copies")
+
+
 def load_rank_runs(lines: DataFrame, output: str) -> Version:
     """Publish the rank text of several runs as a table split by run, and quarantine bad lines.
 
     Where a retried task wrote a page twice, the later line wins.
     """
     folder = OutputFolder(lines.sparkSession, output)
-    parsed = parse_rank_tuples(lines)
-    damaged = parsed.where(~F.col("valid") & ~is_blank(F.col("line")))
-    folder.quarantine.publish(damaged.select(*lines.columns))
-    return folder.publish(latest_ranks(parsed).drop("copies"), table_writer("run_no"))
+    return folder.publish(_parsed_runs(lines, folder), table_writer("run_no"))
+
+
+@scratch_scope()
+def publish_rank_runs(lines: DataFrame, output: str) -> Version:
+    """Publish each run of :func:`load_rank_runs` as a version of its own, the latest last."""
+    folder = OutputFolder(lines.sparkSession, output)
+    runs = store(_parsed_runs(lines, folder), numbers=F.collect_set("run_no"))
+    for number in sorted(runs.measures["numbers"]) or [None]:
+        ranks = runs.rows.where(F.col("run_no") == F.lit(number)).drop("run_no")
+        version = folder.publish(ranks, facts={"run_no": number}, total_rank=rank_sum())
+    return version

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.jobs import adjacency_files, edge_lists, rank_files
+from linkrank.jobs import adjacency_files, edge_lists, plain_files, rank_files
 from linkrank.operators import audits, runs
+from linkrank.operators.graph import union_all
 from linkrank.plans.lineage import new_folder
 from linkrank.queries import sql
 from linkrank.queries.crawl import Crawl, with_joined_links
 from linkrank.sources import adjacency_text
-from linkrank.sources.lines import read_lines, unpack_lines, with_line_numbers
+from linkrank.sources.lines import read_lines, read_unpacked_lines, unpack_lines, with_line_numbers
 from linkrank.sources.rank_text import parse_rank_tuples
+from linkrank.sources.versions import OutputFolder
+
+_PHASE_ITERATIONS = 5
 
 _UNDISPUTED_RECORDS = """
 records AS (
@@ -74,9 +78,10 @@ ORDER_BY_PAGE_SQL = f"WITH {sql.STORED_RECORDS} SELECT id, {sql.JOINED_TARGETS},
 
 def _rank_archived_files(spark: SparkSession, data_dir: str, id_type: str) -> DataFrame:
     folder = new_folder(spark, "adjacency-ranks")
-    unpack_lines(Crawl(spark, data_dir).table("adjacency_lines"), f"{folder}/input")
+    source, steps, output = (f"{folder}/{name}" for name in ("input", "iterations", "final"))
+    unpack_lines(Crawl(spark, data_dir).table("adjacency_lines"), source)
     written = adjacency_files.rank_adjacency_files(
-        spark, f"{folder}/input", f"{folder}/iterations", f"{folder}/final", id_type=id_type
+        spark, source, steps, output, id_type=id_type, read=read_unpacked_lines
     )
     return adjacency_text.read_adjacency(spark, written.path, id_type)
 
@@ -109,7 +114,7 @@ def csv_graph_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for kind in ("nodes", "edges"):
         unpack_lines(lines.where(F.col("file_name").startswith(kind)), f"{folder}/{kind}")
     nodes, edges, output = (f"{folder}/{name}" for name in ("nodes", "edges", "ranks"))
-    return edge_lists.rank_csv_graph(spark, nodes, edges, output).table()
+    return edge_lists.rank_csv_graph(spark, nodes, edges, output, read=read_unpacked_lines).table()
 
 
 CSV_GRAPH_RANK_JOB_SQL = f"""WITH {sql.CSV_FIELDS},
@@ -196,3 +201,46 @@ WHERE previous_run_no IS NOT NULL GROUP BY ALL"""
 def rank_order_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how far any two saved runs agree on the order of their common pages."""
     return runs.order_agreement(_saved_runs(spark, data_dir))
+
+
+def adjacency_phase_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave each iteration as adjacency text, before and after the dangling rank is given back."""
+    folder = new_folder(spark, "adjacency-phases")
+    phases = plain_files.rank_in_phases(
+        Crawl(spark, data_dir).records, f"{folder}/phases", f"{folder}/final", _PHASE_ITERATIONS
+    )
+    written = union_all(
+        adjacency_text.read_adjacency(spark, phase.path).select(
+            F.lit(phase.iteration).alias("iteration"), F.lit(phase.phase).alias("phase"), "*"
+        )
+        for phase in phases
+    )
+    return with_joined_links(written)
+
+
+ADJACENCY_PHASE_FILES_SQL = f"""
+WITH {sql.STORED_RECORDS}, {sql.RECORD_GRAPH}, {sql.ranking(_PHASE_ITERATIONS, start="records")}
+SELECT iteration, phase, id, {sql.JOINED_TARGETS}, if(phase = 'damped', damped, steps.rank) AS rank
+FROM {sql.all_steps(_PHASE_ITERATIONS)} AS steps LEFT JOIN records USING (id),
+    unnest(['damped', 'final']) AS phases(phase)"""
+
+
+def plain_folder_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish ranks and records, and export the current ones to folders that any tool can read."""
+    crawl, folder = Crawl(spark, data_dir), new_folder(spark, "plain-export")
+    rank_files.publish_rank_runs(crawl.table("rank_lines"), f"{folder}/published/ranks")
+    OutputFolder(spark, f"{folder}/published/records").publish(crawl.records)
+    parsers = {"ranks": parse_rank_tuples, "records": adjacency_text.parse_adjacency}
+    exports = []
+    for name, parse in parsers.items():
+        plain_files.export_current(spark, f"{folder}/published/{name}", f"{folder}/{name}")
+        lines = read_lines(spark, f"{folder}/{name}")
+        exports.append(parse(lines).withColumn("result", F.lit(name)))
+    file_name = F.substring_index("file_name", "/", -1).alias("file_name")
+    return with_joined_links(union_all(exports).select("result", "id", "links", "rank", file_name))
+
+
+CURRENT_RANKS_AND_RECORDS_SQL = f"""WITH {sql.RANK_TUPLES}, {sql.STORED_RECORDS}
+SELECT 'records' AS result, id, {sql.JOINED_TARGETS}, rank FROM records
+UNION ALL SELECT 'ranks', 0, NULL, 0
+UNION ALL SELECT 'ranks', id, NULL, rank FROM run_ranks QUALIFY run_no = max(run_no) OVER ()"""

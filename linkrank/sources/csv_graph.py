@@ -8,13 +8,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from linkrank.functions.text import INTEGER, is_blank
 from linkrank.model import SENTINEL
-from linkrank.sources.lines import read_lines
+from linkrank.sources.lines import LineReader, read_lines
 
 NODE_SCHEMA = StructType([StructField("id", LongType())])
 EDGE_SCHEMA = StructType([StructField("src", LongType()), StructField("dst", LongType())])
 
 
-def read_id_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_id_csv(
+    spark: SparkSession, path: str, schema: StructType, read: LineReader = read_lines
+) -> DataFrame:
     """The non-blank lines of CSV files, with the fields of ``schema`` and a flag ``valid``.
 
     A valid line has exactly those fields, each a plain integer with optional padding, and does not
@@ -28,5 +30,5 @@ def read_id_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     valid = F.col(schema.names[0]) != SENTINEL
     for name in schema.names:
         valid &= F.col(name).isNotNull()
-    lines = read_lines(spark, path).select("file_name", "line").where(~is_blank(F.col("line")))
+    lines = read(spark, path).where(~is_blank(F.col("line")))
     return lines.withColumns(fields).withColumn("valid", valid)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.sources.versions import OutputFolder
 
 MAX_LINES_PER_FILE = 5_000_000
-_LONGEST_FOLDER_NAME = 200
+
+LineReader = Callable[[SparkSession, str], DataFrame]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,10 +45,18 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def unpack_lines(lines: DataFrame, path: str) -> None:
-    """Restore text that was archived as ``(file_name, line)`` rows, one subfolder per file.
+    """Write archived ``(file_name, line_id, line)`` rows as text, each line led by its origin.
 
-    Nothing is shuffled: a long file comes back in as many parts as tasks held its lines.
+    Lines read ``name:line_id:text`` with the name URL-encoded, so no name becomes a path and no
+    text begins a file, where a byte-order mark would be dropped. Nothing is shuffled.
     """
-    safe_name = F.regexp_replace("file_name", r"[^\w.-]", "_").substr(1, _LONGEST_FOLDER_NAME)
-    named = lines.select(safe_name.alias("file"), F.coalesce("line", F.lit("")))
-    named.write.partitionBy("file").text(path)
+    text = F.translate(F.coalesce("line", F.lit("")), "\n", " ")
+    write_lines(lines.select(F.concat_ws(":", F.url_encode("file_name"), "line_id", text)), path)
+
+
+def read_unpacked_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_id, line)`` as they were before :func:`unpack_lines`."""
+    fields = read_lines(spark, path).select(F.split("line", ":", 3).alias("fields"))
+    name, line_id, line = (F.col("fields")[index] for index in range(3))
+    restored = fields.select(F.url_decode(name), line_id.cast("long"), line)
+    return restored.toDF("file_name", "line_id", "line")

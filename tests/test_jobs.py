@@ -11,12 +11,15 @@ import linkrank as lr
 from linkrank import cli
 from linkrank.jobs import adjacency_files, edge_lists, rank_files, refresh
 from linkrank.operators.changes import links_as_of, live_links
+from linkrank.plans.lineage import shared_folder
+from linkrank.queries import files
 from linkrank.sources.lines import read_lines
 from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.versions import OutputFolder
 from tests.brute_force import Graph
 from tests.support import (
     adjacency_frame,
+    assert_same_table,
     by_key,
     close_to,
     edge_frame,
@@ -215,3 +218,66 @@ def test_backfill_skips_the_weeks_that_are_complete(spark, tmp_path):
 def test_any_query_can_be_published_from_the_command_line(spark, command, crawl_dir, tmp_path):
     report = command("query", "total_rank", crawl_dir, tmp_path)
     assert spark.read.parquet(report["path"]).columns == ["total"]
+
+
+AWKWARD_NAMES = ["p._COPYING_", "a b", "a_b", "x" * 300 + "1", "x" * 300 + "2", "/.:%+é\n"]
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "line"),
+    [
+        (files.adjacency_file_rank_job, "adjacency_lines", "{},[9],0.5"),
+        (files.text_id_rank_job, "adjacency_lines", "{},[9],0.5"),
+        (files.csv_graph_rank_job, "csv_lines", "{},9"),
+    ],
+)
+def test_archived_lines_keep_their_text_and_origin(spark, tmp_path, query, table, line):
+    rows = [(0, "edges", "\ufeff" + line.format(7)), (20, "edges a b", "oops:1:2")]
+    rows += [(n, f"edges{name}", line.format(n)) for n, name in enumerate(AWKWARD_NAMES, 1)]
+    frame(spark, SCHEMAS[table], rows).coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/*/quarantine"))
+    pages = {str(row.id) for row in query(spark, str(tmp_path)).collect()}
+    (quarantine,) = set(shared.glob("*/*/quarantine")) - before
+    rejected = quarantined(spark, quarantine.parent, "line_id", "file_name")
+    if query is files.text_id_rank_job:
+        assert (pages, rejected) == ({*"1234569", "\ufeff7"}, [(20, "edges a b")])
+    else:
+        assert (pages, rejected) == ({*"1234569"}, [(0, "edges"), (20, "edges a b")])
+
+
+def part_lines(folder):
+    assert all(file.name.startswith(("part-", "_", ".")) for file in folder.iterdir())
+    return [file.read_text().splitlines() for file in sorted(folder.glob("part-*"))]
+
+
+def test_both_phases_of_every_iteration_are_left_as_ordered_text(spark, command, tmp_path):
+    links = [(page, (page + 1) % 31) for page in range(1, 31)]
+    (tmp_path / "in.txt").write_text(" ".join(f"{src},[{dst}],0.02" for src, dst in links))
+    paths = [tmp_path / name for name in ("in.txt", "phases", "out")]
+    phases = command("rank-phases", *paths, "--iterations", 2)["phases"]
+    assert [phase["total_rank"] for phase in phases[:2]] == close_to([0.643, 0.66])
+    assert phases[-1]["path"] == str(tmp_path / "out")
+    for phase in phases:
+        for lines in part_lines(Path(phase["path"])):
+            assert lines == sorted(lines, key=lambda line: line.partition(",")[0])
+    expected = Graph(links).ranks(2, dict.fromkeys(range(1, 31), 0.02))
+    assert by_key(lr.read_adjacency(spark, str(paths[2])).drop("links")) == close_to(expected)
+    with pytest.raises(FileExistsError):
+        command("rank-phases", *paths)
+
+
+def test_an_export_holds_only_the_current_result_and_is_never_overwritten(command, tmp_path):
+    for k in (3, 1):
+        command("rank-chains", k, 0, tmp_path / "ranks")
+    assert command("export", tmp_path / "ranks", tmp_path / "plain")["count"] == 2
+    with pytest.raises(FileExistsError):
+        command("export", tmp_path / "ranks", tmp_path / "plain")
+    assert sorted(sum(part_lines(tmp_path / "plain"), [])) == ["(0,0.0)", "(1,1.0)"]
+
+
+def test_the_latest_run_and_the_records_of_a_crawl_are_exported(spark, crawl_dir, duck):
+    exported = files.plain_folder_export(spark, crawl_dir)
+    assert exported.where("file_name NOT LIKE 'part-%'").count() == 0
+    expected = duck.sql(files.CURRENT_RANKS_AND_RECORDS_SQL).to_arrow_table()
+    assert_same_table(exported.drop("file_name").toArrow(), expected)
