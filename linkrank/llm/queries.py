@@ -6,7 +6,9 @@ The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``
 
 from __future__ import annotations
 
+import logging
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +26,16 @@ from linkrank.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from linkrank.plans.lineage import new_folder
 from linkrank.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX = {"scale": 1.5, "max_repeats": 2}
 SIMHASH = {"shingle_words": 4, "max_distance": 4}
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
+_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table from a corpus folder."""
@@ -52,28 +58,46 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+# Sources are capped in the order of cap over weight, and the right level is the highest one tried.
+SOURCE_TARGETS_SQL = f"""WITH
+sized AS (SELECT doc_id, source, len({_WORDS}) AS size FROM documents),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size, 2 * source_size::DOUBLE AS cap,
+           [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source),
+levels AS (
+    SELECT (1.5 * sum(source_size) OVER () - sum(cap) OVER earlier + cap)
+        / (sum(weight) OVER () - sum(weight) OVER earlier + weight) AS level
+    FROM sources WINDOW earlier AS (ORDER BY cap / weight, source))
+SELECT doc_id, size, source_size, least(cap, weight * (SELECT max(level) FROM levels)) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source"""
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, and the group that they put it in."""
     return near_duplicate_vectors(load(spark, data_dir, "embeddings"), threshold=0.9)
 
 
-def export_token_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token ids to a new shared folder, and list the documents as read back from it.
+def export_token_ids(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token ids to a new folder, and list the documents as they are read back from it.
 
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    ``folder`` defaults to one in the shared folder, and ``tokenizer_dir`` to the environment
+    variable ``TOKENIZER_DIR``.
     """
     spark = docs.sparkSession
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    folder = new_folder(spark, "token-ids")
+    folder = folder or new_folder(spark, "token-ids")
     write_token_ids(docs, folder, Vocabulary(path, END_ID, drops_white_space=True))
-    checksum, place = F.crc32("ids").alias("ids_crc32"), F.lit(folder).alias("folder")
+    log.info("wrote token ids to %s", folder)
     written = read_token_ids(spark, folder, as_bytes=True)
-    return written.select("doc_id", "start", "n_tokens", checksum, place)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum in the packed token files of the corpus."""
-    return export_token_ids(load(spark, data_dir, "documents")).drop("folder")
+    return export_token_ids(load(spark, data_dir, "documents"))
 
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +145,19 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out, *counts, "base_score", "score")
 
 
+# Besides the documents, this reads a table held_out with the ids that are not learned from.
+WORD_COUNT_LIKELIHOODS_SQL = f"""WITH
+lowered AS (
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text
+    FROM documents),
+tokens AS (SELECT doc_id, unnest(list_append({_WORDS}, '')) AS token FROM lowered),
+counts AS (SELECT token, count(*) AS seen FROM tokens ANTI JOIN held_out USING (doc_id) GROUP BY 1),
+totals AS (SELECT sum(seen)::BIGINT AS train_tokens, count(*) AS words FROM counts)
+SELECT doc_id, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+       sum(log10((coalesce(seen, 0) + 0.1) / (train_tokens + 0.1 * (words + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL"""
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model learned from four fifths of the folder's labelled documents."""
     labels = load(spark, data_dir, "labels").where(~_in_fold(0, 5))

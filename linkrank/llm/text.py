@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from linkrank.llm.arrays import lists_of, offsets_of, owners_of, slices_of
 
 BATCH_BYTES = 4 << 20
+LONGEST_WORD = 100
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Scripts that are written without spaces, in which every character counts as a word.
@@ -129,12 +130,17 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array, digits: bool = True) -> Words:
-    """Runs of letters and, if wanted, digits, whatever their case, punctuation and Unicode form."""
+    """Runs of letters and, if wanted, digits, whatever their case, punctuation and Unicode form.
+
+    A run of more than ``LONGEST_WORD`` characters gives several words.
+    """
     written = spaced_words(texts)
     lines = string_bytes(pc.binary_join_element_wise(written.vocabulary, "", "\n"))[0].decode()
     lines = unicodedata.normalize("NFKC", lines).casefold()
     folded = pc.split_pattern(pa.array([lines]), "\n").flatten()[:-1]
     separators = r"[^\pL\pM\pN]+" if digits else r"[^\pL\pM]+"
     spaced = pc.replace_substring_regex(folded, separators, " ")
+    if (pc.max(pc.binary_length(spaced)).as_py() or 0) > LONGEST_WORD:
+        spaced = pc.replace_substring_regex(spaced, f"[^ ]{{{LONGEST_WORD}}}", r"\0 ")
     parts = spaced_words(pc.replace_substring_regex(spaced, _UNSPACED, r" \0 "))
     return Words(parts.vocabulary, *written.replaced(lists_of(parts.codes, parts.counts)))

@@ -13,7 +13,8 @@ def model(spark):
     rows = [(at, prose(at, 150, SYLLABLES[lang]), lang) for at, lang in enumerate(languages)]
     # A word that is spelled like one language but belongs to another.
     rows += [(50, "schöschözulichei " * 5, "aa"), rows[0], (51, None, "aa"), (52, "zzz", None)]
-    return fit_languages(documents(spark, [*rows, (None, "zzz", "dd")]))
+    rows += [(None, "zzz", "dd"), (60, "б" * 10**6, "cc")]
+    return fit_languages(documents(spark, rows))
 
 
 def predict(spark, model, texts):

@@ -25,8 +25,8 @@ def text(seed, toxic, endings=("ba", "ke", "di", "fo")):
 def model(spark):
     rows = [(at, text(at, at % 6 == 0)) for at in range(300)]
     labels = [(at, int(at % 6 == 0)) for at in range(300)]
-    rows += [*enumerate(ODD_TEXTS, 400), rows[0], (None, "no id")]
-    labels += [(400, 1), (401, 0), (402, None), (403, 7), (999, 1), (None, 1), labels[0]]
+    rows += [*enumerate(ODD_TEXTS, 400), rows[0], (None, "no id"), (500, "é" * 2_000_000)]
+    labels += [(500, 0), (400, 1), (401, 0), (402, None), (403, 7), (999, 1), (None, 1), labels[0]]
     return fit_toxicity(documents(spark, rows), frame(spark, LABELS, labels))
 
 
