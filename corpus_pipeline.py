@@ -7,6 +7,8 @@ lost executor never costs more than part of one stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.llm import queries
@@ -15,8 +17,11 @@ from linkrank.llm.mixing import cyclic_weights, mix_sources
 from linkrank.llm.simhash import drop_near_duplicates
 from linkrank.llm.toxicity import drop_toxic
 from linkrank.plans.lineage import new_folder, scratch_scope
+from linkrank.session import get_session
 from linkrank.sources.filesystem import Location
 
+TOKEN_FOLDER = "spark.linkrank.tokenFolder"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic."""
@@ -39,8 +44,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return where each document lies in them."""
-    return queries.export_token_ids(docs)
+    """Write the token files, and return where each document lies in them.
+
+    They go to the new folder that the setting ``TOKEN_FOLDER`` names, or else to the shared folder.
+    """
+    return queries.export_token_ids(docs, spark.conf.get(TOKEN_FOLDER, None))
 
 
 STAGES = [
@@ -53,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """``(doc_id, start, n_tokens, ids_crc32, folder)`` for each document of the finished corpus.
+    """``(doc_id, start, n_tokens, ids_crc32)`` for each document of the finished corpus.
 
     A document that the mix takes twice has two rows. Null and empty texts are neither toxic nor
     leaks, and are all copies of each other. Of repeated rows one stays. Extra columns pass through
@@ -68,3 +76,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             Location(spark, earlier).remove()
         docs, earlier = spark.read.parquet(folder), folder
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token files")
+    arguments = parser.parse_args()
+    spark = get_session("corpus-pipeline", {TOKEN_FOLDER: arguments.output})
+    print(f"{run(spark, arguments.corpus).count()} documents written to {arguments.output}")
+
+
+if __name__ == "__main__":
+    main()
