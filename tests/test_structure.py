@@ -56,6 +56,12 @@ def test_core_numbers(spark, crawl_dir, crawl_graph):
     assert by_key(queries.core_numbers(spark, crawl_dir)) == crawl_graph.core_numbers()
 
 
+def test_triangles_of_a_clique_with_a_tail(spark):
+    links = [(1, 2), (2, 1), (1, 3), (4, 1), (2, 3), (2, 4), (3, 4), (4, 5), (5, 5), (5, 0), (1, 0)]
+    found = by_key(cohesion.page_triangles(edge_frame(spark, links), sentinel=0))
+    assert found == dict.fromkeys([1, 2, 3], (3, 3, 1.0)) | {4: (4, 3, 0.5), 5: (1, 0, 0.0)}
+
+
 def test_link_exchange_groups(spark, crawl_dir, crawl_graph, crawl_sites, crawl_ranks):
     exchanges = [
         (src, dst)
