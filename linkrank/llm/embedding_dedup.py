@@ -7,6 +7,10 @@ vector has very many near copies; the rest of such a run is compared in tiles on
 
 Pairs never leave a task. A pair counts in the first pass that brings it together, and tasks report
 only link counts and partial groups, which are then united across passes.
+
+A *crowd* is a large group of vectors within half the threshold's angle of one centre. They are all
+linked by the triangle inequality, so their links are counted instead of compared, and only their
+pairs with outsiders go into tiles. A sample finds the centres; it affects speed alone.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from linkrank.plans.skew import Running, lookup, with_running
 
 _KEY_BITS = 56
 _WINDOWS_PER_STRETCH = 8
+_CROWD_SAMPLE = 2000
+_SAMPLED_PER_CROWD = 4
 
 
 def plan_passes(count: int, threshold: float, window: int, recall: float) -> tuple[int, int]:
@@ -53,6 +59,35 @@ def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _crowd_centres(vectors: Saved, closeness: float) -> list[np.ndarray]:
+    drawn = vectors.rows.where(F.pmod(F.xxhash64("digest"), max(vectors.count, 1)) < _CROWD_SAMPLE)
+    sample = drawn.select("embedding").toArrow()
+    centres = []
+    for _, unit in _unit_vectors(sample["embedding"].combine_chunks()):
+        near, free = unit @ unit.T >= closeness, np.ones(len(unit), bool)
+        for row in np.argsort(-near.sum(axis=1), kind="stable"):
+            if np.count_nonzero(members := near[row] & free) >= _SAMPLED_PER_CROWD:
+                centres.append(unit[members].sum(axis=0))
+                free &= ~members
+    return [centre / np.linalg.norm(centre) for centre in centres]
+
+
+def _crowd(vectors: Saved, threshold: float) -> Column:
+    """The number of the first crowd that a vector lies in, or null."""
+    closeness = math.cos(math.acos(threshold) / 2) + 1e-9
+    centres = _crowd_centres(vectors, closeness)
+
+    def crowds_of(vectors):
+        crowds = np.full(len(vectors), -1, np.int32)
+        for rows, unit in _unit_vectors(vectors):
+            for number, centre in reversed(list(enumerate(centres))):
+                if len(centre) == unit.shape[1]:
+                    crowds[rows[unit @ centre >= closeness]] = number
+        return pa.array(crowds, mask=crowds < 0)
+
+    return F.arrow_udf(crowds_of, "int")("embedding")
+
+
 def _sort_keys(passes: int, seed: int) -> Column:
     def keys_of(vectors):
         keys = np.empty((len(vectors), passes), np.int64)
@@ -66,41 +101,47 @@ def _sort_keys(passes: int, seed: int) -> Column:
     return F.arrow_udf(keys_of, "array<long>")("embedding")
 
 
-def _places(vectors: Saved, run_bits: int, passes: int, window: int, seed: int) -> DataFrame:
-    """``(node, places)``: per pass, a vector's window and run, and the windows that it reaches."""
-    keyed = F.posexplode_outer(_sort_keys(passes, seed)).alias("sweep", "key")
-    keys = store(vectors.rows.select("node", keyed))
-    ordered = with_running(keys.rows, [], ["sweep", "key", "node"], position=Running.count())
-    own = F.floor(F.col("position") % max(vectors.count, 1) / window).cast("int").alias("window")
-    run = F.shiftright("key", _KEY_BITS - run_bits).cast("int").alias("run")
-    placed = store(ordered.select("node", "sweep", own, run))
-    keys.release()
-    spans = placed.rows.groupBy("sweep", "run").agg(
-        F.min("window").alias("low"), F.max("window").alias("high")
+def _stretch(window: Column) -> Column:
+    return F.floor(window / _WINDOWS_PER_STRETCH).cast("int")
+
+
+def _places(keyed: Saved, run_bits: int, window: int) -> DataFrame:
+    """``(node, places)``: per pass, a vector's window and run, and the stretches it reaches."""
+    run = F.shiftright("key", _KEY_BITS - run_bits).cast("int")
+    keys = keyed.rows.select("node", "crowd", F.posexplode("keys").alias("sweep", "key"))
+    order = ["sweep", "run", "crowd", "key", "node"]
+    ordered = with_running(keys.withColumn("run", run), [], order, position=Running.count())
+    own = F.floor(F.col("position") % max(keyed.count, 1) / window).cast("int")
+    placed = store(ordered.select("node", "sweep", "run", "crowd", own.alias("window")))
+
+    reaching, own = placed.rows, F.col("window")
+    for name, group in {"run": ["sweep", "run"], "crowd": ["sweep", "run", "crowd"]}.items():
+        low, high = F.min(own).alias(f"{name}_low"), F.max(own).alias(f"{name}_high")
+        spans = placed.rows.groupBy(*group).agg(low, high).where(f"{name}_high - {name}_low > 1")
+        reaching = lookup(reaching, store(spans).rows, group, "left", keyed.count)
+    low = _stretch(F.least("run_low", F.greatest(own - 1, F.lit(0))))
+    high = _stretch(F.greatest("run_high", own + 1))
+    around_crowd = F.array_union(
+        F.sequence(low, _stretch(F.col("crowd_low"))),
+        F.sequence(_stretch(F.col("crowd_high")), high),
     )
-    long_runs = store(spans.where("high - low > 1"))
-    reaching = lookup(placed.rows, long_runs.rows, ["sweep", "run"], "left", vectors.count)
-    low = F.least("low", F.greatest(F.col("window") - 1, F.lit(0))).alias("low")
-    high = F.greatest("high", F.col("window") + 1).alias("high")
-    place = F.struct("sweep", "window", "run", low, high)
+    reach = F.coalesce(around_crowd, F.sequence(low, high)).alias("reach")
+    place = F.struct("sweep", "window", "run", reach)
     return reaching.groupBy("node").agg(F.sort_array(F.collect_list(place)).alias("places"))
 
 
 def _tiles(vectors: DataFrame, places: DataFrame) -> DataFrame:
-    """Send each vector to its own stretch of windows, and to every other one that it reaches."""
-
-    def stretch(field: str) -> Column:
-        return F.floor(F.col(f"place.{field}") / _WINDOWS_PER_STRETCH)
+    """Pair each vector's own stretch of windows with every stretch that it reaches."""
 
     def so_far(field: str) -> Column:
         return F.slice(F.col(f"places.{field}"), 1, F.col("place.sweep") + 1).alias(f"{field}s")
 
+    own = _stretch(F.col("place.window"))
     placed = vectors.join(places, "node").withColumn("place", F.explode("places"))
-    reached = placed.withColumn("other", F.explode(F.sequence(stretch("low"), stretch("high"))))
-    return reached.select(
+    return placed.withColumn("other", F.explode("place.reach")).select(
         "place.sweep",
-        F.least(stretch("window"), "other").alias("left"),
-        F.greatest(stretch("window"), "other").alias("right"),
+        F.least(own, "other").alias("left"),
+        F.greatest(own, "other").alias("right"),
         *vectors.columns,
         so_far("window"),
         so_far("run"),
@@ -108,9 +149,10 @@ def _tiles(vectors: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _similar_pairs(
-    unit: np.ndarray, windows: np.ndarray, runs: np.ndarray, across: bool, threshold: float
+    unit: np.ndarray, places: tuple[np.ndarray, ...], across: bool, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of similar vectors, for every two windows that are adjacent or share a run."""
+    windows, runs, crowds = places
     bounds = [0, *(np.flatnonzero(np.diff(windows)) + 1), len(windows)]
     for index, (start, stop) in enumerate(pairwise(bounds)):
         for begin, end in pairwise(bounds[index:]):
@@ -118,7 +160,9 @@ def _similar_pairs(
                 break
             stretches = windows[[start, begin]] // _WINDOWS_PER_STRETCH
             if across == (stretches[0] != stretches[1]):
-                similar = np.flatnonzero(unit[start:stop] @ unit[begin:end].T >= threshold)
+                apart = crowds[start:stop, None] != crowds[begin:end]
+                close = unit[start:stop] @ unit[begin:end].T >= threshold if apart.any() else False
+                similar = np.flatnonzero(apart & close)
                 one, other = start + similar // (end - begin), begin + similar % (end - begin)
                 yield one[one < other], other[one < other]
 
@@ -131,10 +175,12 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     order = np.lexsort((tile["node"].to_numpy(), runs[-1], windows[-1]))
     tile, windows, runs = tile.take(order), windows[:, order], runs[:, order]
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    crowds = pc.coalesce(tile["crowd"], pa.array(-1 - np.arange(len(tile)))).to_numpy()
     across = tile["left"][0].as_py() != tile["right"][0].as_py()
     parents, links, current = np.arange(len(tile)), np.zeros(len(tile), np.int64), len(windows) - 1
     for rows, unit in _unit_vectors(tile["embedding"].combine_chunks()):
-        for pairs in _similar_pairs(unit, windows[-1, rows], runs[-1, rows], across, threshold):
+        places = windows[-1, rows], runs[-1, rows], crowds[rows]
+        for pairs in _similar_pairs(unit, places, across, threshold):
             one, other = rows[pairs[0]], rows[pairs[1]]
             for sweep, (window, run) in enumerate(zip(windows, runs, strict=True)):
                 met = (np.abs(window[one] - window[other]) <= 1) | (run[one] == run[other])
@@ -147,6 +193,15 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return found.filter(links > 0)
 
 
+def _links_within_crowds(keyed: Saved) -> DataFrame:
+    members = keyed.rows.select("node", "copies", "crowd").dropna()
+    totals = members.groupBy("crowd").agg(
+        F.min("node").alias("label"), F.sum("copies").alias("all")
+    )
+    joined = lookup(members, store(totals).rows, "crowd", at_most=keyed.count)
+    return joined.select("node", "label", (F.col("all") - F.col("copies")).alias("links"))
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -187,14 +242,16 @@ def near_duplicate_vectors(
     )
 
     run_bits, passes = plan_passes(vectors.count, threshold, window, recall)
-    tiles = _tiles(vectors.rows.drop("digest"), _places(vectors, run_bits, passes, window, seed))
-    found = store(
-        tiles.groupBy("sweep", "left", "right").applyInArrow(
-            lambda tile: _link_tile(tile, threshold), "node long, label long, links long"
-        )
+    crowd, keys = _crowd(vectors, threshold).alias("crowd"), _sort_keys(passes, seed).alias("keys")
+    keyed = store(vectors.rows.select("*", crowd, keys))
+    vectors.release()
+    tiles = _tiles(keyed.rows.drop("digest", "keys"), _places(keyed, run_bits, window))
+    compared = tiles.groupBy("sweep", "left", "right").applyInArrow(
+        lambda tile: _link_tile(tile, threshold), "node long, label long, links long"
     )
+    found = store(compared.union(_links_within_crowds(keyed)))
     degrees = found.rows.groupBy("node").agg(F.sum("links").alias("links"))
-    distinct = vectors.rows.drop("embedding").join(degrees, "node", "left")
+    distinct = keyed.rows.select("digest", "node", "copies").join(degrees, "node", "left")
     members = store(
         lookup(rows.rows.drop("embedding"), distinct, "digest", "left", rows.count).select(
             "vec_id",
@@ -203,7 +260,7 @@ def near_duplicate_vectors(
         )
     )
     grouped = with_components(members, found.rows, component_id="vec_id")
-    for scratch in (rows, vectors, found, members):
+    for scratch in (rows, keyed, found, members):
         scratch.release()
     kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
     return grouped.select("vec_id", "n_links", "component_id", kept.alias("kept"))

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from linkrank.llm import embedding_dedup
 from linkrank.llm.embedding_dedup import near_duplicate_vectors, plan_passes
 from tests.llm.support import least_reachable, unordered, with_clashing_columns
 from tests.support import by_key, frame
@@ -20,13 +21,29 @@ def test_links_equal_brute_force_in_groups_far_larger_than_a_window(spark):
     draw = np.random.default_rng(1)
     spread = draw.standard_normal((400, 32))
     crowd = spread[0] + 0.08 * draw.standard_normal((250, 32))
+    fringe = spread[0] + 0.3 * draw.standard_normal((150, 32))
     partners = spread[1:60] + 0.25 * draw.standard_normal((59, 32))
-    matrix = draw.permutation(np.vstack([spread, crowd, partners, crowd[:5], 3 * spread[70:75]]))
+    copies = [crowd[:5], 3 * spread[70:75]]
+    matrix = draw.permutation(np.vstack([spread, crowd, fringe, partners, *copies]))
     linked = similar(matrix)
     groups = least_reachable(range(len(matrix)), lambda one, other: linked[one, other])
     expected = {at: (linked[at].sum() - 1, group, group == at) for at, group in enumerate(groups)}
-    found = near_duplicate_vectors(vectors(spark, enumerate(matrix.tolist())), window=8)
-    assert by_key(found) == expected
+    rows = vectors(spark, enumerate(matrix.tolist()))
+    assert by_key(near_duplicate_vectors(rows, recall=1 - 1e-7, window=8)) == expected
+
+
+def test_a_crowd_of_near_copies_is_counted_without_being_tiled(spark, monkeypatch):
+    draw, tiled, tiles_of = np.random.default_rng(3), [], embedding_dedup._tiles
+
+    def counting(*arguments):
+        tiled.append(tiles_of(*arguments).count())
+        return tiles_of(*arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counting)
+    crowd = draw.standard_normal(16) + 0.02 * draw.standard_normal((4000, 16))
+    found = near_duplicate_vectors(vectors(spark, enumerate(crowd.tolist())), window=8)
+    assert found.select("n_links", "component_id").distinct().collect() == [(3999, 0)]
+    assert tiled[0] < 4000 * plan_passes(4000, 0.9, 8, 0.999)[1] * 3
 
 
 def test_pairs_at_the_threshold_are_found_and_those_below_it_never(spark):
