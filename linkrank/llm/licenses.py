@@ -11,7 +11,7 @@ length is looked up. That finds a licence in a header or footer too.
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import partial
+from functools import partial, reduce
 from hashlib import sha256
 from itertools import pairwise
 
@@ -26,8 +26,6 @@ from linkrank.llm.license_texts import known_licenses
 from linkrank.llm.text import over_texts, plain_words, string_bytes
 from linkrank.plans.lineage import store
 
-MAX_CATALOGUE_ROWS = 200_000
-
 # Words that mean the same in a licence. "and" goes, because "&" is lost with the punctuation.
 EQUIVALENT_WORDS = {
     "acknowledgement": "acknowledgment",
@@ -125,7 +123,21 @@ def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     return files.select(name.alias("license"), F.col("value").alias("text"))
 
 
-def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+def _looked_up(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each document's digests, with the ``license`` and ``length`` of entries that have them."""
+    lengths = defaultdict(list)
+    for opening, length in entries.select("opening", "length").distinct().collect():
+        lengths[bytes(opening)].append(length)
+    digests = over_texts(partial(_digests, lengths=dict(lengths)), "array<string>").alias("digests")
+    runs = docs.select("doc_id", digests).select(
+        "doc_id", F.col("digests")[0].alias("whole"), F.explode_outer("digests").alias("digest")
+    )
+    return runs.join(F.broadcast(entries.drop("opening")), "digest", "left")
+
+
+def scan_licenses(
+    docs: DataFrame, catalogue: DataFrame | None = None, block_entries: int = 200_000
+) -> DataFrame:
     """``(doc_id, digest, license, licenses, is_license_text)`` of every document.
 
     ``digest`` is that of the whole canonical text, and ``is_license_text`` tells whether the
@@ -134,25 +146,17 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     A null text is empty and has no licence. Rows with the same id, null included, and the same
     canonical text give one row. ``catalogue`` is ``(license, text)``; entries without a name or
-    with under eight canonical bytes are ignored. It is broadcast, so more than
-    ``MAX_CATALOGUE_ROWS`` distinct entries are refused.
+    with under eight canonical bytes are ignored. It is broadcast about ``block_entries`` at a time,
+    and the documents are read once for each block.
     """
     if catalogue is None:
         catalogue = built_in_catalogue(docs.sparkSession)
     form = over_texts(_describe, "digest string, opening binary, length long").alias("form")
     entries = catalogue.select("license", form).select("license", "form.*").dropna()
     known = store(entries.where(F.col("length") >= _OPENING_BYTES).distinct())
-    if known.count > MAX_CATALOGUE_ROWS:
-        raise ValueError(f"the catalogue has {known.count} entries, over {MAX_CATALOGUE_ROWS}")
-    lengths = defaultdict(list)
-    for opening, length in known.rows.select("opening", "length").distinct().collect():
-        lengths[bytes(opening)].append(length)
-
-    digests = over_texts(partial(_digests, lengths=dict(lengths)), "array<string>").alias("digests")
-    runs = docs.select("doc_id", digests).select(
-        "doc_id", F.col("digests")[0].alias("whole"), F.explode_outer("digests").alias("digest")
-    )
-    matched = runs.join(F.broadcast(known.rows.drop("opening")), "digest", "left")
+    count = known.count // block_entries + 1
+    blocks = (known.rows.where(F.pmod(F.hash("digest"), count) == block) for block in range(count))
+    matched = reduce(DataFrame.unionByName, (_looked_up(docs, block) for block in blocks))
     ranked = F.when(F.isnotnull("license"), F.struct(-F.col("length"), "license"))
     return matched.groupBy("doc_id", F.col("whole").alias("digest")).agg(
         F.min(ranked)["license"].alias("license"),

@@ -10,8 +10,8 @@ from tests.support import by_key
 BSD = next(text for name, text in known_licenses() if name == "BSD-3-Clause")
 
 
-def scan(spark, rows, catalogue=None):
-    return by_key(scan_licenses(documents(spark, rows), catalogue))
+def scan(spark, rows, catalogue=None, **options):
+    return by_key(scan_licenses(documents(spark, rows), catalogue, **options))
 
 
 def test_faithful_copies_match_and_changed_ones_do_not(spark):
@@ -34,7 +34,7 @@ def test_faithful_copies_match_and_changed_ones_do_not(spark):
         *[(text, [], False) for text in ODD_TEXTS],
     ]
     rows = [(at, text) for at, (text, _, _) in enumerate(cases)]
-    found = scan(spark, [*rows, rows[0], (None, ISC)])
+    found = scan(spark, [*rows, rows[0], (None, ISC)], block_entries=8000)
     for at, (_, names, whole) in enumerate(cases):
         assert found[at][1:] == (next(iter(names), None), sorted(names), whole), at
     assert found[0][0] == found[1][0] == found[2][0] != found[7][0]
