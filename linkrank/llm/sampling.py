@@ -20,8 +20,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> Saved:
     known = labels.select("doc_id", "label").dropna()
     populations = store(known.groupBy("label").agg(F.count("*").alias("population")))
     draw = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("population")
-    ranked = lookup(known, populations.rows, "label").orderBy(draw, "doc_id", "label")
-    chosen = ranked.limit(max_rows).distinct()
+    # About one row of a label draws each whole number, so the later ones need not be ranked.
+    contenders = lookup(known, populations.rows, "label").where(draw <= 2 * max_rows)
+    chosen = contenders.orderBy(draw, "doc_id", "label").limit(max_rows).distinct()
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     single = texts.groupBy("doc_id", "label", "population").agg(F.max(whole_text()).alias("text"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
