@@ -12,6 +12,7 @@ import math
 import sys
 from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from linkrank.operators.components import best_neighbours, compose_levels, links_between
+from linkrank.operators.contraction import best_neighbours, compose_levels, links_between
 from linkrank.operators.graph import PageId
 from linkrank.plans.fanout import Fanout, cached, fanout
 from linkrank.plans.lineage import Saved, checkpoint, store
@@ -32,16 +33,23 @@ Targets = defaultdict[PageId, list[PageId]]
 
 
 def connected_blocks(links: Saved, pages: DataFrame, limit: int) -> DataFrame:
-    """``(id, group)``: neighbours merged repeatedly, up to about ``limit`` link ends a group."""
-    spark = pages.sparkSession
+    """``(id, group)``: neighbours merged repeatedly, up to about ``limit`` link ends a group.
+
+    Merging ends as soon as all the groups that could still grow fit into one.
+    """
+    spark, size = pages.sparkSession, F.col("size")
     ends = links.rows.select(F.explode(F.array("src", "dst")).alias("id"))
     sizes = ends.groupBy("id").agg(F.count("*").alias("size"))
-    remaining, levels = Saved(links.rows, links.count, {}, None), []
+    remaining, levels = replace(links, folder=None), []
     while remaining.count:
         with shuffling_into(spark, partitions_for(spark, remaining.count)):
-            chosen = checkpoint(best_neighbours(remaining.rows, len(levels)).join(sizes, "id"))
-            totals = chosen.rows.groupBy("group").agg(F.sum("size").alias("size"))
-            fitting = totals.where(F.col("size") <= limit)
+            best = best_neighbours(remaining.rows, len(levels)).join(sizes.hint("merge"), "id")
+            chosen = checkpoint(best, size=F.sum(size), first=F.min("id"))
+            if chosen.measures["size"] <= limit:
+                together = chosen.rows.withColumn("group", F.lit(chosen.measures["first"]))
+                return compose_levels([*levels, replace(chosen, rows=together)], pages)
+            totals = chosen.rows.groupBy("group").agg(F.sum(size).alias("size"))
+            fitting = totals.where(size <= limit).hint("merge")
             merged = lookup(chosen.rows.drop("size"), fitting, "group", "left_semi", chosen.count)
             levels.append(checkpoint(merged))
             remaining, sizes = links_between(remaining, levels[-1]), fitting.toDF("id", "size")
@@ -75,7 +83,7 @@ def settle_in_blocks(
     links: DataFrame,
     first: DataFrame,
     settle: Callable[[Known, Inbox, Targets], None],
-    tell: Callable[[DataFrame, Fanout], DataFrame],
+    tell: Callable[[DataFrame, Fanout], DataFrame] | None = None,
 ) -> DataFrame:
     """Pass messages along ``links`` until no page's values change, and return those values.
 
@@ -84,7 +92,8 @@ def settle_in_blocks(
         settle: Updates what is known about some pages from their messages, following the links
             among them as far as there is news.
         tell: Makes ``(bundle, id, *values)`` messages from the values, flagged ``changed``, and the
-            links between blocks, which carry the ``bundle`` of their target.
+            links between blocks, which carry the ``bundle`` of their target. Without it each block
+            is settled once, and a further column ``open`` tells whether it has links to others.
     """
     spark, limit = links.sparkSession, setting(links.sparkSession, HOT_KEY_ROWS)
     saved, seeds = store(links), store(first)
@@ -93,14 +102,15 @@ def settle_in_blocks(
     partitions = partitions_for(spark, saved.count + seeds.count)
     bundles = max(4 * partitions, math.ceil((saved.count + seeds.count) / limit))
     bundle = F.pmod(F.xxhash64("group"), F.lit(bundles))
-    blocks = store(blocks.withColumn("bundle", bundle)).rows
+    with shuffling_into(spark, partitions):
+        blocks = checkpoint(blocks.withColumn("bundle", bundle)).rows
     placed = lookup_ends(saved.rows, blocks, at_most=saved.count).selectExpr(
         "src", "dst", "dst_bundle AS bundle", "src_group != dst_group AS crossing"
     )
     placed = store(placed, crossing=F.count_if("crossing"))
     saved.release()
 
-    messages = blocks.join(seeds.rows, "id").select("bundle", *first.columns)
+    messages = blocks.drop("group").join(seeds.rows, "id").select("bundle", *first.columns)
     rows = messages.withColumn("changed", F.lit(True))
     schema, state = rows.schema.toNullable(), None
     run = _in_task(settle, to_arrow_schema(schema))
@@ -114,10 +124,16 @@ def settle_in_blocks(
             earlier, state = state, checkpoint(settled, changes=F.count_if("changed"))
             if earlier:
                 earlier.release()
-            if not (state.measures["changes"] and placed.measures["crossing"]):
+            if not (tell and state.measures["changes"] and placed.measures["crossing"]):
                 break
             messages = tell(state.rows.drop("bundle"), crossing).withColumn("changed", F.lit(True))
             rows = state.rows.withColumn("changed", F.lit(False)).union(messages)
-    placed.release()
     seeds.release()
-    return state.rows.select(*first.columns)
+    values = state.rows.select(*first.columns)
+    if tell:
+        placed.release()
+        return values
+    border = placed.rows.where("crossing").select(F.explode(F.array("src", "dst")).alias("id"))
+    bordering = blocks.join(border.distinct(), "id").select("group", F.lit(True).alias("open"))
+    flags = lookup(blocks, bordering.distinct(), "group", "left", state.count).select("id", "open")
+    return values.join(flags, "id").fillna(False, ["open"])

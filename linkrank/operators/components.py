@@ -9,19 +9,23 @@ shrink by a constant factor per level rather than by a constant number of pages.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.numbers import scrambled
+from linkrank.operators.blocks import Inbox, Known, Targets, settle_in_blocks
+from linkrank.operators.contraction import best_neighbours, compose_levels, links_between
 from linkrank.operators.graph import PageId, both_directions, page_ids, page_links, union_all
-from linkrank.operators.trees import find_parents, find_roots
+from linkrank.operators.paths import search
 from linkrank.plans.fanout import fanout
 from linkrank.plans.lineage import Saved, checkpoint, store
 from linkrank.plans.settings import partitions_for, shuffling_into
 from linkrank.plans.skew import lookup, lookup_ends
 
+Merge = Callable[[Saved, int], tuple[Saved, Saved]]
+
 _STEPS_BETWEEN_LOOKS = 8
 _BEST_PRIORITY = -(2**63)
 
@@ -34,7 +38,7 @@ def _both_labels(state: Saved) -> DataFrame:
     )
 
 
-def spread_labels(
+def _spread_labels(
     links: Saved,
     favourite: PageId | None,
     seed: int = 0,
@@ -84,23 +88,6 @@ def spread_labels(
     return _both_labels(state), not state.measures["moving"]
 
 
-def links_between(links: Saved, groups: Saved, keep: Column | None = None) -> Saved:
-    """Replace the links between pages, which are released, by those between their groups."""
-    ends = lookup_ends(links.rows, groups.rows.hint("shuffle_hash"), at_most=links.count)
-    kept = (ends if keep is None else ends.where(keep)).select("src_group", "dst_group")
-    between = checkpoint(kept.toDF("src", "dst").where("src != dst").distinct())
-    links.release()
-    return between
-
-
-def best_neighbours(links: DataFrame, level: int) -> DataFrame:
-    """``(id, group)``: the best among each page and its neighbours in this level's order."""
-    first = scrambled("src", level) < scrambled("dst", level)
-    better = F.when(first, F.col("src")).otherwise(F.col("dst"))
-    offers = links.select(F.explode(F.array("src", "dst")).alias("id"), better.alias("group"))
-    return offers.groupBy("id").agg(F.min_by("group", scrambled("group", level)).alias("group"))
-
-
 def _merge_neighbours(links: Saved, level: int) -> tuple[Saved, Saved]:
     groups = checkpoint(best_neighbours(links.rows, level))
     return groups, links_between(links, groups)
@@ -114,20 +101,57 @@ def _thoroughfares(links: Saved) -> DataFrame:
     return pages.where(F.col("traffic") > 0)
 
 
+def _busiest(links: Saved) -> PageId | None:
+    """The page that most likely lies in the largest strong component."""
+    return _thoroughfares(links).agg(F.max_by("id", "traffic")).first()[0]
+
+
 def _trim(links: Saved) -> Saved:
-    """Drop the pages without a way in or out, then the whole chains that nothing leads into."""
+    """Drop the pages without a way in or out."""
     inner = lookup_ends(links.rows, _thoroughfares(links), "left_semi", links.count)
     inner = checkpoint(inner.select("src", "dst"))
     links.release()
-    if inner.count in (0, links.count):
-        return inner
-    parents = find_parents(inner.rows)
-    entered = parents.select(F.col("id").alias("root"))
-    stranded = lookup(find_roots(parents), entered, "root", "left_anti", inner.count)
-    rest = lookup_ends(inner.rows, stranded.select("id"), "left_anti", inner.count)
-    rest = checkpoint(rest.select("src", "dst"))
-    inner.release()
-    return rest
+    return inner
+
+
+def _merge_around_busiest(links: Saved, level: int) -> tuple[Saved, Saved]:
+    """Group under the busiest page those that it soon reaches and is soon reached by."""
+    centre = F.lit(_busiest(links)).cast(links.rows.schema["src"].dataType)
+    starts = links.rows.sparkSession.range(2, numPartitions=1).select(F.col("id") == 0, centre)
+    arcs = Saved(both_directions(links.rows), 2 * links.count, {}, None)
+    reached = union_all(ring.rows for ring in search(arcs, starts.toDF("forward", "id"), "forward"))
+    pages = union_all([reached, links.rows.select(F.col("src").alias("id"))]).groupBy("id")
+    group = F.when(F.count("hops") == 2, centre).otherwise(F.col("id"))
+    groups = checkpoint(pages.agg(group.alias("group")))
+    return groups, _trim(links_between(links, groups))
+
+
+def _find_cycles(known: Known, inbox: Inbox, targets: Targets) -> None:
+    """Give each page a leader of its strong component within the block, by path-based search."""
+    places, path, leaders = {}, [], []
+    visits = [(None, (page for page, _ in inbox))]
+    while visits:
+        page, rest = visits[-1]
+        if (target := next(rest, None)) is None:
+            visits.pop()
+            if visits and leaders[-1] == places[page]:
+                known.update(dict.fromkeys(path[leaders[-1] :], (page,)))
+                del path[leaders.pop() :]
+        elif target not in places:
+            places[target] = len(path)
+            leaders.append(len(path))
+            path.append(target)
+            visits.append((target, iter(targets[target])))
+        elif target not in known:
+            while leaders[-1] > places[target]:
+                leaders.pop()
+
+
+def _merge_within_blocks(links: Saved, level: int) -> tuple[Saved, Saved]:
+    """Group the pages on cycles within a block. A block without links to others is then done."""
+    pages = page_ids(links.rows).withColumn("group", F.col("id"))
+    groups = checkpoint(settle_in_blocks(links.rows, pages, _find_cycles))
+    return groups, links_between(links, groups, F.col("src_open"))
 
 
 def _worth_merging(labels: DataFrame, look: int) -> bool:
@@ -140,13 +164,9 @@ def _worth_merging(labels: DataFrame, look: int) -> bool:
     return found * 4**look >= pages
 
 
-def _merge_cycles(links: Saved, level: int) -> tuple[Saved, Saved]:
-    """Group each page under a page that it both reaches and is reached by.
-
-    The busiest page is favoured, since it most likely lies in the largest component.
-    """
-    busiest = _thoroughfares(links).agg(F.max_by("id", "traffic")).first()[0]
-    labels, settled = spread_labels(links, busiest, level, _worth_merging)
+def _merge_by_labels(links: Saved, level: int) -> tuple[Saved, Saved]:
+    """Group each page under a page that it both reaches and is reached by."""
+    labels, settled = _spread_labels(links, _busiest(links), level, _worth_merging)
     upstream = F.col("upstream")
     group = F.when(upstream == F.col("downstream"), upstream).otherwise(F.col("id"))
     groups = store(labels.withColumn("group", group))
@@ -155,33 +175,24 @@ def _merge_cycles(links: Saved, level: int) -> tuple[Saved, Saved]:
     return groups, _trim(links_between(links, groups, alike if settled else None))
 
 
-def _contract(links: DataFrame, merge: Callable[[Saved, int], tuple[Saved, Saved]]) -> list[Saved]:
+def _contract(links: DataFrame, merges: Iterable[Merge]) -> list[Saved]:
     """Merge pages level by level until no link is left, and return the groups of each level.
 
-    ``merge`` turns the links of a level into ``(id, group)`` rows and the links of the next level.
+    Each merge turns the links of its level into ``(id, group)`` rows and the links of the next
+    level.
     """
     spark = links.sparkSession
     remaining = store(links.where(F.col("src") != F.col("dst")))
     levels: list[Saved] = []
-    while remaining.count:
+    for merge in merges:
+        if not remaining.count:
+            break
         with shuffling_into(spark, partitions_for(spark, remaining.count)):
             groups, remaining = merge(remaining, len(levels))
         levels.append(groups)
     return levels
 
 
-def compose_levels(levels: Sequence[Saved], pages: DataFrame) -> DataFrame:
-    """``(id, group)`` of the pages after successive merges, each of the groups of the one before.
-
-    The levels are joined from the last and smallest, so that only one join is of all pages.
-    """
-    groups = pages.select("id", F.col("id").alias("group")).limit(0)
-    for level in reversed(levels):
-        joined = lookup(level.rows, groups.toDF("group", "final"), "group", "left", level.count)
-        groups = joined.select("id", F.coalesce("final", "group").alias("group"))
-    return pages.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-
-
 def name_components(groups: DataFrame) -> DataFrame:
     """``(id, component_id, component_size)``, each group being named after its smallest id."""
     members = store(groups)
@@ -198,7 +209,7 @@ def weak_components(
 
     A component is named after its smallest id. No path passes through the sentinel.
     """
-    levels = _contract(page_links(edges, sentinel), _merge_neighbours)
+    levels = _contract(page_links(edges, sentinel), itertools.repeat(_merge_neighbours))
     return name_components(compose_levels(levels, page_ids(edges, vertices, sentinel)))
 
 
@@ -208,6 +219,9 @@ def strong_components(
     """``(id, component_id, component_size)`` for pages that all reach each other.
 
     A component is named after its smallest id. A page on no cycle is a component by itself.
+    One search takes out most of the largest component. Small ones are then found within blocks,
+    and labels find those that span several blocks.
     """
-    levels = _contract(page_links(edges, sentinel), _merge_cycles)
+    rest = itertools.cycle([_merge_within_blocks, _merge_by_labels])
+    levels = _contract(page_links(edges, sentinel), itertools.chain([_merge_around_busiest], rest))
     return name_components(compose_levels(levels, page_ids(edges, vertices, sentinel)))

@@ -28,7 +28,6 @@ from linkrank.plans.lineage import Saved, checkpoint, store
 from linkrank.plans.settings import partitions_for
 from linkrank.plans.skew import lookup, lookup_ends
 
-# A step is worth its job while it adds this fraction to the pages reached.
 _WORTHWHILE_GROWTH = 1 / 12
 
 
@@ -50,17 +49,26 @@ def find_chains(edges: DataFrame, sentinel: PageId | None = None) -> DataFrame:
     )
 
 
-def _search(links: Saved, starts: DataFrame) -> list[Saved]:
-    """``(id, hops, nearest)`` of the pages at each distance, while there are many of them."""
-    partitions = partitions_for(starts.sparkSession, links.count)
+def _worth_a_step(sizes: list[int]) -> bool:
+    """Whether a search still grows by a good part of what it has reached, or is dying out fast."""
+    return sizes[-1] > _WORTHWHILE_GROWTH * sum(sizes) or 0 < 2 * sizes[-1] <= sizes[-2]
+
+
+def search(links: Saved, starts: DataFrame, *lanes: str) -> list[Saved]:
+    """``(id, hops, nearest)`` of the pages at each distance, for as long as a step is worth a job.
+
+    The last ring is empty if the search is complete. ``lanes`` are columns of both inputs that keep
+    several searches apart.
+    """
+    partitions, keys = partitions_for(starts.sparkSession, links.count), [*lanes, "id"]
     route = [(F.min("hops") + 1).alias("hops"), F.min("nearest").alias("nearest")]
-    with fanout(links.rows, partitions, links.count) as onward:
-        first = starts.select("id").distinct().select("id", F.lit(0).cast("long"), "id")
-        rings = [checkpoint(first.toDF("id", "hops", "nearest"))]
-        while rings[-1].count > _WORTHWHILE_GROWTH * sum(ring.count for ring in rings):
-            offers = onward.send(rings[-1].rows).groupBy(F.col("dst").alias("id")).agg(*route)
-            reached = union_all(ring.rows.select("id") for ring in rings).hint("shuffle_hash")
-            rings.append(checkpoint(offers.join(reached, "id", "left_anti")))
+    with fanout(links.rows, partitions, links.count, [*lanes, "src"]) as onward:
+        first = starts.select(*keys).distinct().selectExpr("*", "0L AS hops", "id AS nearest")
+        rings = [checkpoint(first)]
+        while _worth_a_step([ring.count for ring in rings]):
+            offers = onward.send(rings[-1].rows).withColumnRenamed("dst", "id").groupBy(*keys)
+            reached = union_all(ring.rows.select(*keys) for ring in rings).hint("shuffle_hash")
+            rings.append(checkpoint(offers.agg(*route).join(reached, keys, "left_anti")))
     return rings
 
 
@@ -95,7 +103,7 @@ def hops_from(
         return _best_offers(crossing.send(state.where("changed")), "bundle", "dst")
 
     links = store(page_links(edges, sentinel))
-    rings = _search(links, origins.select(F.col("id").cast(edges.schema["src"].dataType)))
+    rings = search(links, origins.select(F.col("id").cast(edges.schema["src"].dataType)))
     reached = union_all(ring.rows for ring in rings)
     if rings[-1].count:
         ends = lookup_ends(links.rows, reached, "left", links.count).where(F.isnull("dst_hops"))
@@ -137,7 +145,7 @@ def peel_dead_ends(
     pairs = backwards.rows.groupBy(F.least("src", "dst").alias("id"), F.greatest("src", "dst"))
     both_ways = F.bool_or(F.expr("src <= dst")) & F.bool_or(F.expr("src >= dst"))
     on_cycles = pairs.agg(both_ways.alias("cycle")).where("cycle")
-    staying = union_all(ring.rows.select("id") for ring in _search(backwards, on_cycles))
+    staying = union_all(ring.rows.select("id") for ring in search(backwards, on_cycles))
 
     marked = staying.withColumn("stays", F.lit(True))
     ends = lookup_ends(backwards.rows, marked, "left", backwards.count)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.components import spread_labels, strong_components, weak_components
+from linkrank.operators.components import strong_components, weak_components
 from linkrank.operators.graph import (
     PageId,
     both_directions,
@@ -14,9 +14,11 @@ from linkrank.operators.graph import (
     page_sites,
     usable_links,
 )
+from linkrank.operators.paths import hops_from
 from linkrank.operators.steps import rank_sum
 from linkrank.plans.lineage import store
 from linkrank.plans.skew import lookup, lookup_ends
+from linkrank.sources.tables import small_table
 
 
 def _between_components(links: DataFrame, components: DataFrame) -> DataFrame:
@@ -61,23 +63,27 @@ def bow_tie_regions(
     """
     largest = F.min(F.struct(-F.col("component_size"), "component_id"))["component_id"]
     components = store(strong_components(edges, vertices, sentinel), core=largest)
-    core = F.lit(components.measures["core"])
+    core = components.measures["core"]
     between = _between_components(page_links(edges, sentinel), components.rows)
-    condensed = store(between.where(F.col("src") != F.col("dst")).distinct())
-
-    reach, _ = spread_labels(condensed, favourite=components.measures["core"])
-    pieces = weak_components(condensed.rows).select("id", F.col("component_id").alias("piece"))
-    pieces = store(pieces, main=F.max(F.when(F.col("id") == core, F.col("piece"))))
-    places = reach.join(pieces.rows, "id").withColumnRenamed("id", "component_id")
-    region = (
-        F.when(F.col("component_id") == core, "core")
-        .when(F.col("downstream") == core, "in")
-        .when(F.col("upstream") == core, "out")
-        .when(F.col("piece") == F.lit(pieces.measures["main"]), "attached")
-        .otherwise("apart")
-    )
+    arcs = both_directions(between.where(F.col("src") != F.col("dst")).distinct())
+
+    # One search from the core covers three copies of the graph: forward, backward and undirected.
+    def in_copy(component: Column | str) -> Column:
+        return F.concat("region", F.lit(" "), component)
+
+    directed = F.when(F.col("forward"), "out").otherwise("in")
+    copies = arcs.withColumn("region", F.explode(F.array(directed, F.lit("attached"))))
+    regions = small_table(edges.sparkSession, "region string", [("in",), ("out",), ("attached",)])
+    reached = hops_from(
+        copies.select(in_copy("src").alias("src"), in_copy("dst").alias("dst")),
+        regions.select(in_copy(F.lit(core)).alias("id")),
+    ).where(F.col("hops") > 0)
+    region, name = (F.split("id", " ", 2)[part] for part in (0, 1))
+    component = name.cast(components.rows.schema["component_id"].dataType).alias("component_id")
+    places = reached.groupBy(component).agg(F.max_by(region, region != "attached").alias("region"))
     placed = lookup(components.rows, places, "component_id", "left", components.count)
-    return placed.select("id", region.alias("region"))
+    unreached = F.when(F.col("component_id") == F.lit(core), "core").otherwise("apart")
+    return placed.select("id", F.coalesce("region", unreached).alias("region"))
 
 
 def link_exchange_groups(

@@ -128,6 +128,13 @@ ARCHIVES = {
 }
 
 
+@pytest.fixture
+def several_blocks(spark):
+    with overridden(spark, {HOT_KEY_ROWS: "3000"}):
+        yield
+
+
+@pytest.mark.usefixtures("several_blocks")
 @pytest.mark.parametrize("shape", ARCHIVES)
 def test_paged_archives_do_not_cost_a_job_per_page(spark, count_jobs, shape):
     edges, graph = edge_frame(spark, ARCHIVES[shape]), Graph(ARCHIVES[shape])
@@ -154,6 +161,7 @@ def test_news_crosses_many_small_blocks(spark):
         assert hops == dict.fromkeys(graph.pages, (None, None)) | reach([1], graph.targets)
         assert by_key(paths.peel_dead_ends(edges)) == graph.dead_end_layers()
         assert by_key(cohesion.core_numbers(edges)) == graph.core_numbers()
+        assert by_key(components.strong_components(edges)) == named(graph.strong_components())
 
 
 def test_long_cycles_do_not_cost_a_job_per_link(spark, count_jobs):
