@@ -139,7 +139,7 @@ def _parse_once(lines: DataFrame, id_type: str = "long") -> Saved:
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
-    """The quarantine rows for parsed records that are not valid. Works on streams too."""
+    """The quarantine rows for parsed records that are not valid."""
     malformed = records.where(~F.col("valid"))
     return malformed.select(*_PLACE, "record", F.lit("malformed").alias("reason"))
 

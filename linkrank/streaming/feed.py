@@ -3,31 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkrank.plans.lineage import scratch_scope, store
-from linkrank.plans.settings import overridden
 from linkrank.sources.filesystem import Location
 from linkrank.sources.tables import SCHEMAS, small_table
 from linkrank.sources.versions import OutputFolder
 from linkrank.streaming.tables import KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
+Transform = Callable[[DataFrame], DataFrame]
 
 FILES_PER_BATCH = 1000
 
 _BEFORE_FIRST_BATCH = -1
-# State grows with the feed, so it is kept on disk rather than on the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 @dataclass(frozen=True)
@@ -66,37 +57,30 @@ class Feed:
         """An output of the job that each batch updates by key, and reads by ``scope`` or by key."""
         return KeyedTable(self.output(name), keys, scope)
 
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
-        with overridden(self.spark, _STATE_ON_DISK):
-            return writer.trigger(**pace).start()
-
-    def run(self, updates: DataFrame, handle: BatchHandler, rejected: DataFrame) -> None:
-        """Pass each batch of ``updates`` to ``handle``, and append ``rejected`` to the quarantine.
+    def run(self, rows: DataFrame, handle: BatchHandler, rejected: Transform) -> None:
+        """Pass each batch of the stream ``rows`` to ``handle``, and quarantine its ``rejected``.
 
-        After a failure Spark offers the last batch again under the same number, which ``handle``
-        must tolerate. If no batch is due, it gets an empty one, so that its tables always exist.
+        The source is read once. After a failure Spark offers the last batch again under the same
+        number, which ``handle`` must tolerate. If no batch is due, it gets an empty one, so that
+        its tables always exist.
         """
         handled: list[int] = []
 
         @scratch_scope()
         def handle_stored(batch: DataFrame, number: int) -> None:
-            # Storing the batch runs its stateful operators once, however often it is read.
-            saved = store(batch)
-            handle(self.spark.read.schema(batch.schema).parquet(saved.folder), number)
+            stored = self.spark.read.schema(batch.schema).parquet(store(batch).folder)
+            quarantine = f"{self.folder}/quarantine/batch={number}"
+            if not Location(self.spark, f"{quarantine}/_SUCCESS").exists():
+                rejected(stored).write.parquet(quarantine, mode="append")
+            handle(stored, number)
             handled.append(number)
 
-        writers = {
-            "updates": updates.writeStream.outputMode("update").foreachBatch(handle_stored),
-            "quarantine": rejected.writeStream.option("path", f"{self.folder}/quarantine"),
-        }
-        with ExitStack() as running:
-            queries = []
-            for name, writer in writers.items():
-                queries.append(self._start(writer, name))
-                running.callback(queries[-1].stop)
-            while queries:
-                queries = [query for query in queries if not query.awaitTermination(1)]
+        pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(handle_stored).trigger(**pace)
+        query = writer.start(checkpointLocation=f"{self.folder}/progress")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         if not handled:
-            handle_stored(small_table(self.spark, updates.schema.toDDL()), _BEFORE_FIRST_BATCH)
+            handle_stored(small_table(self.spark, rows.schema.toDDL()), _BEFORE_FIRST_BATCH)

@@ -16,7 +16,8 @@ from linkrank.operators.steps import rank_per_link, rank_sum
 from linkrank.plans.lineage import store
 from linkrank.plans.skew import lookup
 from linkrank.sources.adjacency_text import parse_adjacency
-from linkrank.streaming.feed import BatchHandler, Feed
+from linkrank.streaming.deliveries import follow_changes
+from linkrank.streaming.feed import Feed
 from linkrank.streaming.tables import KeyedTable
 
 
@@ -24,34 +25,39 @@ def ingest_adjacency(feed: Feed) -> DataFrame:
     """Keep each page's last valid record, and count its records, as adjacency lines arrive."""
     table = feed.table("adjacency", ["id"])
 
-    def merge(records: DataFrame, batch: int) -> None:
+    def merge(parsed: DataFrame, batch: int) -> None:
+        records = parsed.where("valid").drop("record")
         latest = latest_records(records)
         if table.exists():
-            latest = latest_records(latest.unionByName(table.read_matching(records.select("id"))))
+            latest = latest_records(latest.unionByName(table.read_matching(records)))
         table.upsert(latest, batch)
 
     parsed = parse_adjacency(feed.rows("adjacency_lines"))
-    feed.run(parsed.where("valid").drop("record"), merge, malformed_records(parsed))
+    malformed_text = F.when(~F.col("valid"), F.col("record"))
+    feed.run(parsed.withColumn("record", malformed_text), merge, malformed_records)
     return table.read()
 
 
-def _follow_link_states(feed: Feed, handle: BatchHandler) -> None:
-    """Run the feed, passing on the new state of the links that each batch changes."""
-    log = feed.rows("edge_changes")
-    feed.run(changes.link_states(changes.valid_changes(log)), handle, changes.rejected_changes(log))
+def _states_after(links: KeyedTable, new: DataFrame) -> DataFrame:
+    """The states of the links that have ``new`` changes, once those are applied."""
+    parts = new.drop("logged_at").withColumn("changes", F.lit(1))
+    if links.exists():
+        pairs = new.select(*changes.PAIR).distinct()
+        parts = parts.unionByName(links.read_matching(new).join(pairs, changes.PAIR, "left_semi"))
+    return changes.link_states(parts, F.sum("changes"))
 
 
 def track_link_states(feed: Feed) -> DataFrame:
     """Keep the current state of every changed link."""
-    table = feed.table("links", changes.PAIR, ["src"])
-    _follow_link_states(feed, table.upsert)
-    return table.read()
+    links = feed.table("links", changes.PAIR, ["src"])
+    follow_changes(feed, lambda new, batch: links.upsert(_states_after(links, new), batch))
+    return links.read()
 
 
 def _link_table(feed: Feed, edges: DataFrame) -> KeyedTable:
     """The state of every link by source. Only a new job reads ``edges``, and just once."""
     links = feed.table("links", changes.PAIR, ["src"])
-    links.start_from(changes.initial_states(edges))
+    links.start_from(changes.initial_states(edges).withColumn("changes", F.lit(0).cast("long")))
     return links
 
 
@@ -97,16 +103,17 @@ def track_inflow(feed: Feed, edges: DataFrame, ranks: DataFrame) -> DataFrame:
         totals = _inflow_totals(differences.unionByName(inflow.read_matching(affected)))
         inflow.upsert(totals, batch, replacing=affected)
 
-    def update(changed: DataFrame, batch: int) -> None:
+    def update(new: DataFrame, batch: int) -> None:
+        changed = store(_states_after(links, new)).rows
         if not inflow.exists():
             states = changes.merge_states(links.read(), changed)
             inflow.upsert(_inflow_totals(_carried(states, saved_ranks.read())), batch)
         elif not inflow.includes(batch):
             adjust(changed, batch)
         # The links go last, so that a replayed batch still finds their earlier state.
-        links.upsert(changed.drop("changes"), batch)
+        links.upsert(changed, batch)
 
-    _follow_link_states(feed, update)
+    follow_changes(feed, update)
     return inflow.read().drop("carrying")
 
 
@@ -121,15 +128,15 @@ def refresh_ranks(
     links, output = _link_table(feed, edges), feed.output("ranks")
     published = output.latest()
 
-    def refresh(changed: DataFrame, batch: int) -> None:
+    def refresh(new: DataFrame, batch: int) -> None:
         nonlocal published
         if published and published.report["batch"] >= batch:
             return
-        links.upsert(changed.drop("changes"), batch)
+        links.upsert(_states_after(links, new), batch)
         live, earlier = changes.live_links(links.read()), published.table() if published else None
         run = estimate_ranks(live, error, vertices=vertices, initial=earlier, sentinel=SENTINEL)
         facts = {"batch": batch, "iterations": len(run.trace)}
         published = output.publish(run.ranks, facts=facts, total_rank=rank_sum())
 
-    _follow_link_states(feed, refresh)
+    follow_changes(feed, refresh)
     return output.current().table()

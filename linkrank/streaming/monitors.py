@@ -6,7 +6,7 @@ and redoes from it exactly those hours, windows, pages or pairs that a batch tou
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -17,9 +17,8 @@ from linkrank.model import SENTINEL
 from linkrank.operators import changes
 from linkrank.operators.graph import is_page
 from linkrank.plans.skew import lookup, top_per_group
-from linkrank.streaming.feed import Feed
-
-Transform = Callable[[DataFrame], DataFrame]
+from linkrank.streaming.deliveries import follow_changes
+from linkrank.streaming.feed import Feed, Transform
 
 _HOUR = timedelta(hours=1)
 
@@ -33,18 +32,17 @@ def _maintain(
     result_keys: Sequence[str],
     scope: Sequence[str],
 ) -> DataFrame:
-    """Keep ``result(detail(changes))`` current, given that ``result`` works scope by scope."""
-    details = feed.table("detail", detail_keys, scope)
+    """Keep ``result``, which works scope by scope, current over the ``detail`` of all batches."""
+    details = feed.table("detail", ["batch", *detail_keys], scope)
     results = feed.table("result", result_keys, scope)
 
-    def update(rows: DataFrame, batch: int) -> None:
+    def update(new: DataFrame, batch: int) -> None:
+        rows = detail(new).withColumn("batch", F.lit(batch).cast("long"))
         details.upsert(rows, batch)
-        touched = rows.select(*scope)
-        affected = details.read_matching(touched) if results.exists() else details.read()
-        results.upsert(result(affected), batch, replacing=touched)
+        affected = details.read_matching(rows) if results.exists() else details.read()
+        results.upsert(result(affected), batch, replacing=rows)
 
-    log = feed.rows("edge_changes")
-    feed.run(detail(changes.valid_changes(log)), update, changes.rejected_changes(log))
+    follow_changes(feed, update)
     return results.read()
 
 
@@ -63,7 +61,7 @@ def hourly_changes(feed: Feed, late_after: timedelta = _HOUR) -> DataFrame:
         return sources.groupBy("hour_start").agg(
             F.sum("adds").alias("adds"),
             F.sum("removes").alias("removes"),
-            F.count("*").alias("sources"),
+            F.count_distinct("src").alias("sources"),
             F.sum("late_changes").alias("late_changes"),
         )
 
@@ -89,7 +87,8 @@ def trending_targets(
         return targets.select("window.start", "dst", "gain").toDF("window_start", "id", "gain")
 
     def leaders(targets: DataFrame) -> DataFrame:
-        rising = targets.where(F.col("gain") > 0)
+        totals = targets.groupBy("window_start", "id").agg(F.sum("gain").alias("gain"))
+        rising = totals.where(F.col("gain") > 0)
         best = top_per_group(rising, ["window_start"], [F.desc("gain"), "id"], limit)
         return best.select("window_start", "position", "id", "gain")
 
