@@ -5,7 +5,7 @@ CGK random walks and looked up by its sampled signatures, and each hit is verifi
 distance over words. Windows that share too few word n-grams with the class to be within any item's
 edit budget are skipped; that loses no match.
 
-Documents are never shuffled. The benchmark is indexed in blocks of bounded size that are sent to
+The search shuffles no document. The benchmark is indexed in blocks of bounded size that are sent to
 the tasks, and the corpus is read once for each block.
 """
 
@@ -205,21 +205,23 @@ def _passages(benchmark: DataFrame, search: Search) -> DataFrame:
     return store(long_enough.withColumn("passage", F.xxhash64("words"))).rows
 
 
-def _scan(docs: DataFrame, key: Column, passages: DataFrame, search: Search) -> list[Saved]:
-    """``(key, passage, edits, start, end)`` of all matches, for each block of the benchmark."""
+def _searches(passages: DataFrame, search: Search) -> Iterator[Column]:
+    """For each block of the benchmark, at least one, a column with a document's matches in it."""
     distinct = passages.select("passage", "words").distinct()
     placed = with_running(distinct, [], ["passage"], before=Running.sum(F.size("words")))
     blocks = store(
         placed.withColumn("block", F.floor(F.col("before") / search.block_words)),
         last=F.zeroifnull(F.max("block")),
     )
-    found = []
     for block in range(blocks.measures["last"] + 1):
         index = _Index(blocks.rows.where(F.col("block") == block).toArrow(), search)
-        matches = docs.select(key, F.inline_outer(over_texts(index.matches, _MATCHES)))
-        found.append(store(matches.where(F.isnotnull("passage"))))
+        yield over_texts(index.matches, _MATCHES)
     blocks.release()
-    return found
+
+
+def _scan(docs: DataFrame, key: Column, matches: Column) -> Saved:
+    """The ``key`` of a document with ``(passage, edits, start, end)``, for each of its matches."""
+    return store(docs.select(key, F.inline_outer(matches)).where(F.isnotnull("passage")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -231,7 +233,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_S
     ids give one each, and a null id is reported like any other.
     """
     passages = _passages(benchmark, search)
-    blocks = _scan(docs, F.col("doc_id"), passages, search)
+    blocks = [_scan(docs, F.col("doc_id"), matches) for matches in _searches(passages, search)]
     matches = reduce(DataFrame.unionByName, [block.rows for block in blocks])
     most = sum(block.count for block in blocks)
     named = lookup(matches, passages.select("passage", "item_id"), "passage", at_most=most)
@@ -242,11 +244,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_S
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH
 ) -> DataFrame:
-    """The rows in whose own text :func:`find_leaks` finds nothing."""
+    """The rows in whose own text :func:`find_leaks` finds nothing.
+
+    The first block of the benchmark is a plain filter. Only further blocks take an anti-join.
+    """
     key, name = row_key("text"), unused_name(docs)
-    blocks = _scan(docs, key.alias(name), _passages(benchmark, search), search)
-    keys = reduce(DataFrame.unionByName, [block.rows for block in blocks]).select(name)
-    leaking = store(keys.distinct())
-    for block in blocks:
-        block.release()
-    return docs.withColumn(name, key).join(leaking.rows, name, "left_anti").drop(name)
+    searches = _searches(_passages(benchmark, search), search)
+    kept = docs.where(F.size(next(searches)) == 0)
+    others = [_scan(docs, key.alias(name), matches).rows.select(name) for matches in searches]
+    if not others:
+        return kept
+    leaking = store(reduce(DataFrame.union, others).distinct()).rows
+    return kept.withColumn(name, key).join(leaking, name, "left_anti").drop(name)

@@ -70,9 +70,10 @@ def test_odd_rows_on_both_sides(spark):
     expected = [(20, item_id, 0, 2, 12) for item_id in (1, 2, None)]
     expected += [(21, 3, 0, 60_000, 60_080), (None, 7, 0, 3, 13)]
     assert unordered(find_leaks(docs, listed).collect()) == unordered(expected)
-    kept = drop_contaminated(docs, listed)
-    assert kept.columns == docs.columns
-    assert unordered(kept.select("doc_id", "text").collect()) == unordered(clean)
+    for search in (Search(), Search(block_words=200)):
+        kept = drop_contaminated(docs, listed, search)
+        assert kept.columns == docs.columns
+        assert unordered(kept.select("doc_id", "text").collect()) == unordered(clean)
 
 
 def test_empty_tables(spark):
