@@ -9,11 +9,22 @@ import numpy as np
 import pyarrow as pa
 
 
+def reuse_freed_memory() -> None:
+    """Have the C library keep freed arrays of some megabytes for the next ones.
+
+    It otherwise returns each to the system, and faulting the pages in again can cost as much as the
+    work on them. glibc keeps blocks up to the largest it has freed, if that is under 32 MB.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values, with the constants of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    for multiplier, shift in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        mixed *= multiplier
+        mixed ^= mixed >> shift
+    return mixed
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.arrays import lists_of, offsets_of, scramble
+from linkrank.llm.arrays import lists_of, offsets_of, reuse_freed_memory, scramble
 from linkrank.llm.text import bound_arrow_batches, spaced_words, string_hashes
 from linkrank.plans.lineage import Saved, store
 from linkrank.plans.settings import overridden, partitions_for
@@ -62,6 +62,16 @@ def _unpack_sorted(packed: pa.Scalar) -> np.ndarray:
     return np.cumsum(_unpack(packed, np.uint64))
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with its inverse, in half the memory."""
+    order = np.argsort(keys)
+    ordered, first = keys[order], np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(first, dtype=np.int32) - 1
+    return ordered[first], places
+
+
 class Chunk(NamedTuple):
     """Whole documents as ``codes`` into sorted word hashes, each closed by an end token."""
 
@@ -84,10 +94,11 @@ class Chunk(NamedTuple):
         """The sorted hashes of the chunk's n-grams, and each token's place among them."""
         if n == 1:
             return self.words, self.codes
-        return np.unique(next(islice(self.keys(), n - 1, None)), return_inverse=True)
+        return _distinct(next(islice(self.keys(), n - 1, None)))
 
 
 def _read_chunk(rows: pa.RecordBatch | pa.Table, index: int) -> Chunk:
+    reuse_freed_memory()
     return Chunk(
         rows["doc_ids"][index].values,
         _unpack(rows["trained"][index], bool),
@@ -98,10 +109,11 @@ def _read_chunk(rows: pa.RecordBatch | pa.Table, index: int) -> Chunk:
 
 
 def _make_chunk(docs: pa.RecordBatch, number: int) -> pa.RecordBatch:
+    reuse_freed_memory()
     words = spaced_words(pc.ascii_lower(docs["text"].cast(pa.string())))
     # No word is empty, so the empty string can stand for the end token.
     hashes = string_hashes(pa.concat_arrays([words.vocabulary, pa.array([""])]))
-    distinct, places = np.unique(hashes, return_inverse=True)
+    distinct, places = _distinct(hashes)
     codes = np.insert(places[words.codes], offsets_of(words.counts)[1:], places[-1])
     lengths, trained = words.counts + 1, docs["trained"].to_numpy(zero_copy_only=False)
     return pa.record_batch(
@@ -160,9 +172,10 @@ def _ask(batches: Iterator[pa.RecordBatch], n: int, shards: int) -> Iterator[pa.
 
 
 def _answer(questions: pa.Table) -> pa.Table:
+    reuse_freed_memory()
     asked = [_unpack_sorted(keys) for keys in questions["keys"]]
     sizes = np.array([len(keys) for keys in asked])
-    _, places = np.unique(np.concatenate(asked), return_inverse=True)
+    _, places = _distinct(np.concatenate(asked))
     counts = np.concatenate([_unpack(counts) for counts in questions["counts"]])
     deleted = questions["deleted"].to_numpy()
     totals = np.bincount(places, counts)
