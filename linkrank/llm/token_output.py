@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linkrank.llm.arrays import lists_of, offsets_of, slices_of
+from linkrank.llm.arrays import lists_of, offsets_of, reuse_freed_memory, slices_of
 from linkrank.llm.text import bound_arrow_batches, spaced_words, whole_text
 from linkrank.llm.token_files import Shard, ShardWriter
 from linkrank.plans.lineage import store
@@ -34,6 +34,7 @@ _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "shard long, file string, start long, n_documents long, n_tokens long"
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
+_SEPARATOR = " ~ "
 _IDS_PER_READ = 1 << 18
 
 
@@ -57,10 +58,20 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._separator = self._encode(_SEPARATOR)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
+    def _encode(self, text: str) -> np.ndarray:
+        (found,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, np.uint32)
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word. One text is fastest, if no word gives the separator's id."""
+        ids = self._encode(_SEPARATOR.join([*words, ""]))
+        ends = np.flatnonzero(np.isin(ids, self._separator, kind="sort"))
+        if len(self._separator) == 1 and len(ends) == len(words):
+            return lists_of(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
         found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
         return lists_of(np.array(found.ids, np.uint32), lengths)
@@ -87,8 +98,7 @@ class _Encoder:
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row and their number per text."""
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        ids = [np.array(encode(text).ids, np.uint32) for text in texts.to_pylist()]
+        ids = [self._encode(text) for text in texts.to_pylist()]
         return np.concatenate(ids), np.array([len(each) for each in ids])
 
 
@@ -115,6 +125,7 @@ def _write_shards(
         shared.value["encoder"] = _Encoder(shared.value["definition"])
     encoder = shared.value["encoder"]
     encode = encoder.by_word if vocabulary.drops_white_space else encoder.by_text
+    reuse_freed_memory()
     task = TaskContext.get()
     system, path = _open_folder(folder)
     for number, first in enumerate(batches := iter(batches)):

@@ -79,6 +79,15 @@ def test_forgetting_words_changes_no_ids(monkeypatch):
             assert np.array_equal(fast, plain)
 
 
+def test_words_and_whole_texts_agree_on_any_mix_of_characters():
+    pieces = [*"aZsé1.,!?':<|> \t\x1c\x85\xa0\u0301\u2003Σßİ語😀", "'ll", "<|endoftext|>"]
+    draw = np.random.default_rng(0)
+    texts = pa.array(["a~b ~ ~~", *("".join(draw.choice(pieces, 12)) for _ in range(5000))])
+    encoder = token_output._Encoder(Path(vocabulary().path).read_text(encoding="utf-8"))
+    for fast, plain in zip(encoder.by_word(texts), encoder.by_text(texts), strict=True):
+        assert np.array_equal(fast, plain)
+
+
 def test_an_empty_table_gives_an_empty_corpus_that_is_never_overwritten(spark, tmp_path):
     write_token_ids(documents(spark, []), f"{tmp_path}/ids", vocabulary())
     assert read_token_ids(spark, f"{tmp_path}/ids").count() == 0
