@@ -8,9 +8,9 @@ vector has very many near copies; the rest of such a run is compared in tiles on
 Pairs never leave a task. A pair counts in the first pass that brings it together, and tasks report
 only link counts and partial groups, which are then united across passes.
 
-A *crowd* is a large group of vectors within half the threshold's angle of one centre. They are all
-linked by the triangle inequality, so their links are counted instead of compared, and only their
-pairs with outsiders go into tiles. A sample finds the centres; it affects speed alone.
+A *crowd* is a group too large for two windows that lies within half the threshold's angle of one
+centre. Its vectors are all linked by the triangle inequality, so these links are counted, and only
+pairs with outsiders go into tiles. A sample finds the centres; a crowd that it misses is tiled.
 """
 
 from __future__ import annotations
@@ -59,23 +59,23 @@ def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _crowd_centres(vectors: Saved, closeness: float) -> list[np.ndarray]:
+def _crowd_centres(vectors: Saved, closeness: float, window: int) -> list[np.ndarray]:
     drawn = vectors.rows.where(F.pmod(F.xxhash64("digest"), max(vectors.count, 1)) < _CROWD_SAMPLE)
     sample = drawn.select("embedding").toArrow()
-    centres = []
+    least, centres = max(_SAMPLED_PER_CROWD, 2 * window * len(sample) / max(vectors.count, 1)), []
     for _, unit in _unit_vectors(sample["embedding"].combine_chunks()):
         near, free = unit @ unit.T >= closeness, np.ones(len(unit), bool)
         for row in np.argsort(-near.sum(axis=1), kind="stable"):
-            if np.count_nonzero(members := near[row] & free) >= _SAMPLED_PER_CROWD:
+            if np.count_nonzero(members := near[row] & free) >= least:
                 centres.append(unit[members].sum(axis=0))
                 free &= ~members
     return [centre / np.linalg.norm(centre) for centre in centres]
 
 
-def _crowd(vectors: Saved, threshold: float) -> Column:
+def _crowd(vectors: Saved, threshold: float, window: int) -> Column:
     """The number of the first crowd that a vector lies in, or null."""
     closeness = math.cos(math.acos(threshold) / 2) + 1e-9
-    centres = _crowd_centres(vectors, closeness)
+    centres = _crowd_centres(vectors, closeness, window)
 
     def crowds_of(vectors):
         crowds = np.full(len(vectors), -1, np.int32)
@@ -193,6 +193,28 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return found.filter(links > 0)
 
 
+def _distinct_vectors(embeddings: DataFrame) -> tuple[Saved, Saved]:
+    """All rows with the ``digest`` of their vector if usable, and those vectors once each."""
+    vector = F.col("embedding")
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    complete = F.size(F.array_compact(vector)) == F.size(vector)
+    usable = F.coalesce(complete & (largest > 0) & (largest < math.inf), F.lit(False))
+    digest = F.when(usable, F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
+    # Ids may repeat, so rows are numbered; storing the numbers makes retries agree on them.
+    number = F.monotonically_increasing_id().alias("row")
+    rows = store(embeddings.select("vec_id", "embedding", digest.alias("digest"), number))
+    vectors = store(
+        rows.rows.where(F.isnotnull("digest"))
+        .groupBy("digest")
+        .agg(
+            F.min("row").alias("node"),
+            F.count("*").alias("copies"),
+            F.any_value("embedding").alias("embedding"),
+        )
+    )
+    return rows, vectors
+
+
 def _links_within_crowds(keyed: Saved) -> DataFrame:
     members = keyed.rows.select("node", "copies", "crowd").dropna()
     totals = members.groupBy("crowd").agg(
@@ -223,27 +245,10 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < recall < 1 and window >= 1):
         raise ValueError("need 0 < threshold <= 1, 0 < recall < 1 and window >= 1")
     bound_arrow_batches(embeddings.sparkSession)
-    vector = F.col("embedding")
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    complete = F.size(F.array_compact(vector)) == F.size(vector)
-    usable = F.coalesce(complete & (largest > 0) & (largest < math.inf), F.lit(False))
-    digest = F.when(usable, F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
-    # Ids may repeat, so rows are numbered; storing the numbers makes retries agree on them.
-    number = F.monotonically_increasing_id().alias("row")
-    rows = store(embeddings.select("vec_id", "embedding", digest.alias("digest"), number))
-    vectors = store(
-        rows.rows.where(F.isnotnull("digest"))
-        .groupBy("digest")
-        .agg(
-            F.min("row").alias("node"),
-            F.count("*").alias("copies"),
-            F.any_value("embedding").alias("embedding"),
-        )
-    )
-
+    rows, vectors = _distinct_vectors(embeddings)
     run_bits, passes = plan_passes(vectors.count, threshold, window, recall)
-    crowd, keys = _crowd(vectors, threshold).alias("crowd"), _sort_keys(passes, seed).alias("keys")
-    keyed = store(vectors.rows.select("*", crowd, keys))
+    added = {"crowd": _crowd(vectors, threshold, window), "keys": _sort_keys(passes, seed)}
+    keyed = store(vectors.rows.withColumns(added))
     vectors.release()
     tiles = _tiles(keyed.rows.drop("digest", "keys"), _places(keyed, run_bits, window))
     compared = tiles.groupBy("sweep", "left", "right").applyInArrow(
