@@ -84,6 +84,7 @@ def settle_in_blocks(
     first: DataFrame,
     settle: Callable[[Known, Inbox, Targets], None],
     tell: Callable[[DataFrame, Fanout], DataFrame] | None = None,
+    largest_block: float = math.inf,
 ) -> DataFrame:
     """Pass messages along ``links`` until no page's values change, and return those values.
 
@@ -92,20 +93,23 @@ def settle_in_blocks(
         settle: Updates what is known about some pages from their messages, following the links
             among them as far as there is news.
         tell: Makes ``(bundle, id, *values)`` messages from the values, flagged ``changed``, and the
-            links between blocks, which carry the ``bundle`` of their target. Without it each block
-            is settled once, and a further column ``open`` tells whether it has links to others.
+            links between blocks, which carry the block (``dst_group``) and ``bundle`` of their
+            target. Without it each block is settled once, and a further column ``open`` tells
+            whether it has links to others.
+        largest_block: Lowers the size of blocks, for a ``settle`` that redoes a block as a whole.
     """
     spark, limit = links.sparkSession, setting(links.sparkSession, HOT_KEY_ROWS)
     saved, seeds = store(links), store(first)
     ends = saved.rows.select(F.explode(F.array("src", "dst")))
-    blocks = connected_blocks(saved, seeds.rows.select("id").union(ends).distinct(), limit)
+    pages = seeds.rows.select("id").union(ends).distinct()
+    blocks = connected_blocks(saved, pages, min(limit, largest_block))
     partitions = partitions_for(spark, saved.count + seeds.count)
     bundles = max(4 * partitions, math.ceil((saved.count + seeds.count) / limit))
     bundle = F.pmod(F.xxhash64("group"), F.lit(bundles))
     with shuffling_into(spark, partitions):
         blocks = checkpoint(blocks.withColumn("bundle", bundle)).rows
     placed = lookup_ends(saved.rows, blocks, at_most=saved.count).selectExpr(
-        "src", "dst", "dst_bundle AS bundle", "src_group != dst_group AS crossing"
+        "src", "dst", "dst_group", "dst_bundle AS bundle", "src_group != dst_group AS crossing"
     )
     placed = store(placed, crossing=F.count_if("crossing"))
     saved.release()
