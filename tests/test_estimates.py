@@ -117,6 +117,13 @@ def test_related_pages_keep_the_mass_that_ends_in_a_trap(spark):
     assert {row.id: row.score for row in found.collect()} == pytest.approx(expected, abs=0.001)
 
 
+def test_mirrors_have_exactly_the_same_targets(spark):
+    lists = {1: [7, 8, 9], 2: [9, 8, 7, 7, 0], 3: [7, 8], 4: [7], 5: [7], 6: [7, 8, 9, 1]}
+    edges = edge_frame(spark, [(page, dst) for page, targets in lists.items() for dst in targets])
+    found = similarity.mirror_groups(edges, min_targets=2, sentinel=0)
+    assert tuples(found) == [(1, 1, 2, 3), (2, 1, 2, 3)]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_no_similar_pair_is_missed(spark, threshold):
     draw = random.Random(2)
