@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, even after some of their words were changed.
 
-Items of similar length form a size class. Every window of that size in a document is embedded by
-CGK random walks and looked up by its sampled signatures, and each hit is verified by the exact edit
-distance over words. Windows that share too few word n-grams with the class to be within any item's
-edit budget are skipped; that loses no match.
+An item is cut into one piece more than the edits it is allowed, so every match holds one of its
+pieces unchanged. The pieces are looked up at every word of a document, and each hit is verified by
+the exact edit distance over words. Hits with too few of the benchmark's word trigrams around them
+to be within the item's edit budget are skipped. Neither step loses a match.
 
 The search shuffles no document. The benchmark is indexed in blocks of bounded size that are sent to
 the tasks, and the corpus is read once for each block.
@@ -23,24 +23,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.arrays import lists_of, offsets_of, owners_of, ranges, slices_of, struct_of
-from linkrank.llm.edit_search import best_matches, signatures, walks_needed, windows_of
+from linkrank.llm.edit_search import best_matches, even_lengths, run_hashes, windows_of
 from linkrank.llm.text import over_texts, plain_words, row_key, string_hashes, unused_name
 from linkrank.plans.lineage import Saved, store
 from linkrank.plans.skew import Running, lookup, with_running
 
 _MATCHES = "array<struct<passage: long, edits: long, start: long, end: long>>"
-_SIZE_RATIO = 1.25
+_FILTER_WORDS = 3
 _FILTER_BITS = 22
 _CELLS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as a leak, and how hard to look for it.
+    """What counts as a leak, and how much of the benchmark is searched for at a time.
 
     A document leaks an item if some run of its words is within ``edit_share`` times the item's
-    length, rounded down, of insertions, deletions and substitutions of words. An unchanged item is
-    always found, and one with all those edits at random places with a probability of ``recall``.
+    length, rounded down, of insertions, deletions and substitutions of words. Every such run is
+    found, wherever in the item the edits fall.
 
     An item of more than ``max_words`` is cut into equal passages, and a match of any passage
     counts; a match of the whole item implies one. An item of fewer than ``min_words`` occurs by
@@ -49,14 +49,13 @@ class Search:
     """
 
     edit_share: float = 0.2
-    recall: float = 0.99
     min_words: int = 5
     max_words: int = 80
     block_words: int = 400_000
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_share <= 0.4 and 0 < self.recall < 1):
-            raise ValueError("need 0 <= edit_share <= 0.4 and 0 < recall < 1")
+        if not 0 <= self.edit_share <= 0.4:
+            raise ValueError("need 0 <= edit_share <= 0.4")
         if not 1 <= self.min_words <= self.max_words // 2:
             raise ValueError("need 1 <= min_words <= max_words / 2")
 
@@ -74,71 +73,49 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (string_hashes(words.vocabulary) | 1)[words.codes], words.counts
 
 
-def _gram_slots(symbols: np.ndarray, n: int) -> np.ndarray:
-    """The slot in a filter of the n-gram that starts at each symbol."""
-    hashes = np.zeros(len(symbols), np.uint64)
-    for shift in range(n):
-        hashes = (hashes + np.roll(symbols, -shift)) * 0x9E3779B97F4A7C15
+def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _FILTER_BITS)).view(np.int64)
 
 
-def _window_signatures(
-    symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, walks: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    step = max(_CELLS_AT_ONCE // (width * walks), 1)
-    for at in range(0, len(starts), step):
-        windows = windows_of(symbols, starts[at : at + step], ends[at : at + step], width)
-        yield at, signatures(windows, range(walks))
+class _Filter:
+    """A bit set that holds all of the given hashes, and a few others by chance."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        known = np.zeros(1 << _FILTER_BITS, bool)
+        known[_slots(hashes)] = True
+        self.bits = np.packbits(known)
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash may be one of the given ones."""
+        return np.unpackbits(self.bits).view(bool)[_slots(hashes)]
 
 
-class _SizeClass:
-    """The passages of similar lengths by their signatures, and a filter of their word n-grams."""
+class _Pieces:
+    """The pieces of ``size`` words by their hashes, each with its passage and its place in it."""
 
     def __init__(
-        self, symbols: np.ndarray, offsets: np.ndarray, members: np.ndarray, search: Search
+        self, symbols: np.ndarray, offsets: np.ndarray, starts: np.ndarray, size: int
     ) -> None:
-        starts, ends = offsets[members], offsets[members + 1]
-        lengths = np.unique(ends - starts).tolist()
-        self.width, edits = lengths[0], search.budget(lengths[-1])
-        self.walks = walks_needed(self.width, lengths[-1], edits, search.recall)
-        self.reach = lengths[-1] + edits
-        # An edit spoils at most n n-grams. Longer ones filter better, if enough of them stay.
-        for n in (3, 2, 1):
-            self.n = n
-            self.needed = min(length - n + 1 - n * search.budget(length) for length in lengths)
-            if self.needed >= max(self.width / 5, 1):
-                break
-        known = np.zeros(1 << _FILTER_BITS, bool)
-        known[_gram_slots(symbols, self.n)[ranges(starts, ends - starts - self.n + 1)]] = True
-        self.known = np.packbits(known)
-
-        signed = _window_signatures(symbols, starts, ends, self.width, self.walks)
-        keys = np.vstack([part for _, part in signed])
-        order = np.argsort(keys, axis=None)
-        distinct, sizes = np.unique(keys, return_counts=True)
-        self.keys, self.bounds = pd.Index(distinct), offsets_of(sizes).astype(np.int32)
-        self.passages = members[order // keys.shape[1]].astype(np.int32)
-
-    def candidates(
-        self, symbols: np.ndarray, slots: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Window starts with the passages that share a signature with them, a few at a time."""
-        seen = offsets_of(np.unpackbits(self.known)[slots])
-        ahead = np.pad(seen, (0, self.reach), "edge")[self.reach : -1]
-        starts = np.flatnonzero(ahead - seen[:-1] >= self.needed)
-        ends = offsets[np.searchsorted(offsets, starts, "right")]
-        last = np.clip(ends - self.n + 1, starts, starts + self.reach)
-        enough = seen[last] - seen[starts] >= self.needed
-        starts, ends = starts[enough], ends[enough]
-        for at, keys in _window_signatures(symbols, starts, ends, self.width, self.walks):
-            buckets = self.keys.get_indexer(keys.ravel())
-            hits = np.flatnonzero(buckets >= 0)
-            windows, buckets = at + hits // keys.shape[1], buckets[hits]
-            sizes = self.bounds[buckets + 1] - self.bounds[buckets]
-            for part in slices_of(sizes, _CELLS_AT_ONCE):
-                passages = self.passages[ranges(self.bounds[buckets[part]], sizes[part])]
-                pairs = pd.unique(np.repeat(windows[part], sizes[part]) << 32 | passages)
-                yield starts[pairs >> 32], pairs & 0xFFFFFFFF
+        keys = run_hashes(symbols, size)[starts]
+        distinct, counts = np.unique(keys, return_counts=True)
+        self.size, self.filter = size, _Filter(distinct)
+        self.keys, self.bounds = pd.Index(distinct), offsets_of(counts)
+        starts = starts[np.argsort(keys)]
+        self.passages = np.searchsorted(offsets, starts, "right") - 1
+        self.places = starts - offsets[self.passages]
+
+    def candidates(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Columns of text, passage and where a piece puts the passage's start, a few at a time."""
+        hashes = run_hashes(symbols, self.size)
+        hits = np.flatnonzero(self.filter.holds(hashes))
+        buckets = self.keys.get_indexer(hashes[hits])
+        hits, buckets = hits[buckets >= 0], buckets[buckets >= 0]
+        texts = np.searchsorted(offsets, hits, "right") - 1
+        counts = self.bounds[buckets + 1] - self.bounds[buckets]
+        for part in slices_of(counts, _CELLS_AT_ONCE):
+            pieces = ranges(self.bounds[buckets[part]], counts[part])
+            starts = np.repeat(hits[part], counts[part]) - self.places[pieces]
+            yield np.stack([np.repeat(texts[part], counts[part]), self.passages[pieces], starts])
 
 
 class _Index:
@@ -150,23 +127,40 @@ class _Index:
         self.symbols = words.flatten().to_numpy().view(np.uint64)
         self.lengths = words.value_lengths().to_numpy()
         self.offsets = offsets_of(self.lengths)
-        sizes = np.floor(np.log(self.lengths) / math.log(_SIZE_RATIO))
-        self.classes = [
-            _SizeClass(self.symbols, self.offsets, np.flatnonzero(sizes == size), search)
-            for size in np.unique(sizes)
+        self.budgets = np.fromiter(map(search.budget, self.lengths.tolist()), np.int64)
+        self.grams = _Filter(run_hashes(self.symbols, _FILTER_WORDS))
+        sizes = even_lengths(self.lengths, self.budgets + 1)
+        starts = offsets_of(sizes)[:-1]
+        self.pieces = [
+            _Pieces(self.symbols, self.offsets, starts[sizes == size], size)
+            for size in np.unique(sizes).tolist()
         ]
 
+    def _plausible(
+        self, candidates: np.ndarray, offsets: np.ndarray, seen: np.ndarray
+    ) -> np.ndarray:
+        """The distinct candidates with enough known n-grams, whose running count is ``seen``."""
+        texts, passages, starts = candidates
+        lengths, budgets = self.lengths[passages], self.budgets[passages]
+        first = np.maximum(starts - budgets, offsets[texts])
+        end = np.minimum(starts + lengths + budgets, offsets[texts + 1])
+        known = seen[np.maximum(end - _FILTER_WORDS + 1, first)] - seen[first]
+        # An edit spoils at most n of a passage's n-grams.
+        enough = known >= lengths - _FILTER_WORDS + 1 - _FILTER_WORDS * budgets
+        return pd.DataFrame(candidates[:, enough].T).drop_duplicates().to_numpy().T
+
     def _verified(
-        self, symbols: np.ndarray, offsets: np.ndarray, starts: np.ndarray, passages: np.ndarray
+        self, symbols: np.ndarray, offsets: np.ndarray, candidates: np.ndarray
     ) -> Iterator[np.ndarray]:
         """Columns of text, passage, edits, first word and end for the candidates within budget."""
+        texts, passages, starts = candidates
         for length in np.unique(self.lengths[passages]).tolist():
             budget = self.search.budget(length)
             alike = np.flatnonzero(self.lengths[passages] == length)
             for own in np.array_split(alike, math.ceil(len(alike) * length / _CELLS_AT_ONCE)):
-                text = np.searchsorted(offsets, starts[own], "right") - 1
+                text = texts[own]
                 first = np.maximum(starts[own] - budget, offsets[text])
-                around = windows_of(symbols, first, offsets[text + 1], length + 3 * budget)
+                around = windows_of(symbols, first, offsets[text + 1], length + 2 * budget)
                 begins = self.offsets[passages[own]]
                 patterns = windows_of(self.symbols, begins, begins + length, length)
                 edits, *span = best_matches(patterns, around)
@@ -177,10 +171,10 @@ class _Index:
         """For each text, the closest match of every passage that it holds."""
         symbols, counts = _symbols(texts)
         offsets, found = offsets_of(counts), [np.empty((5, 0), np.int64)]
-        slots = {n: _gram_slots(symbols, n) for n in {size.n for size in self.classes}}
-        for size in self.classes:
-            for starts, passages in size.candidates(symbols, slots[size.n], offsets):
-                found.extend(self._verified(symbols, offsets, starts, passages))
+        seen = offsets_of(self.grams.holds(run_hashes(symbols, _FILTER_WORDS)))
+        for pieces in self.pieces:
+            for hits in pieces.candidates(symbols, offsets):
+                found.extend(self._verified(symbols, offsets, self._plausible(hits, offsets, seen)))
         names = ["text", "passage", "edits", "start", "end"]
         rows = pd.DataFrame(np.hstack(found).T, columns=names).sort_values(names)
         best = rows.drop_duplicates(["text", "passage"])
@@ -191,10 +185,8 @@ class _Index:
 def _cut(texts: pa.Array, search: Search) -> pa.Array:
     """The words of each item, in passages of nearly equal lengths."""
     symbols, counts = _symbols(texts)
-    pieces = -(-counts // search.max_words)
-    item, number = owners_of(pieces), ranges(np.zeros_like(pieces), pieces)
-    lengths = (counts[item] + number) // pieces[item]
-    return lists_of(lists_of(symbols.view(np.int64), lengths), pieces)
+    parts = -(-counts // search.max_words)
+    return lists_of(lists_of(symbols.view(np.int64), even_lengths(counts, parts)), parts)
 
 
 def _passages(benchmark: DataFrame, search: Search) -> DataFrame:

@@ -1,21 +1,16 @@
-"""The array routines behind a search by edit distance: CGK signatures and exact verification.
+"""The array routines behind a search by edit distance: hashed pieces and exact verification.
 
-The CGK embedding (Chakraborty, Goldenberg and Koucký, 2016) walks along a sequence. At each step it
-writes the current symbol, and a coin that depends on the step and the symbol decides whether it
-moves on. Walks over similar sequences fall out of step at an edit and later back into step, so a
-small edit distance becomes a small Hamming distance. A signature samples a few steps of one walk.
+An edit touches at most one of the pieces that a sequence is cut into. Of ``k + 1`` pieces, one
+therefore survives any ``k`` edits unchanged, wherever they fall (Wu and Manber, 1992).
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-PADDING = 0
-SIGNATURES_PER_WALK = 8
+from linkrank.llm.arrays import owners_of, ranges
 
-_SAMPLES = 3
-_WALKS_PER_TRY = 4
-_TRIALS = 600
+PADDING = 0
 
 
 def windows_of(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
@@ -24,56 +19,19 @@ def windows_of(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, width:
     return np.where(places < ends[:, None], symbols.take(places, mode="clip"), PADDING)
 
 
-def signatures(windows: np.ndarray, walks: range) -> np.ndarray:
-    """For each row of symbols, ``SIGNATURES_PER_WALK`` hashes from each of the numbered walks."""
-    count, width = windows.shape
-    # A walk covers half a symbol per step, so these steps seldom run off the end.
-    stretch = max(width // 2, 1)
-    draws = [np.random.default_rng([width, walk]) for walk in walks]
-    coins = np.stack([draw.bit_generator.random_raw(_SAMPLES * stretch) for draw in draws])
-    shape = (SIGNATURES_PER_WALK, _SAMPLES)
-    sampled = np.stack([draw.integers(stretch, size=shape) for draw in draws])
-    sampled += stretch * np.arange(_SAMPLES)
-
-    flat = np.pad(windows, [(0, 0), (0, 1)], constant_values=PADDING).ravel()
-    places = np.tile(np.arange(count) * (width + 1), (len(walks), 1))
-    written = np.empty((coins.shape[1], len(walks), count), np.uint64)
-    for step, coin in enumerate(coins.T | 1):
-        # The product hashes the symbol for this step, and its top bit is the coin; padding stays.
-        written[step] = flat[places] * coin[:, None]
-        places += (written[step] >> 63).view(np.int64)
-    chosen = written[sampled, np.arange(len(walks))[:, None, None]]
-    return chosen.sum(axis=2).reshape(-1, count).T
-
+def even_lengths(totals: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The lengths that cut each total into so many nearly equal parts, one total after another."""
+    owner, number = owners_of(parts), ranges(np.zeros_like(parts), parts)
+    return (totals[owner] + number) // parts[owner]
 
-def _edited(original: np.ndarray, edits: int, draw: np.random.Generator) -> np.ndarray:
-    """Each row after random substitutions, deletions and insertions, padded to twice its length."""
-    count, length = original.shape
-    rows = np.arange(count)[:, None]
-    places = draw.random((count, length)).argsort(axis=1)[:, :edits]
-    kinds = draw.integers(3, size=places.shape)
-    new = draw.integers(1, 2**64, size=places.shape, dtype=np.uint64)
-    spaced = np.full((count, 2 * length), PADDING, np.uint64)
-    spaced[:, ::2] = original
-    spaced[rows, 2 * places + (kinds == 2)] = np.where(kinds == 1, PADDING, new)
-    return spaced[rows, np.argsort(spaced == PADDING, axis=1, kind="stable")]
 
-
-def walks_needed(width: int, length: int, edits: int, recall: float) -> int:
-    """How many walks over ``width`` symbols find a sequence of ``length`` after so many edits.
-
-    The embedding's proven bounds are far too loose to size an index, so walks are added until they
-    reach ``recall`` on random sequences with randomly placed edits.
-    """
-    draw = np.random.default_rng([width, length, edits])
-    original = draw.integers(1, 2**64, size=(_TRIALS, length), dtype=np.uint64)
-    missed = np.stack([original[:, :width], _edited(original, edits, draw)[:, :width]])
-    walks = 0
-    while missed.shape[1] > (1 - recall) * _TRIALS:
-        more = range(walks, walks + _WALKS_PER_TRY)
-        found = (signatures(missed[0], more) == signatures(missed[1], more)).any(axis=1)
-        missed, walks = missed[:, ~found], more.stop
-    return walks
+def run_hashes(symbols: np.ndarray, n: int) -> np.ndarray:
+    """A hash of the ``n`` symbols from each symbol on. The last runs wrap around."""
+    hashes = np.zeros(len(symbols), np.uint64)
+    for shift in range(n):
+        hashes += np.roll(symbols, -shift)
+        hashes *= 0x9E3779B97F4A7C15
+    return hashes
 
 
 def best_matches(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:

@@ -1,6 +1,8 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from linkrank.llm.decontamination import Search, drop_contaminated, find_leaks
 from linkrank.llm.edit_search import best_matches
@@ -57,6 +59,50 @@ def test_edited_items_are_found_at_the_target_recall_and_nothing_else(spark):
     assert all(edits for _, _, edits in expected - found)
 
 
+def test_items_are_found_wherever_their_edits_are_bunched(spark):
+    # The items and their damaged copies are made up for the test.
+    items = {length: [f"w{length}x{at}" for at in range(length)] for length in range(5, 81)}
+    rows, expected = [], {}
+    for length, item in items.items():
+        budget, middle = length // 5, length // 2
+        copies = {
+            "no start": item[budget:],
+            "no end": item[:-budget],
+            "neither": item[budget // 2 :][: length - budget],
+            "no middle": item[:middle] + item[middle + budget :],
+            "other start": ["changed"] * budget + item[budget:],
+            "longer": item[:middle] + ["added"] * budget + item[middle:],
+        }
+        for kind, copy in copies.items():
+            for around in ([], prose(length, 20).split()):
+                expected[len(rows), length, budget] = kind
+                rows.append((len(rows), " ".join(around + copy + around)))
+    listed = benchmark(spark, [(length, " ".join(item)) for length, item in items.items()])
+    docs = documents(spark, rows)
+    found = {tuple(row[:3]) for row in find_leaks(docs, listed).collect()}
+    assert Counter(kind for leak, kind in expected.items() if leak not in found) == {}
+    assert found == expected.keys()
+    assert drop_contaminated(docs, listed).count() == 0
+
+
+@pytest.mark.parametrize("edit_share", [0, 0.2, 0.4])
+def test_leaks_equal_brute_force_on_repetitive_texts(spark, edit_share):
+    draw, search = random.Random(1), Search(edit_share=edit_share)
+    items = [draw.choices("abc", k=draw.randint(5, 25)) for _ in range(30)]
+    texts = [draw.choices("abc", k=draw.randint(0, 50)) for _ in range(80)]
+    expected = [
+        (doc_id, item_id, edits)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (edits := least_edits(item, text)) <= search.budget(len(item))
+    ]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))), search).collect()
+    assert expected and sorted(row[:3] for row in found) == expected
+    for doc_id, item_id, edits, start, end in found:
+        assert least_edits(items[item_id], texts[doc_id][start:end]) == edits
+
+
 def test_odd_rows_on_both_sides(spark):
     item, long_item = "Die Straße ist lang, und the road goes ever on.", prose(7, 400)
     items = [(1, item), (1, item), (2, item.upper()), (None, item), (3, long_item)]
