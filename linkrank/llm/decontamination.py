@@ -19,6 +19,7 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +45,8 @@ class Search:
 
     An item of more than ``max_words`` is cut into equal passages, and a match of any passage
     counts; a match of the whole item implies one. An item of fewer than ``min_words`` occurs by
-    chance and is no evidence of a leak. One index holds about ``block_words`` words of the
-    benchmark.
+    chance within a sentence, so it counts only where it is, word for word, a whole document or
+    whole lines of one. One index holds about ``block_words`` words of the benchmark.
     """
 
     edit_share: float = 0.2
@@ -61,7 +62,7 @@ class Search:
 
     def budget(self, length: int) -> int:
         """The edits allowed in a passage of this many words."""
-        return math.floor(self.edit_share * length + 1e-9)
+        return math.floor(self.edit_share * length + 1e-9) if length >= self.min_words else 0
 
 
 DEFAULT_SEARCH = Search()
@@ -73,6 +74,15 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (string_hashes(words.vocabulary) | 1)[words.codes], words.counts
 
 
+def _symbols_in_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts as hashes, the texts' offsets, and which offsets lie between lines."""
+    lines = pc.split_pattern(pc.replace_substring(texts, "\r", "\n"), "\n")
+    symbols, counts = _symbols(lines.flatten())
+    line_offsets, breaks = offsets_of(counts), np.zeros(len(symbols) + 1, bool)
+    breaks[line_offsets] = True
+    return symbols, line_offsets[offsets_of(lines.value_lengths().to_numpy())], breaks
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _FILTER_BITS)).view(np.int64)
 
@@ -137,9 +147,12 @@ class _Index:
         ]
 
     def _plausible(
-        self, candidates: np.ndarray, offsets: np.ndarray, seen: np.ndarray
+        self, candidates: np.ndarray, offsets: np.ndarray, breaks: np.ndarray, seen: np.ndarray
     ) -> np.ndarray:
-        """The distinct candidates with enough known n-grams, whose running count is ``seen``."""
+        """The distinct candidates with enough known n-grams, whose running count is ``seen``.
+
+        One of fewer than ``min_words`` must also begin and end at line ``breaks``.
+        """
         texts, passages, starts = candidates
         lengths, budgets = self.lengths[passages], self.budgets[passages]
         first = np.maximum(starts - budgets, offsets[texts])
@@ -147,7 +160,8 @@ class _Index:
         known = seen[np.maximum(end - _FILTER_WORDS + 1, first)] - seen[first]
         # An edit spoils at most n of a passage's n-grams.
         enough = known >= lengths - _FILTER_WORDS + 1 - _FILTER_WORDS * budgets
-        return pd.DataFrame(candidates[:, enough].T).drop_duplicates().to_numpy().T
+        telling = (lengths >= self.search.min_words) | (breaks[first] & breaks[end])
+        return pd.DataFrame(candidates[:, enough & telling].T).drop_duplicates().to_numpy().T
 
     def _verified(
         self, symbols: np.ndarray, offsets: np.ndarray, candidates: np.ndarray
@@ -169,12 +183,13 @@ class _Index:
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the closest match of every passage that it holds."""
-        symbols, counts = _symbols(texts)
-        offsets, found = offsets_of(counts), [np.empty((5, 0), np.int64)]
+        symbols, offsets, breaks = _symbols_in_lines(texts)
+        found = [np.empty((5, 0), np.int64)]
         seen = offsets_of(self.grams.holds(run_hashes(symbols, _FILTER_WORDS)))
         for pieces in self.pieces:
             for hits in pieces.candidates(symbols, offsets):
-                found.extend(self._verified(symbols, offsets, self._plausible(hits, offsets, seen)))
+                candidates = self._plausible(hits, offsets, breaks, seen)
+                found.extend(self._verified(symbols, offsets, candidates))
         names = ["text", "passage", "edits", "start", "end"]
         rows = pd.DataFrame(np.hstack(found).T, columns=names).sort_values(names)
         best = rows.drop_duplicates(["text", "passage"])
@@ -193,8 +208,8 @@ def _passages(benchmark: DataFrame, search: Search) -> DataFrame:
     """``(item_id, passage, words)``, where equal passages have the same number."""
     cut = over_texts(partial(_cut, search=search), "array<array<long>>")
     passages = benchmark.select("item_id", F.explode_outer(cut).alias("words"))
-    long_enough = passages.where(F.size("words") >= search.min_words).distinct()
-    return store(long_enough.withColumn("passage", F.xxhash64("words"))).rows
+    worded = passages.where(F.size("words") > 0).distinct()
+    return store(worded.withColumn("passage", F.xxhash64("words"))).rows
 
 
 def _searches(passages: DataFrame, search: Search) -> Iterator[Column]:

@@ -103,18 +103,34 @@ def test_leaks_equal_brute_force_on_repetitive_texts(spark, edit_share):
         assert least_edits(items[item_id], texts[doc_id][start:end]) == edits
 
 
+def test_short_items_match_whole_documents_and_whole_lines(spark):
+    # The questions are made up for the test.
+    listed = benchmark(spark, [(1, "Who sank Zorbia?"), (2, "Why?"), (3, "?!")])
+    leaking = [(1, "WHO SANK ZORBIA"), (2, "A quiz\r\n- Who sank Zorbia?\rWhy?\nNobody knows.")]
+    leaking += [(3, "Who sank\nZorbia?")]
+    clean = [(4, "Ask who sank Zorbia"), (5, "Who sank Zorbia, and why?"), (6, "Who sank it?")]
+    clean += [(7, "Who sank"), (8, "Zorbia?"), (9, "?!"), (10, ""), (11, None)]
+    docs = documents(spark, leaking + clean).coalesce(1)
+    expected = [(1, 1, 0, 0, 3), (2, 1, 0, 2, 5), (2, 2, 0, 5, 6), (3, 1, 0, 0, 3)]
+    for search in (Search(), Search(edit_share=0.4)):
+        assert unordered(find_leaks(docs, listed, search).collect()) == expected
+    kept = drop_contaminated(docs, listed).select("doc_id", "text")
+    assert unordered(kept.collect()) == unordered(clean)
+
+
 def test_odd_rows_on_both_sides(spark):
     item, long_item = "Die Straße ist lang, und the road goes ever on.", prose(7, 400)
     items = [(1, item), (1, item), (2, item.upper()), (None, item), (3, long_item)]
     items += [(4, None), (5, ""), (6, "one"), (7, "日本語のテキストです")]
-    clean = [*enumerate(ODD_TEXTS[:8]), (3, "one"), (None, "fine"), (20, "same id, other text")]
+    clean = [(at, text) for at, text in enumerate(ODD_TEXTS[:8]) if text != "one"]
+    clean += [(9, "only one of many"), (None, "fine"), (20, "same id, other text")]
     clean += [(30, "Die Straße ist lang, und"), (31, "the road goes ever on.")]
     shouted = "a b DIE STRASSE\nist lang!! und the “road” goes ever on"
     leaking = [(20, shouted), (20, shouted), (21, prose(8, 60_000) + " " + long_item)]
-    leaking += [(None, "これは日本語のテキストです。")]
+    leaking += [(None, "これは日本語のテキストです。"), (3, "one"), (3, "one")]
     docs, listed = documents(spark, clean + leaking).coalesce(1), benchmark(spark, items)
     expected = [(20, item_id, 0, 2, 12) for item_id in (1, 2, None)]
-    expected += [(21, 3, 0, 60_000, 60_080), (None, 7, 0, 3, 13)]
+    expected += [(21, 3, 0, 60_000, 60_080), (None, 7, 0, 3, 13), (3, 6, 0, 0, 1)]
     assert unordered(find_leaks(docs, listed).collect()) == unordered(expected)
     for search in (Search(), Search(block_words=200)):
         kept = drop_contaminated(docs, listed, search)
