@@ -1,11 +1,12 @@
-"""The built-in catalogue: short public licences in full, standard headers, and one-line notices.
+"""The built-in catalogue: common public licences in full, standard headers, and one-line notices.
 
-Long licences are not repeated here; load them with ``licenses.read_catalogue``.
+Long licences lie in the folder ``full_licenses``, each in a file named after its identifier.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 MIT = """
@@ -103,6 +104,20 @@ _SUBJECTS = ["", "This work is", "This project is", "This software is", "This fi
 _VERBS = ["licensed", "released", "distributed", "available"]
 _LINKS = ["under", "under a", "under the", "under the terms of the"]
 
+# Copies often stop here, and leave out the appendix on how to apply the licence.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _full_licenses() -> Iterator[tuple[str, str]]:
+    """SPDX identifiers with the entire text, and with the terms alone if an appendix follows."""
+    for file in (files("linkrank.llm") / "full_licenses").iterdir():
+        identifier, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield identifier, text
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield identifier, terms
+            yield identifier, terms + end
+
 
 def _names() -> Iterator[tuple[str, list[str]]]:
     """SPDX identifiers with the names that notices use for them."""
@@ -126,6 +141,7 @@ def known_licenses() -> Iterator[tuple[str, str]]:
     yield "ISC", ISC
     yield "BSD-2-Clause", _BSD.format(third_clause="")
     yield "BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)
+    yield from _full_licenses()
     yield "Apache-2.0", _APACHE_HEADER
     yield "MPL-2.0", _MOZILLA_HEADER
     yield "All-Rights-Reserved", "All rights reserved."

@@ -1,6 +1,7 @@
 """The copyright holders here are made up for the tests."""
 
 import textwrap
+from importlib.resources import files
 
 from linkrank.llm.license_texts import ISC, MIT, known_licenses
 from linkrank.llm.licenses import read_catalogue, scan_licenses
@@ -41,6 +42,25 @@ def test_faithful_copies_match_and_changed_ones_do_not(spark):
     assert found[None][1] == "ISC"
 
 
+def test_entire_long_licences_are_known_by_default(spark):
+    names = ["Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0"]
+    names += ["GFDL-1.2", "GFDL-1.3", "MPL-1.1", "MPL-2.0", "Unlicense"]
+    names += ["CC0-1.0", "CC-BY-3.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0"]
+    folder = files("linkrank.llm") / "full_licenses"
+    texts = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in names}
+    apache = texts["Apache-2.0"]
+    cases = [
+        *[(text, name, True) for name, text in texts.items()],
+        *[(textwrap.indent(text.upper(), "# "), name, True) for name, text in texts.items()],
+        *[(f"{prose(0, 30)}\n{text}\n{prose(1, 30)}", name, False) for name, text in texts.items()],
+        (apache.partition("APPENDIX")[0], "Apache-2.0", True),
+        (apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody"), "Apache-2.0", True),
+        (texts["Unlicense"].replace("Anyone is free", "Nobody is free"), None, False),
+    ]
+    found = scan(spark, [(at, text) for at, (text, _, _) in enumerate(cases)])
+    assert [(found[at][1], found[at][3]) for at in sorted(found)] == [case[1:] for case in cases]
+
+
 def test_a_catalogue_of_files_and_empty_tables(spark, tmp_path):
     for name in ("Second", "First"):
         (tmp_path / f"{name}.txt").write_text("Do as you please,\nbut be kind.")
