@@ -13,7 +13,8 @@ from linkrank.plans.lineage import checkpoint, store
 from linkrank.plans.settings import partitions_for
 from linkrank.plans.skew import lookup_ends
 
-_REGISTER_BITS = 12
+# Spark meets this bound with 4,096 registers, whose standard error is about 1.6%.
+_LINKER_ERROR = 0.02
 _SUPPORTER_REGISTER_BITS = 8
 
 
@@ -44,27 +45,6 @@ def heavy_targets(
     return counts.rows.dropna().where(F.col("in_links") >= share * counts.measures["links"])
 
 
-def _distinct_estimates(hashes: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group, its ``rows`` and a HyperLogLog ``estimate`` of its distinct values of ``hash``.
-
-    Registers are rows here. A small group then costs only the few it touches, where the built-in
-    aggregate would shuffle a full set of registers from every task that sees the group.
-    """
-    size = 2**_REGISTER_BITS
-    rest = F.shiftrightunsigned("hash", _REGISTER_BITS)
-    trailing_zeros = F.bit_count(F.bitwise_not(rest).bitwiseAND(rest - 1))
-    registers = hashes.groupBy(*group, F.pmod("hash", F.lit(size))).agg(
-        F.max(trailing_zeros + 1).alias("level"), F.count("*").alias("rows")
-    )
-    empty = size - F.count("*")
-    harmonic = 0.7213 / (1 + 1.079 / size) * size**2 / (F.sum(F.pow(F.lit(0.5), "level")) + empty)
-    sparse = (harmonic <= 2.5 * size) & (empty > 0)
-    estimate = F.when(sparse, size * F.log(F.try_divide(F.lit(size), empty))).otherwise(harmonic)
-    return registers.groupBy(*group).agg(
-        F.sum("rows").alias("rows"), F.rint(estimate).cast("long").alias("estimate")
-    )
-
-
 def site_linkers(
     edges: DataFrame, vertices: DataFrame, sentinel: PageId | None = None
 ) -> DataFrame:
@@ -74,19 +54,11 @@ def site_linkers(
     neither on repeats nor on the order of the rows.
     """
     ends = lookup_ends(page_links(edges, sentinel), page_sites(vertices))
-    linkers = F.create_map(F.lit("page"), F.xxhash64("src"), F.lit("site"), F.xxhash64("src_site"))
-    hashes = ends.where(F.col("src_site") != F.col("dst_site")).select(
-        F.col("dst_site").alias("site"), F.explode(linkers).alias("kind", "hash")
-    )
-    kind, estimate = F.col("kind"), F.col("estimate")
-    return (
-        _distinct_estimates(hashes, ["site", "kind"])
-        .groupBy("site")
-        .agg(
-            F.max("rows").alias("links"),
-            F.max(F.when(kind == "page", estimate)).alias("linking_pages"),
-            F.max(F.when(kind == "site", estimate)).alias("linking_sites"),
-        )
+    outside = ends.where(F.col("src_site") != F.col("dst_site"))
+    return outside.groupBy(F.col("dst_site").alias("site")).agg(
+        F.count("*").alias("links"),
+        F.approx_count_distinct("src", _LINKER_ERROR).alias("linking_pages"),
+        F.approx_count_distinct("src_site", _LINKER_ERROR).alias("linking_sites"),
     )
 
 

@@ -80,6 +80,15 @@ def test_large_linker_counts_are_close_and_ignore_repeats(spark):
     assert by_key(repeated) == {"hub": (180_000, pages, sites)}
 
 
+def test_linkers_are_counted_by_the_built_in_sketch_without_multiplying_rows(spark):
+    vertices = spark.range(1, 6).selectExpr("id", "if(id = 1, 'hub', string(id % 2)) AS site")
+    edges = vertices.selectExpr("id AS src", "1L AS dst")
+    linkers = sketches.site_linkers(edges, vertices)
+    plan = linkers._jdf.queryExecution().optimizedPlan().toString()
+    assert "approx_count_distinct" in plan and "explode" not in plan
+    assert by_key(linkers) == {"hub": (4, 4, 2)}
+
+
 def test_supporters(spark, crawl_dir, crawl_graph):
     found = by_key(structure.supporters_estimate(spark, crawl_dir))
     assert sorted(found) == crawl_graph.pages
