@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import PageId, page_ids, page_links, page_sites
+from linkrank.operators.graph import PageId, page_ids, page_links, page_sites, union_all
 from linkrank.plans.fanout import fanout
 from linkrank.plans.lineage import checkpoint, store
-from linkrank.plans.settings import partitions_for
+from linkrank.plans.settings import partitions_for, slices
 from linkrank.plans.skew import lookup_ends
 
 # Spark meets this bound with 4,096 registers, whose standard error is about 1.6%.
@@ -71,23 +71,33 @@ def supporters(
     """``(id, within_1, ...)``: how many pages, itself included, reach each page in so many links.
 
     Every page holds a HyperLogLog sketch of its supporters and merges those of its sources once
-    per hop (Boldi, Rosa and Vigna's HyperANF). The standard error is about 6.5%.
+    per hop (Boldi, Rosa and Vigna's HyperANF). The standard error is about 6.5%. Sketches are far
+    larger than links, so a large graph merges them for one slice of the targets at a time.
     """
     if max_hops < 1:
         raise ValueError(f"max_hops must be at least 1, not {max_hops}")
     loops = page_ids(edges, vertices, sentinel).select("id", "id")
     links = store(page_links(edges, sentinel).union(loops))
     target = F.col("dst").alias("id")
-    size = F.hll_sketch_estimate("sketch")
-    with fanout(links.rows, partitions_for(edges.sparkSession, links.count), links.count) as onward:
-        direct = F.hll_sketch_agg("src", _SUPPORTER_REGISTER_BITS).alias("sketch")
-        sketches = checkpoint(links.rows.groupBy(target).agg(direct)).rows
-        counts = sketches.select("id", size.alias("within_1"))
-        for hops in range(2, max_hops + 1):
-            merged = F.hll_union_agg("sketch").alias("sketch")
-            sketches = checkpoint(onward.send(sketches).groupBy(target).agg(merged)).rows
-            name = f"within_{hops}"
-            counts = counts.join(sketches.select("id", size.alias(name)), "id")
-            counts = counts.withColumn(name, F.greatest(name, f"within_{hops - 1}"))
-    links.release()
+    spark, sizes = edges.sparkSession, []
+    with fanout(links.rows, partitions_for(spark, links.count), links.count) as onward:
+        sent, sketches = links.rows, []
+        merged = F.hll_sketch_agg("src", _SUPPORTER_REGISTER_BITS)
+        for hops in range(1, max_hops + 1):
+            earlier, sketches, name = sketches, [], f"within_{hops}"
+            for chosen in slices(spark, links.count, "dst"):
+                reached = sent.where(chosen).groupBy(target).agg(merged.alias("sketch"))
+                reached = reached.withColumn(name, F.hll_sketch_estimate("sketch"))
+                sketches.append(checkpoint(reached if hops < max_hops else reached.drop("sketch")))
+            for saved in earlier:
+                saved.release()
+            state = union_all(saved.rows for saved in sketches)
+            sizes.append(checkpoint(state.select("id", name)).rows)
+            sent, merged = onward.send(state), F.hll_union_agg("sketch")
+    for saved in (links, *sketches):
+        saved.release()
+    counts = sizes[0]
+    for hops, size in enumerate(sizes[1:], 2):
+        name = f"within_{hops}"
+        counts = counts.join(size, "id").withColumn(name, F.greatest(name, f"within_{hops - 1}"))
     return counts

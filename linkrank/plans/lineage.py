@@ -14,7 +14,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.plans.settings import fixed_partitioning, is_local
+from linkrank.plans.settings import dropping_shuffles, fixed_partitioning, is_local
 from linkrank.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -118,8 +118,8 @@ def checkpoint(rows: DataFrame, **measures: Column) -> Saved:
     go through :func:`store` instead, which resets it.
     """
     shared_folder(rows.sparkSession)
-    watched, observation = observed(rows, **measures)
-    with fixed_partitioning(rows.sparkSession):
+    with fixed_partitioning(rows.sparkSession), dropping_shuffles(rows.sparkSession):
+        watched, observation = observed(rows, **measures)
         if not _estimate_is_modest(watched):
             return store(rows, **measures)
         saved = watched.checkpoint()
@@ -130,6 +130,7 @@ def store(rows: DataFrame, **measures: Column) -> Saved:
     """Write the rows as a scratch table: compact, prunable and of a size the planner knows."""
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows, observation = observed(rows, **measures)
-    rows.write.parquet(folder)
+    with dropping_shuffles(spark):
+        rows, observation = observed(rows, **measures)
+        rows.write.parquet(folder)
     return _saved(spark.read.schema(rows.schema).parquet(folder), observation, folder)

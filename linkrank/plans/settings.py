@@ -7,7 +7,8 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.linkrank.hotKeyRows"
 PARTITION_ROWS = "spark.linkrank.partitionRows"
@@ -16,6 +17,8 @@ _DEFAULTS = {HOT_KEY_ROWS: 250_000, PARTITION_ROWS: 2_000_000}
 _FEWEST_ROWS_WORTH_A_TASK = 100_000
 # Beyond this, keeping track of shuffle blocks costs more than larger partitions do.
 MOST_PARTITIONS = 100_000
+# Every slice scans the input again, so their number must not grow with it.
+_MOST_SLICES = 6
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -38,6 +41,15 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return min(math.ceil(needed / cores) * cores, MOST_PARTITIONS)
 
 
+def slices(spark: SparkSession, rows: int, key: str) -> list[Column]:
+    """Conditions that split rows by ``key``, so that a wide shuffle need not be on disk at once."""
+    wave = setting(spark, PARTITION_ROWS) * spark.sparkContext.defaultParallelism
+    count = min(math.ceil(rows / wave), _MOST_SLICES)
+    if count <= 1:
+        return [F.lit(True)]
+    return [F.pmod(F.xxhash64(key), F.lit(count)) == index for index in range(count)]
+
+
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""
@@ -59,6 +71,14 @@ def shuffling_into(spark: SparkSession, partitions: int) -> AbstractContextManag
     return overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark delete the shuffle files of each query of a block as soon as that query ends.
+
+    Otherwise they stay until the next garbage collection, and a loop piles up those of all steps.
+    """
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def fixed_partitioning(spark: SparkSession) -> AbstractContextManager[None]:
     """Plan without adaptive execution, which hides the partitioning of checkpoints and caches.
 
