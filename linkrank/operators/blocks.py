@@ -84,7 +84,6 @@ def settle_in_blocks(
     first: DataFrame,
     settle: Callable[[Known, Inbox, Targets], None],
     tell: Callable[[DataFrame, Fanout], DataFrame] | None = None,
-    largest_block: float = math.inf,
 ) -> DataFrame:
     """Pass messages along ``links`` until no page's values change, and return those values.
 
@@ -96,13 +95,12 @@ def settle_in_blocks(
             links between blocks, which carry the block (``dst_group``) and ``bundle`` of their
             target. Without it each block is settled once, and a further column ``open`` tells
             whether it has links to others.
-        largest_block: Lowers the size of blocks, for a ``settle`` that redoes a block as a whole.
     """
     spark, limit = links.sparkSession, setting(links.sparkSession, HOT_KEY_ROWS)
     saved, seeds = store(links), store(first)
     ends = saved.rows.select(F.explode(F.array("src", "dst")))
     pages = seeds.rows.select("id").union(ends).distinct()
-    blocks = connected_blocks(saved, pages, min(limit, largest_block))
+    blocks = connected_blocks(saved, pages, limit)
     partitions = partitions_for(spark, saved.count + seeds.count)
     bundles = max(4 * partitions, math.ceil((saved.count + seeds.count) / limit))
     bundle = F.pmod(F.xxhash64("group"), F.lit(bundles))

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-import heapq
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.numbers import ratio
-from linkrank.operators.blocks import Inbox, Known, Targets, settle_in_blocks
+from linkrank.operators.cores import settle_cores
 from linkrank.operators.graph import PageId, both_directions, neighbour_pairs, page_ids
-from linkrank.plans.fanout import Fanout
-from linkrank.plans.lineage import Saved, checkpoint, store
-from linkrank.plans.settings import HOT_KEY_ROWS, setting
+from linkrank.plans.lineage import Saved, store
 from linkrank.plans.skew import lookup, lookup_ends
 
-_LARGEST_BLOCK = 20_000
-
 
 def _pairs_and_degrees(edges: DataFrame, sentinel: PageId | None) -> tuple[Saved, Saved]:
     pairs = store(neighbour_pairs(edges, sentinel).drop("mutual"))
@@ -63,68 +57,16 @@ def page_triangles(
     )
 
 
-def _peel(known: Known, inbox: Inbox, neighbours: Targets) -> None:
-    """Remove the page with the fewest neighbours left, again and again, at a level that only rises.
-
-    A message tells how many of a page's neighbours in other blocks last until which level. Pages
-    that are not connected to a message keep their bound.
-    """
-    left, waiting = {}, [page for page, _, _ in inbox]
-    while waiting:
-        if (page := waiting.pop()) not in left:
-            left[page] = len(neighbours[page])
-            waiting += neighbours[page]
-    for page, _, count in inbox:
-        left[page] += count
-    queue = [(count, 0, page) for page, count in left.items()]
-    queue += [(until, count, page) for page, until, count in inbox if count]
-    heapq.heapify(queue)
-    level = 0
-    while left:
-        due, lost, page = heapq.heappop(queue)
-        if page not in left:
-            continue
-        level = max(level, due)
-        if not lost:
-            known[page] = level, 0
-            del left[page]
-        for loser in [page] if lost else neighbours[page]:
-            if loser in left:
-                left[loser] -= lost or 1
-                heapq.heappush(queue, (left[loser], 0, loser))
-
-
-def _tighten_bounds(known: Known, inbox: Inbox, neighbours: Targets) -> None:
-    if not known:
-        # The first messages give only degrees, so neighbours in other blocks are taken to last.
-        inbox = [(page, degree, degree - len(neighbours[page])) for page, degree, _ in inbox]
-    _peel(known, inbox, neighbours)
-
-
 def core_numbers(
     edges: DataFrame, vertices: DataFrame | None = None, sentinel: PageId | None = None
 ) -> DataFrame:
     """``(id, core_number)``: the largest k of a set with the page in which all have k neighbours.
 
-    Every page starts with its degree as an upper bound. Each block is then peeled exactly, given
-    the bounds of the pages around it, until no bound falls any more. Once few bounds fall, only the
-    blocks beside them are peeled again.
+    Every page starts with its degree as an upper bound, and lowers it to what the bounds of its
+    neighbours support, until no bound falls any more. The result is exact.
     """
-
-    def tell(state: DataFrame, crossing: Fanout) -> DataFrame:
-        bounds = state.select("id", "bound")
-        news = crossing.send(state.where("changed")).groupBy(F.col("dst").alias("id"))
-        lowest = news.agg(F.min("bound").alias("lowest"), F.min("dst_group").alias("dst_group"))
-        undercut = lowest.join(bounds.hint("shuffle_hash"), "id").where("lowest < bound")
-        stirred, sent = checkpoint(undercut.select("dst_group")), crossing.send(bounds)
-        if stirred.count <= setting(state.sparkSession, HOT_KEY_ROWS):
-            sent = sent.join(F.broadcast(stirred.rows), "dst_group", "left_semi")
-        return sent.groupBy("bundle", "dst", "bound").count()
-
     pairs, degrees = _pairs_and_degrees(edges, sentinel)
-    first = degrees.rows.toDF("id", "bound").withColumn("count", F.lit(0).cast("long"))
-    arcs = both_directions(pairs.rows).drop("forward")
-    bounds = settle_in_blocks(arcs, first, _tighten_bounds, tell, _LARGEST_BLOCK)
+    bounds = settle_cores(pairs, degrees.rows)
     pairs.release()
     degrees.release()
     pages = page_ids(edges, vertices, sentinel).join(bounds, "id", "left")
