@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.degrees import degrees_from_contacts
+from linkrank.operators.degrees import contacts, degrees_from_contacts
 from linkrank.operators.graph import PageId, page_sites
 from linkrank.plans.lineage import Saved, store
-from linkrank.plans.skew import lookup, lookup_ends
+from linkrank.plans.settings import partitions_for, shuffling_into
+from linkrank.plans.skew import lookup
 
 PAGE_FEATURES = [
     "log_in_links",
@@ -31,10 +35,26 @@ def same_site() -> Column:
     return F.when(F.col("src_site") == F.col("dst_site"), 1.0).otherwise(0.0)
 
 
+@contextmanager
+def saved_contacts(edges: DataFrame, sentinel: PageId | None) -> Iterator[Saved]:
+    """Save the contacts for the length of a block, whose shuffles are sized so as not to spill."""
+    spark = edges.sparkSession
+    with shuffling_into(spark, partitions_for(spark, 2 * edges.count())):
+        pairs = store(contacts(edges, sentinel))
+        try:
+            yield pairs
+        finally:
+            pairs.release()
+
+
 def page_features(pairs: Saved, vertices: DataFrame, sentinel: PageId | None = None) -> DataFrame:
-    """``id``, ``site`` and the ``PAGE_FEATURES`` of every page, from its saved contacts."""
+    """``id``, ``site`` and the ``PAGE_FEATURES`` of every page, from its saved contacts.
+
+    A site is named after its smallest page, which is far shorter to send along links than its host.
+    """
     sites = page_sites(vertices)
-    sized = lookup(sites, sites.groupBy("site").agg(F.count("*").alias("site_size")), "site")
+    extents = sites.groupBy("site").agg(F.count("*").alias("site_size"), F.min("id").alias("first"))
+    sized = lookup(sites, extents, "site").select("id", F.col("first").alias("site"), "site_size")
     own = {
         "log_in_links": F.log1p("in_links"),
         "log_sources": F.log1p("sources"),
@@ -49,13 +69,18 @@ def page_features(pairs: Saved, vertices: DataFrame, sentinel: PageId | None = N
     def from_sources(value: Column) -> Column:
         return F.when(F.col("received") > 0, value)
 
+    # Counts travel rather than their logarithms, and the last join leaves a page's rows together.
+    far = pages.select("id", "site", "in_links", "out_links")
+    far = far.toDF("dst", "dst_site", "dst_in_links", "dst_out_links").hint("shuffle_hash")
+    near = pages.select("id", "site").toDF("src", "src_site").hint("shuffle_hash")
+    seen = lookup(pairs.rows, far, "dst", at_most=pairs.count)
     surroundings = (
-        lookup_ends(pairs.rows, pages, at_most=pairs.count)
+        lookup(seen.drop("dst"), near, "src", at_most=pairs.count, like=pairs.rows)
         .groupBy(F.col("src").alias("id"))
         .agg(
             F.log1p(F.sum(F.try_divide("received", "dst_out_links"))).alias("log_inflow"),
-            F.avg(from_sources(F.col("dst_log_in_links"))).alias("source_log_in_links"),
-            F.avg(from_sources(F.col("dst_log_out_links"))).alias("source_log_out_links"),
+            F.avg(from_sources(F.log1p("dst_in_links"))).alias("source_log_in_links"),
+            F.avg(from_sources(F.log1p("dst_out_links"))).alias("source_log_out_links"),
             F.avg(from_sources(same_site())).alias("internal_source_share"),
             F.avg(F.when(F.col("sent") > 0, same_site())).alias("internal_target_share"),
         )

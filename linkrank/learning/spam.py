@@ -5,17 +5,23 @@ Labels are ``(id, is_spam, held_out)`` rows. Held-out labels are used for the re
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.learning.features import PAGE_FEATURES, page_features, same_site
-from linkrank.learning.models import Learned, area_under_curve, fit_logistic
+from linkrank.learning.features import PAGE_FEATURES, page_features, same_site, saved_contacts
+from linkrank.learning.models import (
+    Learned,
+    area_under_curve,
+    fit_logistic,
+    linear,
+    logistic_weights,
+)
 from linkrank.model import ITERATIONS, SENTINEL
-from linkrank.operators.degrees import contacts
 from linkrank.operators.graph import page_sites
 from linkrank.operators.walks import Walk, run_walks
 from linkrank.plans.lineage import Saved, store
-from linkrank.plans.skew import lookup, lookup_ends
+from linkrank.plans.skew import lookup
 
 _SPAM_FEATURES = [*PAGE_FEATURES, "source_spam_rate", "target_spam_rate", "site_spam_rate"]
 _SCORE_DIGITS = 6
@@ -78,7 +84,8 @@ def classify_spam(edges: DataFrame, vertices: DataFrame, labels: DataFrame) -> L
 
     Reports ``held_out_auc``, how often a held-out spam page outscores a held-out honest one.
     """
-    pages = _describe(store(contacts(edges, SENTINEL)), vertices, labels)
+    with saved_contacts(edges, SENTINEL) as pairs:
+        pages = _describe(pairs, vertices, labels)
     chance = fit_logistic(pages.where(F.col("is_spam").isNotNull()), _SPAM_FEATURES, "is_spam")
     listed = pages.join(vertices, "id", "left_semi")
     scores = listed.select("id", F.round(chance, _SCORE_DIGITS).alias("spam_score"))
@@ -87,34 +94,55 @@ def classify_spam(edges: DataFrame, vertices: DataFrame, labels: DataFrame) -> L
     return Learned.reported("spam classifier", scores, held_out_auc=auc)
 
 
-def learn_link_weights(edges: DataFrame, vertices: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(src, dst, links, weight)`` per linked pair, with a weight between 0 and 1.
+def _weigh_links(pairs: Saved, pages: DataFrame) -> DataFrame:
+    """Fit on the links into labelled pages, the only ones that carry features, and weigh all.
 
-    A model learns from the links into labelled pages which links lead to spam. The weight is how
-    common a link's features are among honest links compared with spam links, capped at 1, so links
-    that raise no suspicion keep all of theirs. In training, the links into a page count as one
-    together, so that the most linked pages do not decide the model alone.
+    The model is linear, so the features of a page come down to one number for each end of a link.
     """
-    pairs = store(contacts(edges, SENTINEL))
-    pages = _describe(pairs, vertices, labels)
+    links = pairs.rows.where(F.col("sent") > 0)
     own = {"same_site": same_site(), "mutual": (F.col("received") > 0).cast("double")}
-    links = lookup_ends(pairs.rows.where(F.col("sent") > 0), pages, "left", pairs.count)
-    links = links.withColumns(own)
+
+    def joined(rows: DataFrame, end: str, values: DataFrame, how: str = "inner") -> DataFrame:
+        named = values.toDF(end, *[f"{end}_{name}" for name in values.columns[1:]])
+        return lookup(rows, named.hint("shuffle_hash"), end, how, pairs.count, like=links)
 
     # The source's company is left out, since it includes the label of the target.
     features = [*own, *(f"src_{name}" for name in PAGE_FEATURES)]
     features += [f"dst_{name}" for name in _SPAM_FEATURES]
+    labelled = pages.where(F.col("is_spam").isNotNull())
+    judged = joined(links, "dst", labelled.select("id"), "left_semi")
+    judged = joined(joined(judged, "src", pages), "dst", labelled).withColumns(own)
     share, to_spam = 1 / F.expm1("dst_log_sources"), F.col("dst_is_spam")
     examples = store(
-        links.select(to_spam, *features).dropna(),
+        judged.select(to_spam, *features).dropna(),
         spam=F.sum(F.when(to_spam, share)),
         honest=F.sum(F.when(~to_spam, share)),
     )
     totals = examples.measures
     balanced = share / F.when(to_spam, totals["spam"] or 1.0).otherwise(totals["honest"] or 1.0)
-    suspicion = fit_logistic(examples.rows, features, "dst_is_spam", weight=balanced)
-    weight = F.least(F.try_divide(F.lit(1), suspicion) - 1, F.lit(1.0))
-    return links.select("src", "dst", F.col("sent").alias("links"), weight.alias("weight"))
+    weights, intercept = logistic_weights(examples.rows, features, "dst_is_spam", balanced)
+    examples.release()
+
+    of_link, of_source, of_target = np.split(weights, [len(own), len(own) + len(PAGE_FEATURES)])
+    sources = pages.select("id", "site", linear(PAGE_FEATURES, of_source).alias("odds"))
+    targets = pages.select("id", "site", linear(_SPAM_FEATURES, of_target).alias("odds"))
+    scored = joined(joined(links, "dst", targets, "left"), "src", sources, "left").withColumns(own)
+    log_odds = linear(list(own), of_link, intercept) + F.col("src_odds") + F.col("dst_odds")
+    weight = F.least(F.exp(-log_odds), F.lit(1.0))
+    weighed = scored.select("src", "dst", F.col("sent").alias("links"), weight.alias("weight"))
+    return weighed.sortWithinPartitions("src")
+
+
+def learn_link_weights(edges: DataFrame, vertices: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(src, dst, links, weight)`` per linked pair, with a weight between 0 and 1.
+
+    A model learns from the links into labelled pages which links lead to spam. The weight is how
+    common a link's features are among honest links compared with spam links, capped at 1, so links
+    that raise no suspicion keep all of theirs. In training, the links into a page count as one
+    together, so that the most linked pages do not decide the model alone.
+    """
+    with saved_contacts(edges, SENTINEL) as pairs:
+        return store(_weigh_links(pairs, _describe(pairs, vertices, labels))).rows
 
 
 def rank_with_learned_weights(
@@ -126,7 +154,7 @@ def rank_with_learned_weights(
     leave a link farm untouched, since all of its links are suspect alike. Reports the fraction of
     their plain rank that held-out spam pages and held-out honest pages keep.
     """
-    weights = store(learn_link_weights(edges, vertices, labels)).rows
+    weights = learn_link_weights(edges, vertices, labels)
     passed = F.col("links") * F.col("weight")
     withheld = weights.groupBy("src").agg(F.lit(SENTINEL), F.lit(0), F.sum(F.col("links") - passed))
     ranks = run_walks(
