@@ -33,3 +33,10 @@ def test_hot_sources_large_sites_and_repeated_pages_change_no_rank(spark, web):
     with overridden(spark, {PARTITION_ROWS: "8000", HOT_KEY_ROWS: "500"}):
         ranks = by_key(lr.pagerank(edges, 5, vertices, sentinel=0))
     assert ranks == close_to(Graph(edges.collect(), range(3100)).ranks(5))
+
+
+def test_weekly_ranks(spark, compare):
+    rows = [(1, 1, 4000, True, datetime(2025, 3, 11, tzinfo=UTC))]
+    schema = "change_id long, src long, dst long, live boolean, changed_at timestamp"
+    log, weeks = frame(spark, schema, rows), [date(2025, 3, 3), date(2025, 3, 10)]
+    compare(lambda edges, pages: changes.ranks_by_week(edges, pages, log, weeks, 5)[weeks[1]])
