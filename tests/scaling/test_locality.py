@@ -40,3 +40,7 @@ def test_weekly_ranks(spark, compare):
     schema = "change_id long, src long, dst long, live boolean, changed_at timestamp"
     log, weeks = frame(spark, schema, rows), [date(2025, 3, 3), date(2025, 3, 10)]
     compare(lambda edges, pages: changes.ranks_by_week(edges, pages, log, weeks, 5)[weeks[1]])
+
+
+def test_ranks_until_converged(compare):
+    compare(lambda edges, pages: rank_until_converged(edges, 0.05, vertices=pages, sentinel=0))
