@@ -44,3 +44,8 @@ def test_weekly_ranks(spark, compare):
 
 def test_ranks_until_converged(compare):
     compare(lambda edges, pages: rank_until_converged(edges, 0.05, vertices=pages, sentinel=0))
+
+
+def test_topic_ranks(spark, compare):
+    topics = spark.range(1, 3000, 7).selectExpr("id", "string(id % 2) AS topic")
+    compare(lambda edges, pages: variants.topic_rank(edges, topics, pages, 5, 0))
