@@ -49,3 +49,8 @@ def test_ranks_until_converged(compare):
 def test_topic_ranks(spark, compare):
     topics = spark.range(1, 3000, 7).selectExpr("id", "string(id % 2) AS topic")
     compare(lambda edges, pages: variants.topic_rank(edges, topics, pages, 5, 0))
+
+
+def test_estimates_from_earlier_ranks(web, compare):
+    start = {"initial": web[1].selectExpr("id", "1D / 3000 AS rank"), "sentinel": 0}
+    compare(lambda edges, pages: estimate_ranks(edges, 0.3, vertices=pages, **start).ranks)
