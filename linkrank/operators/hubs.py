@@ -2,19 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.numbers import ratio, step_constant
 from linkrank.model import ITERATIONS
-from linkrank.operators.graph import PageId, page_ids, reversed_links, simple_links
+from linkrank.operators.graph import PageId, both_directions, page_ids, reversed_links, simple_links
 from linkrank.plans.fanout import Fanout, fanout
 from linkrank.plans.lineage import Saved, checkpoint, store
+from linkrank.plans.locality import HOME, SiteFanout, placed_by_site, site_fanout, worth_placing
 from linkrank.plans.settings import partitions_for
 
+Links = Fanout | SiteFanout
+
+
+def _summed_along(links: Links, scores: DataFrame) -> DataFrame:
+    return links.total(scores, {"score": F.col("score")})
 
-def _summed_along(links: Fanout, scores: DataFrame) -> DataFrame:
-    return links.send(scores).groupBy(F.col("dst").alias("id")).agg(F.sum("score").alias("score"))
+
+@contextmanager
+def _laid_out(links: Saved, vertices: DataFrame | None) -> Iterator[tuple[Links, Links, DataFrame]]:
+    """The links, the reversed links, and each target's number of in-links as its ``score``."""
+    partitions = partitions_for(links.rows.sparkSession, links.count)
+    if worth_placing(vertices, links.count):
+        ends = both_directions(links.rows).groupBy(F.col("src").alias("id"))
+        listed = ends.agg(F.count_if("forward").alias("_links"))
+        with (
+            placed_by_site(links.rows, listed, vertices, partitions) as (placed, pages),
+            site_fanout(placed, partitions) as along,
+            site_fanout(placed, partitions, backwards=True) as against,
+        ):
+            yield along, against, _summed_along(along, pages.withColumn("score", F.lit(1.0)))
+    else:
+        in_links = F.count("*").cast("double").alias("score")
+        with (
+            fanout(links.rows, partitions, links.count) as along,
+            fanout(reversed_links(links.rows), partitions, links.count) as against,
+        ):
+            yield along, against, links.rows.groupBy(F.col("dst").alias("id")).agg(in_links)
 
 
 def _measured(scores: DataFrame) -> Saved:
@@ -23,7 +51,7 @@ def _measured(scores: DataFrame) -> Saved:
 
 def _scaled(scores: Saved, name: str = "score") -> DataFrame:
     total = step_constant(scores.measures["total"] or 0.0, "id")
-    return scores.rows.select("id", ratio("score", total).alias(name))
+    return scores.rows.withColumn("score", ratio("score", total)).withColumnRenamed("score", name)
 
 
 def hubs_and_authorities(
@@ -35,24 +63,22 @@ def hubs_and_authorities(
     """``(id, hub, authority)``, each summing to 1, over the distinct links between different pages.
 
     An iteration sums hub scores along the links to get authorities, then authorities back against
-    the links to get hubs. The links are cached once for each direction.
+    the links to get hubs. The links of a large graph are cached by site, if ``vertices`` has a
+    column ``site``, and others once for each direction.
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
     links = store(simple_links(edges, sentinel))
-    partitions = partitions_for(edges.sparkSession, links.count)
-    with (
-        fanout(links.rows, partitions, links.count) as along,
-        fanout(reversed_links(links.rows), partitions, links.count) as against,
-    ):
-        in_links = F.count("*").cast("double").alias("score")
-        authorities = _measured(links.rows.groupBy(F.col("dst").alias("id")).agg(in_links))
+    with _laid_out(links, vertices) as (along, against, in_links):
+        authorities = _measured(in_links)
         for _ in range(iterations - 1):
             earlier = authorities
-            authorities = _measured(_summed_along(along, _summed_along(against, _scaled(earlier))))
+            hubs = checkpoint(_summed_along(against, _scaled(earlier)))
+            authorities = _measured(_summed_along(along, hubs.rows))
             earlier.release()
+            hubs.release()
         hubs = _measured(_summed_along(against, _scaled(authorities)))
     links.release()
-    pages = page_ids(edges, vertices, sentinel).join(_scaled(hubs, "hub"), "id", "left")
-    scored = pages.join(_scaled(authorities, "authority"), "id", "left")
+    pages = page_ids(edges, vertices, sentinel).join(_scaled(hubs, "hub").drop(HOME), "id", "left")
+    scored = pages.join(_scaled(authorities, "authority").drop(HOME), "id", "left")
     return scored.fillna(0.0, ["hub", "authority"])

@@ -54,3 +54,7 @@ def test_topic_ranks(spark, compare):
 def test_estimates_from_earlier_ranks(web, compare):
     start = {"initial": web[1].selectExpr("id", "1D / 3000 AS rank"), "sentinel": 0}
     compare(lambda edges, pages: estimate_ranks(edges, 0.3, vertices=pages, **start).ranks)
+
+
+def test_hubs_and_authorities(compare):
+    compare(lambda edges, pages: hubs.hubs_and_authorities(edges, pages, 2, 0))
