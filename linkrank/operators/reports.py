@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from linkrank.functions.numbers import binary_exponent, finite_or_null, or_zero, rounded_order
 from linkrank.operators.graph import PageId, is_page, page_links, page_sites, usable_links
 from linkrank.operators.steps import rank_per_link
-from linkrank.plans.lineage import store
+from linkrank.plans.lineage import checkpoint, store
+from linkrank.plans.settings import fixed_partitioning, partitions_for, shuffling_into
 from linkrank.plans.skew import (
     Running,
     lookup,
@@ -112,14 +113,20 @@ def top_contributors(
 ) -> DataFrame:
     """The sources that send each page the most rank, with their share of all that it receives."""
     per_link = rank_per_link(usable_links(edges, sentinel), ranks).withColumnRenamed("id", "src")
-    carried = lookup(page_links(edges, sentinel), per_link.where(F.col("share") > 0), "src")
+    shares = per_link.where(F.col("share") > 0).hint("shuffle_hash")
+    carried = lookup(page_links(edges, sentinel), shares, "src")
     pairs = carried.groupBy(F.col("dst").alias("id"), "src")
-    contributions = store(pairs.agg(F.sum("share").alias("contribution"))).rows
-    inflow = contributions.groupBy("id").agg(F.sum("contribution").alias("inflow"))
     order = [rounded_order("contribution").desc(), "src"]
-    best = top_per_group(contributions, ["id"], order, limit)
     share = (F.col("contribution") / F.col("inflow")).alias("inflow_share")
-    return best.join(inflow, "id").select("id", "position", "src", "contribution", share)
+    spark = edges.sparkSession
+    # Tasks hash and sort all their pairs, so these stay in partitions of a bounded number of rows.
+    with shuffling_into(spark, partitions_for(spark, edges.count())), fixed_partitioning(spark):
+        contributions = checkpoint(pairs.agg(F.sum("share").alias("contribution")))
+        inflow = contributions.rows.groupBy("id").agg(F.sum("contribution").alias("inflow"))
+        best = top_per_group(contributions.rows, ["id"], order, limit).join(inflow, "id")
+        explained = store(best.select("id", "position", "src", "contribution", share))
+    contributions.release()
+    return explained.rows
 
 
 def rank_movers(old: DataFrame, new: DataFrame, limit: int = 100) -> DataFrame:
