@@ -6,10 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.learning.features import PAGE_FEATURES, page_features
+from linkrank.learning.features import PAGE_FEATURES, page_features, saved_contacts
 from linkrank.learning.models import Learned, linear, mean_and_covariance, moments
 from linkrank.model import SENTINEL
-from linkrank.operators.degrees import contacts
 from linkrank.operators.graph import positive_ranks
 from linkrank.operators.pagerank import pagerank
 from linkrank.plans.lineage import store
@@ -38,17 +37,17 @@ def predict_ranks(
     predicted from its own label. One pass sums the moments of all folds. Reports the root mean
     square ``log_error`` on those unseen labels beside their standard deviation, ``log_spread``.
     """
-    pairs = store(contacts(edges, SENTINEL))
     labels = positive_ranks(ranks).withColumnRenamed("rank", "saved_rank")
     rough = pagerank(edges, _ROUGH_RANK_STEPS, vertices, sentinel=SENTINEL)
-    pages = store(
-        page_features(pairs, vertices, SENTINEL)
-        .join(rough.select("id", F.log("rank").alias("log_rough_rank")), "id")
-        .join(vertices, "id", "left_semi")
-        .join(labels, "id", "left")
-        .withColumns({"label": F.log("saved_rank"), "fold": F.pmod(F.xxhash64("id"), F.lit(folds))})
-    )
-    pairs.release()
+    dealt = {"label": F.log("saved_rank"), "fold": F.pmod(F.xxhash64("id"), F.lit(folds))}
+    with saved_contacts(edges, SENTINEL) as pairs:
+        pages = store(
+            page_features(pairs, vertices, SENTINEL)
+            .join(rough.select("id", F.log("rank").alias("log_rough_rank")), "id")
+            .join(vertices, "id", "left_semi")
+            .join(labels, "id", "left")
+            .withColumns(dealt)
+        )
     labelled = pages.rows.where(F.col("label").isNotNull())
     sums = dict(labelled.groupBy("fold").agg(moments([*_FEATURES, "label"])).collect())
 
