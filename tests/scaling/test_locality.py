@@ -58,3 +58,7 @@ def test_estimates_from_earlier_ranks(web, compare):
 
 def test_hubs_and_authorities(compare):
     compare(lambda edges, pages: hubs.hubs_and_authorities(edges, pages, 2, 0))
+
+
+def test_estimates(compare):
+    compare(lambda edges, pages: estimate_ranks(edges, 0.3, vertices=pages, sentinel=0).ranks)
