@@ -62,3 +62,7 @@ def test_hubs_and_authorities(compare):
 
 def test_estimates(compare):
     compare(lambda edges, pages: estimate_ranks(edges, 0.3, vertices=pages, sentinel=0).ranks)
+
+
+def test_damping_sweep(compare):
+    compare(lambda edges, pages: variants.damping_sweep(edges, [0.5, 0.9], pages, 5, 0))
