@@ -66,3 +66,7 @@ def test_estimates(compare):
 
 def test_damping_sweep(compare):
     compare(lambda edges, pages: variants.damping_sweep(edges, [0.5, 0.9], pages, 5, 0))
+
+
+def test_ranks_without_some_pages(spark, compare):
+    compare(lambda edges, pages: variants.rank_without(edges, spark.range(1, 3000, 9), pages, 5, 0))
