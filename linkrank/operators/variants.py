@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.numbers import is_finite
-from linkrank.model import ITERATIONS
+from linkrank.functions.numbers import is_finite, or_zero, ratio
+from linkrank.model import DAMPING, ITERATIONS, check_iterations
 from linkrank.operators.graph import (
     PageId,
     is_page,
@@ -21,7 +21,9 @@ from linkrank.operators.graph import (
     usable_links,
 )
 from linkrank.operators.walks import Walk, run_walks
-from linkrank.plans.lineage import store
+from linkrank.plans.lineage import checkpoint, store
+from linkrank.plans.locality import HOME, placed_by_site, site_fanout
+from linkrank.plans.settings import partitions_for, shuffling_into
 from linkrank.plans.skew import lookup, lookup_ends
 
 WALKS_PER_RUN = 16
@@ -196,37 +198,44 @@ def within_site_rank(
 ) -> DataFrame:
     """``(id, site, rank)`` with every site ranked as a graph of its own, so that each sums to 1.
 
-    All sites share one run and are partitioned by page, however unequal their sizes. Each site has
-    a junction that collects its dangling rank and hands it back to the site's own pages.
+    All sites share one run and are partitioned by site, so that rank flows without a shuffle. Only
+    a large site is cut into pieces, which exchange their shares and their dangling rank.
     """
-    members = page_sites(vertices, sentinel)
-    by_site = members.groupBy("site")
-    sites = store(by_site.agg(F.min("id").alias("home"), F.count("*").alias("size")))
-    pages = store(lookup(members, sites.rows, "site")).rows
-
-    def junction(page: str, of_site: bool) -> Column:
-        return F.struct(F.col(page).alias("page"), F.lit(of_site).alias("of_site"))
-
-    links = usable_links(edges, sentinel).select("src", "dst")
-    ends = lookup_ends(links, pages.select("id", "home"), "left")
-    lost = ~is_page("dst", sentinel) & F.col("src_home").isNotNull()
-    target = F.when(lost, junction("src_home", True)).otherwise(junction("dst", False))
-    internal = ends.where(lost | (F.col("src_home") == F.col("dst_home")))
-    internal = store(internal.select("src", target.alias("dst"))).rows
-    linkless = pages.join(internal.select(F.col("src").alias("id")).distinct(), "id", "left_anti")
-    inward = internal.union(linkless.select("id", junction("home", True)))
-    outward = pages.select(junction("id", False), "id", F.lit(1.0)).union(
-        pages.select(junction("home", True), "id", 1 / F.col("size"))
-    )
-    run = run_walks(
-        inward.withColumn("weight", F.lit(1)),
-        iterations,
-        [Walk(weight="weight", jump="jump")],
-        attributes=pages.select("id", (1 / F.col("size")).alias("jump")),
-        relay=outward.toDF("src", "dst", "weight"),
-    )
-    rank = F.col("rank") * sites.count
-    return run.ranks.join(pages, "id").select("id", "site", rank.alias("rank"))
+    check_iterations(iterations)
+    spark, members = edges.sparkSession, page_sites(vertices, sentinel)
+    links, lost = usable_links(edges, sentinel).select("src", "dst"), ~is_page("dst", sentinel)
+    with shuffling_into(spark, partitions_for(spark, edges.count() + vertices.count())):
+        by_site = members.groupBy("site")
+        sites = store(by_site.agg(F.min("id").alias("first"), F.count("*").alias("size")))
+        named = store(lookup(members, sites.rows, "site"))
+        ends = lookup_ends(links, named.rows.select("id", "first"), "left")
+        inside = (lost & F.col("src_first").isNotNull()) | F.expr("src_first = dst_first")
+        internal = store(ends.where(inside).select("src", "dst"))
+    sources = internal.rows.groupBy(F.col("src").alias("id"))
+    counts = sources.agg(F.count("*").alias("out"), F.count_if(lost).alias("lost"))
+    totals = {"_links": F.zeroifnull("out"), "lost": ratio("lost", "out", otherwise=1.0)}
+    listed = named.rows.drop("site").join(counts, "id", "left").withColumns(totals)
+
+    partitions = partitions_for(spark, internal.count + named.count)
+    page, piece = [HOME, "id"], [HOME, "first"]
+    share, site_mass = F.try_divide("rank", "out"), F.sum("mass").over(Window.partitionBy("first"))
+    rank = (1 - DAMPING + DAMPING * F.col("mass")) / F.col("size") + DAMPING * or_zero("inflow")
+    with (
+        placed_by_site(internal.rows.where(~lost), listed, members, partitions) as (placed, pages),
+        site_fanout(placed, partitions) as onward,
+    ):
+        state = checkpoint(pages.withColumn("rank", 1 / F.col("size")))
+        for _ in range(iterations):
+            ranks = state.rows.repartition(partitions, HOME)
+            shares = ranks.select(*page, share.alias("share"))
+            inflow = onward.total(shares, {"inflow": F.col("share")}).hint("shuffle_hash")
+            masses = ranks.groupBy(piece).agg(F.sum(F.col("rank") * F.col("lost")).alias("mass"))
+            masses = masses.withColumn("mass", site_mass).repartition(partitions, HOME)
+            received = pages.join(inflow, page, "left").join(masses.hint("shuffle_hash"), piece)
+            earlier, state = state, checkpoint(received.select(*pages.columns, rank.alias("rank")))
+            earlier.release()
+    internal.release()
+    return named.rows.join(state.rows.select("id", "rank"), "id").select("id", "site", "rank")
 
 
 def rank_through_groups(

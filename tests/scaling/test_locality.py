@@ -70,3 +70,9 @@ def test_damping_sweep(compare):
 
 def test_ranks_without_some_pages(spark, compare):
     compare(lambda edges, pages: variants.rank_without(edges, spark.range(1, 3000, 9), pages, 5, 0))
+
+
+def test_rank_within_sites_shuffles_less_than_a_number_per_page(web, shuffled):
+    ranks = variants.within_site_rank(*web, iterations=2, sentinel=0)
+    assert shuffled[-1] < 8 * 3000
+    assert list(by_key(ranks.groupBy("site").sum("rank")).values()) == close_to([1.0] * 100)
