@@ -76,3 +76,8 @@ def test_rank_within_sites_shuffles_less_than_a_number_per_page(web, shuffled):
     ranks = variants.within_site_rank(*web, iterations=2, sentinel=0)
     assert shuffled[-1] < 8 * 3000
     assert list(by_key(ranks.groupBy("site").sum("rank")).values()) == close_to([1.0] * 100)
+
+
+def test_trusted_ranks(spark, compare):
+    trusted = spark.range(1, 3000, 9)
+    compare(lambda edges, pages: variants.trusted_rank_share(edges, trusted, pages, 5, 0))
