@@ -10,7 +10,7 @@ from linkrank.model import DAMPING, check_damping
 from linkrank.operators.graph import PageId, is_page, page_links, union_all, usable_links
 from linkrank.plans.fanout import cached
 from linkrank.plans.lineage import Saved, checkpoint, store
-from linkrank.plans.settings import partitions_for, shuffling_into
+from linkrank.plans.settings import fixed_partitioning, partitions_for, shuffling_into
 from linkrank.plans.skew import Running, lookup, tiled_join, with_running, with_tiebreak
 
 _SLACK = 1e-9
@@ -80,7 +80,11 @@ def mirror_groups(
 
     Unlike a list of pairs, this grows only in proportion to the size of a group.
     """
-    members = store(_distinct_sets(page_links(edges, sentinel).distinct(), min_targets))
+    # Repeats are dropped after the shuffle, where a task holds a bounded number of links.
+    partitions = partitions_for(edges.sparkSession, edges.count())
+    links = page_links(edges, sentinel).repartition(partitions, "src", "dst").distinct()
+    with shuffling_into(edges.sparkSession, partitions), fixed_partitioning(edges.sparkSession):
+        members = store(_distinct_sets(links, min_targets))
     groups = members.rows.groupBy("set_id").count().where(F.col("count") > 1)
     mirrors = lookup(members.rows, groups, "set_id", at_most=members.count)
     return mirrors.select("id", "set_id", "count", "size").toDF(
