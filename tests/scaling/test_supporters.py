@@ -21,8 +21,9 @@ def test_sketches_are_merged_a_slice_at_a_time(spark, shuffled, waves_of):
     ring = spark.range(20_000, numPartitions=2).selectExpr("id AS src", "(id + 1) % 20000 AS dst")
     expected = dict.fromkeys(range(20_000), (2, 3, 4))
     assert by_key(sketches.supporters(ring, max_hops=3)) == expected
-    at_once = max(shuffled)
+    # The last hop is compared, as the one before also partitions the links.
+    at_once = max(shuffled[-2:])
     shuffled.clear()
     with waves_of(14_000):
         assert by_key(sketches.supporters(ring, max_hops=3)) == expected
-    assert max(shuffled[1:]) < 0.7 * at_once
+    assert max(shuffled[-4:]) < 0.7 * at_once
