@@ -81,3 +81,8 @@ def test_rank_within_sites_shuffles_less_than_a_number_per_page(web, shuffled):
 def test_trusted_ranks(spark, compare):
     trusted = spark.range(1, 3000, 9)
     compare(lambda edges, pages: variants.trusted_rank_share(edges, trusted, pages, 5, 0))
+
+
+def test_steps_from_earlier_ranks(web, compare):
+    earlier = web[1].where("id % 9 > 0").selectExpr("id", "1D / id AS rank")
+    compare(lambda edges, pages: lr.pagerank(edges, 5, pages, earlier, sentinel=0))
