@@ -2,8 +2,9 @@
 
 Many links of a web stay on their site, and the pages of a site share their outside targets. Every
 page therefore gets a home, the partition of its site, and a link lies at the home of its source.
-Only one total per home and outside target is shuffled. Sites decide where rows lie and nothing
-else: with other sites, or none, the results are the same.
+Only one total per home and outside target is shuffled. The totals for one home travel as a parcel
+of bare numbers in the order of their targets, whose ids are sent just once. Sites decide where rows
+lie and nothing else: with other sites, or none, the results are the same.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from linkrank.plans.lineage import checkpoint, store
 from linkrank.plans.settings import (
     HOT_KEY_ROWS,
     PARTITION_ROWS,
-    overridden,
+    joining_in_place,
     setting,
     shuffling_into,
 )
@@ -28,8 +29,6 @@ from linkrank.plans.skew import lookup
 
 HOME = "_home"
 
-# Rows that lie together by home may be joined in place on their home and id.
-_JOIN_AT_HOME = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 _PIECES_PER_PARTITION = 8
 _TRIES_PER_PARTITION = 20
 
@@ -66,7 +65,7 @@ def placed_by_site(
     with ExitStack() as stack:
         hold = stack.enter_context
         hold(shuffling_into(spark, partitions))
-        hold(overridden(spark, _JOIN_AT_HOME))
+        hold(joining_in_place(spark))
         homes, load = _homes(spark, partitions), F.sum(F.least("_links", F.lit(hot)) + 1)
         known = vertices.where(F.col("site").isNotNull()).groupBy("id")
         sites = known.agg(F.min(F.hash("site")).alias("_site")).hint("shuffle_hash")
@@ -88,7 +87,9 @@ def placed_by_site(
         sources = housed.select("id", HOME, F.col("_links") >= hot).toDF("src", "src_home", "_hot")
         sourced = lookup(links, sources.hint("shuffle_hash"), "src", at_most=sited.measures["most"])
         place = F.when(F.col("_hot"), _pick(homes, "src", "dst")).otherwise(F.col("src_home"))
-        with cached(sourced.withColumn(HOME, place).drop("_hot"), partitions, HOME) as placed:
+        # The links of a source compress better side by side.
+        sourced = sourced.withColumn(HOME, place).drop("_hot").sortWithinPartitions("src")
+        with cached(sourced, partitions, HOME) as placed:
             target = [HOME, "dst"]
             near = pages.select(HOME, "id").toDF(*target).hint("shuffle_hash")
             far = housed.select("id", HOME).toDF("dst", "dst_home").hint("shuffle_hash")
@@ -101,12 +102,21 @@ def placed_by_site(
         yield routed, pages
 
 
+def _parcels(exits: DataFrame, *names: str) -> DataFrame:
+    """A row per two homes, addressed to the receiver, with an array per name in target order."""
+    entries = F.sort_array(F.collect_list(F.struct(*dict.fromkeys(["dst", *names]))))
+    parcels = exits.groupBy("dst_home", HOME).agg(entries.alias("_entries"))
+    contents = [F.col("_entries")[name] for name in names]
+    return parcels.select("dst_home", HOME, *contents).toDF(HOME, "_sender", *names)
+
+
 @dataclass(frozen=True)
 class SiteFanout:
-    """Placed links, and the other homes at which each source has links, if there are any."""
+    """Placed links, the targets of each parcel, and any other homes where a source has links."""
 
     partitions: int
     links: DataFrame
+    addresses: DataFrame
     branches: DataFrame | None
 
     def total(self, values: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
@@ -115,19 +125,21 @@ class SiteFanout:
         def summed(rows: DataFrame, *keys: str) -> DataFrame:
             return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in terms])
 
-        def moved(rows: DataFrame, to: str) -> DataFrame:
-            return rows.withColumn(HOME, F.col(to)).drop(to).repartition(self.partitions, HOME)
-
         values, source = values.withColumnRenamed("id", "src"), [HOME, "src"]
         if self.branches is not None:
             values = values.repartition(self.partitions, HOME)
             copies = self.branches.join(values.hint("shuffle_hash"), source)
-            values = values.unionByName(moved(copies, "_branch"))
-        sent = self.links.join(values.hint("shuffle_hash"), source).withColumns(dict(terms))
+            copies = copies.withColumn(HOME, F.col("_branch")).drop("_branch")
+            values = values.unionByName(copies.repartition(self.partitions, HOME))
+        # An outer join, so that a source without values leaves no gap in a parcel.
+        sent = self.links.join(values.hint("shuffle_hash"), source, "left").withColumns(dict(terms))
         stays = F.col("dst_home") == F.col(HOME)
         near = sent.where(stays).select(HOME, "dst", *terms)
-        far = moved(summed(sent.where(~stays), HOME, "dst", "dst_home"), "dst_home")
-        return summed(near.unionByName(far), HOME, "dst").withColumnRenamed("dst", "id")
+        parcels = _parcels(summed(sent.where(~stays), HOME, "dst", "dst_home"), *terms)
+        parcels = parcels.repartition(self.partitions, HOME)
+        delivered = parcels.join(self.addresses.hint("shuffle_hash"), [HOME, "_sender"])
+        far = delivered.select(HOME, F.inline(F.arrays_zip("dst", *terms)))
+        return summed(near.union(far), HOME, "dst").withColumnRenamed("dst", "id")
 
 
 @contextmanager
@@ -137,5 +149,9 @@ def site_fanout(links: DataFrame, partitions: int, backwards: bool = False) -> I
         swapped = {"src": "dst", "dst": "src", "src_home": "dst_home", "dst_home": "src_home"}
         links = links.toDF(*[swapped.get(name, name) for name in links.columns])
     away = links.where(F.col("src_home") != F.col(HOME)).select("src_home", "src", HOME).distinct()
-    with cached(away.toDF(HOME, "src", "_branch"), partitions, HOME) as branches:
-        yield SiteFanout(partitions, links, branches if branches.count() else None)
+    exits = links.where(F.col("dst_home") != F.col(HOME)).select(HOME, "dst", "dst_home").distinct()
+    with (
+        cached(away.toDF(HOME, "src", "_branch"), partitions, HOME) as branches,
+        cached(_parcels(exits, "dst"), partitions, HOME) as addresses,
+    ):
+        yield SiteFanout(partitions, links, addresses, branches if branches.count() else None)

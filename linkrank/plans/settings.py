@@ -71,6 +71,11 @@ def shuffling_into(spark: SparkSession, partitions: int) -> AbstractContextManag
     return overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
+def joining_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let rows that lie together by one of their join keys be joined without a shuffle."""
+    return overridden(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+
+
 def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark delete the shuffle files of each query of a block as soon as that query ends.
 
