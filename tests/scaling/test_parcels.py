@@ -53,3 +53,7 @@ def test_weekly_ranks(spark, check):
     log = frame(spark, schema, [(1, 1, 2, True, datetime(2025, 3, 4, tzinfo=UTC))])
     week = date(2025, 3, 3)
     check(lambda edges, pages: changes.ranks_by_week(edges, pages, log, [week], 5)[week])
+
+
+def test_ranks_until_converged(check):
+    check(lambda edges, pages: pagerank.rank_until_converged(edges, 0.05, vertices=pages))
