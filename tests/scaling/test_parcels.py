@@ -57,3 +57,8 @@ def test_weekly_ranks(spark, check):
 
 def test_ranks_until_converged(check):
     check(lambda edges, pages: pagerank.rank_until_converged(edges, 0.05, vertices=pages))
+
+
+def test_topic_ranks(scattered, check):
+    topics = scattered[1].where("id % 7 = 0").selectExpr("id", "string(id > 0) AS topic")
+    check(lambda edges, pages: variants.topic_rank(edges, topics, pages, 5))
