@@ -57,7 +57,9 @@ def track_link_states(feed: Feed) -> DataFrame:
 def _link_table(feed: Feed, edges: DataFrame) -> KeyedTable:
     """The state of every link by source. Only a new job reads ``edges``, and just once."""
     links = feed.table("links", changes.PAIR, ["src"])
-    links.start_from(changes.initial_states(edges).withColumn("changes", F.lit(0).cast("long")))
+    if not links.exists():
+        states = changes.initial_states(edges, by_source=True)
+        links.start_from(states.withColumn("changes", F.lit(0).cast("long")))
     return links
 
 
@@ -133,8 +135,11 @@ def refresh_ranks(
         if published and published.report["batch"] >= batch:
             return
         links.upsert(_states_after(links, new), batch)
-        live, earlier = changes.live_links(links.read()), published.table() if published else None
-        run = estimate_ranks(live, error, vertices=vertices, initial=earlier, sentinel=SENTINEL)
+        # The ranking reads its links several times, and each read would merge the table's parts.
+        live = store(changes.live_links(links.read()).select(*changes.PAIR))
+        start = published.table() if published else None
+        run = estimate_ranks(live.rows, error, vertices=vertices, initial=start, sentinel=SENTINEL)
+        live.release()
         facts = {"batch": batch, "iterations": len(run.trace)}
         published = output.publish(run.ranks, facts=facts, total_rank=rank_sum())
 
