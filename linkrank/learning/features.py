@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.degrees import contacts, degrees_from_contacts
-from linkrank.operators.graph import PageId, page_sites
-from linkrank.plans.lineage import Saved, store
+from linkrank.operators.graph import PageId, is_page, page_sites
+from linkrank.plans.fanout import Fanout, fanout
+from linkrank.plans.lineage import Saved, checkpoint, store
 from linkrank.plans.settings import partitions_for, shuffling_into
 from linkrank.plans.skew import lookup
 
@@ -47,10 +48,55 @@ def saved_contacts(edges: DataFrame, sentinel: PageId | None) -> Iterator[Saved]
             pairs.release()
 
 
-def page_features(pairs: Saved, vertices: DataFrame, sentinel: PageId | None = None) -> DataFrame:
+def _surroundings(by_page: Fanout, pairs: Saved, pages: DataFrame, to_page: Column) -> DataFrame:
+    """What each page learns from its contacts, who tell their site and, if sources, their links."""
+
+    def from_sources(value: Column) -> Column:
+        return F.when(F.col("sent") > 0, value)
+
+    # Counts travel rather than their logarithms, and the last join leaves a page's rows together.
+    told = by_page.send(pages.select("id", "site", "in_links", "out_links")).where(to_page)
+    told = told.select(
+        "dst",
+        F.col("site").alias("src_site"),
+        (F.col("received") > 0).alias("from_target"),
+        "sent",
+        *[from_sources(F.col(name)).otherwise(0).alias(name) for name in ("in_links", "out_links")],
+    )
+    near = pages.select("id", "site").toDF("dst", "dst_site").hint("shuffle_hash")
+    return (
+        lookup(told, near, "dst", at_most=pairs.count, like=pairs.rows)
+        .groupBy(F.col("dst").alias("id"))
+        .agg(
+            F.log1p(F.sum(F.try_divide("sent", "out_links"))).alias("log_inflow"),
+            F.avg(from_sources(F.log1p("in_links"))).alias("source_log_in_links"),
+            F.avg(from_sources(F.log1p("out_links"))).alias("source_log_out_links"),
+            F.avg(from_sources(same_site())).alias("internal_source_share"),
+            F.avg(F.when(F.col("from_target"), same_site())).alias("internal_target_share"),
+        )
+    )
+
+
+def _marks_around(by_page: Fanout, marks: DataFrame) -> DataFrame:
+    told = by_page.send(marks).where(F.col("src") != F.col("dst"))
+    tallies = []
+    for side, links in (("source", "sent"), ("target", "received")):
+        mark = F.when(F.col(links) > 0, F.col("mark"))
+        tallies += [F.sum(mark).alias(f"{side}_marks"), F.count(mark).alias(f"{side}_marked")]
+    return told.groupBy(F.col("dst").alias("id")).agg(*tallies)
+
+
+def page_features(
+    pairs: Saved,
+    vertices: DataFrame,
+    sentinel: PageId | None = None,
+    marks: DataFrame | None = None,
+) -> DataFrame:
     """``id``, ``site`` and the ``PAGE_FEATURES`` of every page, from its saved contacts.
 
     A site is named after its smallest page, which is far shorter to send along links than its host.
+    Given ``marks`` as ``(id, mark)``, the further columns ``source_marks`` and ``source_marked``
+    sum and count those of the other pages that link to a page, and likewise for ``target``.
     """
     sites = page_sites(vertices)
     extents = sites.groupBy("site").agg(F.count("*").alias("site_size"), F.min("id").alias("first"))
@@ -63,27 +109,15 @@ def page_features(pairs: Saved, vertices: DataFrame, sentinel: PageId | None = N
         "mutual_share": F.try_divide("mutual_pages", "sources"),
         "log_site_size": F.log("site_size"),
     }
-    degrees = degrees_from_contacts(pairs.rows, vertices, sentinel)
-    pages = store(degrees.join(sized, "id", "left").withColumns(own)).rows
-
-    def from_sources(value: Column) -> Column:
-        return F.when(F.col("received") > 0, value)
-
-    # Counts travel rather than their logarithms, and the last join leaves a page's rows together.
-    far = pages.select("id", "site", "in_links", "out_links")
-    far = far.toDF("dst", "dst_site", "dst_in_links", "dst_out_links").hint("shuffle_hash")
-    near = pages.select("id", "site").toDF("src", "src_site").hint("shuffle_hash")
-    seen = lookup(pairs.rows, far, "dst", at_most=pairs.count)
-    surroundings = (
-        lookup(seen.drop("dst"), near, "src", at_most=pairs.count, like=pairs.rows)
-        .groupBy(F.col("src").alias("id"))
-        .agg(
-            F.log1p(F.sum(F.try_divide("received", "dst_out_links"))).alias("log_inflow"),
-            F.avg(from_sources(F.log1p("dst_in_links"))).alias("source_log_in_links"),
-            F.avg(from_sources(F.log1p("dst_out_links"))).alias("source_log_out_links"),
-            F.avg(from_sources(same_site())).alias("internal_source_share"),
-            F.avg(F.when(F.col("sent") > 0, same_site())).alias("internal_target_share"),
-        )
-    )
-    described = pages.join(surroundings, "id", "left").fillna(0.0, PAGE_FEATURES)
-    return described.select("id", "site", *PAGE_FEATURES)
+    partitions = partitions_for(vertices.sparkSession, pairs.count)
+    with fanout(pairs.rows, partitions, pairs.count) as by_page:
+        degrees = degrees_from_contacts(by_page.all_links, vertices, sentinel)
+        pages = checkpoint(degrees.join(sized, "id", "left").withColumns(own))
+        surroundings = _surroundings(by_page, pairs, pages.rows, is_page("dst", sentinel))
+        described = pages.rows.join(surroundings, "id", "left").fillna(0.0, PAGE_FEATURES)
+        described = described.select("id", "site", *PAGE_FEATURES)
+        if marks is not None:
+            described = described.join(_marks_around(by_page, marks), "id", "left")
+        saved = checkpoint(described)
+    pages.release()
+    return saved.rows

@@ -32,7 +32,7 @@ def _decided(labels: DataFrame, vertices: DataFrame, held_out: bool) -> DataFram
     return chosen.join(vertices, "id", "left_semi").select("id", "is_spam")
 
 
-def _with_company(pages: DataFrame, pairs: Saved, vertices: DataFrame, known: Saved) -> DataFrame:
+def _with_company(pages: DataFrame, vertices: DataFrame, known: Saved) -> DataFrame:
     """Add ``is_spam`` where it is known, and the spam rates among neighbours and on the site.
 
     A page's own label is left out of its rates, so that they mean the same for every page.
@@ -42,26 +42,15 @@ def _with_company(pages: DataFrame, pairs: Saved, vertices: DataFrame, known: Sa
     def rate(spam_pages: Column, labelled: Column) -> Column:
         return (F.zeroifnull(spam_pages) + known.measures["prior"]) / (F.zeroifnull(labelled) + 1)
 
-    def tally(name: str, value: Column) -> list[Column]:
-        return [F.sum(value).alias(f"{name}_spam"), F.count(value).alias(f"{name}_labelled")]
-
-    others = pairs.rows.where(F.col("src") != F.col("dst"))
-    neighbours = (
-        lookup(others, known.rows.withColumnRenamed("id", "dst"), "dst", at_most=pairs.count)
-        .groupBy(F.col("src").alias("id"))
-        .agg(
-            *tally("source", F.when(F.col("received") > 0, spam)),
-            *tally("target", F.when(F.col("sent") > 0, spam)),
-        )
-    )
+    tally = [F.sum(spam).alias("site_spam"), F.count(spam).alias("site_labelled")]
     sites = page_sites(vertices)
-    per_site = sites.join(known.rows, "id").groupBy("site").agg(*tally("site", spam))
-    for evidence in (known.rows, neighbours, lookup(sites, per_site, "site").drop("site")):
+    per_site = sites.join(known.rows, "id").groupBy("site").agg(*tally)
+    for evidence in (known.rows, lookup(sites, per_site, "site").drop("site")):
         pages = pages.join(evidence, "id", "left")
     return pages.withColumns(
         {
-            "source_spam_rate": rate(F.col("source_spam"), F.col("source_labelled")),
-            "target_spam_rate": rate(F.col("target_spam"), F.col("target_labelled")),
+            "source_spam_rate": rate(F.col("source_marks"), F.col("source_marked")),
+            "target_spam_rate": rate(F.col("target_marks"), F.col("target_marked")),
             "site_spam_rate": rate(
                 F.col("site_spam") - F.zeroifnull(spam),
                 F.col("site_labelled") - spam.isNotNull().cast("int"),
@@ -74,8 +63,8 @@ def _describe(pairs: Saved, vertices: DataFrame, labels: DataFrame) -> DataFrame
     """All features of every page, and ``is_spam`` for the pages to learn from."""
     prior = F.zeroifnull(F.avg(F.col("is_spam").cast("int")))
     known = store(_decided(labels, vertices, held_out=False), prior=prior)
-    pages = page_features(pairs, vertices, SENTINEL)
-    described = _with_company(pages, pairs, vertices, known)
+    marks = known.rows.select("id", F.col("is_spam").cast("int").alias("mark"))
+    described = _with_company(page_features(pairs, vertices, SENTINEL, marks), vertices, known)
     return store(described.select("id", "site", "is_spam", *_SPAM_FEATURES)).rows
 
 
@@ -87,8 +76,9 @@ def classify_spam(edges: DataFrame, vertices: DataFrame, labels: DataFrame) -> L
     with saved_contacts(edges, SENTINEL) as pairs:
         pages = _describe(pairs, vertices, labels)
     chance = fit_logistic(pages.where(F.col("is_spam").isNotNull()), _SPAM_FEATURES, "is_spam")
-    listed = pages.join(vertices, "id", "left_semi")
-    scores = listed.select("id", F.round(chance, _SCORE_DIGITS).alias("spam_score"))
+    # Saved before the joins, which would otherwise carry all the features.
+    scored = store(pages.select("id", F.round(chance, _SCORE_DIGITS).alias("spam_score")))
+    scores = scored.rows.join(vertices, "id", "left_semi")
     judged = scores.join(_decided(labels, vertices, held_out=True), "id")
     auc = area_under_curve(judged, "spam_score", "is_spam")
     return Learned.reported("spam classifier", scores, held_out_auc=auc)

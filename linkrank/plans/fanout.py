@@ -33,6 +33,11 @@ class Fanout:
     hot: HotKeys | None = None
     hot_links: DataFrame | None = None
 
+    @property
+    def all_links(self) -> DataFrame:
+        """The links of hot and other sources together."""
+        return self.links if self.hot is None else self.links.unionByName(self.hot_links)
+
     def send(self, values: DataFrame) -> DataFrame:
         """Each link with the columns that ``values``, one row per ``id``, hold for its source."""
         values = values.withColumnRenamed("id", "src")

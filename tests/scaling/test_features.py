@@ -1,7 +1,7 @@
 from linkrank.learning.features import page_features
 from linkrank.operators.degrees import contacts
 from linkrank.plans.lineage import store
-from tests.support import assert_same_table
+from tests.support import assert_same_table, by_key
 
 
 def test_host_names_do_not_travel_along_links(web):
@@ -11,3 +11,18 @@ def test_host_names_do_not_travel_along_links(web):
     long = page_features(pairs, vertices.selectExpr("id", "sha2(site, 512) AS site"), 0)
     assert "string" not in dict(long.dtypes).values()
     assert_same_table(long.toArrow(), short.toArrow())
+
+
+def test_marks_reach_neighbours_without_another_shuffle_of_the_contacts(spark, web, shuffled):
+    pairs = store(contacts(web[0], 0))
+    page_features(pairs, web[1], 0)
+    unmarked = shuffled[-1]
+    pages = page_features(pairs, web[1], 0, spark.range(20, 21).selectExpr("id", "3 AS mark"))
+    assert shuffled[-1] < 1.1 * unmarked
+    links = {tuple(row) for row in web[0].where("dst NOT IN (0, src)").collect()}
+    from_sources, from_targets = (
+        by_key(pages.select("id", f"{side}_marks", f"{side}_marked").dropna())
+        for side in ("source", "target")
+    )
+    assert from_sources == {dst: (3, 1) for src, dst in links if src == 20}
+    assert from_targets == {src: (3, 1) for src, dst in links if dst == 20}
