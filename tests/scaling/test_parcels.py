@@ -62,3 +62,7 @@ def test_ranks_until_converged(check):
 def test_topic_ranks(scattered, check):
     topics = scattered[1].where("id % 7 = 0").selectExpr("id", "string(id > 0) AS topic")
     check(lambda edges, pages: variants.topic_rank(edges, topics, pages, 5))
+
+
+def test_estimates(check):
+    check(lambda edges, pages: pagerank.estimate_ranks(edges, 0.1, alpha=0.5, vertices=pages).ranks)
