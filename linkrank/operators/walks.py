@@ -7,6 +7,7 @@ step is measured while the checkpoint is written, so only a few numbers leave th
 
 Several walks over the same links travel together as columns and share all of that work. A long run
 on a large graph whose sites are known is partitioned by site, which keeps most shares in place.
+Of walks that differ only in their damping, just one sends shares.
 """
 
 from __future__ import annotations
@@ -168,6 +169,18 @@ def _step_measures(walk: Walk, pages: int, track_change: bool) -> dict[str, Colu
     return {f"{name}_{walk.name}": or_zero(measure) for name, measure in measures.items()}
 
 
+def _leader(walk: Walk, walks: Sequence[Walk]) -> Walk:
+    """The walk whose steps tell those of this one, which may be itself.
+
+    When a walk starts where it jumps, step t changes its ranks by ``alpha ** t`` times a vector
+    that does not depend on ``alpha``. The highest damping leads, so that rounding errors shrink.
+    """
+    if walk.start:
+        return walk
+    alike = [w for w in walks if not w.start and (w.weight, w.jump) == (walk.weight, walk.jump)]
+    return max(alike, key=lambda other: other.alpha)
+
+
 class _Walker:
     """The state of the walks between steps, and the expressions that every step reuses."""
 
@@ -186,9 +199,10 @@ class _Walker:
         self._fixed = [F.col(name) for name in self._key]
         for weight in dict.fromkeys(walk.weight for walk in walks):
             self._fixed += [F.col(_out(weight)), F.col(_dangling(weight))]
-        self._per_weight = [F.try_divide(w.name, _out(w.weight)).alias(w.name) for w in walks]
-        self._received = {w.name: F.col(w.name) * _weight(w.weight) for w in walks}
-        self._followed = {walk.name: walk.alpha * or_zero(walk.name) for walk in walks}
+        leaders = dict.fromkeys(_leader(walk, walks) for walk in walks)
+        self._per_weight = [F.try_divide(w.name, _out(w.weight)).alias(w.name) for w in leaders]
+        self._received = {w.name: F.col(w.name) * _weight(w.weight) for w in leaders}
+        self._followed = {walk.name: walk.alpha * or_zero(walk.name) for walk in leaders}
 
         self._jump: dict[str, Column] = {}
         self._mass: dict[str, float] = {}
@@ -215,23 +229,28 @@ class _Walker:
             values = hop.total(values, self._received)
         return values
 
+    def _next_rank(self, walk: Walk, iteration: int) -> Column:
+        leader = _leader(walk, self._walks)
+        jumping = step_constant(1 - leader.alpha + leader.alpha * self._mass[leader.name], "id")
+        rank = jumping * self._jump[leader.name] + self._followed[leader.name]
+        if leader is walk:
+            return rank
+        part = step_constant((walk.alpha / (leader.alpha or 1)) ** iteration, "id")
+        return part * rank + (F.col(_earlier(walk)) - part * F.col(_earlier(leader)))
+
     def step(self, iteration: int) -> tuple[Saved, list[Progress]]:
         """Advance all walks by one iteration."""
         if HOME in self._key:
             # This shuffles only if the checkpoint could not keep its partitioning.
             self._state = self._state.repartition(HOME)
         inflow, carried = self._inflow(), []
-        if self._track_change:
+        if self._track_change or len(self._received) < len(self._walks):
             # A union rather than a join, which would square the size estimate at every step.
             carried = [_earlier(walk) for walk in self._walks]
             earlier = self._state.select(*self._key, *[walk.name for walk in self._walks])
             both = union_all([inflow, earlier.toDF(*self._key, *carried)]).groupBy(self._key)
             inflow = both.agg(*[F.max(name).alias(name) for name in (*self._received, *carried)])
-        ranks = []
-        for walk in self._walks:
-            jumping = step_constant(1 - walk.alpha + walk.alpha * self._mass[walk.name], "id")
-            rank = jumping * self._jump[walk.name] + self._followed[walk.name]
-            ranks.append(rank.alias(walk.name))
+        ranks = [self._next_rank(walk, iteration).alias(walk.name) for walk in self._walks]
         received = self._pages.join(inflow.hint("shuffle_hash"), self._key, "left")
         saved = checkpoint(received.select(*self._fixed, *ranks, *carried), **self._measures)
 
