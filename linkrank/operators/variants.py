@@ -139,21 +139,25 @@ def rank_without(
 ) -> DataFrame:
     """``(id, rank_before, rank_after)`` around the removal of some pages and their links.
 
-    Both graphs are ranked in one run: in the second, removed links weigh 0 and no jump lands on a
-    removed page, whose ``rank_after`` is null.
+    Both graphs are ranked in one run: in the second, links to a removed page weigh 0 and no jump
+    lands on it. It thus has no rank to send along its own links, and its ``rank_after`` is null.
     """
     gone = removed.where(is_page("id", sentinel)).select("id", F.lit(True).alias("gone")).distinct()
-    links = lookup_ends(usable_links(edges, sentinel).select("src", "dst"), gone, "left")
-    stays = F.col("src_gone").isNull() & F.col("dst_gone").isNull()
+    links, stays = usable_links(edges, sentinel), F.col("gone").isNull().cast("int")
+    with shuffling_into(edges.sparkSession, partitions_for(edges.sparkSession, edges.count())):
+        targets = gone.toDF("dst", "gone").hint("shuffle_hash")
+        marked = lookup(links.select("src", "dst"), targets, "dst", "left")
+        weighed = store(marked.select("src", "dst", stays.alias("link_stays")))
     pages = page_ids(edges, vertices, sentinel).join(gone, "id", "left")
     run = run_walks(
-        links.withColumn("link_stays", stays.cast("int")),
+        weighed.rows,
         iterations,
         [Walk("rank_before"), Walk("rank_after", weight="link_stays", jump="page_stays")],
         vertices=vertices,
-        attributes=pages.select("id", F.col("gone").isNull().cast("int").alias("page_stays")),
+        attributes=pages.select("id", stays.alias("page_stays")),
         sentinel=sentinel,
     )
+    weighed.release()
     return run.ranks.withColumn("rank_after", F.nullifzero("rank_after"))
 
 
