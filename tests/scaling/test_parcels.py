@@ -66,3 +66,8 @@ def test_topic_ranks(scattered, check):
 
 def test_estimates(check):
     check(lambda edges, pages: pagerank.estimate_ranks(edges, 0.1, alpha=0.5, vertices=pages).ranks)
+
+
+def test_trusted_ranks(scattered, check):
+    trusted = scattered[1].where("id % 9 = 0")
+    check(lambda edges, pages: variants.trusted_rank_share(edges, trusted, pages, 5))
