@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from linkrank.functions.numbers import scrambled, uniform_draw
 from linkrank.model import DAMPING, check_damping
 from linkrank.operators.graph import PageId, is_page, page_links, union_all, usable_links
-from linkrank.plans.fanout import cached
+from linkrank.plans.fanout import Fanout, cached, fanout
 from linkrank.plans.lineage import Saved, checkpoint, store
-from linkrank.plans.settings import fixed_partitioning, partitions_for, shuffling_into
-from linkrank.plans.skew import Running, lookup, tiled_join, with_running, with_tiebreak
+from linkrank.plans.settings import (
+    fixed_partitioning,
+    joining_in_place,
+    partitions_for,
+    shuffling_into,
+)
+from linkrank.plans.skew import Running, hot_keys, lookup, tiled_join, with_running, with_tiebreak
 
 _SLACK = 1e-9
 
@@ -110,17 +115,16 @@ def similar_link_lists(
     return _page_pairs(set_pairs, members)
 
 
-def _numbered_links(edges: DataFrame, sentinel: PageId | None) -> tuple[Saved, DataFrame]:
-    """The out-degrees, and ``(src, slot, id, degree)``: where each link of a page leads."""
-    links = usable_links(edges, sentinel).select("src", "dst")
-    degrees = store(
-        links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree")),
-        links=F.zeroifnull(F.sum("degree")),
-    )
-    rows = with_tiebreak(links)
-    numbered = with_running(rows, ["src"], ["dst", "tiebreak"], slot=Running.count())
-    numbered = store(numbered.where(is_page("dst", sentinel)).withColumnRenamed("dst", "id"))
-    return degrees, lookup(numbered.rows, degrees.rows, "id", "left", numbered.count)
+def _numbered_links(links: DataFrame, sentinel: PageId | None, at_most: int) -> Saved:
+    """``(src, slot, id)``: where each link of a page leads."""
+    hot = hot_keys(links, ["src"], at_most)
+    few = links if hot is None else hot.without(links)
+    numbered = with_running(few, ["src"], ["dst"], at_most=0, slot=Running.count())
+    if hot is not None:
+        many = with_tiebreak(hot.only(links))
+        many = with_running(many, ["src"], ["dst", "tiebreak"], slot=Running.count())
+        numbered = numbered.unionByName(many.drop("tiebreak"))
+    return store(numbered.where(is_page("dst", sentinel)).withColumnRenamed("dst", "id"))
 
 
 def _choose_links(walking: DataFrame, step: int, alpha: float, grain: float) -> DataFrame:
@@ -142,6 +146,53 @@ def _choose_links(walking: DataFrame, step: int, alpha: float, grain: float) ->
     )
 
 
+def _gathered(masses: DataFrame) -> DataFrame:
+    return masses.groupBy("origin", "id").agg(F.sum("mass").alias("mass"))
+
+
+def _arrive(moved: Saved, degrees: DataFrame, partitions: int) -> list[Saved]:
+    """``(id, origin, mass, degree)``: visits partitioned by page, then any at crowded pages.
+
+    A page is crowded if too many walks arrive there for one task. Its visits are spread out.
+    """
+    hot = hot_keys(moved.rows, ["id"], moved.count)
+    calm = moved.rows if hot is None else hot.without(moved.rows)
+    # The rows for one page compress better side by side.
+    calm = _gathered(calm.sortWithinPartitions("id", "mass").repartition(partitions, "id"))
+    calm = checkpoint(calm.join(degrees.hint("shuffle_hash"), "id", "left"))
+    if hot is None:
+        return [calm]
+    crowded = _gathered(hot.only(moved.rows)).join(F.broadcast(hot.only(degrees)), "id", "left")
+    return [calm, checkpoint(crowded)]
+
+
+def _follow(slots: Fanout, calm: DataFrame, crowded: DataFrame | None = None) -> Saved:
+    """``(origin, id, mass)`` at the end of the chosen links, most of which lie with their page."""
+    link = ["src", "slot"]
+    moved = [slots.links.join(calm.hint("shuffle_hash"), link)]
+    if slots.hot is not None:
+        scattered = slots.hot.only(calm).repartition(*link).hint("shuffle_hash")
+        moved.append(slots.hot_links.join(scattered, link))
+    if crowded is not None:
+        sources = F.broadcast(crowded.select("src").distinct())
+        moved.append(lookup(crowded, slots.all_links.join(sources, "src", "left_semi"), link))
+    return checkpoint(union_all(moved).select("origin", "id", "mass"))
+
+
+def _scores(calm: DataFrame, crowded: list[DataFrame], min_score: float) -> DataFrame:
+    """``(origin, id, score)`` for the other pages with that fraction of an origin's visits."""
+    totals = union_all([calm, *crowded]).groupBy("origin").agg(F.sum("mass").alias("total"))
+    # Every total is at least 1, so a page with less mass than the least score cannot qualify.
+    pages, enough = _gathered(calm), F.col("mass") >= min_score
+    if crowded:
+        apart = union_all(crowded).select("id", F.lit(True).alias("apart")).distinct()
+        possible = pages.join(F.broadcast(apart), "id", "left").where(enough | F.col("apart"))
+        pages = _gathered(union_all([possible, *crowded]))
+    scored = pages.where(enough & (F.col("id") != F.col("origin"))).join(totals, "origin")
+    scores = scored.select("origin", "id", (F.col("mass") / F.col("total")).alias("score"))
+    return scores.where(F.col("score") >= min_score)
+
+
 def related_pages(
     edges: DataFrame,
     origins: DataFrame,
@@ -159,35 +210,41 @@ def related_pages(
     that dangles would start over, so the scores are the visits as a fraction of all visits.
     The walks go on until at most the fraction ``tail`` of the visits is still to come. Those are
     credited to the pages where the walks then stand, which changes no score by more than ``tail``.
+    Visits lie with the links of their page, so a step shuffles them once and their sum not again.
     """
     check_damping(alpha)
     if alpha == 1 or not 0 < tail < 1:
         raise ValueError("walks only end if alpha is below 1 and tail lies between 0 and 1")
-    spark = edges.sparkSession
-    degrees, links = _numbered_links(edges, sentinel)
-    starts = origins.select("id").distinct().join(degrees.rows, "id")
-    starts = starts.select(F.col("id").alias("origin"), "id", "degree", F.lit(1.0).alias("mass"))
-    visits = [store(starts)]
-    origin_count = visits[0].count
-    partitions = partitions_for(spark, degrees.measures["links"] + grains * origin_count)
-    with shuffling_into(spark, partitions), cached(links, partitions, "src", "slot") as slots:
-        while alpha ** len(visits) > tail and visits[-1].count:
-            chosen = _choose_links(visits[-1].rows, len(visits), alpha, 1 / grains)
-            chosen = chosen.hint("shuffle_hash")
-            moved = lookup(chosen, slots, ["src", "slot"], at_most=origin_count)
-            arrived = moved.groupBy("origin", "id", "degree").agg(F.sum("mass").alias("mass"))
-            visits.append(checkpoint(arrived))
-
-    unfinished = visits[-1].rows.where(F.col("degree") > 0)
-    to_come = unfinished.withColumn("mass", F.col("mass") * (alpha / (1 - alpha)))
-    visited = union_all([*(saved.rows for saved in visits), to_come])
-    totals = visited.groupBy("origin").agg(F.sum("mass").alias("total"))
-    others = visited.where(F.col("id") != F.col("origin"))
-    pages = others.groupBy("origin", "id").agg(F.sum("mass").alias("mass"))
-    # Every total is at least 1, so a page with less mass than the least score cannot qualify.
-    scored = pages.where(F.col("mass") >= min_score).join(totals, "origin")
-    scores = scored.select("origin", "id", (F.col("mass") / F.col("total")).alias("score"))
-    related = store(scores.where(F.col("score") >= min_score))
-    for saved in visits:
+    spark, links = edges.sparkSession, usable_links(edges, sentinel).select("src", "dst")
+    counted = store(
+        links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree")),
+        links=F.zeroifnull(F.sum("degree")),
+        most=F.zeroifnull(F.max("degree")),
+    )
+    starts = origins.select("id").distinct().join(counted.rows, "id")
+    moved = store(starts.select(F.col("id").alias("origin"), "id", F.lit(1.0).alias("mass")))
+    partitions = partitions_for(spark, counted.measures["links"] + grains * moved.count)
+    with shuffling_into(spark, partitions):
+        numbered = _numbered_links(links, sentinel, counted.measures["most"])
+    with (
+        fanout(numbered.rows, partitions, counted.measures["most"]) as slots,
+        cached(counted.rows, partitions, "id") as degrees,
+        joining_in_place(spark),
+    ):
+        steps: list[list[Saved]] = []
+        while True:
+            steps.append(_arrive(moved, degrees, partitions))
+            moved.release()
+            if alpha ** len(steps) <= tail or not moved.count:
+                break
+            chosen = [_choose_links(part.rows, len(steps), alpha, 1 / grains) for part in steps[-1]]
+            moved = _follow(slots, *chosen)
+
+        to_come = F.when(F.col("degree") > 0, alpha / (1 - alpha)).otherwise(0) * F.col("mass")
+        visits = [[part.rows for part in step] for step in steps]
+        visits[-1] = [rows.withColumn("mass", F.col("mass") + to_come) for rows in visits[-1]]
+        crowded = [rows for step in visits for rows in step[1:]]
+        related = store(_scores(union_all(step[0] for step in visits), crowded, min_score))
+    for saved in (counted, numbered, *(part for step in steps for part in step)):
         saved.release()
     return related.rows
