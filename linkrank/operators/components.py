@@ -10,24 +10,35 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.numbers import scrambled
 from linkrank.operators.blocks import Inbox, Known, Targets, settle_in_blocks
 from linkrank.operators.contraction import best_neighbours, compose_levels, links_between
-from linkrank.operators.graph import PageId, both_directions, page_ids, page_links, union_all
-from linkrank.operators.paths import search
-from linkrank.plans.fanout import fanout
+from linkrank.operators.graph import (
+    PageId,
+    both_directions,
+    page_ids,
+    page_links,
+    stub_links,
+    union_all,
+)
+from linkrank.operators.paths import worth_a_step
+from linkrank.plans.fanout import Fanout, fanout
 from linkrank.plans.lineage import Saved, checkpoint, store
-from linkrank.plans.settings import partitions_for, shuffling_into
+from linkrank.plans.settings import overridden, partitions_for, shuffling_into
 from linkrank.plans.skew import lookup, lookup_ends
 
 Merge = Callable[[Saved, int], tuple[Saved, Saved]]
 
 _STEPS_BETWEEN_LOOKS = 8
 _BEST_PRIORITY = -(2**63)
+_ALONG, _AGAINST, _BOTH_WAYS = 1, 2, 3
+_LARGE_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500000"}
 
 
 def _both_labels(state: Saved) -> DataFrame:
@@ -114,16 +125,76 @@ def _trim(links: Saved) -> Saved:
     return inner
 
 
-def _merge_around_busiest(links: Saved, level: int) -> tuple[Saved, Saved]:
-    """Group under the busiest page those that it soon reaches and is soon reached by."""
-    centre = F.lit(_busiest(links)).cast(links.rows.schema["src"].dataType)
-    starts = links.rows.sparkSession.range(2, numPartitions=1).select(F.col("id") == 0, centre)
-    arcs = Saved(both_directions(links.rows), 2 * links.count, {}, None)
-    reached = union_all(ring.rows for ring in search(arcs, starts.toDF("forward", "id"), "forward"))
-    pages = union_all([reached, links.rows.select(F.col("src").alias("id"))]).groupBy("id")
-    group = F.when(F.count("hops") == 2, centre).otherwise(F.col("id"))
-    groups = checkpoint(pages.agg(group.alias("group")))
-    return groups, _trim(links_between(links, groups))
+def _way() -> Column:
+    return F.when(F.col("forward"), _ALONG).otherwise(_AGAINST)
+
+
+def _as_lists(arcs: DataFrame) -> DataFrame:
+    """``(src, forward, dsts)``: the arcs of each batch as lists, which are far quicker to scan."""
+
+    def gather(batches):
+        for batch in batches:
+            groups = pa.table(batch).group_by(["src", "forward"], use_threads=False)
+            lists = groups.aggregate([("dst", "list")]).select(["src", "forward", "dst_list"])
+            yield from lists.rename_columns(["src", "forward", "dsts"]).to_batches()
+
+    kind = arcs.schema["src"].dataType.simpleString()
+    return arcs.mapInArrow(gather, f"src {kind}, forward boolean, dsts array<{kind}>")
+
+
+def _around(centre: DataFrame, arcs: Fanout) -> Saved:
+    """``(id)`` of the pages that the one in ``centre`` soon reaches and is soon reached by.
+
+    The searches along and against the links are two bits of ``ways``, so they share a row per page.
+    """
+    rings = [checkpoint(centre.select("id", F.lit(_BOTH_WAYS).alias("ways")))]
+    new = F.expr("bit_or(offered) & ~zeroifnull(bit_or(ways))").alias("ways")
+    while worth_a_step([ring.count for ring in rings]):
+        sent = arcs.send(rings[-1].rows).where(F.col("ways").bitwiseAND(_way()) > 0)
+        offers = sent.select(F.explode("dsts").alias("id"), "forward").groupBy("id")
+        offers = offers.agg(F.bit_or(_way()).alias("offered"))
+        known = union_all([offers, *(ring.rows for ring in rings)])
+        rings.append(checkpoint(known.groupBy("id").agg(new).where("ways > 0")))
+    reached = union_all(ring.rows for ring in rings).groupBy("id").agg(F.sum("ways").alias("ways"))
+    core = checkpoint(reached.where(F.col("ways") == _BOTH_WAYS).select("id"))
+    for ring in rings:
+        ring.release()
+    return core
+
+
+def _merge_around_busiest(links: DataFrame, at_most: int) -> tuple[Saved, Saved, Saved]:
+    """Merge the pages around the busiest one, which most likely lies in the largest component.
+
+    Returns the ``id`` of all linked pages, ``(id, group)`` of the merged ones, and what is left as
+    ``(src, dst, links)``. The links within the group, most of a web, are dropped where they lie.
+    """
+    spark, src, dst = links.sparkSession, F.col("src"), F.col("dst")
+    partitions, forward = partitions_for(spark, at_most), F.col("forward")
+    degrees = [F.sum(F.when(side, F.size("dsts")).otherwise(0)) for side in (forward, ~forward)]
+    with (
+        overridden(spark, _LARGE_BATCHES),
+        fanout(both_directions(links), partitions, 2 * at_most, pack=_as_lists) as arcs,
+    ):
+        linked = arcs.all_links.groupBy(src.alias("id")).agg(F.least(*degrees).alias("traffic"))
+        pages = checkpoint(linked, busiest=F.max_by("id", "traffic"))
+        centre = F.lit(pages.measures["busiest"]).cast(linked.schema["id"].dataType)
+        core = _around(pages.rows.where(F.col("id") == centre), arcs)
+        # A link is reported by each of its ends that lies outside the group.
+        outside = arcs.send(core.rows, "left_anti").withColumn("dst", F.explode("dsts"))
+        reports = outside.select(
+            F.when(forward, src).otherwise(dst).alias("src"),
+            F.when(forward, dst).otherwise(src).alias("dst"),
+            forward,
+        )
+        by_src, by_dst = F.count_if(forward), F.count_if(~forward)
+        pairs = reports.groupBy(src, dst).agg(
+            F.when(by_src > 0, src).otherwise(centre).alias("src_group"),
+            F.when(by_dst > 0, dst).otherwise(centre).alias("dst_group"),
+            F.greatest(by_src, by_dst).alias("links"),
+        )
+        merged = pairs.groupBy("src_group", "dst_group").sum("links")
+        outer = checkpoint(merged.toDF("src", "dst", "links"))
+    return pages, replace(core, rows=core.rows.withColumn("group", centre)), outer
 
 
 def _find_cycles(known: Known, inbox: Inbox, targets: Targets) -> None:
@@ -213,6 +284,30 @@ def weak_components(
     return name_components(compose_levels(levels, page_ids(edges, vertices, sentinel)))
 
 
+def condense(
+    edges: DataFrame, vertices: DataFrame | None = None, sentinel: PageId | None = None
+) -> tuple[DataFrame, Saved]:
+    """The :func:`strong_components`, and ``(src, dst, links)`` with all the links between them.
+
+    ``links`` counts repeats. An end may be replaced by another page of its component, and many
+    links within a component are left out, so these rows are far fewer than the edges.
+    """
+    spark, links = edges.sparkSession, page_links(edges, sentinel).where("src != dst")
+    linked, core, outer = _merge_around_busiest(links, edges.count())
+    with shuffling_into(spark, partitions_for(spark, linked.count + 2 * outer.count)):
+        inner = _trim(replace(outer, folder=None))
+        others = inner.rows.select(F.explode(F.array("src", "dst")).alias("id"))
+        group = F.coalesce(F.max("group"), F.col("id")).alias("group")
+        levels = [checkpoint(union_all([core.rows, others]).groupBy("id").agg(group))]
+        levels += _contract(inner.rows, itertools.cycle([_merge_within_blocks, _merge_by_labels]))
+        listed = linked.rows if vertices is None else union_all([linked.rows, vertices[["id"]]])
+        pages = page_ids(stub_links(edges, sentinel), listed, sentinel)
+        components = name_components(compose_levels(levels, pages))
+    for saved in (linked, core, inner):
+        saved.release()
+    return components, outer
+
+
 def strong_components(
     edges: DataFrame, vertices: DataFrame | None = None, sentinel: PageId | None = None
 ) -> DataFrame:
@@ -222,6 +317,6 @@ def strong_components(
     One search takes out most of the largest component. Small ones are then found within blocks,
     and labels find those that span several blocks.
     """
-    rest = itertools.cycle([_merge_within_blocks, _merge_by_labels])
-    levels = _contract(page_links(edges, sentinel), itertools.chain([_merge_around_busiest], rest))
-    return name_components(compose_levels(levels, page_ids(edges, vertices, sentinel)))
+    components, links = condense(edges, vertices, sentinel)
+    links.release()
+    return components

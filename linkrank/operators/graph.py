@@ -39,6 +39,12 @@ def page_links(edges: DataFrame, sentinel: PageId | None = None) -> DataFrame:
     return edges.where(is_page("src", sentinel) & is_page("dst", sentinel)).select("src", "dst")
 
 
+def stub_links(edges: DataFrame, sentinel: PageId | None = None) -> DataFrame:
+    """``(src, dst)`` of the links that lead to no other page: to their source or the sentinel."""
+    stub = (F.col("src") == F.col("dst")) | ~is_page("dst", sentinel)
+    return usable_links(edges, sentinel).where(stub).select("src", "dst")
+
+
 def simple_links(edges: DataFrame, sentinel: PageId | None = None) -> DataFrame:
     """Each link between two different pages, once."""
     return page_links(edges, sentinel).where(F.col("src") != F.col("dst")).distinct()

@@ -49,7 +49,7 @@ def find_chains(edges: DataFrame, sentinel: PageId | None = None) -> DataFrame:
     )
 
 
-def _worth_a_step(sizes: list[int]) -> bool:
+def worth_a_step(sizes: list[int]) -> bool:
     """Whether a search still grows by a good part of what it has reached, or is dying out fast."""
     return sizes[-1] > _WORTHWHILE_GROWTH * sum(sizes) or 0 < 2 * sizes[-1] <= sizes[-2]
 
@@ -65,7 +65,7 @@ def search(links: Saved, starts: DataFrame, *lanes: str) -> list[Saved]:
     with fanout(links.rows, partitions, links.count, [*lanes, "src"]) as onward:
         first = starts.select(*keys).distinct().selectExpr("*", "0L AS hops", "id AS nearest")
         rings = [checkpoint(first)]
-        while _worth_a_step([ring.count for ring in rings]):
+        while worth_a_step([ring.count for ring in rings]):
             offers = onward.send(rings[-1].rows).withColumnRenamed("dst", "id").groupBy(*keys)
             reached = union_all(ring.rows.select(*keys) for ring in rings).hint("shuffle_hash")
             rings.append(checkpoint(offers.agg(*route).join(reached, keys, "left_anti")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -38,13 +38,17 @@ class Fanout:
         """The links of hot and other sources together."""
         return self.links if self.hot is None else self.links.unionByName(self.hot_links)
 
-    def send(self, values: DataFrame) -> DataFrame:
-        """Each link with the columns that ``values``, one row per ``id``, hold for its source."""
+    def send(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """Each link with the columns that ``values``, one row per ``id``, hold for its source.
+
+        With ``how`` as ``left_anti``, the links of the sources that have no values.
+        """
         values = values.withColumnRenamed("id", "src")
-        sent = self.links.join(values.hint("shuffle_hash"), self.keys)
+        sent = self.links.join(values.hint("shuffle_hash"), self.keys, how)
         if self.hot is None:
             return sent
-        return sent.unionByName(self.hot_links.join(F.broadcast(self.hot.only(values)), self.keys))
+        hot_values = F.broadcast(self.hot.only(values))
+        return sent.unionByName(self.hot_links.join(hot_values, self.keys, how))
 
     def total(self, values: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
         """Sum ``terms`` of each link and its source's values by target."""
@@ -54,18 +58,24 @@ class Fanout:
 
 @contextmanager
 def fanout(
-    links: DataFrame, partitions: int, at_most: int | None = None, keys: Sequence[str] = ("src",)
+    links: DataFrame,
+    partitions: int,
+    at_most: int | None = None,
+    keys: Sequence[str] = ("src",),
+    pack: Callable[[DataFrame], DataFrame] = lambda links: links,
 ) -> Iterator[Fanout]:
     """Partition links by source, except those of hot sources, which are spread over all tasks.
 
     The values of the hot sources, one row for each hot key, reach their links by broadcast.
     ``at_most`` is a known bound on the links of any one source. Inside the block, shuffles use the
     same partition count, so that values grouped by target can be sent on from where they are.
+    ``pack`` may gather several links of a source in one row, once the hot sources are known.
     """
     hot = hot_keys(links, keys, at_most)
     with ExitStack() as stack:
         hold = stack.enter_context
         hold(shuffling_into(links.sparkSession, partitions))
-        by_source = hold(cached(links if hot is None else hot.without(links), partitions, *keys))
-        spread = None if hot is None else hold(cached(hot.only(links), partitions))
+        ordinary = links if hot is None else hot.without(links)
+        by_source = hold(cached(pack(ordinary), partitions, *keys))
+        spread = None if hot is None else hold(cached(pack(hot.only(links)), partitions))
         yield Fanout(list(keys), by_source, hot, spread)
