@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.components import strong_components, weak_components
+from linkrank.operators.components import condense, strong_components, weak_components
 from linkrank.operators.graph import (
     PageId,
     both_directions,
@@ -62,25 +62,35 @@ def bow_tie_regions(
     for the core, all work is on the graph of components, in which the core is a single vertex.
     """
     largest = F.min(F.struct(-F.col("component_size"), "component_id"))["component_id"]
-    components = store(strong_components(edges, vertices, sentinel), core=largest)
+    named, outer = condense(edges, vertices, sentinel)
+    components = store(named, core=largest)
     core = components.measures["core"]
-    between = _between_components(page_links(edges, sentinel), components.rows)
-    arcs = both_directions(between.where(F.col("src") != F.col("dst")).distinct())
+    between = _between_components(outer.rows, components.rows).drop("links")
+    between = store(between.where(F.col("src") != F.col("dst")).distinct())
+    outer.release()
+    arcs = both_directions(between.rows).where(F.col("dst") != F.lit(core))
+    directed = F.when(F.col("forward"), "out").otherwise("in")
+    from_core = F.col("src") == F.lit(core)
+
+    # Most components lie next to the core, which settles them. The search is for the others.
+    near = arcs.where(from_core).select(F.col("dst").alias("id"), directed.alias("side"))
+    ends = lookup_ends(arcs.where(~from_core), near, "left", between.count)
+    onward = store(ends.where(F.isnull("dst_side"))).rows
 
-    # One search from the core covers three copies of the graph: forward, backward and undirected.
-    def in_copy(component: Column | str) -> Column:
+    # One search covers three copies of the graph: forward, backward and undirected.
+    def in_copy(component: str) -> Column:
         return F.concat("region", F.lit(" "), component)
 
-    directed = F.when(F.col("forward"), "out").otherwise("in")
-    copies = arcs.withColumn("region", F.explode(F.array(directed, F.lit("attached"))))
-    regions = small_table(edges.sparkSession, "region string", [("in",), ("out",), ("attached",)])
+    copies = onward.withColumn("region", F.explode(F.array(directed, F.lit("attached"))))
+    starts = copies.where("src_side IS NOT NULL AND region IN (src_side, 'attached')")
     reached = hops_from(
         copies.select(in_copy("src").alias("src"), in_copy("dst").alias("dst")),
-        regions.select(in_copy(F.lit(core)).alias("id")),
+        starts.select(in_copy("src").alias("id")),
     ).where(F.col("hops") > 0)
     region, name = (F.split("id", " ", 2)[part] for part in (0, 1))
     component = name.cast(components.rows.schema["component_id"].dataType).alias("component_id")
-    places = reached.groupBy(component).agg(F.max_by(region, region != "attached").alias("region"))
+    far = reached.groupBy(component).agg(F.max_by(region, region != "attached").alias("region"))
+    places = far.union(near)
     placed = lookup(components.rows, places, "component_id", "left", components.count)
     unreached = F.when(F.col("component_id") == F.lit(core), "core").otherwise("apart")
     return placed.select("id", F.coalesce("region", unreached).alias("region"))

@@ -36,3 +36,11 @@ def test_strong_components(edges, joined):
     single = {page: (page, 1) for page in (30, 31, 50, 51, 60, 61)}
     assert found == dict.fromkeys(CORE, (1, 20)) | dict.fromkeys([40, 41], (40, 2)) | single
     assert max(joined) < 20
+
+
+def test_bow_tie_regions(edges, joined):
+    regions = {"core": CORE, "in": [30, 31], "out": [40, 41], "attached": [50, 51]}
+    expected = {page: region for region, pages in regions.items() for page in pages}
+    found = by_key(structure.bow_tie_regions(edges, sentinel=0))
+    assert found == expected | {60: "apart", 61: "apart"}
+    assert max(joined) < 20
