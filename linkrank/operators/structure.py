@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.components import condense, strong_components, weak_components
+from linkrank.operators.components import condense, weak_components
 from linkrank.operators.graph import (
     PageId,
     both_directions,
+    is_page,
     neighbour_pairs,
-    page_links,
     page_sites,
-    usable_links,
+    stub_links,
+    union_all,
 )
 from linkrank.operators.paths import hops_from
 from linkrank.operators.steps import rank_sum
@@ -23,8 +24,8 @@ from linkrank.sources.tables import small_table
 
 def _between_components(links: DataFrame, components: DataFrame) -> DataFrame:
     """The links with each end replaced by its component, or by null if it has none."""
-    ends = lookup_ends(links.select("src", "dst"), components.select("id", "component_id"), "left")
-    return ends.select("src_component_id", "dst_component_id").toDF("src", "dst")
+    ends = lookup_ends(links, components.select("id", "component_id"), "left")
+    return ends.select("src_component_id", "dst_component_id", "links").toDF("src", "dst", "links")
 
 
 def rank_traps(edges: DataFrame, ranks: DataFrame, sentinel: PageId | None = None) -> DataFrame:
@@ -32,18 +33,24 @@ def rank_traps(edges: DataFrame, ranks: DataFrame, sentinel: PageId | None = Non
 
     A trap is a strong component that has links and none that leaves it, not even to the sentinel.
     """
-    components = store(strong_components(edges, sentinel=sentinel))
-    ends = both_directions(_between_components(usable_links(edges, sentinel), components.rows))
-    inside, outgoing = F.col("src").eqNullSafe(F.col("dst")), F.col("forward")
+    named, outer = condense(edges, sentinel=sentinel)
+    components = store(named)
+    inside, outgoing = F.col("src").eqNullSafe(F.col("dst")), F.col("end") == 0
+    # One self-link stands for the links within a component, which condensing may have left out.
+    cycles = components.rows.where("id = component_id AND component_size > 1")
+    further = stub_links(edges, sentinel).union(cycles.select("id", "id"))
+    between = _between_components(union_all([outer.rows, further]), components.rows)
     closed = (
-        ends.groupBy(F.col("src").alias("component_id"))
+        between.select("*", F.posexplode(F.array("src", "dst")).alias("end", "component_id"))
+        .groupBy("component_id")
         .agg(
             F.bool_and(F.when(outgoing, inside)).alias("closed"),
-            F.count_if(~outgoing & ~inside).alias("entering_links"),
+            F.sum(F.when(~outgoing & ~inside, F.col("links")).otherwise(0)).alias("entering_links"),
         )
         .where("closed")
     )
     trapped = lookup(components.rows, store(closed).rows, "component_id", at_most=components.count)
+    outer.release()
     return (
         trapped.join(ranks, "id", "left")
         .groupBy(F.col("component_id").alias("trap_id"), "entering_links")

@@ -5,7 +5,7 @@ from itertools import permutations
 import pytest
 
 from linkrank.operators import components, contraction, structure
-from tests.support import by_key, edge_frame
+from tests.support import by_key, edge_frame, rank_frame, tuples
 
 CORE = range(1, 21)
 FRINGE = [(31, 30), (30, 1), (2, 40), (2, 40), (3, 40), (40, 41), (41, 40), (30, 50), (51, 41)]
@@ -44,3 +44,14 @@ def test_bow_tie_regions(edges, joined):
     found = by_key(structure.bow_tie_regions(edges, sentinel=0))
     assert found == expected | {60: "apart", 61: "apart"}
     assert max(joined) < 20
+
+
+def test_rank_traps(spark, edges, joined):
+    traps = structure.rank_traps(edges, rank_frame(spark, {41: 0.5}), sentinel=0)
+    assert tuples(traps) == [(40, 2, 4, 0.5), (60, 1, 0, 0.0)]
+    assert max(joined) < 20
+
+
+def test_the_largest_component_can_be_a_trap(spark):
+    edges = edge_frame(spark, [*permutations(CORE, 2), (30, 1), (30, 2), (30, 2)])
+    assert tuples(structure.rank_traps(edges, rank_frame(spark, {}))) == [(1, 20, 3, 0.0)]
