@@ -23,6 +23,7 @@ from linkrank.sources.versions import OutputFolder, Version
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def merge_edge_changes(edges: DataFrame, change_log: DataFrame, table: str) -> Version:
     """Merge a log of link changes into a stored link table, which starts as a copy of the edges.
 
@@ -30,10 +31,13 @@ def merge_edge_changes(edges: DataFrame, change_log: DataFrame, table: str) -> V
     """
     folder = OutputFolder(edges.sparkSession, table)
     current = folder.latest()
-    stored = current.table() if current else changes.initial_states(edges)
     folder.quarantine.publish(changes.rejected_changes(change_log))
     fresh = changes.link_states(changes.valid_changes(change_log))
-    return folder.publish(changes.merge_states(stored, fresh), live_links=F.count_if("live"))
+    if current:
+        states = changes.merge_states(current.table(), fresh)
+    else:
+        states = changes.changed_states(edges, fresh)
+    return folder.publish(states, live_links=F.count_if("live"))
 
 
 @scratch_scope()
