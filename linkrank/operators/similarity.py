@@ -179,18 +179,22 @@ def _follow(slots: Fanout, calm: DataFrame, crowded: DataFrame | None = None) ->
     return checkpoint(union_all(moved).select("origin", "id", "mass"))
 
 
-def _scores(calm: DataFrame, crowded: list[DataFrame], min_score: float) -> DataFrame:
+def _scores(calm: DataFrame, crowded: list[DataFrame], min_score: float) -> Saved:
     """``(origin, id, score)`` for the other pages with that fraction of an origin's visits."""
     totals = union_all([calm, *crowded]).groupBy("origin").agg(F.sum("mass").alias("total"))
+    # A table has a known size, so that a few totals can go to the pages instead of the reverse.
+    totals = store(totals)
     # Every total is at least 1, so a page with less mass than the least score cannot qualify.
     pages, enough = _gathered(calm), F.col("mass") >= min_score
     if crowded:
         apart = union_all(crowded).select("id", F.lit(True).alias("apart")).distinct()
         possible = pages.join(F.broadcast(apart), "id", "left").where(enough | F.col("apart"))
         pages = _gathered(union_all([possible, *crowded]))
-    scored = pages.where(enough & (F.col("id") != F.col("origin"))).join(totals, "origin")
+    scored = pages.where(enough & (F.col("id") != F.col("origin"))).join(totals.rows, "origin")
     scores = scored.select("origin", "id", (F.col("mass") / F.col("total")).alias("score"))
-    return scores.where(F.col("score") >= min_score)
+    related = store(scores.where(F.col("score") >= min_score))
+    totals.release()
+    return related
 
 
 def related_pages(
@@ -244,7 +248,7 @@ def related_pages(
         visits = [[part.rows for part in step] for step in steps]
         visits[-1] = [rows.withColumn("mass", F.col("mass") + to_come) for rows in visits[-1]]
         crowded = [rows for step in visits for rows in step[1:]]
-        related = store(_scores(union_all(step[0] for step in visits), crowded, min_score))
+        related = _scores(union_all(step[0] for step in visits), crowded, min_score)
     for saved in (counted, numbered, *(part for step in steps for part in step)):
         saved.release()
     return related.rows

@@ -1,11 +1,13 @@
 from linkrank.operators.similarity import related_pages
 from linkrank.plans.settings import HOT_KEY_ROWS, overridden
-from tests.support import assert_same_table
+from tests.support import assert_same_table, by_key, close_to, edge_frame
 
 
 def test_visits_are_summed_where_they_lie(spark, web, shuffled):
+    edges = web[0].union(edge_frame(spark, [(-1, -2), (-2, -2)]))
     # The few pages that may reach so high a score are the only ones that have to move.
-    assert related_pages(web[0], spark.range(1, 1000), 0.15, tail=0.6, sentinel=0).count() > 0
+    related = related_pages(edges, spark.range(-1, 1000), 0.2, tail=0.6, sentinel=0)
+    assert by_key(related) == {-1: (-2, close_to(0.85))}
     assert shuffled[-1] < shuffled[-2] / 4
 
 
