@@ -6,16 +6,19 @@ place and checkpoints. That is one shuffle and one job per step. The dangling ma
 step is measured while the checkpoint is written, so only a few numbers leave the executors.
 
 Several walks over the same links travel together as columns and share all of that work. A long run
-on a large graph whose sites are known is partitioned by site, which keeps most shares in place.
-Of walks that differ only in their damping, just one sends shares.
+on a large graph whose sites are known is partitioned by site and packed into arrays, which keeps
+most shares in place. Of walks that differ only in their damping, just one sends shares.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
+from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +26,12 @@ from pyspark.sql import functions as F
 from linkrank.functions.numbers import is_finite, or_zero, ratio, step_constant
 from linkrank.model import DAMPING, check_damping, check_iterations, check_page_count
 from linkrank.operators.graph import PageId, is_page, union_all, usable_links
+from linkrank.operators.packed_steps import Move, next_ranks, send_shares
+from linkrank.plans.arrays import as_columns, named
 from linkrank.plans.fanout import Fanout, cached, fanout
 from linkrank.plans.lineage import Saved, checkpoint
-from linkrank.plans.locality import HOME, SiteFanout, placed_by_site, site_fanout, worth_placing
+from linkrank.plans.locality import housed_by_site, worth_placing
+from linkrank.plans.packing import PackedGraph, homes_for, packable, packed_graph
 from linkrank.plans.settings import partitions_for, shuffling_into
 
 log = logging.getLogger(__name__)
@@ -181,42 +187,92 @@ def _leader(walk: Walk, walks: Sequence[Walk]) -> Walk:
     return max(alike, key=lambda other: other.alpha)
 
 
-class _Walker:
-    """The state of the walks between steps, and the expressions that every step reuses."""
+def _part(walk: Walk, leader: Walk, iteration: int) -> float:
+    """How much of its leader's change a walk takes at this step."""
+    return (walk.alpha / (leader.alpha or 1)) ** iteration
+
+
+def _jump(walk: Walk) -> str:
+    """The array with each page's part of a walk's jumps."""
+    return f"_jump_{walk.name}"
+
+
+def _jump_total(walk: Walk, measured: Saved, num_pages: int | None) -> float:
+    """What the jump weights of a walk are divided by."""
+    total = measured.measures[f"jump_{walk.name}"]
+    return (total if walk.jump else num_pages or total) or 1.0
+
+
+def _start(walk: Walk, total: float) -> Column:
+    return (_start_weight(walk) / (1.0 if walk.start else total)).alias(walk.name)
+
+
+class _Walker(ABC):
+    """The state of the walks between steps. ``totals`` has each walk with its jump total."""
+
+    def __init__(self, totals: Mapping[Walk, float], measured: Saved) -> None:
+        self._walks = list(totals)
+        self._leaders = list(dict.fromkeys(_leader(walk, self._walks) for walk in totals))
+        self._mass = {
+            walk.name: measured.measures[f"dangling_{walk.name}"] / (1.0 if walk.start else total)
+            for walk, total in totals.items()
+        }
+
+    @property
+    @abstractmethod
+    def ranks(self) -> DataFrame:
+        """``id`` and a column per walk."""
+
+    @abstractmethod
+    def _advance(self, iteration: int) -> Saved:
+        """Move to the next state, and return it with its measures."""
+
+    def _jumping(self, walk: Walk) -> float:
+        return 1 - walk.alpha + walk.alpha * self._mass[walk.name]
+
+    def step(self, iteration: int) -> tuple[Saved, list[Progress]]:
+        """Advance all walks by one iteration."""
+        saved = self._advance(iteration)
+        progress = [
+            Progress(
+                name,
+                iteration,
+                mass,
+                saved.measures[f"total_{name}"],
+                saved.measures.get(f"change_{name}"),
+                saved.measures.get(f"relative_{name}"),
+            )
+            for name, mass in self._mass.items()
+        ]
+        self._mass = {name: saved.measures[f"dangling_{name}"] for name in self._mass}
+        return saved, progress
+
+
+class _RowWalker(_Walker):
+    """Walks with a row per page, and the expressions that every step reuses."""
 
     def __init__(
         self,
-        walks: Sequence[Walk],
+        totals: Mapping[Walk, float],
         measured: Saved,
         pages: DataFrame,
-        hops: Sequence[Fanout | SiteFanout],
-        num_pages: int | None,
+        hops: Sequence[Fanout],
         track_change: bool,
     ) -> None:
-        self._walks, self._pages, self._hops = walks, pages, hops
-        self._track_change = track_change
-        self._key = [HOME, "id"] if HOME in pages.columns else ["id"]
-        self._fixed = [F.col(name) for name in self._key]
-        for weight in dict.fromkeys(walk.weight for walk in walks):
+        super().__init__(totals, measured)
+        self._pages, self._hops, self._track_change = pages, hops, track_change
+        self._fixed = [F.col("id")]
+        for weight in dict.fromkeys(walk.weight for walk in totals):
             self._fixed += [F.col(_out(weight)), F.col(_dangling(weight))]
-        leaders = dict.fromkeys(_leader(walk, walks) for walk in walks)
+        leaders = self._leaders
         self._per_weight = [F.try_divide(w.name, _out(w.weight)).alias(w.name) for w in leaders]
         self._received = {w.name: F.col(w.name) * _weight(w.weight) for w in leaders}
         self._followed = {walk.name: walk.alpha * or_zero(walk.name) for walk in leaders}
-
-        self._jump: dict[str, Column] = {}
-        self._mass: dict[str, float] = {}
+        self._jump = {walk.name: _jump_weight(walk) / totals[walk] for walk in leaders}
         self._measures: dict[str, Column] = {}
-        starts = []
-        for walk in walks:
-            total = measured.measures[f"jump_{walk.name}"]
-            total = (total if walk.jump else num_pages or total) or 1.0
-            scale = 1.0 if walk.start else total
-            self._jump[walk.name] = _jump_weight(walk) / total
-            self._mass[walk.name] = measured.measures[f"dangling_{walk.name}"] / scale
+        for walk in totals:
             self._measures |= _step_measures(walk, measured.count, track_change)
-            starts.append((_start_weight(walk) / scale).alias(walk.name))
-        self._state = pages.select(*self._fixed, *starts)
+        self._state = pages.select(*self._fixed, *starmap(_start, totals.items()))
 
     @property
     def ranks(self) -> DataFrame:
@@ -224,50 +280,84 @@ class _Walker:
 
     def _inflow(self) -> DataFrame:
         """What each page receives, in the columns of the walks."""
-        values = self._state.select(*self._key, *self._per_weight)
+        values = self._state.select("id", *self._per_weight)
         for hop in self._hops:
             values = hop.total(values, self._received)
         return values
 
     def _next_rank(self, walk: Walk, iteration: int) -> Column:
         leader = _leader(walk, self._walks)
-        jumping = step_constant(1 - leader.alpha + leader.alpha * self._mass[leader.name], "id")
+        jumping = step_constant(self._jumping(leader), "id")
         rank = jumping * self._jump[leader.name] + self._followed[leader.name]
-        if leader is walk:
+        if leader == walk:
             return rank
-        part = step_constant((walk.alpha / (leader.alpha or 1)) ** iteration, "id")
+        part = step_constant(_part(walk, leader, iteration), "id")
         return part * rank + (F.col(_earlier(walk)) - part * F.col(_earlier(leader)))
 
-    def step(self, iteration: int) -> tuple[Saved, list[Progress]]:
-        """Advance all walks by one iteration."""
-        if HOME in self._key:
-            # This shuffles only if the checkpoint could not keep its partitioning.
-            self._state = self._state.repartition(HOME)
+    def _advance(self, iteration: int) -> Saved:
         inflow, carried = self._inflow(), []
         if self._track_change or len(self._received) < len(self._walks):
             # A union rather than a join, which would square the size estimate at every step.
             carried = [_earlier(walk) for walk in self._walks]
-            earlier = self._state.select(*self._key, *[walk.name for walk in self._walks])
-            both = union_all([inflow, earlier.toDF(*self._key, *carried)]).groupBy(self._key)
+            both = union_all([inflow, self.ranks.toDF("id", *carried)]).groupBy("id")
             inflow = both.agg(*[F.max(name).alias(name) for name in (*self._received, *carried)])
         ranks = [self._next_rank(walk, iteration).alias(walk.name) for walk in self._walks]
-        received = self._pages.join(inflow.hint("shuffle_hash"), self._key, "left")
+        received = self._pages.join(inflow.hint("shuffle_hash"), "id", "left")
         saved = checkpoint(received.select(*self._fixed, *ranks, *carried), **self._measures)
+        self._state = saved.rows
+        return saved
 
-        progress = [
-            Progress(
-                name,
-                iteration,
-                mass,
-                saved.measures[f"total_{name}"],
-                saved.measures.get(f"change_{name}"),
-                saved.measures.get(f"relative_{name}"),
-            )
-            for name, mass in self._mass.items()
-        ]
+
+class _PackedWalker(_Walker):
+    """Walks with an array per home, on a graph that was packed with :meth:`columns`."""
+
+    def __init__(
+        self, totals: Mapping[Walk, float], measured: Saved, graph: PackedGraph, track_change: bool
+    ) -> None:
+        super().__init__(totals, measured)
+        self._graph, self._prominent = graph, PROMINENT / measured.count
+        self._schema = measured.rows.select("id", *starmap(_start, totals.items())).schema
+        kinds = {"total": F.sum, "dangling": F.sum}
+        if track_change:
+            kinds |= {"change": F.sum, "relative": F.max}
+        self._measures = {
+            f"{kind}_{walk.name}": merge(F.col("measures")[f"{kind}_{walk.name}"])
+            for walk in totals
+            for kind, merge in kinds.items()
+        }
+        self._state = graph.arrays
+
+    @staticmethod
+    def columns(totals: Mapping[Walk, float]) -> list[Column]:
+        """What the walks need to know of each page."""
+        columns = {}
+        for walk, total in totals.items():
+            columns[walk.name] = _start(walk, total)
+            columns[_jump(walk)] = _jump_weight(walk) / total
+            columns |= {name: or_zero(name) for name in (_out(walk.weight), _dangling(walk.weight))}
+        return [column.alias(name) for name, column in columns.items()]
+
+    @property
+    def ranks(self) -> DataFrame:
+        return as_columns(self._state, self._schema)
+
+    def _move(self, walk: Walk, iteration: int) -> Move:
+        led = [w for w in self._walks if w != walk and _leader(w, self._walks) == walk]
+        arrays = walk.name, walk.weight, _out(walk.weight), _dangling(walk.weight), _jump(walk)
+        followers = {other.name: _part(other, walk, iteration) for other in led}
+        return Move(*arrays, walk.alpha, self._jumping(walk), followers)
+
+    def _advance(self, iteration: int) -> Saved:
+        moves = [self._move(walk, iteration) for walk in self._leaders]
+        stepped = self._graph.exchange(
+            named(self._state, self._schema.names),
+            [name for move in moves for name in (move.out, move.dangling, move.jump)],
+            partial(send_shares, moves),
+            partial(next_ranks, moves, self._prominent),
+        )
+        saved = checkpoint(stepped, **self._measures)
         self._state = saved.rows
-        self._mass = {name: saved.measures[f"dangling_{name}"] for name in self._mass}
-        return saved, progress
+        return saved
 
 
 def run_walks(
@@ -312,21 +402,25 @@ def run_walks(
         pages = pages.join(attributes, "id", "left")
     with shuffling_into(spark, partitions) if partitions else nullcontext():
         measured = _measure_pages(pages, walks)
-    partitions = partitions or partitions_for(spark, measured.count + measured.measures["links"])
+    size = measured.count + measured.measures["links"]
+    totals = {walk: _jump_total(walk, measured, num_pages) for walk in walks}
 
     with ExitStack() as stack:
         hold = stack.enter_context
         carrying = links.where(is_page("dst", sentinel))
         long_run = relay is None and iterations >= _STEPS_WORTH_PLACING
-        if long_run and worth_placing(vertices, measured.measures["links"]):
-            placed, pages = hold(placed_by_site(carrying, measured.rows, vertices, partitions))
-            hops = [hold(site_fanout(placed, partitions))]
+        if long_run and worth_placing(vertices, measured.measures["links"]) and packable(pages):
+            homes = partitions or homes_for(spark, size)
+            housed = hold(housed_by_site(measured.rows, vertices, homes))
+            graph = hold(packed_graph(carrying, housed, _PackedWalker.columns(totals), homes))
+            walker = _PackedWalker(totals, measured, graph, track_change=until is not None)
         else:
+            partitions = partitions or partitions_for(spark, size)
             hops = [hold(fanout(carrying, partitions, measured.measures["most_links"]))]
             if relay is not None:
                 hops.append(hold(fanout(relay, partitions)))
             pages = hold(cached(measured.rows.drop("_links"), partitions, "id"))
-        walker = _Walker(walks, measured, pages, hops, num_pages, track_change=until is not None)
+            walker = _RowWalker(totals, measured, pages, hops, track_change=until is not None)
 
         trace: list[Progress] = []
         snapshots: list[DataFrame] = []
