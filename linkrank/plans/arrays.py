@@ -37,10 +37,16 @@ _SCHEMA = pa.schema(
 )
 
 
+def _is_number(kind: pa.DataType) -> bool:
+    return pa.types.is_integer(kind) or pa.types.is_floating(kind)
+
+
 def _encode(values: np.ndarray | pa.ChunkedArray) -> bytes:
+    """Parquet, with numbers split by byte: their high bytes then compress, and nothing is lost."""
     table, sink = pa.table({"values": values}), pa.BufferOutputStream()
+    numbers = [field.name for field in table.schema if _is_number(field.type)]
     bare = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
-    pq.write_table(table, sink, compression="zstd", **bare)
+    pq.write_table(table, sink, compression="zstd", use_byte_stream_split=numbers, **bare)
     return sink.getvalue().to_pybytes()
 
 

@@ -4,7 +4,7 @@ from dataclasses import astuple
 
 import pytest
 
-from linkrank.operators import pagerank
+from linkrank.operators import pagerank, variants
 from linkrank.operators.walks import Walk, run_walks
 from linkrank.plans.settings import HOT_KEY_ROWS, PARTITION_ROWS, overridden
 from tests.brute_force import Graph
@@ -29,6 +29,16 @@ def test_a_step_towards_convergence_grows_no_faster_than_the_graph(spark, shuffl
     assert bytes_per_page(40_000) <= bytes_per_page(10_000)
 
 
+def test_a_topic_sends_under_seven_bytes_per_outside_target(spark, shuffled):
+    edges, vertices = open_web(spark, 20_000)
+    topics = vertices.selectExpr("id", "string(pmod(hash(id), 3)) AS topic")
+    with overridden(spark, {PARTITION_ROWS: "100000"}):
+        ranks, step_bytes = variants.topic_rank(edges, topics, vertices, 5), shuffled[-1]
+    # There are two homes, and nearly every page has a link from the other one.
+    assert step_bytes < 7 * 3 * 20_000
+    assert_same_table(ranks.toArrow(), variants.topic_rank(edges, topics, vertices, 5).toArrow())
+
+
 @pytest.mark.parametrize("kind", ["bigint", "int", "string"])
 def test_packed_walks_equal_walks_over_rows(spark, web, kind):
     directory = spark.range(900).selectExpr("5 + id % 2 * 2000", "1 + id % 700 * 4")
