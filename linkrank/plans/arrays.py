@@ -5,7 +5,6 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -25,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Row = dict[str, Any]
 
 _VALUES_PER_ROW = 2**17
+_BYTES_PER_SHIPMENT = 2**24
 _SCHEMA = pa.schema(
     {
         HOME: pa.int64(),
@@ -37,21 +37,25 @@ _SCHEMA = pa.schema(
 )
 
 
-def _is_number(kind: pa.DataType) -> bool:
-    return pa.types.is_integer(kind) or pa.types.is_floating(kind)
+def _numbers(schema: pa.Schema) -> Iterator[str]:
+    """The Parquet paths of the columns that hold numbers or lists of them."""
+    for field in schema:
+        listed = pa.types.is_list(field.type)
+        kind = field.type.value_type if listed else field.type
+        if pa.types.is_integer(kind) or pa.types.is_floating(kind):
+            yield f"{field.name}.list.element" if listed else field.name
 
 
-def _encode(values: np.ndarray | pa.ChunkedArray) -> bytes:
+def _encode(table: pa.Table) -> bytes:
     """Parquet, with numbers split by byte: their high bytes then compress, and nothing is lost."""
-    table, sink = pa.table({"values": values}), pa.BufferOutputStream()
-    numbers = [field.name for field in table.schema if _is_number(field.type)]
+    sink, numbers = pa.BufferOutputStream(), list(_numbers(table.schema))
     bare = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
     pq.write_table(table, sink, compression="zstd", use_byte_stream_split=numbers, **bare)
     return sink.getvalue().to_pybytes()
 
 
-def _decode(data: pa.Buffer) -> pa.ChunkedArray:
-    return pq.ParquetFile(pa.BufferReader(data)).read(use_threads=False).column(0)
+def _decode(data: pa.Buffer) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(data)).read(use_threads=False)
 
 
 class Arrays:
@@ -60,13 +64,12 @@ class Arrays:
     An array is decoded each time it is asked for, so a task holds only those that it works on.
     """
 
-    def __init__(self, home: int, rows: pa.Table | None = None) -> None:
+    def __init__(self, home: int, rows: pa.Table) -> None:
         self.home = home
-        self._parts: dict[str, dict[tuple[int, int], pa.Buffer]] = defaultdict(dict)
-        if rows is not None:
-            labels = [rows[name].to_pylist() for name in ("name", "sender", "start")]
-            for name, sender, start, data in zip(*labels, rows["data"], strict=True):
-                self._parts[name][sender, start] = data.as_buffer()
+        self._parts: dict[str, list[tuple[int, int, pa.Buffer]]] = defaultdict(list)
+        labels = [rows[name].to_pylist() for name in ("name", "sender", "start")]
+        for name, sender, start, data in zip(*labels, rows["data"], strict=True):
+            self._parts[name].append((sender, start, data.as_buffer()))
 
     def __contains__(self, name: str) -> bool:
         return name in self._parts
@@ -77,13 +80,17 @@ class Arrays:
 
     def column(self, name: str) -> pa.ChunkedArray:
         """An array of any type, which must have rows."""
-        parts = [_decode(data) for _, data in sorted(self._parts[name].items())]
-        return pa.chunked_array([chunk for part in parts for chunk in part.chunks])
+        return self.table(name).column(0)
+
+    def table(self, name: str) -> pa.Table:
+        """What was :func:`shipped` under a name, which must have rows."""
+        parts = sorted(self._parts[name], key=lambda part: part[:2])
+        return pa.concat_tables([_decode(data) for *_, data in parts])
 
     def send(self, home: int, name: str, values: np.ndarray | pa.ChunkedArray) -> Iterator[Row]:
         """The rows that hold an array for the given home."""
         for start in range(0, len(values), _VALUES_PER_ROW):
-            data = _encode(values[start : start + _VALUES_PER_ROW])
+            data = _encode(pa.table({"values": values[start : start + _VALUES_PER_ROW]}))
             yield {HOME: home, "name": name, "sender": self.home, "start": start, "data": data}
 
     def keep(self, name: str, values: np.ndarray | pa.ChunkedArray) -> Iterator[Row]:
@@ -103,28 +110,49 @@ def named(arrays: DataFrame, names: Sequence[str], *prefixes: str) -> DataFrame:
     return arrays.where(wanted)
 
 
-def in_place(work: Callable[..., Iterable[Row]], **frames: DataFrame) -> DataFrame:
-    """The arrays that each home keeps, made by ``work`` from its table of each frame.
+def _shipments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_PER_SHIPMENT:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def shipped(name: str, rows: DataFrame, homes: int) -> DataFrame:
+    """Shuffle ordinary rows to their ``HOME`` as compressed tables instead of one by one."""
+    order = [(column, "ascending") for column in (HOME, rows.drop(HOME).columns[0])]
+
+    def pack(batches):
+        for table in _shipments(batches):
+            table = table.sort_by(order)
+            runs = np.unique(table[HOME].to_numpy(), return_index=True, return_counts=True)
+            table, label = table.drop_columns(HOME), {"name": name, "sender": 0, "start": 0}
+            parts = [
+                {HOME: home, **label, "data": _encode(table.slice(start, length))}
+                for home, start, length in zip(*runs, strict=True)
+            ]
+            yield pa.RecordBatch.from_pylist(parts, _SCHEMA)
+
+    return rows.mapInArrow(pack, from_arrow_schema(_SCHEMA)).repartition(homes, HOME)
 
-    The frame ``own``, if any, is passed as :class:`Arrays`. This is an aggregate rather than
-    ``applyInArrow``, after which Spark would forget that the rows lie by home and shuffle them.
+
+def in_place(work: Callable[[Arrays], Iterable[Row]], arrays: DataFrame) -> DataFrame:
+    """The arrays that ``work`` keeps from those of each home.
+
+    This is an aggregate, as after ``applyInArrow`` Spark would forget that the rows lie by home.
     """
-    names, kept = list(frames), pa.struct(_SCHEMA.remove(0))
-
-    def apply(homes: pa.Array, *columns: pa.Array) -> pa.Scalar:
-        parts = zip(names, columns, strict=True)
-        tables = {name: pa.Table.from_struct_array(rows.drop_null()) for name, rows in parts}
-        tables["own"] = Arrays(homes[0].as_py(), tables.get("own"))
-        return pa.scalar(list(work(**tables)), pa.list_(kept))
-
-    wrapped = [
-        rows.select(HOME, F.struct(*rows.drop(HOME).columns).alias(name))
-        for name, rows in frames.items()
-    ]
-    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), wrapped)
-    make = F.arrow_udf(apply, from_arrow_type(pa.list_(kept)))
-    made = together.groupBy(HOME).agg(make(HOME, *names).alias("rows"))
-    return made.select(HOME, F.inline("rows"))
+    kept = pa.list_(pa.struct(_SCHEMA.remove(0)))
+
+    def apply(*columns: pa.Array) -> pa.Scalar:
+        rows = pa.table(list(columns), names=_SCHEMA.names)
+        return pa.scalar(list(work(Arrays(rows[HOME][0].as_py(), rows))), kept)
+
+    made = F.arrow_udf(apply, from_arrow_type(kept))(*_SCHEMA.names)
+    return arrays.groupBy(HOME).agg(made.alias("rows")).select(HOME, F.inline("rows"))
 
 
 def delivered(work: Callable[[Arrays], Iterable[Row]], arrays: DataFrame, homes: int) -> DataFrame:

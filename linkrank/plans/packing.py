@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from linkrank.plans.arrays import Arrays, Row, as_columns, delivered, in_place, named
+from linkrank.plans.arrays import Arrays, Row, as_columns, delivered, in_place, named, shipped
 from linkrank.plans.lineage import Saved, checkpoint
 from linkrank.plans.locality import HOME
 from linkrank.plans.settings import (
@@ -77,7 +77,7 @@ def _summed(own: Arrays, kind: str, size: int) -> Callable[[np.ndarray, str | No
 
 
 def _as_lists(links: DataFrame) -> DataFrame:
-    """The links of each batch as a row per source, which halves what it costs to move them."""
+    """The links of each batch as a row per source, so that fewer rows are joined and moved."""
     others = links.columns[1:]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,11 +90,14 @@ def _as_lists(links: DataFrame) -> DataFrame:
     return links.mapInArrow(gather, links.select("src", *nullable).schema)
 
 
-def _pack(own: Arrays, lists: pa.Table, pages: pa.Table) -> Iterator[Row]:
+def _pack(own: Arrays) -> Iterator[Row]:
     """The pages of a home, its links to them (near) and those to its outside targets (far)."""
-    pages = pages.sort_by("id")
+    pages = own.table("_pages").sort_by("id")
     for name in pages.column_names:
         yield from own.keep(name, pages[name])
+    if "_lists" not in own:
+        return
+    lists = own.table("_lists")
     sources = _positions(lists["src"], pages["id"]).to_numpy()
     columns = {"src": np.repeat(sources, pc.list_value_length(lists["dst"]).to_numpy())}
     for name in lists.drop_columns("src").column_names:
@@ -108,9 +111,11 @@ def _pack(own: Arrays, lists: pa.Table, pages: pa.Table) -> Iterator[Row]:
     yield from own.keep("_exits", exits.dictionary)
 
 
-def _route(own: Arrays, routes: pa.Table) -> Iterator[Row]:
+def _route(own: Arrays) -> Iterator[Row]:
     """Which of a home's shares and totals go into the parcel for each other home."""
-    routes = routes.sort_by([("receiver", "ascending"), ("id", "ascending")])
+    if "_routes" not in own:
+        return
+    routes = own.table("_routes").sort_by([("receiver", "ascending"), ("id", "ascending")])
     receivers, starts = np.unique(routes["receiver"].to_numpy(), return_index=True)
     known = [own.column(name) for name in ("id", "_exits") if name in own]
     yield from own.keep("_picks", _positions(routes["id"], *known))
@@ -129,15 +134,17 @@ def _announce(own: Arrays) -> Iterator[Row]:
     return _parcels(own, "_addresses", own.column("_addresses"))
 
 
-def _expect(own: Arrays, hot_links: pa.Table) -> Iterator[Row]:
+def _expect(own: Arrays) -> Iterator[Row]:
     """The page that each number a home receives is for, and the links that bring it hot shares."""
     ids, *addresses = [own.column(name) for name in ("id", "_addresses") if name in own]
     if addresses:
         # The share of a hot source is for no page here, and is summed behind the last one.
         yield from own.keep("_entries", _positions(*addresses, ids).fill_null(len(ids)))
-    links = hot_links.drop_columns(["src", "dst"])
-    links = links.append_column("src", _positions(hot_links["src"], ids, *addresses))
-    yield from _link_rows(own, "hot", links.append_column("dst", _positions(hot_links["dst"], ids)))
+    if "_hot" in own:
+        links = own.table("_hot")
+        columns = dict(zip(links.column_names, links.columns, strict=True))
+        src, dst = _positions(links["src"], ids, *addresses), _positions(links["dst"], ids)
+        yield from _link_rows(own, "hot", pa.table(columns | {"src": src, "dst": dst}))
 
 
 def sender(own: Arrays) -> Callable[[str, np.ndarray, str | None], Iterator[Row]]:
@@ -184,7 +191,7 @@ class PackedGraph:
         outward = named(self.arrays, [*columns, "_picks", "_receivers", "_starts"], "_far_")
         inward = named(self.arrays, [*columns, "_entries"], "_near_", "_hot_")
         parcels = delivered(send, state.union(outward), self.homes)
-        return in_place(receive, own=state.union(inward).union(parcels))
+        return in_place(receive, state.union(inward).union(parcels))
 
 
 @contextmanager
@@ -209,29 +216,26 @@ def packed_graph(
             stack.callback(saved.release)
             return saved.rows
 
-        def at_home(rows: DataFrame) -> DataFrame:
-            return rows.repartition(homes, HOME)
-
-        hot = pages.rows.where(F.col("_links") >= threshold).select("id", HOME)
-        hot = F.broadcast(hot.toDF("src", "_src_home"))
-        totals = [F.count("*").alias("_repeats"), *[F.sum(name).alias(name) for name in weights]]
-        hot_links = links.join(hot, "src").groupBy("_src_home", "src", "dst").agg(*totals)
-        hot_links = hot_links.join(places.toDF("dst", HOME), "dst")
+        hot_links = None
         if pages.measures["most"] >= threshold:
-            links, hot_links = links.join(hot, "src", "left_anti"), kept(at_home(hot_links))
-        else:
-            hot_links = hot_links.limit(0)
+            hot = pages.rows.where(F.col("_links") >= threshold).select("id", HOME)
+            hot = F.broadcast(hot.toDF("src", "_src_home"))
+            totals = [F.count("*").alias("_repeats"), *[F.sum(w).alias(w) for w in weights]]
+            pairs = links.join(hot, "src").groupBy("_src_home", "src", "dst").agg(*totals)
+            hot_links = kept(pairs.join(places.toDF("dst", HOME), "dst"))
+            links = links.join(hot, "src", "left_anti")
 
-        lists = at_home(_as_lists(links).join(places.toDF("src", HOME), "src"))
-        described = at_home(pages.rows).select(HOME, "id", *columns)
-        packed = kept(in_place(_pack, lists=lists, pages=described))
+        lists = shipped("_lists", _as_lists(links).join(places.toDF("src", HOME), "src"), homes)
+        described = shipped("_pages", pages.rows.select(HOME, "id", *columns), homes)
+        packed = kept(in_place(_pack, lists.union(described)))
 
         exits = as_columns(packed, places.toDF("_exits", HOME).schema).toDF("id", HOME)
-        routes = exits.join(places.toDF("id", "receiver"), "id")
-        branches = hot_links.select("src", "_src_home", HOME).distinct().toDF(*routes.columns)
-        routes = routes.union(branches.where(F.col(HOME) != F.col("receiver")))
+        routes, known = exits.join(places.toDF("id", "receiver"), "id"), named(packed, ["id"])
+        if hot_links is not None:
+            away = hot_links.where(F.col("_src_home") != F.col(HOME))
+            routes = routes.union(away.select("src", "_src_home", HOME).distinct())
+            known = known.union(shipped("_hot", hot_links.drop("_src_home"), homes))
         ends = named(packed, ["id", "_exits"])
-        routed = kept(in_place(_route, own=ends, routes=at_home(routes)))
-        known = named(packed, ["id"]).union(delivered(_announce, routed, homes))
-        expected = kept(in_place(_expect, own=known, hot_links=hot_links.drop("_src_home")))
+        routed = kept(in_place(_route, ends.union(shipped("_routes", routes, homes))))
+        expected = kept(in_place(_expect, known.union(delivered(_announce, routed, homes))))
         yield PackedGraph(homes, packed.union(routed).union(expected))

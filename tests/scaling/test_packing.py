@@ -39,6 +39,13 @@ def test_a_topic_sends_under_seven_bytes_per_outside_target(spark, shuffled):
     assert_same_table(ranks.toArrow(), variants.topic_rank(edges, topics, vertices, 5).toArrow())
 
 
+def test_an_estimate_lays_its_links_out_for_less_than_their_size(spark, shuffled):
+    edges, vertices = open_web(spark, 20_000)
+    with overridden(spark, {PARTITION_ROWS: "100000"}):
+        pagerank.estimate_ranks(edges, 0.3, vertices=vertices)
+    assert max(shuffled) < 14 * edges.count()
+
+
 @pytest.mark.parametrize("kind", ["bigint", "int", "string"])
 def test_packed_walks_equal_walks_over_rows(spark, web, kind):
     directory = spark.range(900).selectExpr("5 + id % 2 * 2000", "1 + id % 700 * 4")
