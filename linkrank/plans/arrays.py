@@ -58,6 +58,22 @@ def _decode(data: pa.Buffer) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(data)).read(use_threads=False)
 
 
+def _as_table(values: np.ndarray | pa.ChunkedArray) -> pa.Table:
+    """One column, or for doubles one per byte, so that noisy bytes spoil no other's compression."""
+    table = pa.table({"values": values})
+    if table.schema.types != [pa.float64()]:
+        return table
+    places = table.column(0).to_numpy().view(np.uint8).reshape(-1, 8).T
+    return pa.table({str(at): [place.tobytes()] for at, place in enumerate(places)})
+
+
+def _as_values(table: pa.Table) -> pa.ChunkedArray:
+    if table.num_columns == 1:
+        return table.column(0)
+    places = [np.frombuffer(b"".join(place.to_pylist()), np.uint8) for place in table.columns]
+    return pa.chunked_array([np.stack(places, axis=1).view(np.float64).ravel()])
+
+
 class Arrays:
     """The arrays of one home, by name. What several homes sent is joined in their order.
 
@@ -80,7 +96,7 @@ class Arrays:
 
     def column(self, name: str) -> pa.ChunkedArray:
         """An array of any type, which must have rows."""
-        return self.table(name).column(0)
+        return _as_values(self.table(name))
 
     def table(self, name: str) -> pa.Table:
         """What was :func:`shipped` under a name, which must have rows."""
@@ -90,7 +106,7 @@ class Arrays:
     def send(self, home: int, name: str, values: np.ndarray | pa.ChunkedArray) -> Iterator[Row]:
         """The rows that hold an array for the given home."""
         for start in range(0, len(values), _VALUES_PER_ROW):
-            data = _encode(pa.table({"values": values[start : start + _VALUES_PER_ROW]}))
+            data = _encode(_as_table(values[start : start + _VALUES_PER_ROW]))
             yield {HOME: home, "name": name, "sender": self.home, "start": start, "data": data}
 
     def keep(self, name: str, values: np.ndarray | pa.ChunkedArray) -> Iterator[Row]:
