@@ -30,7 +30,7 @@ from linkrank.operators.packed_steps import Move, next_ranks, send_shares
 from linkrank.plans.arrays import as_columns, named
 from linkrank.plans.fanout import Fanout, cached, fanout
 from linkrank.plans.lineage import Saved, checkpoint
-from linkrank.plans.locality import housed_by_site, worth_placing
+from linkrank.plans.locality import SITE, has_sites, site_digests, worth_placing
 from linkrank.plans.packing import PackedGraph, homes_for, packable, packed_graph
 from linkrank.plans.settings import partitions_for, shuffling_into
 
@@ -120,7 +120,7 @@ def _page_table(
     weights: Sequence[str | None],
     sentinel: PageId | None,
 ) -> DataFrame:
-    """Every source and listed page with its link totals, from a single shuffle."""
+    """Every source and listed page with its link totals and any site, from a single shuffle."""
     lost = ~is_page("dst", sentinel)
     sources = links.select(
         F.col("src").alias("id"),
@@ -133,7 +133,10 @@ def _page_table(
         out = F.sum(_out(name))
         fraction = ratio(F.sum(_dangling(name)), out, otherwise=1.0)
         totals += [out.alias(_out(name)), fraction.alias(_dangling(name))]
-    return union_all([sources, *listed]).where(is_page("id", sentinel)).groupBy("id").agg(*totals)
+    mentions = union_all([sources, *listed]).where(is_page("id", sentinel))
+    if SITE in mentions.columns:
+        totals.append(F.min(SITE).alias(SITE))
+    return mentions.groupBy("id").agg(*totals)
 
 
 def _jump_weight(walk: Walk) -> Column:
@@ -395,7 +398,10 @@ def run_walks(
     weights = list(dict.fromkeys(walk.weight for walk in walks))
     links = usable_links(edges, sentinel).select("src", "dst", *filter(None, weights))
     listed = [(links if relay is None else relay).select(F.col("dst").alias("id"))]
-    if vertices is not None:
+    long_run = relay is None and iterations >= _STEPS_WORTH_PLACING
+    if long_run and has_sites(vertices):
+        listed.append(site_digests(vertices))
+    elif vertices is not None:
         listed.append(vertices.select("id"))
     pages = _page_table(links, listed, weights, sentinel)
     if attributes is not None:
@@ -408,18 +414,16 @@ def run_walks(
     with ExitStack() as stack:
         hold = stack.enter_context
         carrying = links.where(is_page("dst", sentinel))
-        long_run = relay is None and iterations >= _STEPS_WORTH_PLACING
         if long_run and worth_placing(vertices, measured.measures["links"]) and packable(pages):
             homes = partitions or homes_for(spark, size)
-            housed = hold(housed_by_site(measured.rows, vertices, homes))
-            graph = hold(packed_graph(carrying, housed, _PackedWalker.columns(totals), homes))
+            graph = hold(packed_graph(carrying, measured, _PackedWalker.columns(totals), homes))
             walker = _PackedWalker(totals, measured, graph, track_change=until is not None)
         else:
             partitions = partitions or partitions_for(spark, size)
             hops = [hold(fanout(carrying, partitions, measured.measures["most_links"]))]
             if relay is not None:
                 hops.append(hold(fanout(relay, partitions)))
-            pages = hold(cached(measured.rows.drop("_links"), partitions, "id"))
+            pages = hold(cached(measured.rows.drop("_links", SITE), partitions, "id"))
             walker = _RowWalker(totals, measured, pages, hops, track_change=until is not None)
 
         trace: list[Progress] = []

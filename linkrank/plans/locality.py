@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.plans.fanout import cached
-from linkrank.plans.lineage import Saved, checkpoint, store
+from linkrank.plans.lineage import checkpoint, store
 from linkrank.plans.settings import (
     HOT_KEY_ROWS,
     PARTITION_ROWS,
@@ -27,17 +27,25 @@ from linkrank.plans.settings import (
 )
 from linkrank.plans.skew import lookup
 
-HOME = "_home"
+HOME, SITE = "_home", "_site"
 
 _PIECES_PER_PARTITION = 8
 _TRIES_PER_PARTITION = 20
 
 
+def has_sites(vertices: DataFrame | None) -> bool:
+    """Whether there are vertices that tell their site."""
+    return vertices is not None and "site" in vertices.columns
+
+
+def site_digests(vertices: DataFrame) -> DataFrame:
+    """``id`` and a number for the site as ``SITE``, which is null if the site is."""
+    return vertices.select("id", F.when(F.col("site").isNotNull(), F.hash("site")).alias(SITE))
+
+
 def worth_placing(vertices: DataFrame | None, links: int) -> bool:
     """Whether sites are known and the links fill more than one partition."""
-    if vertices is None or "site" not in vertices.columns:
-        return False
-    return links > setting(vertices.sparkSession, PARTITION_ROWS)
+    return has_sites(vertices) and links > setting(vertices.sparkSession, PARTITION_ROWS)
 
 
 def _homes(spark: SparkSession, partitions: int) -> Column:
@@ -52,28 +60,24 @@ def _pick(homes: Column, *keys: Column | str) -> Column:
 
 
 @contextmanager
-def housed_by_site(pages: DataFrame, vertices: DataFrame, partitions: int) -> Iterator[Saved]:
-    """Give each page a ``HOME``, and measure its ``_links``: all as ``links``, and the ``most``."""
+def housed_by_site(pages: DataFrame, partitions: int) -> Iterator[DataFrame]:
+    """Give pages a ``HOME`` for their ``SITE`` and ``_links``, without moving them.
+
+    The pages are read several times, so they should be saved.
+    """
     spark, hot = pages.sparkSession, setting(pages.sparkSession, HOT_KEY_ROWS)
     with shuffling_into(spark, partitions):
         homes, load = _homes(spark, partitions), F.sum(F.least("_links", F.lit(hot)) + 1)
-        known = vertices.where(F.col("site").isNotNull()).groupBy("id")
-        sites = known.agg(F.min(F.hash("site")).alias("_site")).hint("shuffle_hash")
-        sited = checkpoint(pages.join(sites, "id", "left"), load=load)
-
         # Only a few sites per partition can be larger than a piece, whatever the data.
-        pieces = F.ceil(load / sited.measures["load"] * partitions * _PIECES_PER_PARTITION)
-        large = sited.rows.groupBy("_site").agg(pieces.alias("_pieces")).where("_pieces > 1")
-        at_site = _pick(homes, "_site", F.pmod(F.xxhash64("id"), "_pieces"))
-        home = F.when(F.isnull("_site"), _pick(homes, "id")).otherwise(at_site)
-        housed = sited.rows.join(F.broadcast(large), "_site", "left").withColumn(HOME, home)
-        # A table, as Spark misses a cache built on a checkpoint when a plan reads it twice.
-        saved = store(housed.drop("_site", "_pieces"), links=F.sum("_links"), most=F.max("_links"))
-    sited.release()
+        pieces = F.ceil(load / pages.agg(load).first()[0] * partitions * _PIECES_PER_PARTITION)
+        large = store(pages.groupBy(SITE).agg(pieces.alias("_pieces")).where("_pieces > 1"))
+    at_site = _pick(homes, SITE, F.pmod(F.xxhash64("id"), "_pieces"))
+    home = F.when(F.isnull(SITE), _pick(homes, "id")).otherwise(at_site)
+    housed = pages.join(F.broadcast(large.rows), SITE, "left").withColumn(HOME, home)
     try:
-        yield saved
+        yield housed.drop(SITE, "_pieces")
     finally:
-        saved.release()
+        large.release()
 
 
 @contextmanager
@@ -91,12 +95,19 @@ def placed_by_site(
         hold = stack.enter_context
         hold(shuffling_into(spark, partitions))
         hold(joining_in_place(spark))
-        saved = hold(housed_by_site(pages, vertices, partitions))
-        housed = saved.rows
+        known = site_digests(vertices).dropna(subset=SITE).groupBy("id")
+        sites = known.agg(F.min(SITE).alias(SITE)).hint("shuffle_hash")
+        sited = checkpoint(pages.join(sites, "id", "left"), most=F.max("_links"))
+        with housed_by_site(sited.rows, partitions) as housed:
+            # A table, as Spark misses a cache built on a checkpoint when a plan reads it twice.
+            saved = store(housed)
+        stack.callback(saved.release)
+        sited.release()
+        housed, homes = saved.rows, _homes(spark, partitions)
         pages = hold(cached(housed.drop("_links"), partitions, HOME))
 
         sources = housed.select("id", HOME, F.col("_links") >= hot).toDF("src", "src_home", "_hot")
-        sourced = lookup(links, sources.hint("shuffle_hash"), "src", at_most=saved.measures["most"])
+        sourced = lookup(links, sources.hint("shuffle_hash"), "src", at_most=sited.measures["most"])
         place = F.when(F.col("_hot"), _pick(homes, "src", "dst")).otherwise(F.col("src_home"))
         # The links of a source compress better side by side.
         sourced = sourced.withColumn(HOME, place).drop("_hot").sortWithinPartitions("src")

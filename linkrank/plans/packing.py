@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from linkrank.plans.arrays import Arrays, Row, as_columns, delivered, in_place, named, shipped
 from linkrank.plans.lineage import Saved, checkpoint
-from linkrank.plans.locality import HOME
+from linkrank.plans.locality import HOME, housed_by_site
 from linkrank.plans.settings import (
     HOT_KEY_ROWS,
     MOST_PARTITIONS,
@@ -200,16 +200,22 @@ def packed_graph(
 ) -> Iterator[PackedGraph]:
     """Pack links, which are ``src``, ``dst`` and any weights, and ``columns`` of their pages.
 
-    The pages are those of :func:`~linkrank.plans.locality.housed_by_site`.
+    Each page has a ``SITE`` and its number of out-links in ``_links``, whose sum and maximum were
+    measured as ``links`` and ``most_links``.
     """
     spark, kind = links.sparkSession, pages.rows.schema["id"].dataType
     weights = links.drop("src", "dst").columns
     links = links.select(*[F.col(end).cast(kind).alias(end) for end in ("src", "dst")], *weights)
-    places = pages.rows.select("id", HOME).hint("shuffle_hash")
     # The hot sources are broadcast, and this bounds them to a million whatever the data.
     threshold = max(setting(spark, HOT_KEY_ROWS), pages.measures["links"] / (10 * MOST_PARTITIONS))
     with ExitStack() as stack:
         stack.enter_context(shuffling_into(spark, homes))
+        housed = stack.enter_context(housed_by_site(pages.rows, homes))
+        places = housed.select("id", HOME)
+        # Homes are looked up where the pages lie, unless a task would have to hold too many.
+        if pages.rows.rdd.getNumPartitions() < homes:
+            places = places.repartition(homes, "id")
+        places = places.hint("shuffle_hash")
 
         def kept(rows: DataFrame) -> DataFrame:
             saved = checkpoint(rows)
@@ -217,8 +223,8 @@ def packed_graph(
             return saved.rows
 
         hot_links = None
-        if pages.measures["most"] >= threshold:
-            hot = pages.rows.where(F.col("_links") >= threshold).select("id", HOME)
+        if pages.measures["most_links"] >= threshold:
+            hot = housed.where(F.col("_links") >= threshold).select("id", HOME)
             hot = F.broadcast(hot.toDF("src", "_src_home"))
             totals = [F.count("*").alias("_repeats"), *[F.sum(w).alias(w) for w in weights]]
             pairs = links.join(hot, "src").groupBy("_src_home", "src", "dst").agg(*totals)
@@ -226,7 +232,7 @@ def packed_graph(
             links = links.join(hot, "src", "left_anti")
 
         lists = shipped("_lists", _as_lists(links).join(places.toDF("src", HOME), "src"), homes)
-        described = shipped("_pages", pages.rows.select(HOME, "id", *columns), homes)
+        described = shipped("_pages", housed.select(HOME, "id", *columns), homes)
         packed = kept(in_place(_pack, lists.union(described)))
 
         exits = as_columns(packed, places.toDF("_exits", HOME).schema).toDF("id", HOME)

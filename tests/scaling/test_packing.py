@@ -43,7 +43,15 @@ def test_an_estimate_lays_its_links_out_for_less_than_their_size(spark, shuffled
     edges, vertices = open_web(spark, 20_000)
     with overridden(spark, {PARTITION_ROWS: "100000"}):
         pagerank.estimate_ranks(edges, 0.3, vertices=vertices)
-    assert max(shuffled) < 14 * edges.count()
+    assert max(shuffled) < 8 * edges.count()
+
+
+def test_trusted_ranks_shuffle_each_page_as_a_row_only_once(spark, shuffled):
+    edges, vertices = open_web(spark, 1000)[0], open_web(spark, 50_000)[1]
+    with overridden(spark, {PARTITION_ROWS: "7999"}):
+        ranks = variants.trusted_rank_share(edges, spark.range(1, 100, 9), vertices, 5)
+    assert sum(shuffled) < 30 * 50_000
+    assert ranks.groupBy().sum("rank", "trust").first() == pytest.approx((1.0, 1.0))
 
 
 @pytest.mark.parametrize("kind", ["bigint", "int", "string"])
