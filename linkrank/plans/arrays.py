@@ -38,16 +38,16 @@ _SCHEMA = pa.schema(
 
 
 def _numbers(schema: pa.Schema) -> Iterator[str]:
-    """The Parquet paths of the columns that hold numbers or lists of them."""
+    """The Parquet paths of the columns that hold whole numbers or lists of them."""
     for field in schema:
         listed = pa.types.is_list(field.type)
         kind = field.type.value_type if listed else field.type
-        if pa.types.is_integer(kind) or pa.types.is_floating(kind):
+        if pa.types.is_integer(kind):
             yield f"{field.name}.list.element" if listed else field.name
 
 
 def _encode(table: pa.Table) -> bytes:
-    """Parquet, with numbers split by byte: their high bytes then compress, and nothing is lost."""
+    """Parquet, with whole numbers split by byte, so that their high bytes compress."""
     sink, numbers = pa.BufferOutputStream(), list(_numbers(table.schema))
     bare = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
     pq.write_table(table, sink, compression="zstd", use_byte_stream_split=numbers, **bare)
@@ -58,13 +58,12 @@ def _decode(data: pa.Buffer) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(data)).read(use_threads=False)
 
 
-def _as_table(values: np.ndarray | pa.ChunkedArray) -> pa.Table:
-    """One column, or for doubles one per byte, so that noisy bytes spoil no other's compression."""
-    table = pa.table({"values": values})
-    if table.schema.types != [pa.float64()]:
-        return table
-    places = table.column(0).to_numpy().view(np.uint8).reshape(-1, 8).T
-    return pa.table({str(at): [place.tobytes()] for at, place in enumerate(places)})
+def _layouts(values: np.ndarray | pa.ChunkedArray) -> Iterator[pa.Table]:
+    """One column, and for doubles also one per byte, which is smaller unless values repeat."""
+    yield (table := pa.table({"values": values}))
+    if table.schema.types == [pa.float64()]:
+        places = table.column(0).to_numpy().view(np.uint8).reshape(-1, 8).T
+        yield pa.table({str(at): [place.tobytes()] for at, place in enumerate(places)})
 
 
 def _as_values(table: pa.Table) -> pa.ChunkedArray:
@@ -106,7 +105,7 @@ class Arrays:
     def send(self, home: int, name: str, values: np.ndarray | pa.ChunkedArray) -> Iterator[Row]:
         """The rows that hold an array for the given home."""
         for start in range(0, len(values), _VALUES_PER_ROW):
-            data = _encode(_as_table(values[start : start + _VALUES_PER_ROW]))
+            data = min(map(_encode, _layouts(values[start : start + _VALUES_PER_ROW])), key=len)
             yield {HOME: home, "name": name, "sender": self.home, "start": start, "data": data}
 
     def keep(self, name: str, values: np.ndarray | pa.ChunkedArray) -> Iterator[Row]:
