@@ -95,12 +95,16 @@ class Arrays:
 
     def column(self, name: str) -> pa.ChunkedArray:
         """An array of any type, which must have rows."""
-        return _as_values(self.table(name))
+        parts = map(_as_values, self._tables(name))
+        return pa.chunked_array([chunk for part in parts for chunk in part.chunks])
 
     def table(self, name: str) -> pa.Table:
         """What was :func:`shipped` under a name, which must have rows."""
+        return pa.concat_tables(self._tables(name))
+
+    def _tables(self, name: str) -> list[pa.Table]:
         parts = sorted(self._parts[name], key=lambda part: part[:2])
-        return pa.concat_tables([_decode(data) for *_, data in parts])
+        return [_decode(data) for *_, data in parts]
 
     def send(self, home: int, name: str, values: np.ndarray | pa.ChunkedArray) -> Iterator[Row]:
         """The rows that hold an array for the given home."""

@@ -2,10 +2,13 @@
 
 from dataclasses import astuple
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from linkrank.operators import pagerank, variants
 from linkrank.operators.walks import Walk, run_walks
+from linkrank.plans.arrays import Arrays
 from linkrank.plans.settings import HOT_KEY_ROWS, PARTITION_ROWS, overridden
 from tests.brute_force import Graph
 from tests.support import assert_same_table, by_key, close_to, edge_frame, frame
@@ -54,6 +57,14 @@ def test_trusted_ranks_shuffle_each_page_as_a_row_only_once(spark, shuffled):
     assert ranks.groupBy().sum("rank", "trust").first() == pytest.approx((1.0, 1.0))
 
 
+def test_parts_of_an_array_may_differ_in_layout():
+    noise = np.random.default_rng(0).random(2**17)
+    values = np.concatenate([noise, noise[(noise * 50).astype(int)]])
+    empty = Arrays(0, pa.table({name: [] for name in ("name", "sender", "start", "data")}))
+    rows = pa.Table.from_pylist(list(empty.keep("rank", values)))
+    assert np.array_equal(Arrays(0, rows)["rank"], values)
+
+
 @pytest.mark.parametrize("kind", ["bigint", "int", "string"])
 def test_packed_walks_equal_walks_over_rows(spark, web, kind):
     directory = spark.range(900).selectExpr("5 + id % 2 * 2000", "1 + id % 700 * 4")
